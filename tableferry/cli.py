@@ -1,0 +1,189 @@
+"""Move tables between systems with Spark, and prove that they arrived.
+
+A table is a path to Parquet files, catalog:DATABASE.TABLE, or CONNECTION:NAME for a connection in
+the --connections file. The exit status is 0 if all is well, 3 if the job ran but a check failed or
+input was set aside, 2 for wrong usage and 1 after an error.
+"""
+
+from __future__ import annotations
+
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import SparkSession
+
+from tableferry import run_log
+from tableferry.connections import Connections
+from tableferry.operators.reconcile import key_differences, row_differences
+from tableferry.orders import ORDER_FORMAT, TEST_ROWS, TEST_SEED
+from tableferry.plans import loading
+from tableferry.plans.dashboard import PANELS, publish_dashboard
+from tableferry.plans.migration import PARTITIONS, migrate, migrate_new_rows
+from tableferry.plans.validation import validate
+from tableferry.queries.listing import all_queries
+from tableferry.reports import ReportStore
+from tableferry.session import as_struct
+from tableferry.sources.table import BATCH_SIZE, SAVE_MODES
+
+CHECK_FAILED = 3
+
+# A command returns whether everything was in order.
+Command = Callable[[SparkSession, Connections, Namespace], bool]
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command in a Spark session of its own, and return the exit status."""
+    arguments = build_parser().parse_args(argv)
+    run_log.configure(arguments.log_level, arguments.log_file)
+    with SparkSession.builder.appName("tableferry").getOrCreate() as spark:
+        return run(spark, arguments)
+
+
+def run(spark: SparkSession, arguments: Namespace) -> int:
+    """Run a parsed command in the given session, and return the exit status."""
+    connections = Connections.read(arguments.connections) if arguments.connections else Connections()
+    return 0 if arguments.command(spark, connections, arguments) else CHECK_FAILED
+
+
+def build_parser() -> ArgumentParser:
+    """The commands and their flags."""
+    parser = ArgumentParser("tableferry", description=__doc__, formatter_class=RawDescriptionHelpFormatter)
+    parser.add_argument("--connections", metavar="FILE", help="a TOML file of named connections")
+    parser.add_argument("--log-level", default="INFO", type=str.upper, choices=["INFO", "WARNING", "ERROR"])
+    parser.add_argument("--log-file", metavar="FILE", help="append the log to this file too")
+    subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def add(name: str, command: Command, *positionals: str) -> ArgumentParser:
+        subparser = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)
+        subparser.set_defaults(command=command)
+        for positional in positionals:
+            subparser.add_argument(positional)
+        return subparser
+
+    copy = add("migrate", _migrate, "source", "target")
+    copy.add_argument("--dry-run", default="true", type=str.lower, choices=["true", "false"], help="default: true")
+    copy.add_argument("--partitions", type=int, default=PARTITIONS, help="writers; 0 keeps the source's splits")
+    copy.add_argument("--batch-size", type=int, default=BATCH_SIZE)
+    copy.add_argument("--spread-by", metavar="COLUMN", help="share the rows among the writers by this column")
+    amount = copy.add_mutually_exclusive_group()
+    amount.add_argument("--mode", choices=SAVE_MODES, default="overwrite")
+    amount.add_argument("--new-rows-by", metavar="COLUMN", help="append only rows above the target's greatest value")
+
+    for checking in (copy, add("validate", _validate, "source", "target")):
+        checking.add_argument("--reports", metavar="FOLDER", required=True, help="where the report files go")
+        checking.add_argument("--history", metavar="TABLE", help="add the report to this run history too")
+        checking.add_argument("--expect", metavar="DDL", help="the expected columns; by default the source's")
+        checking.add_argument("--check-values", action="store_true", help="compare a checksum of each column")
+        checking.add_argument("--run-id", help="by default the UTC start time")
+
+    compare = add("reconcile", _reconcile, "source", "target", "findings")
+    compare.add_argument("--keys", nargs="+", metavar="COLUMN", help="without keys, whole rows are compared")
+
+    merge = add("upsert", _upsert, "changes", "table")
+    merge.add_argument("--keys", nargs="+", metavar="COLUMN", required=True)
+    merge.add_argument("--order-by", nargs="+", metavar="COLUMN", required=True, help="a key's last row wins")
+    merge.add_argument("--rejects", metavar="TABLE", help="for rows without a key; otherwise they are an error")
+
+    load = add("load", _load, "folder", "table")
+    policy = load.add_mutually_exclusive_group()
+    policy.add_argument("--refusals", metavar="TABLE", help="leave out files with a bad record and list them here")
+    policy.add_argument("--quarantine", metavar="TABLE", help="set bad records aside here and load all others")
+    policy.add_argument("--ledger", metavar="TABLE", help="load each file up to its bad batch and note it here")
+
+    seed = add("seed", _seed, "folder")
+    seed.add_argument("--rows", type=int, default=TEST_ROWS)
+    seed.add_argument("--seed", type=int, default=TEST_SEED)
+    seed.add_argument("--load-into", metavar="TABLE", help="upsert the files into this table")
+
+    dashboard = add("dashboard", _dashboard, "history")
+    dashboard.add_argument("prefix", help=f"the tables are named by this, followed by {', '.join(PANELS)}")
+
+    query = add("query", _query)
+    query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
+    query.add_argument("data_dir", help="a folder with the Parquet tables that the query reads")
+    query.add_argument("--output", metavar="TABLE", help="store the result in a new table instead of showing its top")
+    return parser
+
+
+def _migrate(spark: SparkSession, connections: Connections, arguments: Namespace) -> bool:
+    """Copy a table under a run id, check what arrived and save the reports."""
+    job = {
+        **_checking(connections, arguments),
+        "dry_run": arguments.dry_run != "false",
+        "partitions": arguments.partitions or None,
+        "batch_size": arguments.batch_size,
+        "spread_by": arguments.spread_by,
+    }
+    if arguments.new_rows_by:
+        saved, _ = migrate_new_rows(spark, rising=arguments.new_rows_by, **job)
+    else:
+        saved = migrate(spark, mode=arguments.mode, **job)
+    return saved.report.passed
+
+
+def _validate(spark: SparkSession, connections: Connections, arguments: Namespace) -> bool:
+    """Check an existing target against its source and save the reports."""
+    return validate(spark, **_checking(connections, arguments)).report.passed
+
+
+def _checking(connections: Connections, arguments: Namespace) -> dict[str, object]:
+    history = connections.table(arguments.history) if arguments.history else None
+    return {
+        "source": connections.table(arguments.source),
+        "target": connections.table(arguments.target),
+        "reports": ReportStore(arguments.reports, history),
+        "expected_schema": as_struct(arguments.expect) if arguments.expect else None,
+        "check_values": arguments.check_values,
+        "run_id": arguments.run_id,
+    }
+
+
+def _reconcile(spark: SparkSession, connections: Connections, arguments: Namespace) -> bool:
+    """Write the rows in which source and target differ to a new table of findings."""
+    sides = [connections.table(side).read(spark) for side in (arguments.source, arguments.target)]
+    differences = key_differences(*sides, arguments.keys) if arguments.keys else row_differences(*sides)
+    found = connections.table(arguments.findings).write(differences).rows
+    run_log.log.info("Differences found: %d", found)
+    return not found
+
+
+def _upsert(spark: SparkSession, connections: Connections, arguments: Namespace) -> bool:
+    """Merge typed rows into a table by key."""
+    table, changes = connections.table(arguments.table), connections.table(arguments.changes).read(spark)
+    rejects = connections.table(arguments.rejects) if arguments.rejects else None
+    return not loading.upsert(table, changes, arguments.keys, arguments.order_by, rejects)
+
+
+def _load(spark: SparkSession, connections: Connections, arguments: Namespace) -> bool:
+    """Upsert a folder of CSV order files into a table. By default a bad record stops the whole load."""
+    load = (spark, arguments.folder, connections.table(arguments.table))
+    if arguments.quarantine:
+        return not loading.load_csv_with_quarantine(*load, connections.table(arguments.quarantine), ORDER_FORMAT)
+    if arguments.ledger:
+        return not loading.load_csv_resumably(*load, connections.table(arguments.ledger), ORDER_FORMAT)
+    refusals = connections.table(arguments.refusals) if arguments.refusals else None
+    return not loading.load_csv(*load, ORDER_FORMAT, refusals=refusals)
+
+
+def _seed(spark: SparkSession, connections: Connections, arguments: Namespace) -> bool:
+    """Replace a folder's contents by reproducible test orders as CSV files."""
+    table = connections.table(arguments.load_into) if arguments.load_into else None
+    loading.seed_orders(spark, arguments.folder, arguments.rows, seed=arguments.seed, table=table)
+    return True
+
+
+def _dashboard(spark: SparkSession, connections: Connections, arguments: Namespace) -> bool:
+    """Refresh the tables behind the dashboard from a run history."""
+    history = connections.table(arguments.history)
+    publish_dashboard(spark, history, lambda panel: connections.table(arguments.prefix + panel))
+    return True
+
+
+def _query(spark: SparkSession, connections: Connections, arguments: Namespace) -> bool:
+    """Run one of the ready-made analyses or rehearsals."""
+    result = all_queries()[arguments.name](spark, arguments.data_dir)
+    if arguments.output:
+        connections.table(arguments.output).write(result)
+    else:
+        result.show(truncate=60)
+    return True

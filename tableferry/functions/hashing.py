@@ -8,7 +8,8 @@ from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
 
 from tableferry.functions.columns import column
 
-_EXACT_JSON = {
+# Options under which JSON keeps nulls and microseconds.
+EXACT_JSON = {
     "ignoreNullFields": "false",
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -25,10 +26,15 @@ def row_hash(schema: StructType, seed: int = 0) -> Column:
     for field in schema:
         value = column(field.name)
         nested = isinstance(field.dataType, (ArrayType, MapType, StructType, VariantType))
-        parts += [value.isNull(), F.to_json(value, _EXACT_JSON) if nested else value]
+        parts += [value.isNull(), F.to_json(value, EXACT_JSON) if nested else value]
     return F.xxhash64(*parts)
 
 
+def summable_hash(schema: StructType, seed: int = 0) -> Column:
+    """:func:`row_hash` as a decimal whose sum over any number of rows is exact."""
+    return row_hash(schema, seed).cast("decimal(28,0)")
+
+
 def draw(identity: Column, choices: int, *, seed: int, purpose: str) -> Column:
     """A uniform integer from 0 to ``choices - 1`` that depends only on its arguments.
 

@@ -13,11 +13,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.functions.columns import columns, first_name_where, floor_to, stack_rows
-from tableferry.functions.times import month_label
-from tableferry.operators.ordered import look_back, total
-from tableferry.operators.skew import lookup
-from tableferry.scratch import materialize
+from tableferry.functions.columns import columns, first_name_where, floor_to, stack_rows, sum_or_zero
+from tableferry.operators.ordered import OrderedGroups, total
+from tableferry.operators.skew import lookup, lookup_measured, row_bytes
+from tableferry.scratch import materialize, materialize_observing
 
 # The weight of a value that the source never shows, where each source row weighs 1.
 UNSEEN = 0.05
@@ -32,13 +31,13 @@ class Trait(NamedTuple):
 
 def order_traits() -> dict[str, Trait]:
     """What is typical of an order. Ids rise with time, so neighbouring ids have similar dates."""
-    amount = F.col("amount")
+    amount = F.col("amount").cast("double")
     return {
         "customer": Trait(F.floor(F.log2(F.col("customer_id") + 1.0))),
         "date_for_id": Trait(F.col("order_date"), floor_to(F.col("order_id"), 1_000)),
         "amount": Trait(F.signum(amount) * F.ceil(F.log1p(F.abs(amount)))),
-        "cents": Trait(F.abs(amount) % 1),
-        "status_for_month": Trait(F.col("status"), month_label(F.col("order_date"))),
+        "cents": Trait(F.rint(100 * F.abs(amount)).cast("bigint") % 100),
+        "status_for_month": Trait(F.col("status"), F.trunc("order_date", "month")),
     }
 
 
@@ -48,33 +47,46 @@ def rank_suspects(source: DataFrame, target: DataFrame, traits: Mapping[str, Tra
     A trait's surprise is the logarithm of how much rarer the row's value is than a typical value in
     the same context, and the score is their sum. A context that the source lacks tells nothing.
     """
-    cells = materialize(source.select(_cells(traits)).groupBy("context", "cell").agg(F.count("*").alias("seen")))
-    seen = F.col("seen").cast("decimal(19,0)")
-    contexts = cells.groupBy("context").agg((F.sum(seen * seen).cast("double") / F.sum("seen")).alias("typical"))
-
     values = columns(target.columns)
-    rows = target.groupBy(values).agg(F.count("*").alias("copies")).select("*", _cells(traits))
-    informed = lookup(lookup(rows, cells.drop("context"), ["cell"], "left"), contexts, ["context"], "left")
-    rarity = F.log(F.col("typical") / (F.zeroifnull("seen") + UNSEEN))
-    surprises = {name: F.col(f"surprise_{slot}") for slot, name in enumerate(traits)}
-    per_row = informed.groupBy(*values, "copies").agg(
-        *[
-            F.greatest(F.max(F.when(F.col("slot") == slot, rarity)), F.lit(0.0)).alias(f"surprise_{slot}")
-            for slot in range(len(traits))
-        ]
-    )
-    greatest = F.array_max(F.array(*surprises.values()))
+    rows = target.groupBy(values).agg(F.count("*").alias("copies"))
+    model, sizes = _learn(source, traits)
+    for slot, (trait, size) in enumerate(zip(traits.values(), sizes)):
+        known = model.where(F.col("slot") == slot)
+        for level, key in _keys(trait).items():
+            entries = known.select(F.col("key").alias("_key"), F.col("surprise").alias(f"_{level}_{slot}"))
+            rows = lookup_measured(rows.withColumn("_key", key), entries, size, ["_key"], "left")
+
+    surprises = {name: F.coalesce(f"_cell_{slot}", f"_context_{slot}", F.lit(0.0)) for slot, name in enumerate(traits)}
+    greatest = F.greatest(*surprises.values(), F.lit(0.0))
     oddest = first_name_where({name: (each == greatest) & (each > 0) for name, each in surprises.items()})
-    scored = per_row.select(*values, "copies", sum(surprises.values()).alias("score"), oddest.alias("oddest_trait"))
-    ranked = look_back(scored, [], [F.desc("score"), *values], rank=total(F.lit(1)))
-    return ranked.withColumn("rank", F.col("rank") + 1)
+    score = sum(surprises.values())
+    scored = materialize(rows.select(*values, "copies", score.alias("score"), oddest.alias("oddest_trait")))
+    ordered = scored.withColumn("_negated", -F.col("score"))
+    ranked = OrderedGroups(ordered, [], ["_negated", *target.columns]).look_back(ordered, rank=total(F.lit(1)))
+    return ranked.withColumn("rank", F.col("rank") + 1).drop("_negated")
+
+
+def _learn(source: DataFrame, traits: Mapping[str, Trait]) -> tuple[DataFrame, list[int]]:
+    """The ``surprise`` per trait ``slot`` and ``key``, and the bytes that each trait's rows take.
+
+    A cell's key gives the surprise of its value, and a context's key that of any value it lacks.
+    """
+    placed = source.select(stack_rows({"slot": slot, **_keys(trait)} for slot, trait in enumerate(traits.values())))
+    cells = materialize(placed.groupBy("slot", "context", "cell").agg(F.count("*").cast("double").alias("seen")))
+    seen = F.col("seen")
+    contexts = cells.groupBy("slot", "context").agg((F.sum(seen * seen) / F.sum(seen)).alias("typical"))
 
+    def surprises(rows: DataFrame, key: str, weight: Column | float) -> DataFrame:
+        surprise = F.greatest(F.log(F.col("typical") / weight), F.lit(0.0))
+        return rows.select("slot", F.col(key).alias("key"), surprise.alias("surprise"))
 
-def _cells(traits: Mapping[str, Trait]) -> Column:
-    """One row per trait: its ``slot``, and hashes of its ``context`` and of the ``cell`` within it."""
+    model = surprises(lookup(cells, contexts, ["slot", "context"]), "cell", seen)
+    model = model.unionByName(surprises(contexts, "context", UNSEEN))
+    sizes = [sum_or_zero(F.when(F.col("slot") == slot, row_bytes(model.schema))) for slot in range(len(traits))]
+    return materialize_observing(model, F.array(*sizes))
 
-    def describe(slot: int, trait: Trait) -> dict[str, object]:
-        context = F.xxhash64(F.lit(slot), F.lit(trait.context))
-        return {"slot": slot, "context": context, "cell": F.xxhash64(context, trait.value.isNull(), trait.value)}
 
-    return stack_rows(describe(slot, trait) for slot, trait in enumerate(traits.values()))
+def _keys(trait: Trait) -> dict[str, Column]:
+    """Hashes of a row's ``context`` and of its ``cell``, the value within that context."""
+    context = F.xxhash64(F.lit(trait.context))
+    return {"context": context, "cell": F.xxhash64(context, trait.value.isNull(), trait.value)}

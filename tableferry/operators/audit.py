@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.functions.columns import columns, stack_rows
+from tableferry.operators.ordered import OrderedGroups, previous
 from tableferry.operators.upsert import last_per_key
 
 RUN_ID = "_run_id"
@@ -29,6 +30,16 @@ def current_rows(target: DataFrame, keys: Sequence[str], count_as: str | None =
     return last_per_key(target, keys, [RUN_ID], count_as)
 
 
+def row_versions(target: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The history of an appended target: each key's row per run, and the run it was ``replaced_by``.
+
+    That is null for the current row. The target as of a run is the rows written up to that run and
+    not replaced by then.
+    """
+    versions = last_per_key(target, [*keys, RUN_ID], [])
+    return OrderedGroups(target, keys, [RUN_ID]).look_ahead(versions, replaced_by=previous(F.col(RUN_ID)))
+
+
 def restamp_differences(source: DataFrame, target: DataFrame, run_id: str) -> DataFrame:
     """The rows of a source with unique keys, each under the latest run that copied it exactly.
 

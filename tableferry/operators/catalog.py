@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.functions.columns import first_name_where, stack_rows
-from tableferry.operators.ordered import latest, look_back
+from tableferry.functions.type_names import INTEGER_BITS, conversion_risk
+from tableferry.operators.ordered import OrderedGroups, previous
 from tableferry.operators.skew import lookup
 from tableferry.operators.upsert import last_per_key
 
-INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
 _COLUMN = ["table_id", "column_name"]
 
 
@@ -45,6 +45,16 @@ def check_latest_schemas(snapshots: DataFrame) -> DataFrame:
     return compared.select(*_COLUMN, "expected_type", "actual_type", verdict.alias("verdict"))
 
 
+def type_risks(snapshots: DataFrame) -> DataFrame:
+    """Each pair of differing source and target types: its ``risk``, and the columns and tables that have it."""
+    differing = check_latest_schemas(snapshots).where(F.col("verdict") == "type_differs")
+    return differing.groupBy("expected_type", "actual_type").agg(
+        conversion_risk(F.col("expected_type"), F.col("actual_type")).alias("risk"),
+        F.count("*").alias("column_count"),
+        F.count_distinct("table_id").alias("table_count"),
+    )
+
+
 def schema_changes(snapshots: DataFrame) -> DataFrame:
     """The columns ``added``, ``dropped`` or ``retyped`` from each source snapshot to the table's next.
 
@@ -53,13 +63,15 @@ def schema_changes(snapshots: DataFrame) -> DataFrame:
     """
     described = snapshots.where(F.col("side") == "source").select(*_COLUMN, "captured_at", "data_type")
     snapshot = ["table_id", "captured_at"]
-    chain = look_back(
-        described.select(*snapshot).distinct(), ["table_id"], ["captured_at"], previous_at=latest(F.col("captured_at"))
-    )
-    own, previous = F.col("captured_at"), F.col("previous_at")
-    roles = [{"captured_at": own, "new_in": own, "old_in": None}, {"captured_at": previous, "new_in": None, "old_in": own}]
+    own, before = F.col("captured_at"), F.col("previous_at")
+    by_table = OrderedGroups(described, ["table_id"], ["captured_at"])
+    chain = by_table.look_back(described.select(*snapshot).distinct(), previous_at=previous(own))
+    roles = [
+        {"captured_at": own, "new_in": own, "old_in": None},
+        {"captured_at": before, "new_in": None, "old_in": own},
+    ]
     comparisons = (
-        chain.where(previous.isNotNull())
+        chain.where(before.isNotNull())
         .select("table_id", stack_rows(roles))
         .groupBy(*snapshot)
         .agg(F.max("new_in").alias("new_in"), F.max("old_in").alias("old_in"))
@@ -88,7 +100,7 @@ def plan_migrations(tables: DataFrame, snapshots: DataFrame) -> DataFrame:
     That is ``no_target``, ``shared_target`` (warehouses fold the case of ASCII letters, so two such
     tables would overwrite each other), ``no_schema`` or ``ready``.
     """
-    candidate = F.when(F.col("data_type").isin(*INTEGER_TYPES), F.struct("ordinal", "column_name"))
+    candidate = F.when(F.col("data_type").isin(*INTEGER_BITS), F.struct("ordinal", "column_name"))
     choices = (
         snapshots.where(F.col("side") == "source")
         .groupBy("table_id", "captured_at")

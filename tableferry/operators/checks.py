@@ -1,16 +1,18 @@
-"""The three checks of every migration: row counts, nulls and schema."""
+"""The checks of every migration: row counts, nulls and schema, and on request the values."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from decimal import Decimal
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tableferry.functions.columns import column
+from tableferry.functions.columns import column, sum_or_zero
+from tableferry.functions.hashing import summable_hash
 
 ExpectedSchema = Mapping[str, str] | StructType
 
@@ -55,13 +57,24 @@ class Measures:
     rows: int = 0
     nulls: Mapping[str, int] = field(default_factory=dict)
     types: Mapping[str, str] = field(default_factory=dict)
+    checksums: Mapping[str, Decimal] = field(default_factory=dict)
+
+    @staticmethod
+    def aggregates(schema: StructType, check_values: bool = False) -> list[Column]:
+        """What to aggregate, or to observe in a write. ``check_values`` adds a checksum per column."""
+        if not check_values:
+            return counting(schema.names)
+        sums = F.array(*[sum_or_zero(summable_hash(StructType([each]))) for each in schema])
+        return [*counting(schema.names), sums.alias("checksum")]
 
     @classmethod
-    def from_counts(cls, schema: StructType, counts: Mapping[str, Any]) -> Measures:
-        """From the result of :func:`counting` over all columns, aggregated or observed in a write."""
-        return cls(counts["row_count"], dict(zip(schema.names, counts["null_count"])), column_types(schema))
+    def from_results(cls, schema: StructType, results: Mapping[str, Any]) -> Measures:
+        """From the results of :meth:`aggregates`."""
+        nulls, checksums = (dict(zip(schema.names, results.get(name, ()))) for name in ("null_count", "checksum"))
+        return cls(results["row_count"], nulls, column_types(schema), checksums)
 
     @classmethod
-    def of(cls, rows: DataFrame) -> Measures:
+    def of(cls, rows: DataFrame, check_values: bool = False) -> Measures:
         """Scan the rows once."""
-        return cls.from_counts(rows.schema, rows.agg(*counting(rows.columns)).collect()[0].asDict())
+        (results,) = rows.agg(*cls.aggregates(rows.schema, check_values)).collect()
+        return cls.from_results(rows.schema, results.asDict())

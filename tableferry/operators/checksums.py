@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.functions.columns import column, floor_to, sum_or_zero
-from tableferry.functions.hashing import row_hash
+from tableferry.functions.hashing import summable_hash
 from tableferry.operators.sides import IN_SOURCE, SIDES, both_sides, is_from
 from tableferry.operators.skew import lookup
 from tableferry.scratch import materialize
@@ -70,7 +70,7 @@ def drill_down(source: DataFrame, target: DataFrame, key: str, widths: Sequence[
 
 def _sum_hashes(rows: DataFrame, group: Column) -> DataFrame:
     schema = rows.drop(IN_SOURCE).schema
-    hashes = [row_hash(schema, seed).cast("decimal(28,0)").alias(f"sum_{seed}") for seed in (1, 2)]
+    hashes = [summable_hash(schema, seed).alias(f"sum_{seed}") for seed in (1, 2)]
     hashed = rows.select(group, IN_SOURCE, F.lit(1).alias("rows"), *hashes)
     return hashed.groupBy(hashed[0]).agg(
         *[sum_or_zero(F.when(is_from(side), F.col(part))).alias(f"{side}_{part}") for side in SIDES for part in _PARTS]

@@ -16,51 +16,49 @@ from pyspark.sql import functions as F
 from tableferry.functions.casts import ISO_DATE
 from tableferry.functions.columns import first_name_where
 from tableferry.functions.times import micros_between
-from tableferry.operators.ordered import Memory, latest, look_back
+from tableferry.operators.ordered import OrderedGroups, latest, previous
 from tableferry.operators.quantiles import exact_quantiles
 from tableferry.run_log import FINISHED, READING, ROWS_WRITTEN, SEPARATOR
+from tableferry.scratch import materialize
 
 LINE_KEY = ("worker_id", "line_no")
-ENTRY_FIELDS = ("logged_at", "level", "logger", "message")
 UNKNOWN = "unknown"
 
-_TIME = rf"\A{ISO_DATE} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}},[0-9]{{3}}\z"
+_CLOCK_WIDTH = len("yyyy-MM-dd HH:mm:ss,SSS")
+_BAR = re.escape(SEPARATOR)
+_ENTRY_START = rf"(?s)\A{ISO_DATE} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}},[0-9]{{3}}{_BAR}(?>.*?{_BAR}){{2}}"
+_ROWS_WRITTEN = rf"\A{ROWS_WRITTEN}: [0-9]{{1,18}}\z"
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add the :data:`ENTRY_FIELDS`, which are null for continuation lines. It also runs on a stream."""
-    parts = F.col("_parts")
-    time = F.get(parts, 0)
-    real_time = F.replace(time, F.lit(","), F.lit(".")).try_cast("timestamp_ntz")
-    is_entry = F.col("logged_at").isNotNull()
-    return (
-        lines.withColumn("_parts", F.split("line_text", re.escape(SEPARATOR), 4))
-        .withColumn("logged_at", F.when((F.size(parts) == 4) & time.rlike(_TIME), real_time))
-        .withColumns({name: F.when(is_entry, F.get(parts, at)) for at, name in enumerate(ENTRY_FIELDS) if at})
-        .drop("_parts")
-    )
+    """Add ``logged_at``, ``level``, ``logger`` and ``message``, which are null for continuation lines."""
+    fields = {name: F.when(F.col("_is_entry"), value) for name, value in _entry_fields().items()}
+    return lines.withColumn("_is_entry", _is_entry()).withColumns(fields).drop("_is_entry")
 
 
 def entries_of(lines: DataFrame) -> DataFrame:
-    """The lines that are entries, parsed, and as often as they were shipped."""
-    return parse_lines(lines).where(F.col("logged_at").isNotNull()).select(*LINE_KEY, *ENTRY_FIELDS)
+    """The lines that are entries, parsed, and as often as they were shipped. It also runs on a stream."""
+    return lines.where(_is_entry()).select(*LINE_KEY, *[value.alias(name) for name, value in _entry_fields().items()])
+
 
+def attach_lines(lines: DataFrame) -> DataFrame:
+    """Each line once, with the ``entry_line`` it is or continues; null before a worker's first entry."""
+    own = F.col("entry_line")
+    marked = lines.select(*LINE_KEY, "line_text", F.when(_is_entry(), F.col("line_no")).alias("entry_line"))
+    attached = _by_worker(lines).look_back(marked.distinct(), earlier=latest(own))
+    return attached.withColumn("entry_line", F.coalesce(own, "earlier")).drop("earlier")
 
-def assemble_entries(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The entries with their continuation lines as ``detail``, and the lines before any entry."""
-    text = F.when(F.col("logged_at").isNull(), F.col("line_text")).alias("line_text")
-    is_entry = F.col("line_text").isNull()
-    owned = _along_logs(parse_lines(lines).select(*LINE_KEY, text), entry=latest(F.when(is_entry, F.col("line_no"))))
-    continuations = owned.where(~is_entry)
+
+def assemble_entries(attached: DataFrame) -> DataFrame:
+    """The entries among the lines of :func:`attach_lines`, with their continuation lines as ``detail``."""
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
     details = (
-        continuations.where(F.col("entry").isNotNull())
-        .groupBy("worker_id", "entry")
+        attached.where(F.col("line_no") != F.col("entry_line"))
+        .groupBy("worker_id", "entry_line")
         .agg(F.array_join(in_order, "\n").alias("detail"))
-        .withColumnRenamed("entry", "line_no")
+        .withColumnRenamed("entry_line", "line_no")
     )
-    entries = entries_of(lines).distinct().join(details, list(LINE_KEY), "left")
-    return entries, continuations.where(F.col("entry").isNull()).drop("entry")
+    return entries_of(attached).join(details, list(LINE_KEY), "left")
 
 
 def run_outcomes(lines: DataFrame) -> DataFrame:
@@ -75,12 +73,13 @@ def run_outcomes(lines: DataFrame) -> DataFrame:
         F.when(message.startswith(opening), F.substr(message, F.lit(len(opening) + 1))).alias("source_table"),
         (F.col("level") == "ERROR").alias("failed"),
         (message == FINISHED).alias("finished"),
-        F.regexp_extract(message, rf"\A{ROWS_WRITTEN}: ([0-9]{{1,18}})\z", 1).try_cast("bigint").alias("written"),
+        F.when(message.rlike(_ROWS_WRITTEN), F.substring_index(message, " ", -1).cast("bigint")).alias("written"),
     )
     own_start = F.when(F.col("source_table").isNotNull(), F.col("line_no"))
     outcome = {"failed": F.bool_or("failed"), "finished": F.bool_or("finished"), "unfinished": F.lit(True)}
     return (
-        _along_logs(facts, earlier_start=latest(own_start))
+        _by_worker(lines)
+        .look_back(facts.distinct(), earlier_start=latest(own_start))
         .withColumn("start_line", F.coalesce(own_start, "earlier_start"))
         .where(F.col("start_line").isNotNull())
         .groupBy("worker_id", "start_line")
@@ -94,15 +93,39 @@ def run_outcomes(lines: DataFrame) -> DataFrame:
     )
 
 
+def retry_chains(lines: DataFrame) -> DataFrame:
+    """Each series of a worker's attempts at one table that began badly, up to the attempt that finished.
+
+    ``bad_attempts`` counts the failed and unfinished runs. ``recovered_at`` is the end of the run that
+    got through, or null if the table is still waiting for one.
+    """
+    runs, series = materialize(run_outcomes(lines).drop("rows_written")), ["worker_id", "source_table"]
+    finished = F.col("outcome") == "finished"
+    success = latest(F.when(finished, F.struct("start_line", "ended_at")))
+    return (
+        OrderedGroups(runs, series, ["start_line"])
+        .look_ahead(runs, success=success)
+        .where(~finished)
+        .groupBy(*series, "success")
+        .agg(
+            F.min("start_line").alias("first_line"),
+            F.count("*").alias("bad_attempts"),
+            F.min_by("started_at", "start_line").alias("started_at"),
+        )
+        .withColumn("recovered_at", F.col("success.ended_at"))
+        .drop("success")
+    )
+
+
 def stage_durations(lines: DataFrame) -> DataFrame:
     """Per ``stage``, the milliseconds from its INFO entries to the next INFO entry of the same run.
 
     The wait for the next run and steps across a clock that was set back are not timed.
     """
     steps = entries_of(lines).where(F.col("level") == "INFO").select(*LINE_KEY, "logged_at", _stage().alias("stage"))
-    paired = _along_logs(steps, before=latest(F.struct("stage", "logged_at"))).where(F.col("stage") != READING)
+    paired = _by_worker(lines).look_back(steps.distinct(), before=previous(F.struct("stage", "logged_at")))
     millis = F.call_function("div", micros_between(F.col("before.logged_at"), F.col("logged_at")), F.lit(1000))
-    timed = paired.select("before.stage", millis.alias("millis")).where(F.col("millis") >= 0)
+    timed = paired.where((F.col("stage") != READING) & (millis >= 0)).select("before.stage", millis.alias("millis"))
     percents = {"max_ms": 100, "median_ms": 50, "p95_ms": 95}
     figures = exact_quantiles(timed, ["stage"], "millis", percents, {"total_ms": F.col("millis")})
     return figures.withColumnRenamed("value_count", "timed")
@@ -119,8 +142,8 @@ def error_summary(lines: DataFrame) -> DataFrame:
         F.regexp_substr("line_text", F.lit(r"\A[A-Za-z]+Error(?=:)")).alias("named_class"),
     )
     error_line = F.when(is_error, F.col("line_no")).alias("error_line")
-    placed = _along_logs(
-        marks.where(is_entry | F.col("named_class").isNotNull()),
+    placed = _by_worker(lines).look_back(
+        marks.where(is_entry | F.col("named_class").isNotNull()).distinct(),
         stage=latest(F.col("entered")),
         entry=latest(F.when(is_entry, F.struct(error_line))),
     )
@@ -142,9 +165,26 @@ def error_summary(lines: DataFrame) -> DataFrame:
     )
 
 
+def _is_entry() -> Column:
+    return F.col("line_text").rlike(_ENTRY_START) & _clock().isNotNull()
+
+
+def _clock() -> Column:
+    return F.replace(F.substring("line_text", 1, _CLOCK_WIDTH), F.lit(","), F.lit(".")).try_cast("timestamp_ntz")
+
+
+def _entry_fields() -> dict[str, Column]:
+    def part(number: int) -> Column:
+        return F.split_part("line_text", F.lit(SEPARATOR), F.lit(number))
+
+    level, logger = part(2), part(3)
+    message_start = F.length(level) + F.length(logger) + (_CLOCK_WIDTH + 3 * len(SEPARATOR) + 1)
+    return {"logged_at": _clock(), "level": level, "logger": logger, "message": F.substr("line_text", message_start)}
+
+
 def _stage() -> Column:
     return F.substring_index("message", ":", 1)
 
 
-def _along_logs(lines: DataFrame, **memories: Memory) -> DataFrame:
-    return look_back(lines.distinct(), ["worker_id"], ["line_no"], **memories)
+def _by_worker(lines: DataFrame) -> OrderedGroups:
+    return OrderedGroups(lines, ["worker_id"], ["line_no"])

@@ -1,24 +1,33 @@
-"""Looking back along ordered groups of any size.
+"""Looking back and ahead along ordered groups of any size.
 
 A window puts each group in one task, which fails when one table, worker or order has a third of all
-rows, or when the whole input is one group. :func:`look_back` cuts the sorted rows into segments of
-equal size instead, wherever the groups fall, and runs the window inside each segment. Only a
-segment's first and last group can reach beyond it, so two small rows per segment are enough to
-carry the state across the cuts.
+rows, or when the whole input is one group. Here a small sample first shows which groups are too
+large and where to cut them into segments. The window runs inside each segment, and one row per
+segment carries the state across the cuts. Without a large group, this is a plain window.
+
+The sample only decides how evenly the work is shared. Results are exact wherever the cuts fall.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tableferry.functions.columns import columns
-from tableferry.scratch import materialize_observing
+from tableferry.functions.hashing import EXACT_JSON
 from tableferry.session import shuffle_partitions
 
+SMALLEST_SEGMENT = 25_000
+# Several segments per partition, because hashing never deals them out evenly.
+SEGMENTS_PER_PARTITION = 8
+SAMPLES_PER_SEGMENT = 16
+
+Direction = Callable[[Column], Column]
+
 
 class Memory(NamedTuple):
     """Something that a row learns from the rows before it in its group.
@@ -42,7 +51,7 @@ def total(value: Column) -> Memory:
 
 
 def latest(value: Column) -> Memory:
-    """The last non-null value of the earlier rows. For a struct that is the previous row's."""
+    """The last non-null value of the earlier rows."""
     return Memory(
         value,
         lambda values, window: F.last(values, ignorenulls=True).over(_all_before(window)),
@@ -50,61 +59,96 @@ def latest(value: Column) -> Memory:
     )
 
 
+def previous(value: Column) -> Memory:
+    """A never-null value, such as a struct, of the row just before."""
+    return latest(value)._replace(fold=lambda values, window: F.lag(values).over(window))
+
+
 def recent(value: Column, count: int) -> Memory:
     """An array of the values of up to ``count`` rows just before, oldest first."""
 
     def tail(values: Column) -> Column:
         return F.reverse(F.slice(F.reverse(values), 1, count))
 
-    return Memory(
-        F.array(value),
-        lambda values, window: tail(F.flatten(F.collect_list(values).over(window.rowsBetween(-count, -1)))),
-        lambda earlier, later: tail(F.concat(earlier, later)),
-    )
+    def fold(values: Column, window: WindowSpec) -> Column:
+        earlier = [F.coalesce(F.lag(values, back).over(window), F.array()) for back in range(count, 0, -1)]
+        return tail(F.concat(*earlier))
+
+    return Memory(F.array(value), fold, lambda earlier, later: tail(F.concat(earlier, later)))
 
 
-def look_back(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **memories: Memory
-) -> DataFrame:
-    """Add a column for each memory, taken from the earlier rows of the same group.
+class OrderedGroups:
+    """Groups with equal ``keys``, each sorted by ``order``. Without keys, all rows are one group.
 
-    ``order`` must tell the rows of a group apart; a descending one looks ahead. Without ``keys``,
-    all rows are one group. The rows are computed and stored at once.
+    ``sampled`` is counted and sampled at once, in those columns only. It should be cheap to read:
+    usually it is the stored table from which the rows to be looked at are derived.
     """
-    group = F.struct(*columns(keys)) if keys else F.lit(0)
-    window = Window.partitionBy(*columns(keys), "_segment").orderBy(*order)
-    state = [memory.join(F.col(name), memory.value).alias(name) for name, memory in memories.items()]
-    is_last = F.lead(F.lit(True)).over(window).isNull()
-    pieces, last_segment = materialize_observing(
-        rows.repartitionByRange(*columns(keys), *order)
-        .withColumn("_segment", F.spark_partition_id())
-        .repartitionById(shuffle_partitions(rows.sparkSession), "_segment")
-        .withColumns({name: memory.fold(memory.value, window) for name, memory in memories.items()})
-        .withColumn("_end", F.when(is_last, F.struct(group.alias("_group"), *state))),
-        F.max("_segment"),
-    )
-    if not last_segment:
-        return pieces.drop("_segment", "_end")
 
-    carried = F.broadcast(_carried_into_segments(pieces, memories))
-    continued = (F.col("_segment") == F.col("_into")) & (group == F.col("_group"))
-    completed = {
-        name: F.when(F.col("_into").isNull(), F.col(name)).otherwise(memory.join(F.col("_carry")[name], F.col(name)))
-        for name, memory in memories.items()
-    }
-    return pieces.join(carried, continued, "left").withColumns(completed).select(*columns(rows.columns), *memories)
+    def __init__(self, sampled: DataFrame, keys: Sequence[str], order: Sequence[str]):
+        self._keys, self._order = columns(keys), columns(order)
+        self._group_hash = F.xxhash64(F.lit(0), *self._keys)
+        self._place = F.struct(self._group_hash.alias("_group"), *self._order)
+        self._cuts = self._find_cuts(sampled)
+
+    def look_back(self, rows: DataFrame, **memories: Memory) -> DataFrame:
+        """Add a column for each memory, from the group's earlier rows. The order must tell rows apart."""
+        return self._remember(rows, memories, F.asc)
+
+    def look_ahead(self, rows: DataFrame, **memories: Memory) -> DataFrame:
+        """Like :meth:`look_back`, going through each group from its end."""
+        return self._remember(rows, memories, F.desc)
+
+    def _find_cuts(self, rows: DataFrame) -> list[Row]:
+        """The ``group`` and ``place``, as JSON, of each cut in order: a few per shuffle partition."""
+        size = rows.count()
+        segment_rows = max(SMALLEST_SEGMENT, size // (SEGMENTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)))
+        if size < 2 * segment_rows:
+            return []
+        sample = rows.sample(min(1.0, SAMPLES_PER_SEGMENT / segment_rows), seed=0).select(self._place.alias("place"))
+        ranked = sample.withColumn("rank", F.dense_rank().over(Window.partitionBy("place._group").orderBy("place")))
+        chosen = ranked.where(F.col("rank") % SAMPLES_PER_SEGMENT == 0)
+        cuts = chosen.agg(F.explode(F.sort_array(F.collect_set("place"))).alias("cut"))
+        return cuts.select(F.col("cut._group").alias("group"), F.to_json("cut", EXACT_JSON).alias("place")).collect()
+
+    def _with_segments(self, rows: DataFrame, is_cut: Column) -> DataFrame:
+        """Add ``_segment``, the number of cuts before a row. Each step of a binary search adds one bit."""
+        rows = rows.withColumns({"_segment": F.when(is_cut, 0), "_place": F.when(is_cut, self._place)})
+        segment, places = F.col("_segment"), ArrayType(rows.schema["_place"].dataType)
+        for bit in reversed(range(len(self._cuts).bit_length())):
+            middles = ",".join(cut.place for cut in self._cuts[2**bit - 1 :: 2 ** (bit + 1)])
+            middle = F.get(F.from_json(F.lit(f"[{middles}]"), places, EXACT_JSON), segment)
+            rows = rows.withColumn("_segment", 2 * segment + F.when(middle < F.col("_place"), 1).otherwise(0))
+        return rows.drop("_place")
+
+    def _remember(self, rows: DataFrame, memories: Mapping[str, Memory], direction: Direction) -> DataFrame:
+        if self._cuts:
+            return self._remember_in_segments(rows, memories, direction)
+        return _with_memories(rows, memories, Window.partitionBy(*self._keys).orderBy(*map(direction, self._order)))
+
+    def _remember_in_segments(self, rows: DataFrame, memories: Mapping[str, Memory], direction: Direction) -> DataFrame:
+        is_cut = self._group_hash.isin(sorted({cut.group for cut in self._cuts}))
+        window = Window.partitionBy(*self._keys, "_segment").orderBy(*map(direction, self._order))
+        pieces = _with_memories(self._with_segments(rows, is_cut), memories, window)
+
+        is_last = F.lead(F.lit(True)).over(window).isNull()
+        ends = pieces.withColumn("_is_last", is_last).where(is_cut & F.col("_is_last"))
+        across = Window.partitionBy(*self._keys).orderBy(direction(F.col("_segment")))
+        brought = [each.fold(each.join(F.col(name), each.value), across).alias(name) for name, each in memories.items()]
+        piece = F.struct(*self._keys, "_segment")
+        # One row per segment, so its size follows from the shuffle partitions and not from the data.
+        carried = F.broadcast(ends.select(piece.alias("_piece"), F.struct(*brought).alias("_carry")))
+
+        completed = {
+            name: F.when(is_cut, each.join(F.col("_carry")[name], F.col(name))).otherwise(F.col(name))
+            for name, each in memories.items()
+        }
+        joined = pieces.join(carried, piece == F.col("_piece"), "left")
+        return joined.withColumns(completed).select(*columns(rows.columns), *memories)
+
+
+def _with_memories(rows: DataFrame, memories: Mapping[str, Memory], window: WindowSpec) -> DataFrame:
+    return rows.withColumns({name: each.fold(each.value, window) for name, each in memories.items()})
 
 
 def _all_before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _carried_into_segments(pieces: DataFrame, memories: dict[str, Memory]) -> DataFrame:
-    """What the outer groups of each segment bring from earlier ones: at most two rows a segment."""
-    outer = F.array_distinct(F.array(F.min("_end"), F.max("_end")))
-    ends = pieces.where(F.col("_end").isNotNull()).groupBy("_segment").agg(outer.alias("ends"))
-    across = Window.partitionBy("_group").orderBy("_segment")
-    carry = F.struct(*[memory.fold(F.col(name), across).alias(name) for name, memory in memories.items()])
-    return ends.select("_segment", F.inline("ends")).select(
-        F.col("_segment").alias("_into"), "_group", carry.alias("_carry")
-    )

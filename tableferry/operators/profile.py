@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, IntegralType, StringType, StructField
 
-from tableferry.functions.columns import column, names_where, stack_rows, sum_or_zero
+from tableferry.functions.columns import column, columns, first_name_where, names_where, stack_rows, sum_or_zero
+from tableferry.functions.type_names import INTEGER_BITS
 from tableferry.operators.sides import both_sides, count_sides
 from tableferry.session import small_frame
 
@@ -15,29 +19,50 @@ from tableferry.session import small_frame
 def profile_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Per column: rows, nulls, distinct values, and the smallest and greatest value as text.
 
-    One scan counts the copies of each value of each column; the figures come from those counts, in
-    which the values still have their own types.
+    One scan counts the copies of each value of each column, and the figures come from those counts.
+    Columns of one type share a slot, so values keep their type and rows stay narrow in a wide table.
     """
-    slots = [f"value_{index}" for index in range(len(names))]
-    renamed = rows.select([column(name).alias(slot) for name, slot in zip(names, slots)])
-    alone = [
-        {"slot": index, **{slot: F.col(slot) if slot == own else None for slot in slots}}
-        for index, own in enumerate(slots)
-    ]
-    counted = renamed.select(stack_rows(alone)).groupBy("slot", *slots).agg(F.count("*").alias("copies"))
-
-    def figures(index: int) -> dict[str, object]:
-        value, own = F.col(slots[index]), F.col("slot") == index
-        return {
-            "column_name": names[index],
-            "row_count": sum_or_zero(F.when(own, F.col("copies"))),
-            "null_count": sum_or_zero(F.when(own & value.isNull(), F.col("copies"))),
-            "distinct_count": F.count(value),
-            "min_value": F.min(value).cast("string"),
-            "max_value": F.max(value).cast("string"),
-        }
-
-    return counted.agg(stack_rows(map(figures, range(len(names)))))
+    types = dict(rows.select(columns(names)).dtypes)
+    slots = {kind: f"value_{index}" for index, kind in enumerate(dict.fromkeys(types.values()))}
+    stacked = stack_rows(
+        {"position": at, **{slot: column(name) if kind == types[name] else None for kind, slot in slots.items()}}
+        for at, name in enumerate(names)
+    )
+    counted = rows.select(stacked).groupBy("position", *slots.values()).agg(F.count("*").alias("copies"))
+    every_column = small_frame(rows.sparkSession, [(at,) for at in range(len(names))], "position int")
+    has_value = reduce(or_, [F.col(slot).isNotNull() for slot in slots.values()])
+    figures = {
+        "row_count": sum_or_zero("copies"),
+        "null_count": sum_or_zero(F.when(~has_value, F.col("copies"))),
+        "distinct_count": F.count_if(has_value),
+        "min_value": F.coalesce(*[F.min(slot).cast("string") for slot in slots.values()]),
+        "max_value": F.coalesce(*[F.max(slot).cast("string") for slot in slots.values()]),
+    }
+    return (
+        counted.unionByName(every_column, allowMissingColumns=True)
+        .groupBy("position")
+        .agg(*[figure.alias(name) for name, figure in figures.items()])
+        .select(F.lit(list(names))[F.col("position")].alias("column_name"), *figures)
+    )
+
+
+def narrowest_types(rows: DataFrame) -> DataFrame:
+    """Per column, from one scan: its ``data_type``, the ``fitting_type`` and whether it ``has_nulls``.
+
+    The fitting type is the narrowest integer, decimal or ``varchar`` that holds every value, for the
+    definition of a target table. Other types, and columns without values, keep their type.
+    """
+    return rows.agg(
+        stack_rows(
+            {
+                "column_name": field.name,
+                "data_type": field.dataType.simpleString(),
+                "fitting_type": F.coalesce(_fitting_type(field), F.lit(field.dataType.simpleString())),
+                "has_nulls": F.count_if(column(field.name).isNull()) > 0,
+            }
+            for field in rows.schema
+        )
+    )
 
 
 def compare_null_patterns(source: DataFrame, target: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -81,6 +106,21 @@ def equal_width_split(rows: DataFrame, names: Sequence[str], ranges: int) -> Dat
     )
 
 
+def _fitting_type(field: StructField) -> Column:
+    value, kind = column(field.name), field.dataType
+    if isinstance(kind, IntegralType):
+        magnitude = F.greatest(F.max(value), F.bitwise_not(F.min(value)))
+        return first_name_where({name: magnitude <= 2 ** (bits - 1) - 1 for name, bits in INTEGER_BITS.items()})
+    if isinstance(kind, DecimalType):
+        whole_digits = F.length(F.ltrim(F.floor(F.max(F.abs(value))).cast("string"), F.lit("0")))
+        precision = F.when(whole_digits + kind.scale == 0, 1).otherwise(whole_digits + kind.scale)
+        return F.concat(F.lit("decimal("), precision, F.lit(f",{kind.scale})"))
+    if isinstance(kind, StringType):
+        longest = F.max(F.length(value))
+        return F.concat(F.lit("varchar("), F.when(longest == 0, 1).otherwise(longest), F.lit(")"))
+    return F.lit(None)
+
+
 def _range_of(value: Column, low: int | None, high: int | None, ranges: int) -> Column:
     """Computed in decimals, because the span of a bigint column need not fit a bigint."""
     if low is None:

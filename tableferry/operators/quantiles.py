@@ -7,8 +7,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.operators.ordered import look_back, total
+from tableferry.operators.ordered import OrderedGroups, total
 from tableferry.operators.skew import lookup
+from tableferry.scratch import materialize
 
 # Sketched quantiles are off by at most one in this many of the group's rows.
 SKETCH_ACCURACY = 1_000
@@ -27,9 +28,9 @@ def exact_quantiles(
     running total over those counts. ``sums`` are added up per group on the way.
     """
     sums = {"value_count": F.lit(1), **(sums or {})}
-    counted = rows.groupBy(*keys, value).agg(*[F.sum(term).alias(name) for name, term in sums.items()])
-    ranked = look_back(counted, keys, [value], _below=total(F.col("value_count")))
-    sized = lookup(ranked, ranked.groupBy(*keys).agg(F.sum("value_count").alias("_size")), keys)
+    counted = materialize(rows.groupBy(*keys, value).agg(*[F.sum(term).alias(name) for name, term in sums.items()]))
+    ranked = OrderedGroups(counted, keys, [value]).look_back(counted, _below=total(F.col("value_count")))
+    sized = lookup(ranked, counted.groupBy(*keys).agg(F.sum("value_count").alias("_size")), keys)
     reached = 100 * (F.col("_below") + F.col("value_count"))
     found = [
         F.min(F.when(reached >= percent * F.col("_size"), F.col(value))).alias(name)

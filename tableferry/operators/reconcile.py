@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DateType, DecimalType, StringType
 
 from tableferry.functions.columns import (
     column,
@@ -23,8 +24,9 @@ from tableferry.functions.columns import (
 from tableferry.functions.hashing import draw
 from tableferry.functions.times import month_label
 from tableferry.operators.audit import RUN_ID, current_rows
-from tableferry.operators.ordered import latest, look_back, total
+from tableferry.operators.ordered import OrderedGroups, latest, total
 from tableferry.operators.sides import SIDES, both_sides, count_sides, is_from
+from tableferry.scratch import materialize_observing
 
 MONEY = "decimal(20,2)"
 SAMPLE_RESOLUTION = 1_000_000
@@ -34,7 +36,8 @@ def _paired(source: DataFrame, target: DataFrame, keys: Sequence[str], how: str)
     """Each key's source values (``sent``) beside those of its current target row (``found``)."""
     names = [name for name in source.columns if name not in (*keys, RUN_ID)]
     values = F.struct(columns(names))
-    found = current_rows(target, keys, "target_rows").select(*columns(keys), values.alias("found"), "target_rows")
+    current = current_rows(target, keys, "target_rows")
+    found = current.select(*columns(keys), values.alias("found"), RUN_ID, "target_rows")
     return source.select(*columns(keys), values.alias("sent")).join(found, list(keys), how), names
 
 
@@ -76,6 +79,35 @@ def column_damage(source: DataFrame, target: DataFrame, keys: Sequence[str]) ->
     return pairs.agg(stack_rows(map(tally, names)))
 
 
+def damage_by_run(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``damaged_values`` in current target rows, per run that wrote them, column and kind of ``damage``.
+
+    The kinds are the marks that faulty conversions leave, so they point at a cause: a time zone
+    shifts dates by a day, a narrow type drops decimals or cuts text, a fixed width pads it.
+    """
+    pairs, names = _paired(source, target, keys, "inner")
+    sent, found = F.col("sent"), F.col("found")
+    findings = stack_rows(
+        {"column_name": name, "damage": _damage(sent[name], found[name], source.schema[name].dataType)}
+        for name in names
+    )
+    damaged = pairs.where(sent != found).select(RUN_ID, findings).where(F.col("damage").isNotNull())
+    return damaged.groupBy(RUN_ID, "column_name", "damage").agg(F.count("*").alias("damaged_values"))
+
+
+def _damage(sent: Column, found: Column, data_type: DataType) -> Column:
+    marks = {"lost": found.isNull(), "filled": sent.isNull()}
+    if isinstance(data_type, DateType):
+        marks["day_shifted"] = F.abs(F.datediff(sent, found)) == 1
+    elif isinstance(data_type, DecimalType):
+        marks["decimals_dropped"] = (found == F.floor(sent)) | (found == F.ceil(sent))
+    elif isinstance(data_type, StringType):
+        marks["padding_changed"] = F.trim(sent) == F.trim(found)
+        marks["case_changed"] = F.lower(sent) == F.lower(found)
+        marks["cut_off"] = sent.startswith(found)
+    return F.when(~sent.eqNullSafe(found), first_name_where({**marks, "other": F.lit(True)}))
+
+
 def row_differences(source: DataFrame, target: DataFrame) -> DataFrame:
     """The distinct rows whose ``source_copies`` and ``target_copies`` differ. It needs no key."""
     copies = both_sides(source, target).groupBy(columns(source.columns)).agg(*count_sides("copies"))
@@ -133,7 +165,8 @@ def missing_ranges(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
     """
     keys = both_sides(source, target, [key]).groupBy(column(key).alias("key")).agg(*count_sides())
     sent = keys.where(F.col("source_rows") > 0).select("key", (F.col("target_rows") > 0).alias("arrived"))
-    marked = look_back(sent, [], ["key"], stretch=latest(F.when(F.col("arrived"), F.col("key"))))
+    in_key_order = OrderedGroups(source.select(column(key).alias("key")), [], ["key"])
+    marked = in_key_order.look_back(sent, stretch=latest(F.when(F.col("arrived"), F.col("key"))))
     return (
         marked.where(~F.col("arrived"))
         .groupBy("stretch")
@@ -149,9 +182,10 @@ def distribution_gap(source: DataFrame, target: DataFrame, name: str) -> DataFra
     with that gap. Gaps are compared as cross-multiplied integers. An empty side has no gap.
     """
     values = both_sides(source, target, [name]).where(column(name).isNotNull())
-    counted = values.groupBy(column(name).alias("value")).agg(*count_sides("values"))
-    running = look_back(counted, [], ["value"], **{f"{side}_below": total(F.col(f"{side}_values")) for side in SIDES})
-    source_size, target_size = running.agg(*_totals("values")).first()
+    per_value = values.groupBy(column(name).alias("value")).agg(*count_sides("values"))
+    counted, (source_size, target_size) = materialize_observing(per_value, F.struct(*_totals("values")))
+    below = {f"{side}_below": total(F.col(f"{side}_values")) for side in SIDES}
+    running = OrderedGroups(counted, [], ["value"]).look_back(counted, **below)
 
     def scaled_rank(side: str, other_size: int) -> Column:
         return widened(F.col(f"{side}_below") + F.col(f"{side}_values")) * widened(F.lit(other_size))

@@ -86,9 +86,10 @@ def commit_ledger(converted: DataFrame, file_ids: DataFrame, batch_size: int) ->
     return file_ids.join(progress, "file_id", "left").fillna(0, ["records", "committed"])
 
 
-def newly_committed(converted: DataFrame, ledger: DataFrame, earlier_ledger: DataFrame) -> DataFrame:
-    """The records that a ledger commits and an earlier one didn't."""
-    done = earlier_ledger.select("file_id", F.col("committed").alias("done"))
+def newly_committed(converted: DataFrame, ledger: DataFrame, earlier_ledger: DataFrame | None) -> DataFrame:
+    """The records that a ledger commits and an earlier one, if there is any, didn't."""
+    earlier = ledger.limit(0) if earlier_ledger is None else earlier_ledger
+    done = earlier.select("file_id", F.col("committed").alias("done"))
     spans = ledger.join(done, "file_id", "left").select("file_id", "committed", F.zeroifnull("done").alias("done"))
     records = lookup(converted, spans.where(F.col("committed") > F.col("done")), ["file_id"])
     return records.where(F.col("record_no").between(F.col("done") + 1, F.col("committed"))).drop("done", "committed")

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from tableferry.functions.columns import first_name_where, stack_rows, widened
 from tableferry.functions.times import MICROS_PER_SECOND, micros_between
 from tableferry.operators.kpis import RUN_ORDER, counts_differ, distinct_runs, real_runs, run_failed
-from tableferry.operators.ordered import latest, look_back, recent, total
+from tableferry.operators.ordered import OrderedGroups, latest, previous, recent, total
 from tableferry.operators.quantiles import exact_quantiles
+from tableferry.scratch import materialize
 
 
 def failure_streaks(history: DataFrame) -> DataFrame:
@@ -22,8 +23,8 @@ def failure_streaks(history: DataFrame) -> DataFrame:
     """
     runs = distinct_runs(real_runs(history), run_failed().alias("failed"))
     position = F.struct(*RUN_ORDER)
-    backwards = [F.desc(name) for name in RUN_ORDER]
-    marked = look_back(runs, ["table_id"], backwards, recovery=latest(F.when(~F.col("failed"), position)))
+    by_table = OrderedGroups(history, ["table_id"], RUN_ORDER)
+    marked = by_table.look_ahead(runs, recovery=latest(F.when(~F.col("failed"), position)))
     return (
         marked.where("failed")
         .groupBy("table_id", "recovery")
@@ -52,10 +53,13 @@ def rising_null_rates(history: DataFrame, rise: Decimal = Decimal("0.1")) -> Dat
         .groupBy(*series, *RUN_ORDER, "source_count")
         .agg(F.max("null_count").alias("null_count"))
     )
-    paired = look_back(measured, series, RUN_ORDER, before=latest(F.struct("report_id", "null_count", "source_count")))
+    measurement = F.struct("report_id", "null_count", "source_count")
+    paired = OrderedGroups(checks, series, RUN_ORDER).look_back(measured, before=previous(measurement))
     nulls, rows = widened("null_count"), widened("source_count")
     nulls_before, rows_before = widened("before.null_count"), widened("before.source_count")
-    return paired.where(nulls * rows_before - nulls_before * rows > F.floor(rows * rows_before * rise)).select(
+    has_nulls = (F.col("null_count") != 0) | (F.col("before.null_count") != 0)
+    rose = nulls * rows_before - nulls_before * rows > F.floor(rows * rows_before * rise)
+    return paired.where(has_nulls & rose).select(
         *series,
         "report_id",
         F.col("before.report_id").alias("previous_report_id"),
@@ -70,7 +74,7 @@ def unusual_source_counts(history: DataFrame, window: int = 5, factor: int = 2)
     The baseline is the median of the table's ``window`` runs before; for an even window, the upper one.
     """
     runs = distinct_runs(history, "source_count")
-    seen = look_back(runs, ["table_id"], RUN_ORDER, counts=recent(F.col("source_count"), window))
+    seen = OrderedGroups(history, ["table_id"], RUN_ORDER).look_back(runs, counts=recent(F.col("source_count"), window))
     judged = seen.where(F.size("counts") == window).withColumn("baseline", F.get(F.sort_array("counts"), window // 2))
     count, baseline = widened("source_count"), widened("baseline")
     direction = first_name_where({"drop": count * factor < baseline, "spike": count > baseline * factor})
@@ -85,22 +89,22 @@ def concurrent_runs(history: DataFrame) -> DataFrame:
     stamped its rows with the same id.
     """
     runs = distinct_runs(real_runs(history).where(F.col("saved_at") > F.col("run_ts")), "saved_at", "run_id")
-    overlapping = _overlapping(runs, ["table_id"])
-    twins = _overlapping(overlapping.drop("overlap_count"), ["table_id", "run_id"])
+    overlapping = materialize(_overlapping(runs, ["table_id"], history))
+    twins = _overlapping(overlapping.drop("overlap_count"), ["table_id", "run_id"], overlapping)
     marked = overlapping.join(twins.select("report_id", F.lit(True).alias("shares_run_id")), "report_id", "left")
     return marked.select("report_id", "table_id", "run_ts", "overlap_count", "shares_run_id").fillna(False)
 
 
-def _overlapping(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _overlapping(runs: DataFrame, keys: Sequence[str], sampled: DataFrame) -> DataFrame:
     """The runs that overlap others with the same keys, counted in one sweep and without forming pairs.
 
     A run overlaps all that start before its end, less those that end by its start, less itself. At
     one moment ends come before starts, since touching is no overlap.
     """
-    ends = [{"at": F.col("run_ts"), "starts": 1}, {"at": F.col("saved_at"), "starts": 0}]
+    ends = stack_rows([{"at": F.col("run_ts"), "starts": 1}, {"at": F.col("saved_at"), "starts": 0}])
     starts = F.col("starts")
-    events = runs.select("*", stack_rows(ends))
-    swept = look_back(events, keys, ["at", "starts", "report_id"], started=total(starts), ended=total(1 - starts))
+    in_time = OrderedGroups(sampled.select("*", ends), keys, ["at", "starts", "report_id"])
+    swept = in_time.look_back(runs.select("*", ends), started=total(starts), ended=total(1 - starts))
     tally = F.when(starts == 1, -F.col("ended") - 1).otherwise(F.col("started"))
     return swept.groupBy(*runs.columns).agg(F.sum(tally).alias("overlap_count")).where(F.col("overlap_count") > 0)
 

@@ -43,7 +43,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     join is a shuffle in which hot keys are salted and only their table rows are repeated. ``how`` is
     ``inner``, ``left``, ``semi`` or ``anti``.
     """
-    table, size = materialize_observing(table, sum_or_zero(_row_bytes(table.schema)))
+    stored, size = materialize_observing(table, sum_or_zero(row_bytes(table.schema)))
+    return lookup_measured(rows, stored, size, keys, how)
+
+
+def lookup_measured(rows: DataFrame, table: DataFrame, size: int, keys: Sequence[str], how: str) -> DataFrame:
+    """:func:`lookup` in a stored table whose ``size``, the sum of its :func:`row_bytes`, is known."""
     if size <= BROADCAST_BYTES:
         return rows.join(F.broadcast(table), list(keys), how)
     partitions = shuffle_partitions(rows.sparkSession)
@@ -53,6 +58,15 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return salted.join(table.withColumn("_salt", F.explode(every_salt)), [*keys, "_salt"], how).drop("_salt")
 
 
+def row_bytes(schema: StructType) -> Column:
+    """About the memory that a row takes: eight bytes a column, plus the values of varying length."""
+    size = F.lit(8 * (len(schema) + 1)).cast("bigint")
+    for field in schema:
+        if isinstance(field.dataType, (StringType, BinaryType, ArrayType, MapType, StructType)):
+            size += F.zeroifnull(F.octet_length(column(field.name).cast("string")))
+    return size
+
+
 def _is_hot(rows: DataFrame, keys: Sequence[str], partitions: int) -> Column:
     """A test for the keys that would fill about a quarter of a partition or more."""
     key_hash = F.xxhash64(*columns(keys))
@@ -69,12 +83,3 @@ def _salt(rows: DataFrame, hot: Column, partitions: int) -> Column:
     """Not random, so a retried task sends each row the same way; the split parts exact copies."""
     piece = F.pmod(F.xxhash64(row_hash(rows.schema), F.spark_partition_id()), _salts(partitions))
     return F.when(hot, piece).otherwise(0).cast("int")
-
-
-def _row_bytes(schema: StructType) -> Column:
-    """About the memory that a row takes: eight bytes a column, plus the values of varying length."""
-    size = F.lit(8 * (len(schema) + 1)).cast("bigint")
-    for field in schema:
-        if isinstance(field.dataType, (StringType, BinaryType, ArrayType, MapType, StructType)):
-            size += F.zeroifnull(F.octet_length(column(field.name).cast("string")))
-    return size

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.functions.columns import column, columns, first_name_where
-from tableferry.operators.ordered import latest, look_back
+from tableferry.operators.ordered import OrderedGroups, previous
 
 EFFECTS = ("inserted", "updated", "unchanged", "rejected")
 
@@ -44,21 +44,22 @@ def overlay(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataF
 
 def overlay_newer(stored: DataFrame, changes: DataFrame, keys: Sequence[str], *, version: str) -> DataFrame:
     """Like :func:`overlay`, but a stored row yields only to a greater version; null is the oldest."""
-    both = stored.withColumn("_stored", F.lit(True)).unionByName(changes.withColumn("_stored", F.lit(False)))
-    return last_per_key(both, keys, [version, "_stored"]).drop("_stored")
+    key = F.struct(columns(keys))
+    applied = stored.select(key.alias("_key"), column(version).alias("_version"))
+    outdated = (key == F.col("_key")) & (column(version) <= F.col("_version"))
+    return overlay(stored, changes.join(applied, outdated, "anti"), keys)
 
 
 def change_effects(stored: DataFrame, changes: DataFrame, keys: Sequence[str], sequence: str) -> DataFrame:
     """The distinct changes, each with the ``effect`` it would have if they were applied one by one.
 
-    The effect is one of :data:`EFFECTS`. A change is compared with the change before it, and only a
-    key's first change with the stored row, so the join sees each key once.
+    The effect is one of :data:`EFFECTS`. A stored row takes part as its key's oldest version, the one
+    without a sequence number, so every change is simply compared with the version before it.
     """
     values = F.struct(columns(name for name in stored.columns if name not in keys))
-    chained = look_back(changes.distinct(), keys, [column(sequence)], _before=latest(values))
-    is_first = F.col("_before").isNull()
-    originals = stored.select(*columns(keys), values.alias("_before"))
-    firsts = chained.where(is_first).drop("_before").join(originals, list(keys), "left")
+    touched = stored.join(changes.select(columns(keys)).distinct(), list(keys), "semi")
+    versions = changes.distinct().unionByName(touched, allowMissingColumns=True)
+    chained = OrderedGroups(changes, keys, [sequence]).look_back(versions, _before=previous(values))
     effect = first_name_where(
         {
             "rejected": ~has_key(keys),
@@ -67,7 +68,7 @@ def change_effects(stored: DataFrame, changes: DataFrame, keys: Sequence[str], s
             "updated": F.lit(True),
         }
     )
-    return firsts.unionByName(chained.where(~is_first)).select(*columns(changes.columns), effect.alias("effect"))
+    return chained.where(column(sequence).isNotNull()).select(*columns(changes.columns), effect.alias("effect"))
 
 
 def count_effects(effects: DataFrame, by: str) -> DataFrame:

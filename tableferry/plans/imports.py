@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.operators.logs import assemble_entries
+from tableferry.operators.logs import assemble_entries, attach_lines
 from tableferry.operators.report_files import FILE_KEY, column_findings, parse_reports
 from tableferry.scratch import materialize, scratch_scope
 from tableferry.sources.table import Table
@@ -27,9 +27,9 @@ def import_reports(report_files: DataFrame, history: Table, quarantine: Table) -
 @scratch_scope()
 def import_logs(lines: DataFrame, entries: Table, strays: Table) -> None:
     """Replace ``entries`` by the entries of raw log lines, and ``strays`` by the lines outside any."""
-    assembled, unattached = assemble_entries(lines)
-    entries.write(assembled, "overwrite")
-    strays.write(unattached, "overwrite")
+    attached = materialize(attach_lines(lines))
+    entries.write(assemble_entries(attached), "overwrite")
+    strays.write(attached.where(F.col("entry_line").isNull()).drop("entry_line"), "overwrite")
 
 
 def _not_yet_in(table: Table, report_files: DataFrame) -> DataFrame:

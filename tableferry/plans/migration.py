@@ -37,6 +37,7 @@ def migrate(
     spread_by: str | None = None,
     where: Column | None = None,
     expected_schema: ExpectedSchema | None = None,
+    check_values: bool = False,
     run_id: str | None = None,
 ) -> SavedReport:
     """Copy a source to a target under a run id, check what arrived and save the report.
@@ -52,13 +53,13 @@ def migrate(
     :param spread_by: The column to share the rows out by; see :func:`~tableferry.operators.skew.spread`.
     :param where: Copy only the rows that meet this condition. It is pushed down to the source.
     :param expected_schema: The columns and types that the target should have; by default the source's.
+    :param check_values: Also compare a checksum of each column. It takes no further scan.
     :param run_id: By default the UTC start time as ``yyyyMMddHHmmss``.
     """
     run = Run.start(source.name, run_id, dry_run=dry_run is not False, partitions=partitions, batch_size=batch_size)
     selected = F.lit(True) if where is None else where
     with logged_run(source.name, source.secrets() + target.secrets()):
-        if source.reads_from(spark, target):
-            raise ValueError(f"The target {target.name} is the source, or shares its storage")
+        refuse_self_copy(spark, source, target)
         rows = source.read(spark).where(selected)
         expected = column_types(rows.schema if expected_schema is None else expected_schema)
 
@@ -66,24 +67,33 @@ def migrate(
         if run.dry_run:
             sent, written = Measures.of(rows), 0
         else:
-            sent, written = _send(rows, target, run, mode, spread_by)
+            sent, written = _send(rows, target, run, mode, spread_by, check_values)
         log.info("Source rows: %d", sent.rows)
         log.info("%s: %d", ROWS_WRITTEN, written)
 
         log.info("Validating")
         ours = (F.col(RUN_ID) == run.run_id) & selected if mode == "append" else F.lit(True)
-        arrived = Measures() if run.dry_run else Measures.of(target.read(spark).where(ours))
+        arrived = Measures() if run.dry_run else Measures.of(target.read(spark).where(ours), check_values)
         return conclude(spark, Report(run, expected, sent, arrived, written), reports)
 
 
-def _send(rows: DataFrame, target: Table, run: Run, mode: str, spread_by: str | None) -> tuple[Measures, int]:
-    """Write the stamped rows. Counting follows the shuffle, where a repeated task counts only once."""
+def refuse_self_copy(spark: SparkSession, source: Source, target: Table) -> None:
+    """Raise an error if writing the target would destroy the source."""
+    if source.reads_from(spark, target):
+        raise ValueError(f"The target {target.name} is the source, or shares its storage")
+
+
+def _send(
+    rows: DataFrame, target: Table, run: Run, mode: str, spread_by: str | None, check_values: bool
+) -> tuple[Measures, int]:
+    """Write the stamped rows and measure them on the way, or afterwards if that saw other rows than were written."""
     observation = Observation()
-    observed = spread(rows, run.partitions, spread_by).observe(observation, *counting(rows.columns))
+    measuring = Measures.aggregates(rows.schema, check_values)
+    observed = spread(rows, run.partitions, spread_by).observe(observation, *measuring)
     written = target.write(stamp(observed, run.run_id), mode, run.batch_size)
     if written.skipped or observation.get["row_count"] != written.rows:
-        return Measures.of(rows), written.rows
-    return Measures.from_counts(rows.schema, observation.get), written.rows
+        return Measures.of(rows, check_values), written.rows
+    return Measures.from_results(rows.schema, observation.get), written.rows
 
 
 def migrate_new_rows(

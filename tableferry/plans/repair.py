@@ -7,13 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tableferry.functions.columns import columns
 from tableferry.operators.audit import RUN_ID, current_rows, restamp_differences, rollback_effects, stamp
 from tableferry.operators.checksums import compare_checksums
+from tableferry.plans.migration import migrate
+from tableferry.reports import ReportStore, SavedReport
 from tableferry.run_log import log
-from tableferry.scratch import materialize
+from tableferry.scratch import materialize, scratch_scope
 from tableferry.session import small_frame
 from tableferry.sources.file_table import PartitionedTable
-from tableferry.sources.table import Source, Table
+from tableferry.sources.table import FrameSource, Source, Table
 
 
 def deduplicate(spark: SparkSession, target: Table, keys: Sequence[str]) -> None:
@@ -26,6 +29,19 @@ def synchronize(spark: SparkSession, source: Source, target: Table, run_id: str)
     target.rewrite(restamp_differences(source.read(spark), target.read(spark), run_id))
 
 
+@scratch_scope()
+def fill_gaps(
+    spark: SparkSession, source: Source, target: Table, reports: ReportStore, *, keys: Sequence[str], **settings
+) -> SavedReport:
+    """Append the source rows whose key never reached the target, without rewriting anything.
+
+    It is a migration of its own, which can be rolled back; ``settings`` go to ``migrate``.
+    """
+    arrived = target.read(spark).select(columns(keys)).distinct()
+    missing = materialize(source.read(spark).join(arrived, list(keys), "anti"))
+    return migrate(spark, FrameSource(source.name, missing, [source]), target, reports, mode="append", **settings)
+
+
 def roll_back(spark: SparkSession, target: Table, keys: Sequence[str], run_id: str | None = None) -> DataFrame:
     """Take out the rows of an appending run, by default the last, and show what each key is left with.
 

@@ -18,26 +18,27 @@ def validate(
     reports: ReportStore,
     *,
     expected_schema: ExpectedSchema | None = None,
+    check_values: bool = False,
     run_id: str | None = None,
 ) -> SavedReport:
     """Check counts, nulls and schema with one scan of each side, and save the report.
 
     The expected schema defaults to the source's. An absent target has no rows and no columns.
+    ``check_values`` also compares a checksum of each column, in the same scans.
     """
     run = Run.start(source.name, run_id)
     with logged_run(source.name, source.secrets() + target.secrets()):
         rows = source.read(spark)
         expected = column_types(rows.schema if expected_schema is None else expected_schema)
         log.info("Validating")
-        arrived = Measures.of(target.read(spark)) if target.exists(spark) else Measures()
-        return conclude(spark, Report(run, expected, Measures.of(rows), arrived), reports)
+        arrived = Measures.of(target.read(spark), check_values) if target.exists(spark) else Measures()
+        return conclude(spark, Report(run, expected, Measures.of(rows, check_values), arrived), reports)
 
 
 def conclude(spark: SparkSession, report: Report, reports: ReportStore) -> SavedReport:
     """Save a run's report and log its verdict."""
     if not report.passed:
-        mismatches = [name for name, matches in report.schema_match.items() if not matches]
-        log.warning("Checks failed: diff=%d, mismatched columns=%s", report.counts.diff, mismatches)
+        log.warning("Checks failed: diff=%d, mismatched columns=%s", report.counts.diff, report.mismatches)
     saved = reports.save(spark, report)
     log.info("Reports saved: %s, %s", saved.json_path, saved.csv_path)
     return saved

@@ -36,6 +36,18 @@ FROM {_LATEST_SNAPSHOTS} s LEFT JOIN target t USING (table_id, column_name) WHER
 """
 
 
+def catalog_type_risks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type differences between sources and targets, told apart by whether they can damage values."""
+    return catalog.type_risks(read(spark, data_dir, "schema_snapshots"))
+
+
+# The result without its risk column, whose rules are tested case by case.
+TYPE_PAIRS_SQL = f"""
+SELECT expected_type, actual_type, count(*) AS column_count, count(DISTINCT table_id) AS table_count
+FROM ({SCHEMA_VERDICTS_SQL}) WHERE verdict = 'type_differs' GROUP BY ALL
+"""
+
+
 def catalog_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changes of source schemas over time, any of which could break a later migration."""
     return catalog.schema_changes(read(spark, data_dir, "schema_snapshots"))

@@ -9,17 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from tableferry.operators.upsert import change_effects, count_effects
 from tableferry.orders import ORDER_COLUMNS, ORDER_KEY
 from tableferry.plans.loading import load_csv, load_csv_resumably, load_csv_with_quarantine, seed_orders, upsert
-from tableferry.queries.rehearsal import Rehearsal, delivery_number, key_ranges, read, with_stored_line_numbers
+from tableferry.queries.rehearsal import Rehearsal, delivery_number, read, with_stored_line_numbers
 from tableferry.queries.shared_sql import ORDER_LIST, upserted_orders
 from tableferry.sources.catalog_table import CatalogTable
 from tableferry.sources.csv_export import export_csv, import_csv
+from tableferry.sources.partitioning import KeyRanges
 from tableferry.sources.text_files import TextFiles
 
 
 def upsert_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the updates into the orders, stored by id range so that untouched ranges aren't rewritten."""
     rehearsal, orders = Rehearsal(spark), read(spark, data_dir, "customer_orders")
-    table = rehearsal.copy(orders, "orders", key_ranges(orders, "order_id"))
+    table = rehearsal.copy(orders, "orders", KeyRanges.fitted_to(orders, "order_id"))
     upsert(table, read(spark, data_dir, "order_updates"), ORDER_KEY, ["update_seq"], rehearsal.table("rejects"))
     return table.read(spark)
 
@@ -92,7 +93,7 @@ CHECKED_RECORDS = f"""(
 def load_orders_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders after loading every delivered file that has no bad record."""
     rehearsal, orders = Rehearsal(spark), read(spark, data_dir, "customer_orders")
-    table = rehearsal.copy(orders, "orders", key_ranges(orders, "order_id"))
+    table = rehearsal.copy(orders, "orders", KeyRanges.fitted_to(orders, "order_id"))
     folder = rehearsal.deliver(read(spark, data_dir, "order_csv_lines"))
     load_csv(spark, folder, table, refusals=rehearsal.table("refusals"), file_id=delivery_number)
     return table.read(spark)

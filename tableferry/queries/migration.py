@@ -13,12 +13,15 @@ from tableferry.operators import kpis
 from tableferry.operators.audit import RUN_ID
 from tableferry.operators.reconcile import MONEY
 from tableferry.orders import ORDER_KEY
+from tableferry.plans.chunks import migrate_by_ranges
 from tableferry.plans.loading import upsert
 from tableferry.plans.migration import LiveCopy, migrate, migrate_all, migrate_new_rows
 from tableferry.queries.rehearsal import EARLIER_RUN, THIS_RUN, Rehearsal, read, real_run, stored
-from tableferry.queries.shared_sql import ORDER_LIST, nulls_per_column, upserted_orders
+from tableferry.queries.shared_sql import NOTE_COLUMNS, ORDER_LIST, nulls_per_column, upserted_orders
 from tableferry.reports import ReportStore, read_report
 from tableferry.session import small_frame
+from tableferry.sources.file_table import FileTable
+from tableferry.sources.partitioning import KeyRanges
 from tableferry.sources.table import TableExistsError, Written
 
 
@@ -89,7 +92,8 @@ GROUP BY _run_id
 def migrate_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the orders whose id is above all in the target, and show them as they arrived."""
     rehearsal = Rehearsal(spark)
-    source, target = stored(data_dir, "customer_orders"), rehearsal.copy(read(spark, data_dir, "warehouse_orders"), "target")
+    source = stored(data_dir, "customer_orders")
+    target = rehearsal.copy(read(spark, data_dir, "warehouse_orders"), "target")
     _, newer = migrate_new_rows(spark, source, target, rehearsal.reports, rising="order_id", **real_run(spark))
     return target.read(spark).where(newer)
 
@@ -111,6 +115,34 @@ def migrate_keyless_table(spark: SparkSession, data_dir: str) -> DataFrame:
 STAMPED_NOTES_SQL = f"SELECT *, '{THIS_RUN}' AS _run_id FROM payment_notes"
 
 
+def migrate_checked_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Convert the payment notes to ORC, and prove by checksums that every column's values survived."""
+    rehearsal = Rehearsal(spark)
+    source, target = stored(data_dir, "payment_notes"), FileTable(rehearsal.path("target"), "orc")
+    saved = migrate(spark, source, target, rehearsal.reports, check_values=True, **real_run(spark))
+    report = read_report(spark, saved.json_path)
+    return report.select("column_name", "null_count", "target_nulls", "values_match", "target_count", "passed")
+
+
+VALUE_REPORT_SQL = f"""
+SELECT column_name, null_count, null_count AS target_nulls, true AS values_match, row_count AS target_count,
+       true AS passed
+FROM {nulls_per_column("payment_notes", NOTE_COLUMNS)}
+"""
+
+
+def migrate_in_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overwrite the warehouse's orders one id range at a time, so that a restart needn't begin anew."""
+    rehearsal, source = Rehearsal(spark), stored(data_dir, "customer_orders")
+    ranges = KeyRanges.fitted_to(source.read(spark), "order_id")
+    target = rehearsal.copy(read(spark, data_dir, "warehouse_orders"), "target", ranges)
+    migrate_by_ranges(spark, source, target, rehearsal.reports, rehearsal.table("ledger"), run_id=THIS_RUN)
+    return target.read(spark)
+
+
+STAMPED_ORDERS_SQL = f"SELECT {ORDER_LIST}, '{THIS_RUN}' AS _run_id FROM customer_orders"
+
+
 def migrate_stamped_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the warehouse's orders onward, spread by their skewed customer id, under a new run id."""
     rehearsal = Rehearsal(spark)

@@ -49,6 +49,29 @@ COLUMN_DAMAGE_SQL = " UNION ALL ".join(
 )
 
 
+def reconcile_damage_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which runs damaged which columns in what way, such as dropped cents or dates that are a day off."""
+    return reconcile.damage_by_run(*read_orders(spark, data_dir), ORDER_KEY)
+
+
+DAMAGE_KINDS_SQL = " UNION ALL ".join(
+    f"""
+    SELECT _run_id, '{name}' AS column_name,
+           CASE WHEN b IS NULL THEN 'lost' WHEN a IS NULL THEN 'filled' {marks} ELSE 'other' END AS damage,
+           count(*) AS damaged_values
+    FROM (SELECT _run_id, s.{name} AS a, t.{name} AS b FROM customer_orders s JOIN {CURRENT_TARGET} t USING (order_id))
+    WHERE a IS DISTINCT FROM b GROUP BY ALL
+    """
+    for name, marks in {
+        "customer_id": "",
+        "order_date": "WHEN a - b IN (-1, 1) THEN 'day_shifted'",
+        "amount": "WHEN b % 1 = 0 AND abs(a - b) < 1 THEN 'decimals_dropped'",
+        "status": """WHEN trim(a, ' ') = trim(b, ' ') THEN 'padding_changed'
+                     WHEN lower(a) = lower(b) THEN 'case_changed' WHEN starts_with(a, b) THEN 'cut_off'""",
+    }.items()
+)
+
+
 def reconcile_whole_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the two sides hold a different number of times, found without using a key."""
     return reconcile.row_differences(*read_orders(spark, data_dir))
@@ -133,7 +156,8 @@ GROUP BY stretch
 
 def amount_distribution_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the distribution of amounts in the target has moved from the source's, and where most."""
-    return reconcile.distribution_gap(*read_orders(spark, data_dir), "amount").withColumnRenamed("at_value", "at_amount")
+    gap = reconcile.distribution_gap(*read_orders(spark, data_dir), "amount")
+    return gap.withColumnRenamed("at_value", "at_amount")
 
 
 DISTRIBUTION_GAP_SQL = f"""

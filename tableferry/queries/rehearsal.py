@@ -2,26 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-from math import ceil
-from uuid import uuid4
+from collections.abc import Callable
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tableferry import files
 from tableferry.functions.hashing import draw
-from tableferry.operators.ordered import look_back, total
-from tableferry.operators.sketches import split_bounds
+from tableferry.operators.ordered import OrderedGroups, total
 from tableferry.plans.migration import PARTITIONS
 from tableferry.reports import ReportStore
 from tableferry.scratch import shared_root
 from tableferry.session import cores
-from tableferry.sources.database import connect, sql_state
-from tableferry.sources.file_table import FileTable, PartitionedTable, Partitioning
+from tableferry.sources.file_table import FileTable, PartitionedTable
+from tableferry.sources.partitioning import Partitioning
 from tableferry.sources.text_files import by_number
 from tableferry.streaming.runner import BatchTable, StreamRunner
 
@@ -30,8 +25,6 @@ EARLIER_RUN = "20240907010000"
 THIS_RUN = "20240907020000"
 
 WAVES = 3
-KEYS_PER_FOLDER = 5_000_000
-FEWEST_FOLDERS = 4
 
 delivery_number = by_number(r"/file_id=(-?[0-9]+)/[^/]+$")
 
@@ -56,12 +49,6 @@ def real_run(spark: SparkSession, run_id: str = THIS_RUN) -> dict[str, object]:
     return {"dry_run": False, "run_id": run_id, "partitions": max(PARTITIONS, cores(spark))}
 
 
-def key_ranges(rows: DataFrame, key: str) -> Partitioning:
-    """A layout that shares the rows evenly among folders by ranges of their key."""
-    ranges = max(FEWEST_FOLDERS, ceil(rows.count() / KEYS_PER_FOLDER))
-    return Partitioning.by_range(key, [cut.upper_bound for cut in split_bounds(rows, key, ranges).collect()])
-
-
 class Rehearsal:
     """A new folder under ``spark.checkpoint.dir``. It stays there, so that its files can be inspected."""
 
@@ -137,37 +124,10 @@ def with_stored_line_numbers(result: DataFrame, lines: DataFrame, *names: str) -
     spans = lines.groupBy("file_id").agg(((F.min("line_no") == 1) & (F.max("line_no") == F.count("*"))).alias("dense"))
     if spans.where(~F.col("dense")).isEmpty():
         return result
-    counted = look_back(lines.select("file_id", "line_no"), ["file_id"], ["line_no"], before=total(F.lit(1)))
+    by_file = OrderedGroups(lines, ["file_id"], ["line_no"])
+    counted = by_file.look_back(lines.select("file_id", "line_no"), before=total(F.lit(1)))
     translated = result
     for name in names:
         numbers = counted.select("file_id", (F.col("before") + 1).alias(name), F.col("line_no").alias("stored"))
         translated = translated.join(numbers, ["file_id", name], "left").drop(name).withColumnRenamed("stored", name)
     return translated.select(result.columns)
-
-
-@contextmanager
-def private_database(spark: SparkSession) -> Iterator[str]:
-    """The URL of a new in-memory database, which is dropped when the block ends.
-
-    It is the Derby engine that ships with Spark and needs no server. Only this process sees it, so
-    it works in local mode alone; on a cluster, give ``JdbcTable`` the URL of a real database.
-    """
-    settings = spark._jvm.java.lang.System.getProperties()
-    settings.putIfAbsent("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    url = f"jdbc:derby:memory:rehearsal_{uuid4().hex}"
-    with connect(spark, url, {"create": "true"}):
-        pass
-    try:
-        yield url
-    finally:
-        _drop_database(spark, url)
-
-
-def _drop_database(spark: SparkSession, url: str) -> None:
-    """Derby confirms a drop by refusing the connection with this state."""
-    try:
-        with connect(spark, url, {"drop": "true"}):
-            pass
-    except Py4JJavaError as error:
-        if sql_state(error) != "08006":
-            raise

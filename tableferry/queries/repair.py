@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tableferry.operators.audit import RUN_ID, run_contributions
+from tableferry.operators.audit import RUN_ID, row_versions, run_contributions
 from tableferry.orders import ORDER_KEY
 from tableferry.plans import repair
-from tableferry.queries.rehearsal import THIS_RUN, Rehearsal, read, stored
+from tableferry.queries.rehearsal import THIS_RUN, Rehearsal, read, real_run, stored
 from tableferry.queries.shared_sql import CURRENT_TARGET, ORDER_MONTH, ROW_COPIES, SAME_ORDER
-from tableferry.sources.file_table import Partitioning
+from tableferry.sources.partitioning import Months, Values
 
 
 def target_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +28,35 @@ GROUP BY _run_id
 """
 
 
+def target_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each order in the target, with the run that wrote it and the run that replaced it."""
+    return row_versions(read(spark, data_dir, "warehouse_orders"), ORDER_KEY)
+
+
+ORDER_VERSIONS_SQL = """
+SELECT *, lead(_run_id) OVER (PARTITION BY order_id ORDER BY _run_id) AS replaced_by FROM (
+    SELECT * FROM warehouse_orders
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY order_id, _run_id
+        ORDER BY customer_id DESC NULLS LAST, order_date DESC NULLS LAST, amount DESC NULLS LAST,
+                 status DESC NULLS LAST))
+"""
+
+
+def target_fill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The target after the orders that never reached it were appended, the cheapest of the repairs."""
+    rehearsal, source = Rehearsal(spark), stored(data_dir, "customer_orders")
+    target = rehearsal.copy(read(spark, data_dir, "warehouse_orders"), "target")
+    repair.fill_gaps(spark, source, target, rehearsal.reports, keys=ORDER_KEY, **real_run(spark))
+    return target.read(spark)
+
+
+FILLED_TARGET_SQL = f"""
+SELECT * FROM warehouse_orders
+UNION ALL SELECT *, '{THIS_RUN}' FROM customer_orders ANTI JOIN warehouse_orders USING (order_id)
+"""
+
+
 def target_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The target after it was reduced to one current row per order."""
     target = Rehearsal(spark).copy(read(spark, data_dir, "warehouse_orders"), "target")
@@ -53,7 +82,7 @@ FROM customer_orders s LEFT JOIN warehouse_orders t ON {SAME_ORDER} GROUP BY ALL
 
 def target_rollback_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Undo the last run in a target stored by run id, and show what each affected order falls back to."""
-    target = Rehearsal(spark).copy(read(spark, data_dir, "warehouse_orders"), "target", Partitioning.by_value(RUN_ID))
+    target = Rehearsal(spark).copy(read(spark, data_dir, "warehouse_orders"), "target", Values(RUN_ID))
     return repair.roll_back(spark, target, ORDER_KEY)
 
 
@@ -67,8 +96,7 @@ GROUP BY order_id, last_run HAVING rows_removed > 0
 
 def migrate_backfill_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy again the months of a target stored by month that differ from the source, and list all months."""
-    layout = Partitioning.by_month("order_date")
-    target = Rehearsal(spark).copy(read(spark, data_dir, "warehouse_orders"), "target", layout)
+    target = Rehearsal(spark).copy(read(spark, data_dir, "warehouse_orders"), "target", Months("order_date"))
     months = repair.backfill(spark, stored(data_dir, "customer_orders"), target, THIS_RUN)
     return months.withColumnRenamed("partition", "order_month")
 

@@ -3,6 +3,7 @@
 from tableferry.orders import ORDER_COLUMNS
 
 ORDER_LIST = ", ".join(ORDER_COLUMNS)
+NOTE_COLUMNS = ("note_ref", "noted_at", "amount", "fx_rate", "is_refund", "memo", "note_tags", "payer", "receipt")
 
 BOTH_SIDES = f"""(
     SELECT 'source' AS side, {ORDER_LIST} FROM customer_orders

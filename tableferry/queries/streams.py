@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tableferry.orders import ORDER_COLUMNS, ORDER_KEY
 from tableferry.queries.loading import CHECKED_RECORDS
-from tableferry.queries.rehearsal import THIS_RUN, Rehearsal, delivery_number, key_ranges, read, read_orders
+from tableferry.queries.rehearsal import THIS_RUN, Rehearsal, delivery_number, read, read_orders
 from tableferry.queries.shared_sql import ALL_RUNS, BOTH_SIDES, SIDE_ROWS, upserted_orders
 from tableferry.queries.worker_files import LOG_ENTRIES
+from tableferry.sources.partitioning import KeyRanges
 from tableferry.streaming.ingest import LAST_SEQUENCE, copy_stream, intake_csv, upsert_stream
 from tableferry.streaming.monitors import monitor_arrivals, monitor_nulls, monitor_tables
 from tableferry.streaming.stalls import monitor_stalls
@@ -33,7 +34,7 @@ def stream_upsert_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders after a stream of late, unordered and repeated upserts, each with the last one applied."""
     rehearsal, orders = Rehearsal(spark), read(spark, data_dir, "customer_orders")
     unversioned = orders.withColumn(LAST_SEQUENCE, F.lit(None).cast("bigint"))
-    table, rejects = rehearsal.copy(unversioned, "orders", key_ranges(orders, "order_id")), rehearsal.batch_table("rejects")
+    table, rejects = rehearsal.copy(unversioned, "orders", KeyRanges.fitted_to(orders, "order_id")), rehearsal.batch_table("rejects")
     updates = rehearsal.stream(read(spark, data_dir, "order_updates"), "updates")
     rehearsal.replay(partial(upsert_stream, updates, table, rejects, keys=ORDER_KEY, sequence="update_seq"))
     return table.read(spark)
@@ -97,7 +98,7 @@ def stream_reconcile_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     rehearsal = Rehearsal(spark)
     source, target = read_orders(spark, data_dir)
     arrivals = rehearsal.stream(source.select(*ORDER_KEY), "source"), rehearsal.stream(target.select(*ORDER_KEY), "target")
-    unsettled = rehearsal.table("unsettled", key_ranges(source, "order_id"))
+    unsettled = rehearsal.table("unsettled", KeyRanges.fitted_to(source, "order_id"))
     rehearsal.replay(partial(monitor_arrivals, *arrivals, unsettled, keys=ORDER_KEY))
     return unsettled.read(spark)
 

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry.operators import checks
-from tableferry.operators.profile import compare_null_patterns, equal_width_split, profile_columns
+from tableferry.operators.profile import compare_null_patterns, equal_width_split, narrowest_types, profile_columns
 from tableferry.operators.rules import check_rules, count_orphans
 from tableferry.operators.sides import SIDES
 from tableferry.orders import ORDER_COLUMNS, ORDER_RULES
 from tableferry.plans.validation import export_counts, validate
 from tableferry.queries.rehearsal import THIS_RUN, Rehearsal, read, read_orders, stored
-from tableferry.queries.shared_sql import BOTH_SIDES, SIDE_ROWS, nulls_per_column
+from tableferry.queries.shared_sql import BOTH_SIDES, NOTE_COLUMNS, SIDE_ROWS, nulls_per_column
 from tableferry.reports import read_counts, read_report
 
 # What the warehouse team expects, which is not quite what either side has.
@@ -70,9 +70,7 @@ def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.null_counts(read(spark, data_dir, "payment_notes"))
 
 
-_NOTE_COLUMNS = ("note_ref", "noted_at", "amount", "fx_rate", "is_refund", "memo", "note_tags", "payer", "receipt")
-
-NOTE_NULLS_SQL = f"SELECT * FROM {nulls_per_column('payment_notes', _NOTE_COLUMNS)}"
+NOTE_NULLS_SQL = f"SELECT * FROM {nulls_per_column('payment_notes', NOTE_COLUMNS)}"
 
 
 def rowcount_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,6 +113,31 @@ COLUMN_PROFILE_SQL = " UNION ALL ".join(
 )
 
 
+def column_type_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The narrowest type that holds each order column's values, for defining the target table."""
+    return narrowest_types(read(spark, data_dir, "customer_orders"))
+
+
+_FITTING_INTEGER = """CASE WHEN bool_and(v BETWEEN -128 AND 127) THEN 'tinyint'
+                           WHEN bool_and(v BETWEEN -32768 AND 32767) THEN 'smallint'
+                           WHEN bool_and(v BETWEEN -2147483648 AND 2147483647) THEN 'int' END"""
+
+FITTING_TYPES_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS column_name, '{data_type}' AS data_type, coalesce({fitting}, '{data_type}') AS fitting_type,
+           count(v) < count(*) AS has_nulls
+    FROM (SELECT {name} AS v FROM customer_orders)
+    """
+    for name, data_type, fitting in (
+        ("order_id", "bigint", _FITTING_INTEGER),
+        ("customer_id", "bigint", _FITTING_INTEGER),
+        ("order_date", "date", "NULL"),
+        ("amount", "decimal(10,2)", "'decimal(' || max(length(ltrim(abs(v)::TEXT, '0')) - 1) || ',2)'"),
+        ("status", "string", "'varchar(' || max(length(if(v = '', ' ', v))) || ')'"),
+    )
+)
+
+
 def null_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which order columns are null together, and how often, in source and target."""
     return compare_null_patterns(*read_orders(spark, data_dir), ORDER_COLUMNS[1:])

@@ -69,7 +69,9 @@ LOG_LINES = r"""(
           FROM (SELECT DISTINCT * FROM app_log_lines)))
 )"""
 
-LOG_ENTRIES = f"(SELECT worker_id, line_no, logged_at, level, logger, message FROM {LOG_LINES} WHERE line_no = entry_line)"
+LOG_ENTRIES = f"""(
+    SELECT worker_id, line_no, logged_at, level, logger, message FROM {LOG_LINES} WHERE line_no = entry_line
+)"""
 
 
 def log_entries_import(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,6 +107,22 @@ WHERE start_line IS NOT NULL GROUP BY worker_id, start_line
 """
 
 
+def log_retry_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many attempts each troubled table took on its worker, and which tables never got through."""
+    return logs.retry_chains(read(spark, data_dir, "app_log_lines"))
+
+
+RETRY_CHAINS_SQL = f"""
+SELECT worker_id, source_table, min(start_line) AS first_line, count(*) FILTER (outcome <> 'finished') AS bad_attempts,
+       first(r.started_at ORDER BY start_line) AS started_at,
+       max(ended_at) FILTER (outcome = 'finished') AS recovered_at
+FROM (SELECT *, count(*) FILTER (outcome = 'finished')
+                    OVER (PARTITION BY worker_id, source_table ORDER BY start_line DESC) AS successes_left
+      FROM ({RUN_OUTCOMES_SQL})) r
+GROUP BY worker_id, source_table, successes_left HAVING bad_attempts > 0
+"""
+
+
 def log_stage_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where migrations spend their time, stage by stage."""
     return logs.stage_durations(read(spark, data_dir, "app_log_lines"))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry import files
-from tableferry.operators.audit import run_id_at
+from tableferry.operators.audit import RUN_ID, run_id_at
 from tableferry.operators.checks import Measures, match_schema
 from tableferry.session import small_frame
 from tableferry.sources.table import Table
@@ -31,7 +31,7 @@ _DOCUMENT_SCHEMA = """
     run_id string, nulls map<string, bigint>, schema_match map<string, boolean>,
     counts struct<source_count: bigint, target_count: bigint, diff: bigint>, table_name string,
     dry_run boolean, rows_written bigint, passed boolean, source_schema_match map<string, boolean>,
-    target_nulls map<string, bigint>
+    target_nulls map<string, bigint>, value_match map<string, boolean>
 """
 
 
@@ -103,10 +103,22 @@ class Report:
         """Per expected column, whether the target has it; a dry run can only check the source."""
         return match_schema((self.source if self.run.dry_run else self.target).types, self.expected)
 
+    @property
+    def value_match(self) -> dict[str, bool]:
+        """Per source column, whether the target holds the same values; empty unless they were checked."""
+        sent = self.source.checksums
+        return {name: sent[name] == self.target.checksums.get(name) for name in sent if name.lower() != RUN_ID}
+
+    @property
+    def mismatches(self) -> list[str]:
+        """The columns whose type or values don't match."""
+        verdicts = [*self.schema_match.items(), *self.value_match.items()]
+        return list(dict.fromkeys(name for name, matches in verdicts if not matches))
+
     @property
     def passed(self) -> bool:
-        """Whether all types match and, unless the run is dry, the counts are equal."""
-        return all(self.schema_match.values()) and (self.run.dry_run or self.counts.diff == 0)
+        """Whether all columns match and, unless the run is dry, the counts are equal."""
+        return not self.mismatches and (self.run.dry_run or self.counts.diff == 0)
 
     def to_json(self) -> str:
         """The text of the JSON report."""
@@ -121,6 +133,7 @@ class Report:
             "passed": self.passed,
             "source_schema_match": match_schema(self.source.types, self.expected),
             "target_nulls": self._expected_nulls(self.target),
+            "value_match": self.value_match,
         }
         return json.dumps(document, indent=2)
 
@@ -177,6 +190,7 @@ def read_report(spark: SparkSession, json_path: str) -> DataFrame:
         F.try_element_at("target_nulls", name).alias("target_nulls"),
         F.try_element_at("source_schema_match", name).alias("source_matches"),
         "type_matches",
+        F.try_element_at("value_match", name).alias("values_match"),
         "counts.*",
         "rows_written",
         "passed",

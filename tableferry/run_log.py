@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+import sys
+import time
 import traceback
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -19,6 +21,17 @@ FINISHED = "Run finished"
 log = logging.getLogger("tableferry")
 
 
+def configure(level: str = "INFO", file: str | None = None) -> None:
+    """Send the log, with times in UTC, to standard output and optionally to the end of a file."""
+    formatter = logging.Formatter(LINE_FORMAT)
+    formatter.converter = time.gmtime
+    log.setLevel(level)
+    to_file = [logging.FileHandler(file, encoding="utf-8")] if file else []
+    for handler in [logging.StreamHandler(sys.stdout), *to_file]:
+        handler.setFormatter(formatter)
+        log.addHandler(handler)
+
+
 def redact(text: str, secrets: Iterable[str]) -> str:
     """The text with every secret blanked out."""
     for secret in sorted(secrets, key=len, reverse=True):

@@ -12,13 +12,11 @@ from pyspark.sql.types import StringType
 
 from tableferry import files
 from tableferry.functions.columns import column, columns
-from tableferry.functions.times import month_label
 from tableferry.scratch import materialize_observing, scratch_scope
 from tableferry.session import small_frame
+from tableferry.sources.partitioning import NO_VALUE, Partitioning
 from tableferry.sources.table import Combine, Table
 
-NO_VALUE = "none"
-
 
 @dataclass(frozen=True)
 class FileTable(Table):
@@ -54,40 +52,6 @@ class FileTable(Table):
         return f"{self.path.rstrip('/')}.rewrite"
 
 
-@dataclass(frozen=True, eq=False)
-class Partitioning:
-    """Sends each row to the folder ``name=label``, where the label depends on one column alone."""
-
-    name: str
-    source_column: str
-    label: Column
-
-    @classmethod
-    def by_month(cls, date_column: str) -> Partitioning:
-        """One folder per month, and one for null dates."""
-        return cls(f"{date_column}_month", date_column, month_label(column(date_column)))
-
-    @classmethod
-    def by_value(cls, name: str) -> Partitioning:
-        """One folder per value of a column that has few of them, such as the run id."""
-        text = column(name).cast("string")
-        return cls(f"{name.lstrip('_')}_value", name, F.when(text != "", text).otherwise(NO_VALUE))
-
-    @classmethod
-    def by_range(cls, name: str, upper_bounds: Collection[int]) -> Partitioning:
-        """One folder per range of an integer column; the last range is open."""
-        bounds = sorted(set(upper_bounds))
-
-        def search(low: int, high: int) -> Column:
-            if low == high:
-                return F.lit(f"r{low}")
-            middle = (low + high) // 2
-            below = column(name) <= bounds[middle]
-            return F.when(below, search(low, middle)).otherwise(search(middle + 1, high))
-
-        return cls(f"{name}_range", name, search(0, len(bounds)))
-
-
 @dataclass(frozen=True)
 class PartitionedTable(FileTable):
     """A file table whose changes rewrite only the folders that they touch.
@@ -98,6 +62,10 @@ class PartitionedTable(FileTable):
 
     partitioning: Partitioning = field(kw_only=True)
 
+    def folder(self, label: str) -> FileTable:
+        """The folder of a label that needs no escaping, as a table that can be written on its own."""
+        return FileTable(f"{self.path}/{self.partitioning.name}={label}", self.format, self.options)
+
     def read_partitions(self, spark: SparkSession, labels: Collection[str]) -> DataFrame:
         """The rows of some folders; the others are not opened."""
         label = self.partitioning.name
@@ -108,7 +76,7 @@ class PartitionedTable(FileTable):
         if not labels:
             return
         spark = rows.sparkSession
-        emptied = set(labels) - self._save_partitions(rows, "overwrite", "dynamic")
+        emptied = set(labels) - self._save_partitions(self._arrange(rows), "overwrite", "dynamic")
         for folder in files.names_in(spark, self.path) if emptied else []:
             if unquote(folder.partition("=")[2]) in emptied:
                 self._save_empty(rows, folder, "overwrite")
@@ -133,6 +101,11 @@ class PartitionedTable(FileTable):
     def _load(self, spark: SparkSession) -> DataFrame:
         return self._labelled(spark).drop(self.partitioning.name)
 
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        """Bring each folder's rows together. Rebalancing still shares a large folder among tasks."""
+        label = self.partitioning.name
+        return rows.withColumn(label, self.partitioning.label).hint("rebalance", column(label))
+
     def _save(self, rows: DataFrame, mode: str, batch_size: int) -> None:
         if not self._save_partitions(rows, mode, "static"):
             self._save_empty(rows, f"{self.partitioning.name}={NO_VALUE}", "append")
@@ -140,6 +113,8 @@ class PartitionedTable(FileTable):
     def _labelled(self, spark: SparkSession) -> DataFrame:
         """The rows with their label, as text even where Spark would take it for a number."""
         rows, label = super()._load(spark), self.partitioning.name
+        if label not in rows.columns:
+            raise ValueError(f"{self.name} was not written with the partitioning {label}")
         if rows.schema[label].dataType == StringType():
             return rows
         return self._reader(spark).schema(rows.drop(label).schema.add(label, "string")).load(self.path)
@@ -147,10 +122,9 @@ class PartitionedTable(FileTable):
     def _labels_of(self, labelled: DataFrame) -> set[str]:
         return set(labelled.agg(F.collect_set(column(self.partitioning.name))).first()[0])
 
-    def _save_partitions(self, rows: DataFrame, mode: str, overwrite_mode: str) -> set[str]:
-        """Write the rows and return their labels. Rebalancing shares a large folder among tasks."""
+    def _save_partitions(self, labelled: DataFrame, mode: str, overwrite_mode: str) -> set[str]:
+        """Write the rows and return their labels."""
         label, observation = self.partitioning.name, Observation()
-        labelled = rows.withColumn(label, self.partitioning.label).hint("rebalance", column(label))
         observed = labelled.observe(observation, F.collect_set(column(label)).alias("labels"))
         writer = self._writer(observed, mode).option("partitionOverwriteMode", overwrite_mode)
         writer.partitionBy(label).save(self.path)
@@ -158,4 +132,5 @@ class PartitionedTable(FileTable):
 
     def _save_empty(self, like: DataFrame, folder: str, mode: str) -> None:
         """Store a file without rows, which keeps the schema readable when nothing else is left."""
-        self._writer(small_frame(like.sparkSession, [], like.schema), mode).save(f"{self.path}/{folder}")
+        empty = small_frame(like.sparkSession, [], like.drop(self.partitioning.name).schema)
+        self._writer(empty, mode).save(f"{self.path}/{folder}")

@@ -102,7 +102,11 @@ class Table(Source):
 
     @abstractmethod
     def _save(self, rows: DataFrame, mode: str, batch_size: int) -> None:
-        """Write through the connector."""
+        """Write arranged rows through the connector."""
+
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        """Share the rows among the tasks that write them."""
+        return rows
 
     def exists(self, spark: SparkSession) -> bool:
         """Whether the table is there, even if it is empty."""
@@ -127,7 +131,8 @@ class Table(Source):
     def write(self, rows: DataFrame, mode: str = "errorifexists", batch_size: int = BATCH_SIZE) -> Written:
         """Write under one of :data:`SAVE_MODES`, counting the rows on their way into the table.
 
-        The rows must not be read from this table; :meth:`rewrite` is for that.
+        The writing tasks do the counting, so a task that is repeated counts only once. The rows must
+        not be read from this table; :meth:`rewrite` is for that.
         """
         if mode not in SAVE_MODES:
             raise ValueError(f"Unknown save mode {mode!r}; use one of {', '.join(SAVE_MODES)}")
@@ -138,20 +143,25 @@ class Table(Source):
         if mode == "ignore" and self._is_stored(spark):
             return Written(0, skipped=True)
         observation = Observation()
-        self._save(rows.observe(observation, F.count("*").alias("rows")), mode, batch_size)
+        self._save(self._arrange(rows).observe(observation, F.count("*").alias("rows")), mode, batch_size)
         return Written(observation.get["rows"])
 
     def ensure(self, spark: SparkSession, schema: StructType | str, keys: Sequence[str] = ()) -> None:
         """Create the table empty if it is absent, with ``keys`` as primary key where that exists."""
         if not self.exists(spark):
-            self._save(small_frame(spark, [], schema), "errorifexists", BATCH_SIZE)
+            self._save(self._arrange(small_frame(spark, [], schema)), "errorifexists", BATCH_SIZE)
 
     def merge(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Insert the changes with new keys and let the others replace their rows.
 
-        ``changes`` holds whole rows, at most one per key, and no null keys.
+        ``changes`` holds whole rows, at most one per key, and no null keys. An absent table is created.
         """
-        self.patch(changes, keys, overlay)
+        spark = changes.sparkSession
+        if self.exists(spark):
+            self.patch(changes, keys, overlay)
+        else:
+            self.ensure(spark, changes.schema, keys)
+            self.write(changes, "append")
 
     @scratch_scope()
     def patch(self, changes: DataFrame, keys: Sequence[str], combine: Combine) -> None:
@@ -186,7 +196,7 @@ class Table(Source):
             self._publish(spark.read.parquet(f"{pending}/rows"), pending)
 
     def _publish(self, rows: DataFrame, copy: str) -> None:
-        self._save(rows, "overwrite", BATCH_SIZE)
+        self._save(self._arrange(rows), "overwrite", BATCH_SIZE)
         files.rename(rows.sparkSession, f"{copy}/pending", f"{copy}/done")
 
     def _copies_folder(self, spark: SparkSession) -> str:

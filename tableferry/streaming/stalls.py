@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tableferry.functions.columns import floor_to
 from tableferry.operators.logs import LINE_KEY, entries_of
-from tableferry.operators.ordered import latest, look_back
+from tableferry.operators.ordered import OrderedGroups, previous
 from tableferry.run_log import FINISHED
 from tableferry.sources.table import Table
 from tableferry.streaming.runner import StreamRunner
@@ -50,7 +50,8 @@ def monitor_stalls(
 def _summarize_pages(lines: DataFrame, patience: timedelta) -> DataFrame:
     """Per page: when it starts, and its stalls as they would be if no later page existed."""
     in_progress = (F.col("level") != "ERROR") & (F.col("message") != FINISHED)
-    entry = F.struct("line_no", F.when(in_progress, F.col("message")).alias("message"), F.col("logged_at").alias("silent_from"))
+    message = F.when(in_progress, F.col("message")).alias("message")
+    entry = F.struct("line_no", message, F.col("logged_at").alias("silent_from"))
     paged = entries_of(lines).groupBy("worker_id", floor_to(F.col("line_no"), PAGE_LINES).alias("page"))
 
     def with_end(each: Column, index: Column) -> Column:
@@ -67,7 +68,8 @@ def _summarize_pages(lines: DataFrame, patience: timedelta) -> DataFrame:
 
 
 def _stalls_of(summaries: DataFrame, patience: timedelta) -> DataFrame:
-    linked = look_back(summaries, ["worker_id"], [F.desc("page")], next_page_at=latest(F.col("starts_at")))
+    by_worker = OrderedGroups(summaries, ["worker_id"], ["page"])
+    linked = by_worker.look_ahead(summaries, next_page_at=previous(F.col("starts_at")))
     return (
         linked.select("worker_id", F.inline("stalls"), "next_page_at")
         .withColumn("silent_until", F.coalesce("silent_until", "next_page_at"))
