@@ -1 +1,37 @@
-"""Move tables between systems with Spark, and prove that they arrived."""
+"""Move tables between systems with Spark, and prove that they arrived.
+
+The main jobs and the kinds of table are exported here; the analyses are in the subpackages.
+"""
+
+from tableferry.plans.chunks import migrate_by_ranges
+from tableferry.plans.loading import load_csv, seed_orders, upsert
+from tableferry.plans.migration import migrate, migrate_all, migrate_new_rows
+from tableferry.plans.validation import validate
+from tableferry.reports import ReportStore
+from tableferry.sources.catalog_table import CatalogTable
+from tableferry.sources.connector_table import ConnectorTable
+from tableferry.sources.file_table import FileTable, PartitionedTable
+from tableferry.sources.jdbc_table import JdbcTable
+from tableferry.sources.partitioning import KeyRanges, Months, Values
+from tableferry.sources.table import FrameSource
+
+__all__ = [
+    "CatalogTable",
+    "ConnectorTable",
+    "FileTable",
+    "FrameSource",
+    "JdbcTable",
+    "KeyRanges",
+    "Months",
+    "PartitionedTable",
+    "ReportStore",
+    "Values",
+    "load_csv",
+    "migrate",
+    "migrate_all",
+    "migrate_by_ranges",
+    "migrate_new_rows",
+    "seed_orders",
+    "upsert",
+    "validate",
+]

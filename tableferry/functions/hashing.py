@@ -8,6 +8,8 @@ from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
 
 from tableferry.functions.columns import column
 
+HASH_PIECES = 4
+
 # Options under which JSON keeps nulls and microseconds.
 EXACT_JSON = {
     "ignoreNullFields": "false",
@@ -30,9 +32,10 @@ def row_hash(schema: StructType, seed: int = 0) -> Column:
     return F.xxhash64(*parts)
 
 
-def summable_hash(schema: StructType, seed: int = 0) -> Column:
-    """:func:`row_hash` as a decimal whose sum over any number of rows is exact."""
-    return row_hash(schema, seed).cast("decimal(28,0)")
+def hash_pieces(schema: StructType, seed: int = 0) -> list[Column]:
+    """:func:`row_hash` in 16-bit pieces, whose plain bigint sums are exact for up to 10**14 rows."""
+    whole = row_hash(schema, seed)
+    return [F.shiftright(whole, 16 * piece).bitwiseAND(0xFFFF) for piece in range(HASH_PIECES)]
 
 
 def draw(identity: Column, choices: int, *, seed: int, purpose: str) -> Column:

@@ -16,6 +16,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tableferry.functions.columns import columns
 from tableferry.functions.times import MICROS_PER_DAY, MICROS_PER_SECOND, micros_between, moment
 from tableferry.operators.kpis import counts_differ, distinct_runs, real_runs
 from tableferry.plans.migration import PARTITIONS
@@ -25,6 +26,7 @@ from tableferry.sources.table import BATCH_SIZE
 # A light ridge penalty keeps the fit defined when a feature is constant or the history is short.
 RIDGE = 0.001
 _SETUP = ("source_count", "num_partitions", "batch_size")
+_LOG_SETUP = ("log_size", "log_partitions", "log_batch_size")
 
 
 def predict_durations(history: DataFrame, cutoff: datetime) -> DataFrame:
@@ -37,15 +39,16 @@ def predict_durations(history: DataFrame, cutoff: datetime) -> DataFrame:
     seconds = micros_between(F.col("run_ts"), F.col("saved_at")) / MICROS_PER_SECOND
     width = F.size("column_checks").alias("width")
     runs = distinct_runs(history.where(seconds > 0), *_SETUP, "dry_run", width, seconds.alias("actual_seconds"))
-    training, scored, labels = _split(runs.withColumn("label", F.log("actual_seconds")), cutoff)
+    bends = {f"bend_{power}": F.greatest(F.col("log_size") - log(10**power), F.lit(0.0)) for power in range(3, 8)}
+    described = _with_log_setup(runs).withColumns({**bends, "log_width": F.log1p("width")})
+    training, scored, labels = _split(described.withColumn("label", F.log("actual_seconds")), cutoff)
     if labels.low == labels.high:
         return scored.select("report_id", "actual_seconds", F.exp(F.lit(labels.low)).alias("predicted_seconds"))
 
-    size, *settings = _log_setup()
-    bends = [F.greatest(size - log(10**power), F.lit(0.0)) for power in range(3, 8)]
-    effects = [setting * weight for setting in (*settings, F.log1p("width")) for weight in (F.lit(1.0), *bends[:3])]
-    terms = [F.lit(1.0), size, *bends, *effects]
-    features = [F.when(F.col("dry_run") == dry, term).otherwise(0.0) for dry in (False, True) for term in terms]
+    size, *settings = columns([*_LOG_SETUP, "log_width"])
+    effects = [setting * weight for setting in settings for weight in (1, *columns(bends)[:3])]
+    dry = F.col("dry_run").cast("double")
+    features = [kind * term for kind in (1 - dry, dry) for term in (1, size, *columns(bends), *effects)]
     fitted = _fit(LinearRegression(solver="normal", regParam=RIDGE), training, features)
     # An extrapolation may go a few times beyond the durations seen, but never to zero or infinity.
     plausible = F.least(F.greatest(fitted, F.lit(labels.low - 2)), F.lit(labels.high + 2))
@@ -58,12 +61,12 @@ def predict_mismatches(history: DataFrame, cutoff: datetime) -> DataFrame:
     A logistic regression on size, settings and hour of the day. The risk is null unless the earlier
     runs show both outcomes.
     """
-    runs = distinct_runs(real_runs(history), *_SETUP, counts_differ().alias("mismatched"))
+    runs = _with_log_setup(distinct_runs(real_runs(history), *_SETUP, counts_differ().alias("mismatched")))
     training, scored, labels = _split(runs.withColumn("label", F.col("mismatched").cast("double")), cutoff)
     if labels.low == labels.high:
         return scored.select("report_id", "mismatched", F.lit(None).cast("double").alias("risk"))
 
-    features = [*_log_setup(), *[(F.hour("run_ts") == hour).cast("double") for hour in range(24)]]
+    features = [*columns(_LOG_SETUP), *[(F.hour("run_ts") == hour).cast("double") for hour in range(24)]]
     log_odds = _fit(LogisticRegression(regParam=RIDGE, tol=1e-4), training, features)
     return scored.select("report_id", "mismatched", (1 / (1 + F.exp(-log_odds))).alias("risk"))
 
@@ -103,10 +106,10 @@ def _split(runs: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame, Row
     return stored.where(earlier), stored.where(~earlier), labels
 
 
-def _log_setup() -> list[Column]:
-    """The logarithms of a run's size and settings, where a missing setting means the default."""
+def _with_log_setup(runs: DataFrame) -> DataFrame:
+    """Add the logarithms of a run's size and settings, where a missing setting means the default."""
     values = [F.col("source_count"), F.nvl("num_partitions", F.lit(PARTITIONS)), F.nvl("batch_size", F.lit(BATCH_SIZE))]
-    return [F.log(F.greatest(value, F.lit(1))) for value in values]
+    return runs.withColumns({name: F.log(F.greatest(value, F.lit(1))) for name, value in zip(_LOG_SETUP, values)})
 
 
 def _fit(estimator: LinearRegression | LogisticRegression, training: DataFrame, features: Sequence[Column]) -> Column:

@@ -24,7 +24,8 @@ def assign_templates(entries: DataFrame) -> DataFrame:
     """
     entries = materialize(entries)
     messages = entries.select("message").distinct()
-    words = messages.select(F.md5("message").alias("digest"), F.posexplode(F.split("message", r"\s+")).alias("at", "word"))
+    each_word = F.posexplode(F.split("message", r"\s+")).alias("at", "word")
+    words = messages.select(F.md5("message").alias("digest"), each_word)
     frequencies = words.groupBy("word").agg(F.count_distinct("digest").alias("messages"))
     sentences = (
         lookup(words, frequencies, ["word"])

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from decimal import Decimal
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tableferry.functions.columns import column, sum_or_zero
-from tableferry.functions.hashing import summable_hash
+from tableferry.functions.hashing import hash_pieces
 
 ExpectedSchema = Mapping[str, str] | StructType
 
@@ -57,15 +56,15 @@ class Measures:
     rows: int = 0
     nulls: Mapping[str, int] = field(default_factory=dict)
     types: Mapping[str, str] = field(default_factory=dict)
-    checksums: Mapping[str, Decimal] = field(default_factory=dict)
+    checksums: Mapping[str, int] = field(default_factory=dict)
 
     @staticmethod
     def aggregates(schema: StructType, check_values: bool = False) -> list[Column]:
         """What to aggregate, or to observe in a write. ``check_values`` adds a checksum per column."""
         if not check_values:
             return counting(schema.names)
-        sums = F.array(*[sum_or_zero(summable_hash(StructType([each]))) for each in schema])
-        return [*counting(schema.names), sums.alias("checksum")]
+        checksums = [F.xxhash64(*map(sum_or_zero, hash_pieces(StructType([each])))) for each in schema]
+        return [*counting(schema.names), F.array(*checksums).alias("checksum")]
 
     @classmethod
     def from_results(cls, schema: StructType, results: Mapping[str, Any]) -> Measures:

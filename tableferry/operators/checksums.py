@@ -12,12 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.functions.columns import column, floor_to, sum_or_zero
-from tableferry.functions.hashing import summable_hash
+from tableferry.functions.hashing import HASH_PIECES, hash_pieces
 from tableferry.operators.sides import IN_SOURCE, SIDES, both_sides, is_from
 from tableferry.operators.skew import lookup
 from tableferry.scratch import materialize
 
-_PARTS = ("rows", "sum_1", "sum_2")
+_SEEDS = (1, 2)
+_PARTS = ("rows", *[f"sum_{number}" for number in range(len(_SEEDS) * HASH_PIECES)])
 _SUMS = [f"{side}_{part}" for side in SIDES for part in _PARTS]
 
 
@@ -70,8 +71,8 @@ def drill_down(source: DataFrame, target: DataFrame, key: str, widths: Sequence[
 
 def _sum_hashes(rows: DataFrame, group: Column) -> DataFrame:
     schema = rows.drop(IN_SOURCE).schema
-    hashes = [summable_hash(schema, seed).alias(f"sum_{seed}") for seed in (1, 2)]
-    hashed = rows.select(group, IN_SOURCE, F.lit(1).alias("rows"), *hashes)
+    terms = [F.lit(1), *[piece for seed in _SEEDS for piece in hash_pieces(schema, seed)]]
+    hashed = rows.select(group, IN_SOURCE, *[term.alias(part) for term, part in zip(terms, _PARTS)])
     return hashed.groupBy(hashed[0]).agg(
         *[sum_or_zero(F.when(is_from(side), F.col(part))).alias(f"{side}_{part}") for side in SIDES for part in _PARTS]
     )

@@ -110,9 +110,8 @@ class Graph:
         the value came from. This repeats, without a limit, until no block improves any node.
         """
         entrances = edges.select(F.col("tail").alias("node"), F.col("block").alias("to_block")).distinct()
-        best = news = starts.select(
-            "node", F.lit(0).cast("bigint").alias("cost"), F.col("origin").cast("bigint"), F.lit(_SETTLED).alias("block")
-        )
+        no_cost, settled = F.lit(0).cast("bigint").alias("cost"), F.lit(_SETTLED).alias("block")
+        best = news = starts.select("node", no_cost, F.col("origin").cast("bigint"), settled)
         while True:
             addressed = news.join(entrances, "node").where(F.col("to_block") != F.col("block"))
             messages = addressed.select("node", "cost", "origin", F.col("to_block").alias("block"))

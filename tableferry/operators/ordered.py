@@ -112,12 +112,14 @@ class OrderedGroups:
 
     def _with_segments(self, rows: DataFrame, is_cut: Column) -> DataFrame:
         """Add ``_segment``, the number of cuts before a row. Each step of a binary search adds one bit."""
-        rows = rows.withColumns({"_segment": F.when(is_cut, 0), "_place": F.when(is_cut, self._place)})
-        segment, places = F.col("_segment"), ArrayType(rows.schema["_place"].dataType)
+        place_type = rows.select(self._place).schema[0].dataType.toNullable()
+        rows = rows.withColumns({"_segment": F.when(is_cut, 0), "_place": F.when(is_cut, self._place.cast(place_type))})
+        segment, places = F.col("_segment"), ArrayType(place_type)
         for bit in reversed(range(len(self._cuts).bit_length())):
             middles = ",".join(cut.place for cut in self._cuts[2**bit - 1 :: 2 ** (bit + 1)])
             middle = F.get(F.from_json(F.lit(f"[{middles}]"), places, EXACT_JSON), segment)
-            rows = rows.withColumn("_segment", 2 * segment + F.when(middle < F.col("_place"), 1).otherwise(0))
+            beyond = F.when(middle < F.col("_place"), 1).otherwise(0)
+            rows = rows.withColumn("_segment", F.shiftleft(segment, 1).bitwiseOR(beyond))
         return rows.drop("_place")
 
     def _remember(self, rows: DataFrame, memories: Mapping[str, Memory], direction: Direction) -> DataFrame:

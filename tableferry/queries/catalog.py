@@ -61,7 +61,8 @@ compared AS (
     SELECT table_id, n, column_name, earlier.data_type AS old_type, later.data_type AS new_type,
            CASE WHEN earlier.side IS NULL THEN 'added' WHEN later.side IS NULL THEN 'dropped'
                 WHEN old_type IS DISTINCT FROM new_type THEN 'retyped' END AS change_kind
-    FROM (SELECT * REPLACE (n + 1 AS n) FROM numbered) earlier FULL JOIN numbered later USING (table_id, n, column_name))
+    FROM (SELECT * REPLACE (n + 1 AS n) FROM numbered) earlier
+    FULL JOIN numbered later USING (table_id, n, column_name))
 SELECT table_id, captured_at, column_name, change_kind, old_type, new_type
 FROM compared JOIN (SELECT DISTINCT table_id, n, captured_at FROM numbered) USING (table_id, n)
 WHERE n > 1 AND change_kind IS NOT NULL
@@ -117,7 +118,8 @@ CUTOVER_GROUPS_SQL = f"""
 WITH RECURSIVE links AS {_LISTED_LINKS},
 ties(a, b) AS (SELECT child, parent FROM links UNION SELECT parent, child FROM links),
 reach(table_id, origin) AS (
-    SELECT table_id, table_id FROM source_tables UNION SELECT b, origin FROM reach JOIN ties ON a = table_id AND origin < b)
+    SELECT table_id, table_id FROM source_tables
+    UNION SELECT b, origin FROM reach JOIN ties ON a = table_id AND origin < b)
 SELECT table_id, group_id, count(*) OVER members AS group_tables,
        coalesce(sum(est_rows) OVER members, 0)::BIGINT AS group_rows
 FROM source_tables JOIN (SELECT table_id, min(origin) AS group_id FROM reach GROUP BY ALL) USING (table_id)

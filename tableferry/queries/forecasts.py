@@ -36,7 +36,8 @@ def learn_table_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 TABLE_GROWTH_SQL = f"""
 SELECT table_id, count(*) AS runs, regr_slope(source_count, day) AS rows_per_day,
        greatest(regr_intercept(source_count, day) + 30 * regr_slope(source_count, day), 0) AS forecast_rows
-FROM (SELECT *, (epoch_us(run_ts) - epoch_us(max(run_ts) OVER (PARTITION BY table_id))) / 86400e6 AS day FROM {ALL_RUNS})
+FROM (SELECT *, (epoch_us(run_ts) - epoch_us(max(run_ts) OVER (PARTITION BY table_id))) / 86400e6 AS day
+      FROM {ALL_RUNS})
 GROUP BY table_id HAVING count(DISTINCT run_ts) >= 3
 """
 

@@ -79,7 +79,8 @@ def run_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FAILURE_STREAKS_SQL = f"""
 SELECT table_id, first(report_id ORDER BY run_ts, report_id) AS first_report_id, count(*) AS failed_runs,
-       min(run_ts) AS started_at, max(run_ts) AS last_failed_at, last(next_ts ORDER BY run_ts, report_id) AS recovered_at
+       min(run_ts) AS started_at, max(run_ts) AS last_failed_at,
+       last(next_ts ORDER BY run_ts, report_id) AS recovered_at
 FROM (SELECT *, count(*) FILTER (NOT failed) OVER runs AS successes, lead(run_ts) OVER runs AS next_ts
       FROM {REAL_RUNS} WINDOW runs AS (PARTITION BY table_id ORDER BY run_ts, report_id))
 WHERE failed GROUP BY table_id, successes
@@ -98,9 +99,11 @@ WITH measured AS (
     FROM (SELECT *, unnest(column_checks) AS entry FROM {ALL_RUNS})
     WHERE source_count > 0 AND entry.column_name IS NOT NULL AND entry.null_count IS NOT NULL GROUP BY ALL),
 paired AS (
-    SELECT *, lag(report_id) OVER runs AS previous_report_id, lag(size) OVER runs AS size_0, lag(empty) OVER runs AS empty_0
+    SELECT *, lag(report_id) OVER runs AS previous_report_id, lag(size) OVER runs AS size_0,
+           lag(empty) OVER runs AS empty_0
     FROM measured WINDOW runs AS (PARTITION BY table_id, column_name ORDER BY run_ts, report_id))
-SELECT table_id, column_name, report_id, previous_report_id, empty / size AS null_rate, empty_0 / size_0 AS previous_rate
+SELECT table_id, column_name, report_id, previous_report_id, empty / size AS null_rate,
+       empty_0 / size_0 AS previous_rate
 FROM paired WHERE 10 * (empty * size_0 - empty_0 * size) > size * size_0
 """
 

@@ -144,7 +144,7 @@ FROM (SELECT DISTINCT file_id FROM order_csv_lines) LEFT JOIN per_file USING (fi
 
 def csv_export_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the flat columns of the payment notes as CSV, and read the files back."""
-    notes = read(spark, data_dir, "payment_notes").select("note_ref", "noted_at", "amount", "fx_rate", "is_refund", "memo")
+    notes = read(spark, data_dir, "payment_notes").drop("note_tags", "payer", "receipt")
     folder = Rehearsal(spark).path("export")
     export_csv(notes, folder)
     return import_csv(spark, folder, notes.schema)

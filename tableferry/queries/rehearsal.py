@@ -17,7 +17,7 @@ from tableferry.scratch import shared_root
 from tableferry.session import cores
 from tableferry.sources.file_table import FileTable, PartitionedTable
 from tableferry.sources.partitioning import Partitioning
-from tableferry.sources.text_files import by_number
+from tableferry.sources.text_files import bulk_listing, by_number
 from tableferry.streaming.runner import BatchTable, StreamRunner
 
 # Fixed run ids make the results repeatable. Queries with two runs start with the earlier one.
@@ -101,7 +101,8 @@ class Rehearsal:
                 waiting = self.path(f"waiting/{name}/wave={wave}")
                 if files.exists(self.spark, waiting):
                     files.rename(self.spark, waiting, self.path(f"landing/{name}/wave-{wave}"))
-            start(StreamRunner(self.path("checkpoint"))).awaitTermination()
+            with bulk_listing(self.spark):
+                start(StreamRunner(self.path("checkpoint"))).awaitTermination()
 
     def _landing(self, name: str) -> str:
         self._streams.append(name)

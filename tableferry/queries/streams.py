@@ -34,7 +34,8 @@ def stream_upsert_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders after a stream of late, unordered and repeated upserts, each with the last one applied."""
     rehearsal, orders = Rehearsal(spark), read(spark, data_dir, "customer_orders")
     unversioned = orders.withColumn(LAST_SEQUENCE, F.lit(None).cast("bigint"))
-    table, rejects = rehearsal.copy(unversioned, "orders", KeyRanges.fitted_to(orders, "order_id")), rehearsal.batch_table("rejects")
+    table = rehearsal.copy(unversioned, "orders", KeyRanges.fitted_to(orders, "order_id"))
+    rejects = rehearsal.batch_table("rejects")
     updates = rehearsal.stream(read(spark, data_dir, "order_updates"), "updates")
     rehearsal.replay(partial(upsert_stream, updates, table, rejects, keys=ORDER_KEY, sequence="update_seq"))
     return table.read(spark)
@@ -62,8 +63,10 @@ FROM (SELECT DISTINCT file_id FROM order_csv_lines) LEFT JOIN {CHECKED_RECORDS}
 def stream_null_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nulls of each order column per hour, kept current while the updates arrive."""
     rehearsal = Rehearsal(spark)
-    updates, result = rehearsal.stream(read(spark, data_dir, "order_updates"), "updates"), rehearsal.table("hourly_nulls")
-    rehearsal.replay(partial(monitor_nulls, updates, result, names=ORDER_COLUMNS, time="sent_at", identity=["update_seq"]))
+    updates = rehearsal.stream(read(spark, data_dir, "order_updates"), "updates")
+    result = rehearsal.table("hourly_nulls")
+    job = partial(monitor_nulls, updates, result, names=ORDER_COLUMNS, time="sent_at", identity=["update_seq"])
+    rehearsal.replay(job)
     return result.read(spark).select("hour_start", "column_name", "row_count", "null_count")
 
 
@@ -97,9 +100,10 @@ def stream_reconcile_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that are still unsettled once source and target have both arrived as streams."""
     rehearsal = Rehearsal(spark)
     source, target = read_orders(spark, data_dir)
-    arrivals = rehearsal.stream(source.select(*ORDER_KEY), "source"), rehearsal.stream(target.select(*ORDER_KEY), "target")
+    sent = rehearsal.stream(source.select(*ORDER_KEY), "source")
+    arrived = rehearsal.stream(target.select(*ORDER_KEY), "target")
     unsettled = rehearsal.table("unsettled", KeyRanges.fitted_to(source, "order_id"))
-    rehearsal.replay(partial(monitor_arrivals, *arrivals, unsettled, keys=ORDER_KEY))
+    rehearsal.replay(partial(monitor_arrivals, sent, arrived, unsettled, keys=ORDER_KEY))
     return unsettled.read(spark)
 
 

@@ -58,9 +58,11 @@ verdicts AS (
            replace(lower(source.column_type), 'varchar', 'string') IS NOT DISTINCT FROM data_type AS source_matches,
            replace(lower(target.column_type), 'varchar', 'string') IS NOT DISTINCT FROM data_type AS target_matches,
            source.null_count AS source_nulls, target.null_count AS target_nulls,
-           (SELECT count(*) FROM customer_orders) AS source_count, (SELECT count(*) FROM warehouse_orders) AS target_count
+           (SELECT count(*) FROM customer_orders) AS source_count,
+           (SELECT count(*) FROM warehouse_orders) AS target_count
     FROM expected LEFT JOIN source USING (column_name) LEFT JOIN target USING (column_name))
-SELECT *, source_count - target_count AS diff, source_count = target_count AND bool_and(target_matches) OVER () AS passed
+SELECT *, source_count - target_count AS diff,
+       source_count = target_count AND bool_and(target_matches) OVER () AS passed
 FROM verdicts
 """
 
@@ -187,7 +189,9 @@ def orphan_key_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each foreign key, the child rows whose parent is missing."""
     tables = {name: read(spark, data_dir, name) for name in {table for link in FOREIGN_KEYS for table in link[::2]}}
     findings = [
-        count_orphans(tables[child], name, tables[parent], key).select(F.lit(f"{child}.{name}").alias("child_column"), "*")
+        count_orphans(tables[child], name, tables[parent], key).select(
+            F.lit(f"{child}.{name}").alias("child_column"), "*"
+        )
         for child, name, parent, key in FOREIGN_KEYS
     ]
     return reduce(DataFrame.unionByName, findings)
@@ -196,7 +200,8 @@ def orphan_key_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 ORPHANS_SQL = " UNION ALL ".join(
     f"""
     SELECT '{child}.{name}' AS child_column, count(*) AS child_rows, count(*) - count(value) AS null_rows,
-           count(value) FILTER (found IS NULL) AS orphan_rows, count(DISTINCT value) FILTER (found IS NULL) AS orphan_keys
+           count(value) FILTER (found IS NULL) AS orphan_rows,
+           count(DISTINCT value) FILTER (found IS NULL) AS orphan_keys
     FROM (SELECT {name} AS value FROM {child}) LEFT JOIN (SELECT DISTINCT {key} AS found FROM {parent}) ON value = found
     """
     for child, name, parent, key in FOREIGN_KEYS

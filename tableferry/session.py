@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -30,3 +31,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def cores(spark: SparkSession) -> int:
     """The number of tasks that the cluster runs at once."""
     return spark.sparkContext.defaultParallelism
+
+
+@contextmanager
+def unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Lend the session those of some settings that its owner hasn't chosen, until the block ends."""
+    lent = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in lent:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in lent:
+            spark.conf.unset(name)

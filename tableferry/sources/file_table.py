@@ -17,6 +17,8 @@ from tableferry.session import small_frame
 from tableferry.sources.partitioning import NO_VALUE, Partitioning
 from tableferry.sources.table import Combine, Table
 
+FOLDER_LANES = 8
+
 
 @dataclass(frozen=True)
 class FileTable(Table):
@@ -102,9 +104,10 @@ class PartitionedTable(FileTable):
         return self._labelled(spark).drop(self.partitioning.name)
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
-        """Bring each folder's rows together. Rebalancing still shares a large folder among tasks."""
+        """Give each folder's rows to a few tasks. Rebalancing adds more tasks for a folder that is large."""
         label = self.partitioning.name
-        return rows.withColumn(label, self.partitioning.label).hint("rebalance", column(label))
+        labelled = rows.withColumns({label: self.partitioning.label, "_lane": F.spark_partition_id() % FOLDER_LANES})
+        return labelled.hint("rebalance", column(label), "_lane").drop("_lane")
 
     def _save(self, rows: DataFrame, mode: str, batch_size: int) -> None:
         if not self._save_partitions(rows, mode, "static"):

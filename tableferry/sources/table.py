@@ -8,6 +8,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from hashlib import sha256
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -65,7 +66,7 @@ class Source(ABC):
 class FrameSource(Source):
     """Any DataFrame, under a name for the reports.
 
-    The files it reads are protected from being overwritten, and so are the named ``origins``.
+    A migration won't write to the files it reads, the folders of its part files, or its ``origins``.
     """
 
     name: str
@@ -78,9 +79,12 @@ class FrameSource(Source):
     def reads_from(self, spark: SparkSession, table: Table) -> bool:
         if any(origin.reads_from(spark, table) for origin in self.origins):
             return True
-        inside = table.address(spark) + "/"
-        folders = {path.rpartition("/")[0] for path in self.rows.inputFiles()}
-        return any(f"{files.qualified(spark, folder)}/".startswith(inside) for folder in folders)
+        places = set()
+        for path in self.rows.inputFiles():
+            folder, _, name = unquote(path).rpartition("/")
+            places.add(folder if name.startswith("part-") else f"{folder}/{name}")
+        address = table.address(spark)
+        return any(_overlap(files.qualified(spark, place), address) for place in places)
 
 
 class Table(Source):
@@ -122,8 +126,7 @@ class Table(Source):
         return self.read(spark).columns
 
     def reads_from(self, spark: SparkSession, table: Table) -> bool:
-        ours, theirs = self.address(spark) + "/", table.address(spark) + "/"
-        return ours.startswith(theirs) or theirs.startswith(ours)
+        return _overlap(self.address(spark), table.address(spark))
 
     def secrets(self) -> list[str]:
         return [str(value) for name, value in self.options.items() if value and SECRET_NAME.search(name)]
@@ -209,3 +212,8 @@ class Table(Source):
     def _pending_copy(self, spark: SparkSession) -> str | None:
         pending = (copy for copy in reversed(self._copies(spark)) if files.exists(spark, f"{copy}/pending"))
         return next(pending, None)
+
+
+def _overlap(address: str, other: str) -> bool:
+    """Whether two addresses are the same, or one lies inside the other."""
+    return f"{address}/".startswith(f"{other}/") or f"{other}/".startswith(f"{address}/")

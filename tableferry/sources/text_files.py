@@ -7,6 +7,7 @@ with one row per split supplies the offsets, so no file ever has to pass through
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tableferry.functions.csv_fields import header_index, split_fields, unquote
 from tableferry.scratch import materialize
+from tableferry.session import cores, unless_set
 
 FileId = Callable[[Column], Column]
 
@@ -30,6 +32,11 @@ def by_number(pattern: str) -> FileId:
     return lambda path: F.regexp_extract(path, pattern, 1).cast("bigint")
 
 
+def bulk_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block, many subfolders are listed by one task per core instead of one per folder."""
+    return unless_set(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores(spark))})
+
+
 def raw_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """The lines, ended by LF or CRLF, of all files below a folder, each with the split it is in."""
     text = F.col("value")
@@ -55,7 +62,9 @@ class TextFiles:
     @classmethod
     def read(cls, spark: SparkSession, folder: str, file_id: FileId = by_path) -> TextFiles:
         """All files below a folder."""
-        return cls(raw_lines(spark.read, folder), file_id)
+        with bulk_listing(spark):
+            raw = raw_lines(spark.read, folder)
+        return cls(raw, file_id)
 
     def file_ids(self) -> DataFrame:
         """One row per ``file_id``, also for files that hold no more than a header."""

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tableferry.scratch import scratch_scope
-from tableferry.session import cores
+from tableferry.session import cores, unless_set
 from tableferry.sources.file_table import FileTable
 from tableferry.sources.table import Source, Table
 
@@ -39,26 +38,15 @@ class StreamRunner:
         defaults = {
             "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
             "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+            "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
             "spark.sql.shuffle.partitions": str(cores(spark)),
         }
         writer = rows.writeStream.outputMode(mode).foreachBatch(scratch_scope()(handle))
-        with _unless_set(spark, defaults):
+        # A stream copies the session's settings as it starts.
+        with unless_set(spark, defaults):
             return writer.trigger(**trigger).start(checkpointLocation=self.checkpoint)
 
 
-@contextmanager
-def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Lend the session some settings. A stream copies the session's settings as it starts."""
-    lent = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in lent:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in lent:
-            spark.conf.unset(name)
-
-
 @dataclass(frozen=True)
 class BatchTable(Source):
     """An append-only Parquet table with a folder per batch. A repeated batch replaces its folder."""

@@ -1,12 +1,23 @@
-"""One local Spark session for all tests, and the sample tables."""
+"""One local Spark session for all tests, and the tables that they work on."""
 
 from __future__ import annotations
 
 import os
+from collections.abc import Mapping
+from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
+from tableferry.operators import graph, ordered, skew
+from tableferry.reports import ReportStore
+from tableferry.session import small_frame
+from tableferry.sources.embedded import private_database
+from tableferry.sources.file_table import FileTable
+from tests import awkward_tables
+
 pytest.register_assert_rewrite("tests.support")
 
 
@@ -45,3 +56,65 @@ def medium_data() -> str:
 @pytest.fixture(scope="session")
 def large_data() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+
+
+@pytest.fixture(scope="session")
+def awkward_data(tmp_path_factory, small_data) -> str:
+    return _write_tables(tmp_path_factory.mktemp("awkward"), small_data, awkward_tables.ROWS)
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory, small_data) -> str:
+    return _write_tables(tmp_path_factory.mktemp("empty"), small_data, {})
+
+
+@pytest.fixture(params=["small_data", "awkward_data", "empty_data"])
+def any_data(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+def _write_tables(folder: Path, like: str, rows: Mapping[str, list[tuple]]) -> str:
+    """Write a table for each of another folder's, with its schema and the given rows or none."""
+    for path in Path(like).glob("*.parquet"):
+        schema = pq.read_schema(path)
+        records = [dict(zip(schema.names, row, strict=True)) for row in rows.get(path.stem, [])]
+        pq.write_table(pa.Table.from_pylist(records, schema), folder / path.name)
+    return str(folder)
+
+
+@pytest.fixture
+def table(spark, tmp_path):
+    """Make a Parquet table by name. Without rows it doesn't exist yet."""
+
+    def make(name: str, rows: list[tuple] | None = None, schema: str = "id bigint, text string") -> FileTable:
+        made = FileTable(str(tmp_path / name))
+        if rows is not None:
+            made.write(small_frame(spark, rows, schema).coalesce(1))
+        return made
+
+    return make
+
+
+@pytest.fixture
+def database_url(spark):
+    with private_database(spark) as url:
+        yield url
+
+
+@pytest.fixture
+def reports(tmp_path) -> ReportStore:
+    return ReportStore(str(tmp_path / "reports"))
+
+
+@pytest.fixture
+def as_if_huge(monkeypatch):
+    """Lower the size limits, so that small inputs take the paths meant for very large ones."""
+    monkeypatch.setattr(ordered, "SMALLEST_SEGMENT", 2)
+    monkeypatch.setattr(ordered, "SAMPLES_PER_SEGMENT", 2)
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+
+
+@pytest.fixture
+def small_blocks(monkeypatch):
+    """Cut even a small graph into several blocks."""
+    monkeypatch.setattr(graph, "SMALLEST_BLOCK", 25)

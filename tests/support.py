@@ -1,4 +1,4 @@
-"""Helpers for comparing results."""
+"""Helpers for comparing results and provoking failures."""
 
 from __future__ import annotations
 
@@ -10,7 +10,10 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+FAILURE = "failure made up for the test"
 
 
 def comparable(value: object) -> object:
@@ -51,8 +54,18 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def failing_at(rows: DataFrame, condition: Column) -> DataFrame:
+    """The rows, but the task that meets one with the condition fails."""
+    return rows.where(F.when(condition, F.raise_error(FAILURE)).isNull())
+
+
+def data_files(folder: str) -> set[Path]:
+    """The data files below a folder. Each write gives its files new names."""
+    return set(Path(folder).rglob("part-*"))
+
+
 @contextmanager
-def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+def session_settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Change some of the session's settings for a while."""
     before = {name: spark.conf.get(name, None) for name in values}
     for name, value in values.items():

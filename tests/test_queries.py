@@ -25,6 +25,8 @@ STATEMENTS = {
     migration.migrate_append: migration.TOTALS_AFTER_APPEND_SQL,
     migration.migrate_incremental: migration.NEWER_ORDERS_SQL,
     migration.migrate_keyless_table: migration.STAMPED_NOTES_SQL,
+    migration.migrate_checked_values: migration.VALUE_REPORT_SQL,
+    migration.migrate_in_chunks: migration.STAMPED_ORDERS_SQL,
     migration.migrate_stamped_source: migration.RESTAMPED_TARGET_SQL,
     migration.migrate_many_tables: migration.TABLE_OUTCOMES_SQL,
     migration.refresh_source_and_migrate: migration.NIGHTLY_DASHBOARD_SQL,
@@ -45,12 +47,14 @@ STATEMENTS = {
     validation.null_counts: validation.NOTE_NULLS_SQL,
     validation.rowcount_diff: validation.COUNT_METRICS_SQL,
     validation.column_profile: validation.COLUMN_PROFILE_SQL,
+    validation.column_type_fit: validation.FITTING_TYPES_SQL,
     validation.null_patterns: validation.NULL_PATTERNS_SQL,
     validation.value_rule_checks: validation.RULE_VIOLATIONS_SQL,
     validation.orphan_key_checks: validation.ORPHANS_SQL,
     validation.split_skew_report: validation.EQUAL_WIDTH_RANGES_SQL,
     reconciliation.reconcile_orders: reconciliation.ORDER_VERDICTS_SQL,
     reconciliation.reconcile_columns: reconciliation.COLUMN_DAMAGE_SQL,
+    reconciliation.reconcile_damage_by_run: reconciliation.DAMAGE_KINDS_SQL,
     reconciliation.reconcile_whole_rows: reconciliation.DIFFERING_ROWS_SQL,
     reconciliation.reconcile_control_totals: reconciliation.CONTROL_TOTALS_SQL,
     reconciliation.reconcile_customers: reconciliation.DIFFERING_CUSTOMERS_SQL,
@@ -58,6 +62,8 @@ STATEMENTS = {
     reconciliation.missing_key_ranges: reconciliation.MISSING_RANGES_SQL,
     reconciliation.amount_distribution_gap: reconciliation.DISTRIBUTION_GAP_SQL,
     repair.target_run_audit: repair.RUN_CONTRIBUTIONS_SQL,
+    repair.target_order_history: repair.ORDER_VERSIONS_SQL,
+    repair.target_fill_gaps: repair.FILLED_TARGET_SQL,
     repair.target_deduplicate: repair.CURRENT_ROWS_SQL,
     repair.target_sync_merge: repair.SYNCHRONIZED_TARGET_SQL,
     repair.target_rollback_run: repair.ROLLBACK_EFFECTS_SQL,
@@ -82,6 +88,7 @@ STATEMENTS = {
     worker_files.report_pair_audit: worker_files.PAIR_VERDICTS_SQL,
     worker_files.log_entries_import: worker_files.ENTRIES_WITH_DETAIL_SQL,
     worker_files.log_run_outcomes: worker_files.RUN_OUTCOMES_SQL,
+    worker_files.log_retry_chains: worker_files.RETRY_CHAINS_SQL,
     worker_files.log_stage_durations: worker_files.STAGE_DURATIONS_SQL,
     worker_files.log_error_summary: worker_files.ERROR_SUMMARY_SQL,
     streams.stream_migrate_orders: streams.STAMPED_UPDATES_SQL,
@@ -94,9 +101,48 @@ STATEMENTS = {
     forecasts.learn_table_growth: forecasts.TABLE_GROWTH_SQL,
 }
 
-each_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+# The queries that cut large groups into segments, or salt a join, once their input is large.
+SIZE_DEPENDENT = [
+    loading.upsert_load_counts,
+    loading.load_orders_csv,
+    reconciliation.checksum_drilldown,
+    reconciliation.missing_key_ranges,
+    reconciliation.amount_distribution_gap,
+    repair.target_order_history,
+    history.run_failure_streaks,
+    history.null_rate_jumps,
+    history.source_count_anomalies,
+    history.overlapping_runs,
+    history.throughput_by_settings,
+    catalog.catalog_schema_check,
+    catalog.catalog_schema_drift,
+    catalog.catalog_migration_plan,
+    worker_files.log_entries_import,
+    worker_files.log_retry_chains,
+    worker_files.log_stage_durations,
+    worker_files.log_error_summary,
+]
 
 
-@each_query
+def each_of(queries):
+    return pytest.mark.parametrize("query", queries, ids=lambda query: query.__name__)
+
+
+@each_of(STATEMENTS)
 def test_sample_tables(spark, small_data, query):
     assert_matches_sql(query(spark, small_data), STATEMENTS[query], small_data)
+
+
+@each_of(STATEMENTS)
+def test_awkward_tables(spark, awkward_data, query):
+    assert_matches_sql(query(spark, awkward_data), STATEMENTS[query], awkward_data)
+
+
+@each_of(STATEMENTS)
+def test_empty_tables(spark, empty_data, query):
+    assert_matches_sql(query(spark, empty_data), STATEMENTS[query], empty_data)
+
+
+@each_of(SIZE_DEPENDENT)
+def test_paths_for_large_inputs(spark, awkward_data, as_if_huge, query):
+    assert_matches_sql(query(spark, awkward_data), STATEMENTS[query], awkward_data)
