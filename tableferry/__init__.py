@@ -5,7 +5,8 @@ The main jobs and the kinds of table are exported here; the analyses are in the
 
 from tableferry.plans.chunks import migrate_by_ranges
 from tableferry.plans.loading import load_csv, seed_orders, upsert
-from tableferry.plans.migration import migrate, migrate_all, migrate_new_rows
+from tableferry.plans.migration import LiveCopy, migrate, migrate_all, migrate_new_rows
+from tableferry.plans.reshaping import migrate_converted, migrate_evolving
 from tableferry.plans.validation import validate
 from tableferry.reports import ReportStore
 from tableferry.sources.catalog_table import CatalogTable
@@ -22,6 +23,7 @@ __all__ = [
     "FrameSource",
     "JdbcTable",
     "KeyRanges",
+    "LiveCopy",
     "Months",
     "PartitionedTable",
     "ReportStore",
@@ -30,6 +32,8 @@ __all__ = [
     "migrate",
     "migrate_all",
     "migrate_by_ranges",
+    "migrate_converted",
+    "migrate_evolving",
     "migrate_new_rows",
     "seed_orders",
     "upsert",

@@ -71,7 +71,8 @@ def _expanded(value: Any) -> Any:
     return re.sub(r"\$\{(\w+)\}", _variable, value) if isinstance(value, str) else value
 
 
-def _variable(reference: re.Match[str]) -> str:
-    if reference[1] not in os.environ:
-        raise ValueError(f"The environment variable {reference[1]} is not set")
-    return os.environ[reference[1]]
+def _variable(placeholder: re.Match[str]) -> str:
+    name = placeholder[1]
+    if name not in os.environ:
+        raise ValueError(f"The environment variable {name} is not set")
+    return os.environ[name]

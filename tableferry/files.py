@@ -27,6 +27,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at the path."""
+    system, location = _resolve(spark, path)
+    return system.isDirectory(location)
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's direct children; none if the folder is absent."""
     system, location = _resolve(spark, folder)
@@ -51,6 +57,16 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The contents of one small UTF-8 file."""
+    system, location = _resolve(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a file or folder another name within its file system."""
     system, location = _resolve(spark, path)

@@ -7,8 +7,19 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, DecimalType, IntegralType, VarcharType
-
+from pyspark.sql.types import (
+    CharType,
+    DataType,
+    DateType,
+    DecimalType,
+    IntegralType,
+    StringType,
+    StructField,
+    StructType,
+    VarcharType,
+)
+
+LIMITED_TEXT = (CharType, VarcharType)
 ISO_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 _SPELLINGS = {
@@ -25,9 +36,19 @@ def strict_cast(text: Column, data_type: DataType) -> Column:
     from zero without passing through a float. Dates are real ``yyyy-MM-dd`` dates. A ``varchar``
     limit counts code points. Other types follow Spark's cast.
     """
-    if isinstance(data_type, VarcharType):
+    if isinstance(data_type, LIMITED_TEXT):
         return F.when(F.length(text) <= data_type.length, text)
     for kind, spelling in _SPELLINGS.items():
         if isinstance(data_type, kind):
             return F.when(text.rlike(rf"\A{spelling}\z"), text.try_cast(data_type))
     return text.try_cast(data_type)
+
+
+def without_length(data_type: DataType) -> DataType:
+    """The type as a DataFrame has it: all text is ``string``, and only a table's definition has a length."""
+    return StringType() if isinstance(data_type, LIMITED_TEXT) else data_type
+
+
+def without_lengths(definition: StructType) -> StructType:
+    """:func:`without_length` for each column."""
+    return StructType([StructField(each.name, without_length(each.dataType), each.nullable) for each in definition])

@@ -6,12 +6,17 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructType
+from pyspark.sql.types import ArrayType, DataType, IntegralType, MapType, StructType, VariantType
+
+
+def quoted(name: str) -> str:
+    """A column name as Spark's SQL quotes it."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def column(name: str) -> Column:
     """The top-level column of exactly this name; a dot in it doesn't mean nesting."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(quoted(name))
 
 
 def columns(names: Iterable[str]) -> list[Column]:
@@ -24,6 +29,15 @@ def integer_columns(schema: StructType) -> list[str]:
     return [field.name for field in schema if isinstance(field.dataType, IntegralType)]
 
 
+def is_orderable(data_type: DataType) -> bool:
+    """Whether Spark can sort values of the type. It can't if a map or variant is anywhere inside."""
+    if isinstance(data_type, StructType):
+        return all(is_orderable(field.dataType) for field in data_type)
+    if isinstance(data_type, ArrayType):
+        return is_orderable(data_type.elementType)
+    return not isinstance(data_type, (MapType, VariantType))
+
+
 def sum_or_zero(value: Column | str) -> Column:
     """The sum of the non-null values, or 0 if there are none."""
     return F.coalesce(F.sum(value), F.lit(0))

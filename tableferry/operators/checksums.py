@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tableferry.functions.columns import column, floor_to, sum_or_zero
 from tableferry.functions.hashing import HASH_PIECES, hash_pieces
@@ -69,9 +70,25 @@ def drill_down(source: DataFrame, target: DataFrame, key: str, widths: Sequence[
     )
 
 
+def repeated_groups(rows: DataFrame, group: str) -> DataFrame:
+    """The groups, such as files, that hold just the same rows as a lesser one.
+
+    Each comes with its ``row_count`` and the least group with those rows, which it is a ``copy_of``.
+    """
+    sums = [F.sum(term).alias(part) for term, part in zip(_terms(rows.drop(group).schema), _PARTS)]
+    fingerprints = materialize(rows.groupBy(column(group)).agg(*sums))
+    firsts = fingerprints.groupBy(*_PARTS).agg(F.min(column(group)).alias("copy_of"), F.count("*").alias("groups"))
+    repeats = lookup(fingerprints, firsts.where(F.col("groups") > 1), _PARTS).where(column(group) != F.col("copy_of"))
+    return repeats.select(column(group), F.col("rows").alias("row_count"), "copy_of")
+
+
+def _terms(schema: StructType) -> list[Column]:
+    """What a row adds to each part of its group's fingerprint."""
+    return [F.lit(1), *[piece for seed in _SEEDS for piece in hash_pieces(schema, seed)]]
+
+
 def _sum_hashes(rows: DataFrame, group: Column) -> DataFrame:
-    schema = rows.drop(IN_SOURCE).schema
-    terms = [F.lit(1), *[piece for seed in _SEEDS for piece in hash_pieces(schema, seed)]]
+    terms = _terms(rows.drop(IN_SOURCE).schema)
     hashed = rows.select(group, IN_SOURCE, *[term.alias(part) for term, part in zip(terms, _PARTS)])
     return hashed.groupBy(hashed[0]).agg(
         *[sum_or_zero(F.when(is_from(side), F.col(part))).alias(f"{side}_{part}") for side in SIDES for part in _PARTS]

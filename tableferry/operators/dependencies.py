@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tableferry.functions.columns import sum_or_zero
 from tableferry.operators.graph import Graph
 from tableferry.operators.kpis import latest_diffs
-from tableferry.operators.skew import lookup
+from tableferry.operators.skew import lookup, lookup_measured, measured
 
 _ENDS = ("tail", "head")
 
@@ -23,10 +23,10 @@ def load_order(tables: DataFrame, links: DataFrame) -> DataFrame:
     Tables that refer to each other in a cycle move together, as the unit ``unit_id``.
     """
     graph = _parents_to_children(tables, links)
-    units = graph.cycles()
+    units, size = measured(graph.cycles())
     between_units = graph.edges
     for end in _ENDS:
-        named = lookup(between_units, units.withColumnRenamed("node", end), [end], "left")
+        named = lookup_measured(between_units, units.withColumnRenamed("node", end), size, [end], "left")
         between_units = named.withColumn(end, F.coalesce("component", end)).drop("component")
     waves = Graph(between_units).depths().toDF("unit_id", "wave")
     members = _labelled(tables.select("table_id"), units, "unit_id")
@@ -54,9 +54,10 @@ def reload_impact(tables: DataFrame, links: DataFrame, history: DataFrame) -> Da
 
 def _parents_to_children(tables: DataFrame, links: DataFrame) -> Graph:
     edges = links.select(F.col("parent_table_id").alias("tail"), F.col("child_table_id").alias("head"))
+    linked = edges.select(F.explode(F.array(*_ENDS)).alias("table_id")).distinct()
+    unlisted, size = measured(linked.join(tables, "table_id", "anti"))
     for end in _ENDS:
-        unlisted = edges.select(end).distinct().join(tables.select(F.col("table_id").alias(end)), end, "anti")
-        edges = lookup(edges, unlisted, [end], "anti")
+        edges = lookup_measured(edges, unlisted.toDF(end), size, [end], "anti")
     return Graph(edges)
 
 

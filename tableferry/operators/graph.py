@@ -16,14 +16,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.operators import graph_kernels
-from tableferry.operators.graph_kernels import relax_block, strong_components_of_block
-from tableferry.operators.skew import lookup
+from tableferry.operators.graph_kernels import components_of_block, relax_block, strong_components_of_block
+from tableferry.operators.skew import lookup, lookup_measured, measured
 from tableferry.scratch import materialize, materialize_observing
 from tableferry.session import cores
 
 # Blocks are as small as keeps all cores busy, within these numbers of edges.
 SMALLEST_BLOCK = 10_000
 LARGEST_BLOCK = 1_000_000
+# Dead ends are trimmed again and again as long as no more than this share of the edges is left each time.
+TRIMMED_SHARE = 0.75
 
 _SETTLED = -1
 _MESSAGE = "node bigint, cost bigint, origin bigint, block int"
@@ -36,9 +38,9 @@ class Graph:
 
     def __init__(self, edges: DataFrame):
         proper = edges.select("tail", "head").where(F.col("tail") != F.col("head")).distinct()
-        stored, size = materialize_observing(proper, F.count("*"))
-        busy = min(cores(edges.sparkSession), ceil(size / SMALLEST_BLOCK))
-        self.blocks = max(1, busy, ceil(size / LARGEST_BLOCK))
+        stored, self.size = materialize_observing(proper, F.count("*"))
+        busy = min(cores(edges.sparkSession), ceil(self.size / SMALLEST_BLOCK))
+        self.blocks = max(1, busy, ceil(self.size / LARGEST_BLOCK))
         if self.blocks == 1:
             self.edges = stored.withColumn("block", F.lit(0))
         else:
@@ -60,23 +62,43 @@ class Graph:
         return found.select("node", (-F.col("cost")).cast("int").alias("depth"))
 
     def components(self) -> DataFrame:
-        """Each ``node`` with the least node, ``component``, that edges in any direction connect it to."""
-        both_ways = self.edges.unionByName(self._reversed())
-        found = self._propagate(both_ways, self.nodes().withColumn("origin", F.col("node")), step=0)
-        return found.select("node", F.col("origin").alias("component"))
+        """Each ``node`` with the least node, ``component``, that edges in any direction connect it to.
+
+        Each block shrinks its components to their least nodes. Nodes that lie in several blocks tie
+        those into a smaller graph, which is treated alike. So even a long chain needs few passes.
+        """
+        in_blocks = self.edges.groupBy("block").applyInArrow(components_of_block, "node bigint, root bigint")
+        roots = materialize(in_blocks)
+        if self.blocks == 1:
+            return roots.withColumnRenamed("root", "component")
+        least = roots.groupBy("node").agg(F.min("root").alias("least"))
+        ties = roots.join(least, "node").select(F.col("least").alias("tail"), F.col("root").alias("head"))
+        merged = lookup(least, Graph(ties).components().withColumnRenamed("node", "least"), ["least"], "left")
+        return merged.select("node", F.coalesce("component", "least").alias("component"))
 
     def cycles(self) -> DataFrame:
         """Each ``node`` on a cycle with the least node, ``component``, that it reaches and is reached by."""
         graph, found = self, []
         while graph.blocks > 1:
-            joined, graph = graph._split_at_pivots(seed=len(found))
-            found.append(joined)
+            untrimmed, graph = graph, graph._without_dead_ends()
+            if graph.blocks > 1 and graph.size > TRIMMED_SHARE * untrimmed.size:
+                joined, graph = graph._split_at_pivots(seed=len(found))
+                found.append(joined)
         found.append(graph.edges.groupBy("block").applyInArrow(strong_components_of_block, "node bigint, pivot bigint"))
         pairs = materialize(reduce(DataFrame.unionByName, found))
         members = pairs.select(F.explode(F.array("node", "pivot")).alias("node"), "pivot").distinct()
         names = pairs.groupBy("pivot").agg(F.min(F.least("node", "pivot")).alias("component"))
         return lookup(members, names, ["pivot"]).drop("pivot")
 
+    def _without_dead_ends(self) -> Graph:
+        """The edges between nodes that have both a way in and a way out. No other edge is on a cycle."""
+        tails, heads = (self.edges.select(F.col(end).alias("node")).distinct() for end in ("tail", "head"))
+        passable, size = measured(tails.join(heads, "node"))
+        edges = self.edges
+        for end in ("tail", "head"):
+            edges = lookup_measured(edges, passable.toDF(end), size, [end], "semi")
+        return Graph(edges)
+
     def _split_at_pivots(self, seed: int) -> tuple[DataFrame, Graph]:
         """Find some strongly connected components and the smaller graph that holds all others.
 

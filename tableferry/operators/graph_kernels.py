@@ -28,6 +28,19 @@ def relax_block(edges: pa.Table, messages: pa.Table, step: int) -> pa.Table:
     return pa.table({"node": nodes[improved], "cost": costs, "origin": origins[ranks], "block": block})
 
 
+def components_of_block(edges: pa.Table) -> pa.Table:
+    """Label each ``node`` with the least node, ``root``, that the block's edges connect it to."""
+    nodes, tails, heads = _numbered(edges)
+    roots = np.arange(len(nodes))
+    while len(tails):
+        np.minimum.at(roots, np.maximum(tails, heads), np.minimum(tails, heads))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+        apart = roots[tails] != roots[heads]
+        tails, heads = roots[tails[apart]], roots[heads[apart]]
+    return pa.table({"node": nodes, "root": nodes[roots]})
+
+
 def strong_components_of_block(edges: pa.Table) -> pa.Table:
     """Label each ``node`` on a cycle with a ``pivot`` of its strongly connected component."""
     nodes, tails, heads = _numbered(edges)

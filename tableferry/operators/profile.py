@@ -13,6 +13,7 @@ from pyspark.sql.types import DecimalType, IntegralType, StringType, StructField
 from tableferry.functions.columns import column, columns, first_name_where, names_where, stack_rows, sum_or_zero
 from tableferry.functions.type_names import INTEGER_BITS
 from tableferry.operators.sides import both_sides, count_sides
+from tableferry.operators.upsert import has_key
 from tableferry.session import small_frame
 
 
@@ -65,6 +66,56 @@ def narrowest_types(rows: DataFrame) -> DataFrame:
     )
 
 
+def text_hazards(rows: DataFrame) -> DataFrame:
+    """Per text column and ``hazard``, from one scan: the non-null values ``checked``, and those ``affected``.
+
+    A hazard is something that databases and file formats commonly refuse or change without notice.
+    """
+    names = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
+    findings = [
+        {"column_name": name, "hazard": hazard, "checked": F.count(column(name)), "affected": F.count_if(applies)}
+        for name in names
+        for hazard, applies in _hazards(column(name)).items()
+    ]
+    if not findings:
+        return small_frame(rows.sparkSession, [], "column_name string, hazard string, checked bigint, affected bigint")
+    return rows.agg(stack_rows(findings))
+
+
+def rate_keys(rows: DataFrame, candidates: Sequence[Sequence[str]]) -> DataFrame:
+    """How far each set of ``key_columns`` is from being a primary key, from one scan.
+
+    A primary key would refuse the ``null_rows``, and an upsert would merge the ``surplus_rows`` into
+    others and leave ``distinct_keys`` rows. With neither, the candidate ``is_key``.
+    """
+    names = dict.fromkeys(name for candidate in candidates for name in candidate)
+    slots = {name: f"part_{index}" for index, name in enumerate(names)}
+    stacked = stack_rows(
+        {
+            "position": position,
+            "whole": has_key(candidate),
+            **{slot: column(name) if name in candidate else None for name, slot in slots.items()},
+        }
+        for position, candidate in enumerate(candidates)
+    )
+    counted = rows.select(stacked).groupBy("position", "whole", *slots.values()).agg(F.count("*").alias("copies"))
+    every_candidate = small_frame(rows.sparkSession, [(at,) for at in range(len(candidates))], "position int")
+    whole, copies = F.col("whole"), F.col("copies")
+    figures = {
+        "distinct_keys": F.count_if(whole),
+        "null_rows": sum_or_zero(F.when(~whole, copies)),
+        "surplus_rows": sum_or_zero(F.when(whole, copies - 1)),
+    }
+    labels = F.lit([",".join(candidate) for candidate in candidates])
+    return (
+        counted.unionByName(every_candidate, allowMissingColumns=True)
+        .groupBy("position")
+        .agg(*[figure.alias(name) for name, figure in figures.items()])
+        .select(labels[F.col("position")].alias("key_columns"), *figures)
+        .withColumn("is_key", F.col("null_rows") + F.col("surplus_rows") == 0)
+    )
+
+
 def compare_null_patterns(source: DataFrame, target: DataFrame, names: Sequence[str]) -> DataFrame:
     """Each side's rows per set of ``null_columns``, written as names with commas or as ``none``."""
     flags = [column(name).isNull().alias(name) for name in names]
@@ -106,6 +157,20 @@ def equal_width_split(rows: DataFrame, names: Sequence[str], ranges: int) -> Dat
     )
 
 
+def _hazards(text: Column) -> dict[str, Column]:
+    not_ascii = F.octet_length(text) != F.length(text)
+    return {
+        "empty": text == "",
+        "null_marker": text.isin("NULL", "\\N"),
+        "padded": text.startswith(" ") | text.endswith(" "),
+        "line_break": text.contains("\n") | text.contains("\r"),
+        "quote_or_backslash": text.contains('"') | text.contains("\\"),
+        "nul_character": text.contains("\0"),
+        "not_ascii": not_ascii,
+        "four_byte_character": not_ascii & text.rlike(r"[\x{10000}-\x{10FFFF}]"),
+    }
+
+
 def _fitting_type(field: StructField) -> Column:
     value, kind = column(field.name), field.dataType
     if isinstance(kind, IntegralType):

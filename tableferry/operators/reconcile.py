@@ -61,6 +61,18 @@ def key_differences(source: DataFrame, target: DataFrame, keys: Sequence[str]) -
     ).where(F.col("verdict").isNotNull())
 
 
+def change_log(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``change`` that each key needs for its current target row to equal the source.
+
+    An ``insert`` or ``update`` carries the source's values; a ``delete`` has only its key. This stands
+    in for the change feed of a source that has none.
+    """
+    pairs, _ = _paired(source, target, keys, "full")
+    sent, found = F.col("sent"), F.col("found")
+    change = first_name_where({"insert": found.isNull(), "delete": sent.isNull(), "update": sent != found})
+    return pairs.where(change.isNotNull()).select(*columns(keys), "sent.*", change.alias("change"))
+
+
 def column_damage(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per non-key column, over the keys on both sides: the values equal, lost, filled in and changed."""
     pairs, names = _paired(source, target, keys, "inner")

@@ -13,6 +13,7 @@ from tableferry.functions.times import MICROS_PER_SECOND, micros_between
 from tableferry.operators.kpis import RUN_ORDER, counts_differ, distinct_runs, real_runs, run_failed
 from tableferry.operators.ordered import OrderedGroups, latest, previous, recent, total
 from tableferry.operators.quantiles import exact_quantiles
+from tableferry.operators.skew import lookup
 from tableferry.scratch import materialize
 
 
@@ -109,6 +110,28 @@ def _overlapping(runs: DataFrame, keys: Sequence[str], sampled: DataFrame) -> Da
     return swept.groupBy(*runs.columns).agg(F.sum(tally).alias("overlap_count")).where(F.col("overlap_count") > 0)
 
 
+def database_peaks(tables: DataFrame, history: DataFrame) -> DataFrame:
+    """Per ``db_name``: its ``runs``, the ``peak_runs`` that read it at once, and ``peak_at``, when that first was.
+
+    Dry runs read the source too, so they count. A run that ends leaves before one that starts just then.
+    """
+    timed = distinct_runs(history.where(F.col("saved_at") > F.col("run_ts")), "saved_at")
+    steps = stack_rows([{"at": F.col("run_ts"), "step": 1}, {"at": F.col("saved_at"), "step": -1}])
+    moments = materialize(
+        lookup(timed, tables.select("table_id", "db_name"), ["table_id"])
+        .select("db_name", steps)
+        .groupBy("db_name", "at")
+        .agg(F.sum("step").alias("change"), F.count_if(F.col("step") > 0).alias("started"))
+    )
+    swept = OrderedGroups(moments, ["db_name"], ["at"]).look_back(moments, before=total(F.col("change")))
+    running = F.col("before") + F.col("change")
+    return swept.groupBy("db_name").agg(
+        F.sum("started").alias("runs"),
+        F.max(running).alias("peak_runs"),
+        F.min_by("at", F.struct(-running, "at")).alias("peak_at"),
+    )
+
+
 def settings_throughput(history: DataFrame) -> DataFrame:
     """Per partition count and batch size of real runs: reliability, speed and exact duration quantiles."""
     settings = ["num_partitions", "batch_size"]

@@ -43,8 +43,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     join is a shuffle in which hot keys are salted and only their table rows are repeated. ``how`` is
     ``inner``, ``left``, ``semi`` or ``anti``.
     """
-    stored, size = materialize_observing(table, sum_or_zero(row_bytes(table.schema)))
-    return lookup_measured(rows, stored, size, keys, how)
+    return lookup_measured(rows, *measured(table), keys, how)
+
+
+def measured(table: DataFrame) -> tuple[DataFrame, int]:
+    """A stored copy of a table and its size, for looking rows up in it more than once."""
+    return materialize_observing(table, sum_or_zero(row_bytes(table.schema)))
 
 
 def lookup_measured(rows: DataFrame, table: DataFrame, size: int, keys: Sequence[str], how: str) -> DataFrame:

@@ -9,10 +9,12 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.functions.columns import column, columns, first_name_where
+from tableferry.functions.columns import column, columns, first_name_where, is_orderable
 from tableferry.operators.ordered import OrderedGroups, previous
 
 EFFECTS = ("inserted", "updated", "unchanged", "rejected")
+# An optional boolean column of changes. Where it is true, the change deletes its key.
+DELETED = "_deleted"
 
 
 def has_key(keys: Sequence[str]) -> Column:
@@ -26,20 +28,28 @@ def last_per_key(
     """Each key's greatest row by ``order``; ties go to the greatest other columns, nulls lowest.
 
     This is an aggregate and not a window, so a busy key shrinks to one row in each task before the
-    shuffle. ``count_as`` names an added column with the number of rows the key had.
+    shuffle. ``count_as`` names an added column with the number of rows the key had. Columns without
+    an order, such as maps, come along but break no ties.
     """
-    ranking = [*order, *[name for name in rows.columns if name not in (*keys, *order)]]
-    winners = rows.groupBy(columns(keys)).agg(
-        F.max(F.struct(columns(ranking))).alias("_winner"), F.count("*").alias("_rows")
-    )
+    others = [field for field in rows.schema if field.name not in (*keys, *order)]
+    values = F.struct(columns([*order, *[field.name for field in others]]))
+    tie_breaks = [field.name for field in others if is_orderable(field.dataType)]
+    ranking = F.struct(columns([*order, *tie_breaks]))
+    winner = F.max(values) if len(tie_breaks) == len(others) else F.max_by(values, ranking)
+    winners = rows.groupBy(columns(keys)).agg(winner.alias("_winner"), F.count("*").alias("_rows"))
     restored = [column(name) if name in keys else F.col("_winner")[name].alias(name) for name in rows.columns]
     return winners.select(*restored, *([F.col("_rows").alias(count_as)] if count_as else []))
 
 
+def without_deletes(changes: DataFrame) -> DataFrame:
+    """The changes that leave a row in the table, without the column :data:`DELETED`."""
+    return changes.where(~F.col(DELETED)).drop(DELETED) if DELETED in changes.columns else changes
+
+
 def overlay(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows with ``changes``, one whole row per key, inserted or put in their place."""
+    """The stored rows with ``changes``, one whole row per key, inserted, put in their place or deleted."""
     untouched = stored.join(changes.select(columns(keys)), list(keys), "anti")
-    return untouched.select(columns(stored.columns)).unionByName(changes)
+    return untouched.select(columns(stored.columns)).unionByName(without_deletes(changes))
 
 
 def overlay_newer(stored: DataFrame, changes: DataFrame, keys: Sequence[str], *, version: str) -> DataFrame:

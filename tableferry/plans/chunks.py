@@ -38,6 +38,7 @@ def migrate_by_ranges(
 
     Each range is selected in the source, written to its folder without a shuffle, and then noted in
     ``ledger``. Called again with the same ``run_id``, the job copies only the ranges not yet noted.
+    For that, open the target with ``FileTable.as_stored``, which gives it its first bounds again.
     It may be days until all are done, so the report compares both tables afresh.
     """
     if not isinstance(target.partitioning, KeyRanges):
@@ -46,6 +47,7 @@ def migrate_by_ranges(
     with logged_run(source.name, source.secrets() + target.secrets()):
         refuse_self_copy(spark, source, target)
         target.recover(spark)
+        target.claim(spark)
         ledger.ensure(spark, LEDGER_SCHEMA)
         done = dict(ledger.read(spark).where(F.col("run_id") == run_id).select("folder", "rows_written").collect())
         rows, conditions, ledger_lock = source.read(spark), target.partitioning.conditions(), Lock()

@@ -63,6 +63,7 @@ def migrate(
         rows = source.read(spark).where(selected)
         expected = column_types(rows.schema if expected_schema is None else expected_schema)
 
+        log.info("Stamping rows: run_id=%s", run.run_id)
         log.info("Writing target: dry_run=%s", run.dry_run)
         if run.dry_run:
             sent, written = Measures.of(rows), 0

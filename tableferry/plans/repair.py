@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tableferry.functions.columns import columns
 from tableferry.operators.audit import RUN_ID, current_rows, restamp_differences, rollback_effects, stamp
 from tableferry.operators.checksums import compare_checksums
+from tableferry.operators.reconcile import change_log
+from tableferry.operators.upsert import DELETED
 from tableferry.plans.migration import migrate
 from tableferry.reports import ReportStore, SavedReport
 from tableferry.run_log import log
@@ -29,6 +31,17 @@ def synchronize(spark: SparkSession, source: Source, target: Table, run_id: str)
     target.rewrite(restamp_differences(source.read(spark), target.read(spark), run_id))
 
 
+def apply_changes(spark: SparkSession, source: Source, target: Table, keys: Sequence[str], run_id: str) -> None:
+    """Insert, replace and delete only the keys whose current target row differs from the source.
+
+    Unlike :func:`synchronize` this sends a database just the differences, and rewrites only the touched
+    folders of a partitioned table. Old versions and repeats of the other keys stay.
+    """
+    needed = change_log(source.read(spark), target.read(spark), keys)
+    changes = needed.withColumn(DELETED, F.col("change") == "delete").drop("change")
+    target.merge(stamp(changes, run_id), keys)
+
+
 @scratch_scope()
 def fill_gaps(
     spark: SparkSession, source: Source, target: Table, reports: ReportStore, *, keys: Sequence[str], **settings

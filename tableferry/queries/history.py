@@ -140,6 +140,20 @@ GROUP BY ALL
 """
 
 
+def source_load_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most runs that ever read each source database at once, to agree on limits with its owners."""
+    return run_health.database_peaks(read(spark, data_dir, "source_tables"), read(spark, data_dir, "run_history"))
+
+
+DATABASE_PEAKS_SQL = f"""
+WITH runs AS (SELECT * FROM {ALL_RUNS} JOIN source_tables USING (table_id) WHERE saved_at > run_ts)
+SELECT db_name, count(*) AS runs, max(running) AS peak_runs, first(run_ts ORDER BY running DESC, run_ts) AS peak_at
+FROM (SELECT a.db_name, a.report_id, a.run_ts, count(*) AS running
+      FROM runs a JOIN runs b ON a.db_name = b.db_name AND b.run_ts <= a.run_ts AND a.run_ts < b.saved_at GROUP BY ALL)
+GROUP BY db_name
+"""
+
+
 def throughput_by_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The speed and reliability of runs by partition count and batch size."""
     return run_health.settings_throughput(read(spark, data_dir, "run_history"))

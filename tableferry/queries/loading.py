@@ -6,6 +6,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tableferry.operators.checksums import repeated_groups
 from tableferry.operators.upsert import change_effects, count_effects
 from tableferry.orders import ORDER_COLUMNS, ORDER_KEY
 from tableferry.plans.loading import load_csv, load_csv_resumably, load_csv_with_quarantine, seed_orders, upsert
@@ -142,6 +143,18 @@ FROM (SELECT DISTINCT file_id FROM order_csv_lines) LEFT JOIN per_file USING (fi
 """
 
 
+def csv_repeated_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deliveries that repeat an earlier one line for line. Loading them would undo later changes."""
+    return repeated_groups(read(spark, data_dir, "order_csv_lines"), "file_id")
+
+
+REPEATED_FILES_SQL = """
+SELECT file_id, len(lines) AS row_count, min(file_id) OVER (PARTITION BY lines) AS copy_of
+FROM (SELECT file_id, list(line_no || ':' || line_text ORDER BY line_no) AS lines FROM order_csv_lines GROUP BY file_id)
+QUALIFY copy_of < file_id
+"""
+
+
 def csv_export_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the flat columns of the payment notes as CSV, and read the files back."""
     notes = read(spark, data_dir, "payment_notes").drop("note_tags", "payer", "receipt")

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +12,8 @@ from tableferry.operators.reconcile import MONEY
 from tableferry.orders import ORDER_KEY
 from tableferry.plans.chunks import migrate_by_ranges
 from tableferry.plans.loading import upsert
-from tableferry.plans.migration import LiveCopy, migrate, migrate_all, migrate_new_rows
+from tableferry.plans.migration import migrate, migrate_all, migrate_new_rows
+from tableferry.plans.reshaping import migrate_converted
 from tableferry.queries.rehearsal import EARLIER_RUN, THIS_RUN, Rehearsal, read, real_run, stored
 from tableferry.queries.shared_sql import NOTE_COLUMNS, ORDER_LIST, nulls_per_column, upserted_orders
 from tableferry.reports import ReportStore, read_report
@@ -131,6 +129,29 @@ FROM {nulls_per_column("payment_notes", NOTE_COLUMNS)}
 """
 
 
+# The orders table as it was first defined, with 32-bit ids.
+DECLARED_ORDERS = "order_id int not null, customer_id int, order_date date, amount decimal(10,2), status varchar(20)"
+
+
+def migrate_declared_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the orders into narrower, declared types. Those that were set aside name their ``misfit_columns``."""
+    rehearsal, source = Rehearsal(spark), stored(data_dir, "customer_orders")
+    target, misfits = rehearsal.table("target"), rehearsal.table("misfits")
+    migrate_converted(
+        spark, source, target, rehearsal.reports, declared=DECLARED_ORDERS, misfits=misfits, **real_run(spark)
+    )
+    return target.read(spark).unionByName(misfits.read(spark), allowMissingColumns=True)
+
+
+CONVERTED_ORDERS_SQL = f"""
+SELECT {ORDER_LIST}, if(misfits = '', '{THIS_RUN}', NULL) AS _run_id, nullif(misfits, '') AS misfit_columns FROM (
+    SELECT *, concat_ws(',', if(order_id NOT BETWEEN -2147483648 AND 2147483647, 'order_id', NULL),
+                        if(customer_id NOT BETWEEN -2147483648 AND 2147483647, 'customer_id', NULL),
+                        if(length(status) > 20, 'status', NULL)) AS misfits
+    FROM customer_orders)
+"""
+
+
 def migrate_in_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overwrite the warehouse's orders one id range at a time, so that a restart needn't begin anew."""
     rehearsal, source = Rehearsal(spark), stored(data_dir, "customer_orders")
@@ -208,42 +229,6 @@ FROM {nulls_per_column(upserted_orders())}
 """
 
 
-def migrate_live_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Migrate the orders while a loader upserts the updates into them, and read the target back.
-
-    The loader applies the first half of the updates after the source was scanned, and the second half
-    while the target is written and checked. Target and report both describe the source as of update
-    ``as_of_seq``; ``passed`` is the report's verdict.
-    """
-    rehearsal = Rehearsal(spark)
-    source, target = rehearsal.copy(read(spark, data_dir, "customer_orders"), "source"), rehearsal.table("target")
-    updates, change_log = read(spark, data_dir, "order_updates"), rehearsal.table("change_log")
-    first, last = updates.agg(F.zeroifnull(F.min("update_seq")), F.zeroifnull(F.max("update_seq"))).first()
-    early = F.col("update_seq") <= first + (last - first) // 2
-
-    def load(changes: DataFrame) -> None:
-        change_log.write(changes, "append")
-        upsert(source, changes, ORDER_KEY, ["update_seq"], rehearsal.table("rejects"))
-
-    copy = LiveCopy(spark, source)
-    load(updates.where(early))
-    consistent, cut = copy.catch_up(change_log, ORDER_KEY, "update_seq")
-    with ThreadPoolExecutor(1) as loader:
-        loading = loader.submit(inheritable_thread_target(spark)(load), updates.where(~early))
-        report = migrate(spark, consistent, target, rehearsal.reports, **real_run(spark)).report
-        loading.result()
-    return target.read(spark).withColumns({"as_of_seq": F.lit(cut).cast("bigint"), "passed": F.lit(report.passed)})
-
-
-ORDERS_AS_OF_CUT_SQL = f"""
-WITH cut AS (
-    SELECT max(update_seq) FROM order_updates
-    WHERE update_seq <= (SELECT min(update_seq) + (max(update_seq)::HUGEINT - min(update_seq)) // 2 FROM order_updates))
-SELECT {ORDER_LIST}, '{THIS_RUN}' AS _run_id, (FROM cut) AS as_of_seq, true AS passed
-FROM {upserted_orders("update_seq <= (FROM cut)")}
-"""
-
-
 def write_save_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the orders to one target under each save mode in turn, and show what each attempt did."""
     orders, target = read(spark, data_dir, "customer_orders"), Rehearsal(spark).table("target")

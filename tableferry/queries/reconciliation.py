@@ -33,6 +33,19 @@ WHERE verdict IS NOT NULL
 """
 
 
+def source_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inserts, updates and deletes that lead from the target's current orders to the source's."""
+    return reconcile.change_log(*read_orders(spark, data_dir), ORDER_KEY)
+
+
+NEEDED_CHANGES_SQL = f"""
+SELECT *, if(order_id IN (SELECT order_id FROM warehouse_orders), 'update', 'insert') AS change
+FROM (SELECT {ORDER_LIST} FROM customer_orders EXCEPT SELECT {ORDER_LIST} FROM {CURRENT_TARGET})
+UNION ALL BY NAME
+SELECT DISTINCT order_id, 'delete' AS change FROM warehouse_orders ANTI JOIN customer_orders USING (order_id)
+"""
+
+
 def reconcile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each column, how many values were lost, filled in or changed on the way."""
     return reconcile.column_damage(*read_orders(spark, data_dir), ORDER_KEY)

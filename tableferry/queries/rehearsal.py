@@ -14,10 +14,10 @@ from tableferry.operators.ordered import OrderedGroups, total
 from tableferry.plans.migration import PARTITIONS
 from tableferry.reports import ReportStore
 from tableferry.scratch import shared_root
-from tableferry.session import cores
+from tableferry.session import cores, unless_set
 from tableferry.sources.file_table import FileTable, PartitionedTable
 from tableferry.sources.partitioning import Partitioning
-from tableferry.sources.text_files import bulk_listing, by_number
+from tableferry.sources.text_files import by_number
 from tableferry.streaming.runner import BatchTable, StreamRunner
 
 # Fixed run ids make the results repeatable. Queries with two runs start with the earlier one.
@@ -25,6 +25,8 @@ EARLIER_RUN = "20240907010000"
 THIS_RUN = "20240907020000"
 
 WAVES = 3
+# A checkpoint that lives for one rehearsal needs no checksum file beside each of its files.
+_DISPOSABLE_CHECKPOINT = {"spark.sql.streaming.checkpoint.fileChecksum.enabled": "false"}
 
 delivery_number = by_number(r"/file_id=(-?[0-9]+)/[^/]+$")
 
@@ -101,7 +103,7 @@ class Rehearsal:
                 waiting = self.path(f"waiting/{name}/wave={wave}")
                 if files.exists(self.spark, waiting):
                     files.rename(self.spark, waiting, self.path(f"landing/{name}/wave-{wave}"))
-            with bulk_listing(self.spark):
+            with unless_set(self.spark, _DISPOSABLE_CHECKPOINT):
                 start(StreamRunner(self.path("checkpoint"))).awaitTermination()
 
     def _landing(self, name: str) -> str:

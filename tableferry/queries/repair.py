@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tableferry.operators.audit import RUN_ID, row_versions, run_contributions
 from tableferry.orders import ORDER_KEY
 from tableferry.plans import repair
+from tableferry.queries.reconciliation import NEEDED_CHANGES_SQL
 from tableferry.queries.rehearsal import THIS_RUN, Rehearsal, read, real_run, stored
 from tableferry.queries.shared_sql import CURRENT_TARGET, ORDER_MONTH, ROW_COPIES, SAME_ORDER
-from tableferry.sources.partitioning import Months, Values
+from tableferry.sources.partitioning import KeyRanges, Months, Values
 
 
 def target_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,6 +81,21 @@ FROM customer_orders s LEFT JOIN warehouse_orders t ON {SAME_ORDER} GROUP BY ALL
 """
 
 
+def target_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The target, stored by id range, after only its outdated orders were inserted, replaced or deleted."""
+    earlier = read(spark, data_dir, "warehouse_orders")
+    target = Rehearsal(spark).copy(earlier, "target", KeyRanges.fitted_to(earlier, "order_id"))
+    repair.apply_changes(spark, stored(data_dir, "customer_orders"), target, ORDER_KEY, THIS_RUN)
+    return target.read(spark)
+
+
+CHANGED_TARGET_SQL = f"""
+WITH changes AS ({NEEDED_CHANGES_SQL})
+SELECT * FROM warehouse_orders ANTI JOIN changes USING (order_id)
+UNION ALL SELECT * EXCLUDE (change), '{THIS_RUN}' FROM changes WHERE change <> 'delete'
+"""
+
+
 def target_rollback_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Undo the last run in a target stored by run id, and show what each affected order falls back to."""
     target = Rehearsal(spark).copy(read(spark, data_dir, "warehouse_orders"), "target", Values(RUN_ID))

@@ -7,8 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableferry.operators import checks
-from tableferry.operators.profile import compare_null_patterns, equal_width_split, narrowest_types, profile_columns
+from tableferry.operators import checks, profile
 from tableferry.operators.rules import check_rules, count_orphans
 from tableferry.operators.sides import SIDES
 from tableferry.orders import ORDER_COLUMNS, ORDER_RULES
@@ -98,7 +97,7 @@ def target_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values and extremes of each order column, in source and target."""
     source, target = (
-        profile_columns(rows, ORDER_COLUMNS).select(F.lit(side).alias("side"), "*")
+        profile.profile_columns(rows, ORDER_COLUMNS).select(F.lit(side).alias("side"), "*")
         for side, rows in zip(SIDES, read_orders(spark, data_dir))
     )
     return source.unionByName(target)
@@ -117,7 +116,7 @@ COLUMN_PROFILE_SQL = " UNION ALL ".join(
 
 def column_type_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The narrowest type that holds each order column's values, for defining the target table."""
-    return narrowest_types(read(spark, data_dir, "customer_orders"))
+    return profile.narrowest_types(read(spark, data_dir, "customer_orders"))
 
 
 _FITTING_INTEGER = """CASE WHEN bool_and(v BETWEEN -128 AND 127) THEN 'tinyint'
@@ -140,9 +139,51 @@ FITTING_TYPES_SQL = " UNION ALL ".join(
 )
 
 
+def text_load_hazards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payment notes' texts that a target might refuse or change, such as line breaks, padding or emoji."""
+    return profile.text_hazards(read(spark, data_dir, "payment_notes"))
+
+
+TEXT_HAZARDS_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS column_name, '{hazard}' AS hazard, count(v) AS checked, count(*) FILTER ({applies}) AS affected
+    FROM (SELECT {name} AS v FROM payment_notes)
+    """
+    for name in ("note_ref", "memo")
+    for hazard, applies in {
+        "empty": "length(v) = 0",
+        "null_marker": r"v IN ('NULL', '\N')",
+        "padded": "v <> trim(v, ' ')",
+        "line_break": r"regexp_matches(v, '[\r\n]')",
+        "quote_or_backslash": r"regexp_matches(v, '[\x22\\]')",
+        "nul_character": "contains(v, chr(0))",
+        "not_ascii": r"regexp_matches(v, '[^\x00-\x7F]')",
+        "four_byte_character": r"regexp_matches(v, '[^\x00-\x{FFFF}]')",
+    }.items()
+)
+
+NOTE_KEY_CANDIDATES = (("note_ref",), ("noted_at",), ("note_ref", "noted_at"), ("note_ref", "noted_at", "amount"))
+
+
+def key_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns could serve the keyless payment notes as a key, and how many rows each would cost."""
+    return profile.rate_keys(read(spark, data_dir, "payment_notes"), NOTE_KEY_CANDIDATES)
+
+
+KEY_RATINGS_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{",".join(names)}' AS key_columns, count(DISTINCT k) AS distinct_keys, count(*) - count(k) AS null_rows,
+           count(k) - count(DISTINCT k) AS surplus_rows, count(DISTINCT k) = count(*) AS is_key
+    FROM (SELECT if({" IS NULL OR ".join(names)} IS NULL, NULL, struct_pack({", ".join(names)})) AS k
+          FROM payment_notes)
+    """
+    for names in NOTE_KEY_CANDIDATES
+)
+
+
 def null_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which order columns are null together, and how often, in source and target."""
-    return compare_null_patterns(*read_orders(spark, data_dir), ORDER_COLUMNS[1:])
+    return profile.compare_null_patterns(*read_orders(spark, data_dir), ORDER_COLUMNS[1:])
 
 
 NULL_PATTERNS_SQL = f"""
@@ -210,7 +251,7 @@ ORPHANS_SQL = " UNION ALL ".join(
 
 def split_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How evenly the order id and the customer id would split a read into eight ranges of equal width."""
-    return equal_width_split(read(spark, data_dir, "customer_orders"), ["order_id", "customer_id"], ranges=8)
+    return profile.equal_width_split(read(spark, data_dir, "customer_orders"), ["order_id", "customer_id"], ranges=8)
 
 
 EQUAL_WIDTH_RANGES_SQL = " UNION ALL ".join(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -34,13 +34,22 @@ def cores(spark: SparkSession) -> int:
 
 
 @contextmanager
-def unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Lend the session those of some settings that its owner hasn't chosen, until the block ends."""
-    lent = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in lent:
-        spark.conf.set(name, defaults[name])
+def session_settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Change some of the session's settings until the block ends."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in lent:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def unless_set(spark: SparkSession, defaults: Mapping[str, object]) -> AbstractContextManager[None]:
+    """Like :func:`session_settings`, but only for settings that the session's owner hasn't chosen."""
+    unchosen = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+    return session_settings(spark, unchosen)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tableferry import files
-from tableferry.functions.columns import columns
+from tableferry.functions.columns import columns, quoted
 from tableferry.sources.table import Table
 
 
@@ -33,6 +34,21 @@ class CatalogTable(Table):
         locations = [row.data_type for row in details if row.col_name == "Location"]
         return files.qualified(spark, locations[-1]) if locations else self.name.lower()
 
+    def widen(self, spark: SparkSession, schema: StructType) -> None:
+        """Only the definition changes. A format that can't change a column's type refuses that."""
+        defined = dict(self._load(spark).dtypes)
+        alter, arguments = "ALTER TABLE IDENTIFIER(:name)", {"name": self.name}
+        for each in schema:
+            data_type = each.dataType.simpleString()
+            if each.name not in defined:
+                spark.sql(f"{alter} ADD COLUMNS ({StructType([each]).toDDL()})", arguments)
+            elif defined[each.name] != data_type:
+                spark.sql(f"{alter} ALTER COLUMN {quoted(each.name)} TYPE {data_type}", arguments)
+
+    def _create(self, spark: SparkSession, definition: StructType, keys: Sequence[str]) -> None:
+        self._ensure_database(spark)
+        spark.catalog.createTable(self.name, source=self.format, schema=definition.toNullable(), **self.options)
+
     def _is_stored(self, spark: SparkSession) -> bool:
         return spark.catalog.tableExists(self.name)
 

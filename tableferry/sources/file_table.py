@@ -8,16 +8,18 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructType
 
 from tableferry import files
 from tableferry.functions.columns import column, columns
+from tableferry.operators.conversion import aligned
 from tableferry.scratch import materialize_observing, scratch_scope
 from tableferry.session import small_frame
 from tableferry.sources.partitioning import NO_VALUE, Partitioning
 from tableferry.sources.table import Combine, Table
 
 FOLDER_LANES = 8
+PARTITIONING_FILE = "_partitioning.json"
 
 
 @dataclass(frozen=True)
@@ -35,6 +37,24 @@ class FileTable(Table):
     def address(self, spark: SparkSession) -> str:
         return files.qualified(spark, self.path)
 
+    def as_stored(self, spark: SparkSession) -> FileTable:
+        """A :class:`PartitionedTable` if the folder was written as one; otherwise this table."""
+        partitioning = self._stored_partitioning(spark)
+        return self if partitioning is None else self.partitioned(partitioning)
+
+    def partitioned(self, partitioning: Partitioning) -> PartitionedTable:
+        """The table at this path, to be written with a partitioning."""
+        return PartitionedTable(self.path, self.format, self.options, partitioning=partitioning)
+
+    def widen(self, spark: SparkSession, schema: StructType) -> None:
+        """The files are written anew, so that any reader finds the same schema in all of them."""
+        self.rewrite(aligned(self.read(spark), schema))
+
+    def _stored_partitioning(self, spark: SparkSession) -> Partitioning | None:
+        note = f"{self.path}/{PARTITIONING_FILE}"
+        is_noted = files.is_folder(spark, self.path) and files.exists(spark, note)
+        return Partitioning.from_json(files.read_text(spark, note)) if is_noted else None
+
     def _is_stored(self, spark: SparkSession) -> bool:
         return files.exists(spark, self.path)
 
@@ -60,10 +80,21 @@ class PartitionedTable(FileTable):
 
     The label is not one of the table's columns: rows go in and come out without it. Folders are
     replaced by Spark's dynamic partition overwrite, which swaps them in once all tasks succeeded.
+    The table notes its partitioning, so :meth:`FileTable.as_stored` can open it by its path alone.
     """
 
     partitioning: Partitioning = field(kw_only=True)
 
+    def claim(self, spark: SparkSession) -> None:
+        """Note the partitioning in the table's folder. Rows stored there in another way are an error."""
+        if self._stored_partitioning(spark) is None:
+            visible = (name for name in files.names_in(spark, self.path) if not name.startswith(("_", ".")))
+            if all(name.startswith(f"{self.partitioning.name}=") for name in map(unquote, visible)):
+                files.write_text(spark, f"{self.path}/{PARTITIONING_FILE}", self.partitioning.to_json())
+        stored = self._stored_partitioning(spark)
+        if stored is None or stored.name != self.partitioning.name:
+            raise ValueError(f"{self.name} was not written with the partitioning {self.partitioning.name}")
+
     def folder(self, label: str) -> FileTable:
         """The folder of a label that needs no escaping, as a table that can be written on its own."""
         return FileTable(f"{self.path}/{self.partitioning.name}={label}", self.format, self.options)
@@ -110,8 +141,11 @@ class PartitionedTable(FileTable):
         return labelled.hint("rebalance", column(label), "_lane").drop("_lane")
 
     def _save(self, rows: DataFrame, mode: str, batch_size: int) -> None:
+        if mode == "append":
+            self.claim(rows.sparkSession)
         if not self._save_partitions(rows, mode, "static"):
             self._save_empty(rows, f"{self.partitioning.name}={NO_VALUE}", "append")
+        self.claim(rows.sparkSession)
 
     def _labelled(self, spark: SparkSession) -> DataFrame:
         """The rows with their label, as text even where Spark would take it for a number."""

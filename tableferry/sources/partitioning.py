@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from hashlib import sha256
 from math import ceil, sqrt
 
@@ -41,6 +41,17 @@ class Partitioning(ABC):
     def label(self) -> Column:
         """A row's folder, as text that is neither null nor empty."""
 
+    def to_json(self) -> str:
+        """The description that a table stores of its partitioning."""
+        return json.dumps({"kind": type(self).__name__, **asdict(self)})
+
+    @staticmethod
+    def from_json(text: str) -> Partitioning:
+        """The partitioning that :meth:`to_json` described."""
+        settings = json.loads(text)
+        kinds = {kind.__name__: kind for kind in Partitioning.__subclasses__()}
+        return kinds[settings.pop("kind")](**settings)
+
 
 class Months(Partitioning):
     """One folder per month of a date, and one for null dates."""

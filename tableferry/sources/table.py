@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tableferry import files
+from tableferry.functions.casts import without_lengths
 from tableferry.functions.columns import columns
-from tableferry.operators.upsert import overlay
+from tableferry.operators.upsert import overlay, without_deletes
 from tableferry.scratch import materialize, scratch_scope, shared_root
-from tableferry.session import small_frame
+from tableferry.session import as_struct, small_frame
 
 SAVE_MODES = ("errorifexists", "ignore", "append", "overwrite")
 BATCH_SIZE = 5_000
@@ -86,6 +87,9 @@ class FrameSource(Source):
         address = table.address(spark)
         return any(_overlap(files.qualified(spark, place), address) for place in places)
 
+    def secrets(self) -> list[str]:
+        return [secret for origin in self.origins for secret in origin.secrets()]
+
 
 class Table(Source):
     """A source that can also be written. Subclasses supply the connector; the rest is shared."""
@@ -112,6 +116,14 @@ class Table(Source):
         """Share the rows among the tasks that write them."""
         return rows
 
+    def _create(self, spark: SparkSession, definition: StructType, keys: Sequence[str]) -> None:
+        """Create the table without rows."""
+        self._save(self._arrange(small_frame(spark, [], without_lengths(definition))), "errorifexists", BATCH_SIZE)
+
+    def as_stored(self, spark: SparkSession) -> Table:
+        """The table with whatever layout it has noted for itself."""
+        return self
+
     def exists(self, spark: SparkSession) -> bool:
         """Whether the table is there, even if it is empty."""
         return self._is_stored(spark) or self._pending_copy(spark) is not None
@@ -121,9 +133,9 @@ class Table(Source):
         pending = self._pending_copy(spark)
         return spark.read.parquet(f"{pending}/rows") if pending else self._load(spark)
 
-    def column_names(self, spark: SparkSession) -> list[str]:
-        """The table's columns, in order."""
-        return self.read(spark).columns
+    def schema(self, spark: SparkSession) -> StructType:
+        """The table's columns and types, without reading any rows."""
+        return self.read(spark).schema
 
     def reads_from(self, spark: SparkSession, table: Table) -> bool:
         return _overlap(self.address(spark), table.address(spark))
@@ -150,21 +162,27 @@ class Table(Source):
         return Written(observation.get["rows"])
 
     def ensure(self, spark: SparkSession, schema: StructType | str, keys: Sequence[str] = ()) -> None:
-        """Create the table empty if it is absent, with ``keys`` as primary key where that exists."""
+        """Create the table if it is absent. Its system enforces ``keys`` and lengths of text if it can."""
         if not self.exists(spark):
-            self._save(self._arrange(small_frame(spark, [], schema)), "errorifexists", BATCH_SIZE)
+            self._create(spark, as_struct(schema), keys)
+
+    def widen(self, spark: SparkSession, schema: StructType) -> None:
+        """Give the table a schema that holds all its values: its columns, perhaps wider, and then new ones."""
+        raise NotImplementedError(f"Alter {self.name} in its own system first; it needs {schema.simpleString()}")
 
-    def merge(self, changes: DataFrame, keys: Sequence[str]) -> None:
+    def merge(self, changes: DataFrame, keys: Sequence[str], definition: StructType | None = None) -> None:
         """Insert the changes with new keys and let the others replace their rows.
 
-        ``changes`` holds whole rows, at most one per key, and no null keys. An absent table is created.
+        ``changes`` holds whole rows, at most one per key, and no null keys. A row deletes its key if it
+        is true in an optional column ``_deleted``. An absent table is created, by ``definition`` if given.
         """
         spark = changes.sparkSession
         if self.exists(spark):
             self.patch(changes, keys, overlay)
         else:
-            self.ensure(spark, changes.schema, keys)
-            self.write(changes, "append")
+            rows = without_deletes(changes)
+            self.ensure(spark, definition or rows.schema, keys)
+            self.write(rows, "append")
 
     @scratch_scope()
     def patch(self, changes: DataFrame, keys: Sequence[str], combine: Combine) -> None:

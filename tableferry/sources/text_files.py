@@ -19,6 +19,8 @@ from tableferry.session import cores, unless_set
 
 FileId = Callable[[Column], Column]
 
+FILE_OPENING_BYTES = 16 * 2**10
+
 _SPLIT = ["path", "split_start"]
 
 
@@ -32,9 +34,16 @@ def by_number(pattern: str) -> FileId:
     return lambda path: F.regexp_extract(path, pattern, 1).cast("bigint")
 
 
-def bulk_listing(spark: SparkSession) -> AbstractContextManager[None]:
-    """Within this block, many subfolders are listed by one task per core instead of one per folder."""
-    return unless_set(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores(spark))})
+def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block, folders are listed by one task per core, and tasks get files of equal total size.
+
+    By default every small file counts as 4 MB, so one task gets all the largest of them.
+    """
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores(spark),
+        "spark.sql.files.openCostInBytes": FILE_OPENING_BYTES,
+    }
+    return unless_set(spark, settings)
 
 
 def raw_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
@@ -62,9 +71,8 @@ class TextFiles:
     @classmethod
     def read(cls, spark: SparkSession, folder: str, file_id: FileId = by_path) -> TextFiles:
         """All files below a folder."""
-        with bulk_listing(spark):
-            raw = raw_lines(spark.read, folder)
-        return cls(raw, file_id)
+        with many_small_files(spark):
+            return cls(raw_lines(spark.read, folder), file_id)
 
     def file_ids(self) -> DataFrame:
         """One row per ``file_id``, also for files that hold no more than a header."""

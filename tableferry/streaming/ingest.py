@@ -20,7 +20,7 @@ from tableferry.orders import ORDER_FORMAT
 from tableferry.scratch import materialize
 from tableferry.session import as_struct, small_frame
 from tableferry.sources.table import Table
-from tableferry.sources.text_files import FileId, TextFiles, by_path, raw_lines
+from tableferry.sources.text_files import FileId, TextFiles, by_path, many_small_files, raw_lines
 from tableferry.streaming.runner import BatchTable, StreamRunner
 
 LAST_SEQUENCE = "last_seq"
@@ -59,7 +59,7 @@ def upsert_stream(
     The table's column ``last_seq`` holds the greatest ``sequence`` applied to each row, and older
     changes are ignored. So the table is the only state. Rows with a null key go to ``rejects``.
     """
-    names = table.column_names(changes.sparkSession)
+    names = table.schema(changes.sparkSession).names
     rejects.ensure(changes.sparkSession, changes.schema)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -91,7 +91,7 @@ def intake_csv(
     control_sum = f"{control_column}_sum"
     identity = lines.select(file_id(F.col("path")).alias("file_id")).schema
     for table, fields in (
-        (staging, [*as_struct("line_no bigint"), *record_format.table_schema]),
+        (staging, [*as_struct("line_no bigint"), *record_format.fields]),
         (quarantine, as_struct("line_no bigint, line_text string, reason string")),
         (ledger, as_struct(f"good_records bigint, bad_records bigint, `{control_sum}` {MONEY}")),
     ):
@@ -111,4 +111,5 @@ def intake_csv(
         )
         ledger.append(deliveries.file_ids().join(tallies, "file_id", "left").fillna(0), batch_id)
 
-    return runner.start(lines, take)
+    with many_small_files(spark):
+        return runner.start(lines, take)

@@ -17,7 +17,7 @@ from tableferry.functions.times import hour_start
 from tableferry.operators.checks import null_counts
 from tableferry.operators.kpis import table_figures
 from tableferry.operators.sides import both_sides, count_sides
-from tableferry.operators.upsert import overlay
+from tableferry.operators.upsert import DELETED
 from tableferry.sources.table import Table
 from tableferry.streaming.runner import StreamRunner
 
@@ -51,14 +51,9 @@ def monitor_arrivals(
     verdicts = {"missing": target_rows == 0, "extra": source_rows == 0, "repeated": source_rows + target_rows > 2}
     counted = both_sides(source, target, keys).groupBy(columns(keys)).agg(*count_sides())
     judged = counted.withColumn("verdict", first_name_where(verdicts))
-    unsettled.ensure(judged.sparkSession, judged.schema, keys)
-    return runner.start(judged, lambda batch, _: unsettled.patch(batch, keys, _without_settled), "update")
-
-
-def _without_settled(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return overlay(stored, changes, keys).where(F.col("verdict").isNotNull())
+    return _keep_current(judged.withColumn(DELETED, F.col("verdict").isNull()), keys, unsettled, runner)
 
 
 def _keep_current(totals: DataFrame, keys: Sequence[str], table: Table, runner: StreamRunner) -> StreamingQuery:
-    table.ensure(totals.sparkSession, totals.schema, keys)
+    table.ensure(totals.sparkSession, totals.drop(DELETED).schema, keys)
     return runner.start(totals, lambda batch, _: table.merge(batch, keys), "update")

@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tableferry import files
 from tableferry.scratch import scratch_scope
-from tableferry.session import cores, unless_set
+from tableferry.session import cores, session_settings, unless_set
 from tableferry.sources.file_table import FileTable
 from tableferry.sources.table import Source, Table
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_PLAIN_RENAMES = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 
 
 @dataclass(frozen=True)
@@ -22,16 +24,18 @@ class StreamRunner:
     """How a stream runs: its checkpoint folder, and a batch interval such as ``"1 minute"``.
 
     Without an interval the stream works off what has arrived and stops, which suits a scheduler.
+    Its state has ``partitions`` stores, by default one per core. The first start fixes that number, and
+    every store writes files in every batch, so the session's shuffle partitions are usually too many.
     """
 
     checkpoint: str
     interval: str | None = None
+    partitions: int | None = None
 
     def start(self, rows: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append") -> StreamingQuery:
         """Hand each batch and its id to ``handle``.
 
-        Unless the session says otherwise, state is kept in RocksDB, where it can outgrow the
-        executors' memory, and in one partition per core.
+        Unless the session says otherwise, state is kept in RocksDB, where it can outgrow the executors' memory.
         """
         spark = rows.sparkSession
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
@@ -39,11 +43,14 @@ class StreamRunner:
             "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
             "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
             "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-            "spark.sql.shuffle.partitions": str(cores(spark)),
         }
+        if files.qualified(spark, self.checkpoint).startswith("file:"):
+            # In a mounted folder, the default manager starts several shell commands for each file.
+            defaults["spark.sql.streaming.checkpointFileManagerClass"] = _PLAIN_RENAMES
         writer = rows.writeStream.outputMode(mode).foreachBatch(scratch_scope()(handle))
+        partitions = {"spark.sql.shuffle.partitions": self.partitions or cores(spark)}
         # A stream copies the session's settings as it starts.
-        with unless_set(spark, defaults):
+        with unless_set(spark, defaults), session_settings(spark, partitions):
             return writer.trigger(**trigger).start(checkpointLocation=self.checkpoint)
 
 

@@ -87,6 +87,8 @@ CSV_FILES = {
     4: [""],
     5: [HEADER.upper(), "1,1,2024-01-01,1,NEW"],
     6: ['order_id,"customer_id', "1,1"],
+    7: [HEADER],
+    8: [HEADER, "1,1,2024-01-01,2.675,second", "1,1,2024-01-01,1,first"],
     9: [HEADER + ",amount,remark", "1,2,2024-02-29,x,NULL,99999999.994," + "r" * 5000],
     10: [HEADER, "1,3,2024-01-01,3.00", "22,3,2024-01-01,3.00," + "\U0001f600" * 20],
     11: [

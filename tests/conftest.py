@@ -25,7 +25,8 @@ pytest.register_assert_rewrite("tests.support")
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
     session = (
-        SparkSession.builder.master("local[*]")
+        # Each task gets a second attempt, as it would on a cluster.
+        SparkSession.builder.master("local[*, 2]")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         # A zone with summer time, to show that no result depends on the session's zone.

@@ -42,6 +42,12 @@ def test_components(spark):
     assert dict(graph_of(spark, EDGES).components().collect()) == {node: min(reach[node]) for node in reach}
 
 
+def test_a_long_chain_with_scattered_ids_is_one_component(spark):
+    nodes = Random(4).sample(range(-500, 500), 400)
+    found = graph_of(spark, list(zip(nodes, nodes[1:]))).components()
+    assert dict(found.collect()) == dict.fromkeys(nodes, min(nodes))
+
+
 def test_cycles(spark):
     reach = distances(EDGES)
     partners = {node: [other for other in reach[node] if node in reach[other]] for node in reach}

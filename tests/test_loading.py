@@ -20,10 +20,10 @@ from tableferry.functions.csv_fields import split_fields, unquote
 from tableferry.plans.loading import load_csv, load_csv_resumably, load_csv_with_quarantine, upsert
 from tableferry.queries.loading import seed_source_table
 from tableferry.queries.rehearsal import read
-from tableferry.session import small_frame
+from tableferry.session import session_settings, small_frame
 from tableferry.sources.csv_export import export_csv, import_csv
 from tableferry.sources.text_files import TextFiles
-from tests.support import bag, data_files, session_settings
+from tests.support import bag, data_files
 
 HEADER = "order_id,customer_id,order_date,amount,status"
 CHANGES = "seq bigint, id bigint, text string"
@@ -60,6 +60,12 @@ def test_an_upsert_equals_applying_the_rows_one_by_one(spark, table):
     assert bag(rejects.read(spark)) == bag(keyless)
 
 
+def test_an_upsert_carries_columns_that_cant_be_sorted(spark, table):
+    changes = small_frame(spark, [(2, 1, {"a": 2}), (1, 1, {"b": 1})], "seq int, id int, tags map<string, int>")
+    upsert(table("items"), changes, ["id"], ["seq"])
+    assert table("items").read(spark).collect() == [(1, {"a": 2})]
+
+
 def test_a_null_key_with_nowhere_to_go_stops_the_upsert(spark, table):
     items = table("items", [(1, "a")])
     with pytest.raises(ValueError, match="null key"):

@@ -12,6 +12,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tableferry.operators import kpis, logs
@@ -81,6 +82,21 @@ def test_the_source_is_read_once(spark, table, reports):
     assert (seen.value, report.counts, report.passed) == (5000, (5000, 5000), True)
 
 
+def test_a_writer_that_is_lost_and_repeated_counts_once(spark, table, reports):
+    def lose_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError(FAILURE)
+
+    class Unsteady(FileTable):
+        def _save(self, rows, mode, batch_size):
+            super()._save(rows.mapInArrow(lose_first_attempt, rows.schema), mode, batch_size)
+
+    target = Unsteady(table("target").path)
+    report = migrate(spark, table("source", ROWS), target, reports, dry_run=False, partitions=2).report
+    assert (report.rows_written, report.counts, report.nulls) == (3, (3, 3), {"id": 0, "text": 1})
+
+
 @pytest.mark.parametrize("name", ["source", "source/", "other/../source", "source/inner", "."])
 def test_a_target_that_shares_the_sources_storage_is_refused(spark, table, reports, name):
     source = table("source", ROWS)
@@ -152,7 +168,10 @@ def test_a_copy_by_ranges_goes_on_where_it_stopped(spark, table, reports):
     finished = data_files(target.path)
     assert ledger.read(spark).count() == 2
 
-    report = migrate_by_ranges(spark, source, target, reports, ledger, run_id="1", check_values=True).report
+    with pytest.raises(ValueError, match="partitioning"):
+        migrate_by_ranges(spark, source, target.partitioned(KeyRanges("id", [10])), reports, ledger, run_id="1")
+    reopened = table("target").as_stored(spark)
+    report = migrate_by_ranges(spark, source, reopened, reports, ledger, run_id="1", check_values=True).report
     assert (report.rows_written, report.passed) == (31, True)
     assert finished < data_files(target.path)
     assert bag(target.read(spark)) == bag((*row, "1") for row in rows)

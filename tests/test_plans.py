@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from tableferry.queries import estimates, history, reconciliation, repair, validation, worker_files
-from tests.support import plan_of, session_settings
+from tableferry.session import session_settings
+from tests.support import plan_of
 
 # The most scans, and the most shuffles by key, that each query may need.
 BUDGETS = {

@@ -30,7 +30,7 @@ STATEMENTS = {
     migration.migrate_stamped_source: migration.RESTAMPED_TARGET_SQL,
     migration.migrate_many_tables: migration.TABLE_OUTCOMES_SQL,
     migration.refresh_source_and_migrate: migration.NIGHTLY_DASHBOARD_SQL,
-    migration.migrate_live_source: migration.ORDERS_AS_OF_CUT_SQL,
+    migration.migrate_declared_types: migration.CONVERTED_ORDERS_SQL,
     migration.write_save_modes: migration.SAVE_MODE_ATTEMPTS_SQL,
     database.database_scan_ranged: database.SOURCE_ORDERS_SQL,
     database.database_scan_subquery: database.RECENT_ORDERS_SQL,
@@ -42,17 +42,21 @@ STATEMENTS = {
     loading.load_orders_csv: loading.LOADED_ORDERS_SQL,
     loading.load_csv_quarantine: loading.QUARANTINE_SQL,
     loading.load_orders_resumable: loading.COMMIT_LEDGER_SQL,
+    loading.csv_repeated_files: loading.REPEATED_FILES_SQL,
     loading.csv_export_round_trip: loading.FLAT_NOTES_SQL,
     validation.validate_migration: validation.VALIDATION_REPORT_SQL,
     validation.null_counts: validation.NOTE_NULLS_SQL,
     validation.rowcount_diff: validation.COUNT_METRICS_SQL,
     validation.column_profile: validation.COLUMN_PROFILE_SQL,
     validation.column_type_fit: validation.FITTING_TYPES_SQL,
+    validation.text_load_hazards: validation.TEXT_HAZARDS_SQL,
+    validation.key_candidates: validation.KEY_RATINGS_SQL,
     validation.null_patterns: validation.NULL_PATTERNS_SQL,
     validation.value_rule_checks: validation.RULE_VIOLATIONS_SQL,
     validation.orphan_key_checks: validation.ORPHANS_SQL,
     validation.split_skew_report: validation.EQUAL_WIDTH_RANGES_SQL,
     reconciliation.reconcile_orders: reconciliation.ORDER_VERDICTS_SQL,
+    reconciliation.source_change_log: reconciliation.NEEDED_CHANGES_SQL,
     reconciliation.reconcile_columns: reconciliation.COLUMN_DAMAGE_SQL,
     reconciliation.reconcile_damage_by_run: reconciliation.DAMAGE_KINDS_SQL,
     reconciliation.reconcile_whole_rows: reconciliation.DIFFERING_ROWS_SQL,
@@ -66,6 +70,7 @@ STATEMENTS = {
     repair.target_fill_gaps: repair.FILLED_TARGET_SQL,
     repair.target_deduplicate: repair.CURRENT_ROWS_SQL,
     repair.target_sync_merge: repair.SYNCHRONIZED_TARGET_SQL,
+    repair.target_apply_changes: repair.CHANGED_TARGET_SQL,
     repair.target_rollback_run: repair.ROLLBACK_EFFECTS_SQL,
     repair.migrate_backfill_months: repair.BACKFILLED_MONTHS_SQL,
     history.kpi_rows_migrated: history.ROWS_MIGRATED_SQL,
@@ -77,6 +82,7 @@ STATEMENTS = {
     history.null_rate_jumps: history.NULL_RATE_JUMPS_SQL,
     history.source_count_anomalies: history.COUNT_ANOMALIES_SQL,
     history.overlapping_runs: history.OVERLAPPING_RUNS_SQL,
+    history.source_load_peaks: history.DATABASE_PEAKS_SQL,
     history.throughput_by_settings: history.SETTINGS_THROUGHPUT_SQL,
     catalog.catalog_schema_check: catalog.SCHEMA_VERDICTS_SQL,
     catalog.catalog_schema_drift: catalog.SCHEMA_CHANGES_SQL,
@@ -113,6 +119,7 @@ SIZE_DEPENDENT = [
     history.null_rate_jumps,
     history.source_count_anomalies,
     history.overlapping_runs,
+    history.source_load_peaks,
     history.throughput_by_settings,
     catalog.catalog_schema_check,
     catalog.catalog_schema_drift,

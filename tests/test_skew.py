@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tableferry.operators.ordered import OrderedGroups, latest, previous, recent, total
 from tableferry.operators.skew import lookup, spread
-from tableferry.session import small_frame
-from tests.support import bag, plan_of, session_settings
+from tableferry.session import session_settings, small_frame
+from tests.support import bag, plan_of
 
 
 def skewed(spark, size: int) -> DataFrame:

@@ -15,7 +15,7 @@ from tableferry.streaming.monitors import monitor_arrivals, monitor_nulls
 from tableferry.streaming.runner import BatchTable, StreamRunner
 from tableferry.streaming.stalls import monitor_stalls
 from tests.awkward_tables import HEADER, at, entry
-from tests.support import FAILURE, bag, session_settings
+from tests.support import FAILURE, bag
 
 CHANGES = "seq bigint, id bigint, text string"
 
@@ -41,18 +41,17 @@ class Feed:
 
 
 @pytest.fixture
-def catch_up(spark, tmp_path):
+def catch_up(tmp_path):
     """Run a job until it has worked off what has arrived, optionally after an attempt that crashes."""
 
     def run(start: Callable, crash_first: bool = False) -> None:
         checkpoint = str(tmp_path / "checkpoint")
         if crash_first:
             with pytest.raises(StreamingQueryException, match=FAILURE):
-                start(CrashingRunner(checkpoint)).awaitTermination()
-        start(StreamRunner(checkpoint)).awaitTermination()
+                start(CrashingRunner(checkpoint, partitions=2)).awaitTermination()
+        start(StreamRunner(checkpoint, partitions=2)).awaitTermination()
 
-    with session_settings(spark, {"spark.sql.shuffle.partitions": 2}):
-        yield run
+    return run
 
 
 def test_a_row_is_copied_once(spark, tmp_path, catch_up):

@@ -12,8 +12,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tableferry.plans import repair
+from tableferry.plans.loading import upsert
 from tableferry.scratch import materialize, scratch_scope, shared_root
-from tableferry.session import small_frame
+from tableferry.session import as_struct, small_frame
 from tableferry.sources.catalog_table import CatalogTable
 from tableferry.sources.connector_table import ConnectorTable
 from tableferry.sources.file_table import FileTable, PartitionedTable
@@ -62,6 +63,34 @@ def test_merging_and_deleting(spark, any_table):
     assert bag(any_table.read(spark)) == bag([(1, None), (2, None), (4, "a/b=c")])
 
 
+def test_a_keys_last_change_decides_whether_it_is_deleted(spark, any_table):
+    def apply(*changes: tuple) -> None:
+        rows = small_frame(spark, changes, f"seq int, {SCHEMA}").coalesce(1)
+        upsert(any_table, rows, ["id"], ["seq"], deletes=F.col("text") == "gone")
+
+    apply((1, 1, "a"), (2, 2, "b"), (3, 30, "c"), (4, 4, "gone"))
+    apply((5, 1, "gone"), (6, 1, None), (7, 30, "d"), (8, 30, "gone"), (9, 5, "gone"))
+    assert bag(any_table.read(spark)) == bag([(6, 1, None), (2, 2, "b")])
+
+
+@pytest.mark.parametrize("kind", ["catalog", "database"])
+def test_a_new_table_enforces_its_declared_lengths(spark, tmp_path, database_url, kind):
+    items = KINDS[kind](str(tmp_path / "items"), database_url)
+    items.merge(small_frame(spark, ROWS, SCHEMA), ["id"], as_struct("id bigint, text varchar(3)"))
+    with pytest.raises(Exception, match="length"):
+        items.write(small_frame(spark, [(4, "long")], SCHEMA), "append")
+    assert bag(items.read(spark)) == bag(ROWS)
+
+
+@pytest.mark.parametrize("kind", ["file", "ranges", "values"])
+def test_a_table_is_opened_by_its_path_as_it_was_stored(spark, tmp_path, kind):
+    items, rows = KINDS[kind](str(tmp_path / "items"), None), small_frame(spark, ROWS, SCHEMA)
+    items.write(rows)
+    assert FileTable(items.path, items.format).as_stored(spark) == items
+    with pytest.raises(ValueError, match="partitioning"):
+        items.partitioned(Values("id")).write(rows, "append")
+
+
 def test_an_unknown_save_mode_is_refused(spark, table):
     with pytest.raises(ValueError, match="save mode"):
         table("items").write(spark.range(1), "replace")
