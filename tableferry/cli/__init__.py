@@ -7,6 +7,8 @@ input was set aside, 2 for wrong usage and 1 after an error.
 
 from __future__ import annotations
 
+import sys
+import traceback
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Sequence
 
@@ -17,6 +19,7 @@ from tableferry.cli import checking, copying, loading, repairing, reporting
 from tableferry.cli.command import Call, Commands
 from tableferry.connections import Connections
 
+ERROR = 1
 CHECK_FAILED = 3
 
 
@@ -29,9 +32,14 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def run(spark: SparkSession, flags: Namespace) -> int:
-    """Run a parsed command in the given session, and return the exit status."""
+    """Run a parsed command in the given session, and return the exit status. Errors are shown less secrets."""
     connections = Connections.read(flags.connections) if flags.connections else Connections()
-    return 0 if flags.command(Call(spark, connections, flags)) else CHECK_FAILED
+    call = Call(spark, connections, flags)
+    try:
+        return 0 if flags.command(call) else CHECK_FAILED
+    except Exception:
+        sys.stderr.write(run_log.redact(traceback.format_exc(), call.secrets))
+        return ERROR
 
 
 def build_parser() -> ArgumentParser:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,19 +15,22 @@ from tableferry.sources.table import Table
 
 @dataclass(frozen=True)
 class Call:
-    """One call of a command."""
+    """One call of a command. ``secrets`` gathers the credentials of the tables that it opens."""
 
     spark: SparkSession
     connections: Connections
     flags: Namespace
+    secrets: list[str] = field(default_factory=list, repr=False)
 
-    def table(self, reference: str) -> Table:
+    def table(self, locator: str) -> Table:
         """The table that a flag names. A partitioned one keeps its partitioning."""
-        return self.connections.table(reference).as_stored(self.spark)
+        table = self.connections.table(locator)
+        self.secrets.extend(table.secrets())
+        return table.as_stored(self.spark)
 
-    def optional_table(self, reference: str | None) -> Table | None:
+    def optional_table(self, locator: str | None) -> Table | None:
         """Like :meth:`table`, for a flag that may be left out."""
-        return self.table(reference) if reference else None
+        return self.table(locator) if locator else None
 
     def sides(self) -> tuple[Table, Table]:
         """The source and the target."""

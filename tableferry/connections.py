@@ -42,16 +42,16 @@ class Connections:
         with open(path, "rb") as file:
             return cls(tomllib.load(file))
 
-    def table(self, reference: str) -> Table:
+    def table(self, locator: str) -> Table:
         """The table ``CONNECTION:NAME`` or ``catalog:DATABASE.TABLE``, or the Parquet table at a path."""
-        connection, colon, name = reference.partition(":")
+        connection, colon, name = locator.partition(":")
         if connection in self.sections:
             return _table_of(name, _expanded(self.sections[connection]))
         if colon and connection == CATALOG:
             return CatalogTable(name)
         if colon and "/" not in connection and not name.startswith("/"):
             raise ValueError(f"There is no connection named {connection}")
-        return FileTable(reference)
+        return FileTable(locator)
 
 
 def _table_of(name: str, settings: dict[str, Any]) -> Table:

@@ -14,11 +14,12 @@ from tableferry import files
 from tableferry.functions.columns import column, columns
 from tableferry.operators.conversion import aligned
 from tableferry.scratch import materialize_observing, scratch_scope
-from tableferry.session import small_frame
+from tableferry.session import shuffle_partitions, small_frame
 from tableferry.sources.partitioning import NO_VALUE, Partitioning
 from tableferry.sources.table import Combine, Table
 
-FOLDER_LANES = 8
+# Folders are hashed to at least this many partitions, so that few collide. Spark joins the small ones.
+FOLDER_SLOTS = 200
 PARTITIONING_FILE = "_partitioning.json"
 
 
@@ -136,9 +137,10 @@ class PartitionedTable(FileTable):
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         """Give each folder's rows to a few tasks. Rebalancing adds more tasks for a folder that is large."""
-        label = self.partitioning.name
-        labelled = rows.withColumns({label: self.partitioning.label, "_lane": F.spark_partition_id() % FOLDER_LANES})
-        return labelled.hint("rebalance", column(label), "_lane").drop("_lane")
+        label, lane = self.partitioning.name, F.spark_partition_id() % self.partitioning.lanes
+        slots = max(FOLDER_SLOTS, shuffle_partitions(rows.sparkSession))
+        labelled = rows.withColumns({label: self.partitioning.label, "_lane": lane})
+        return labelled.hint("rebalance", slots, column(label), "_lane").drop("_lane")
 
     def _save(self, rows: DataFrame, mode: str, batch_size: int) -> None:
         if mode == "append":

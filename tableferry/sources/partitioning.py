@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from hashlib import sha256
 from math import ceil, sqrt
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,8 @@ class Partitioning(ABC):
     """Sends each row to the folder ``name=label``, where the label depends on one column alone."""
 
     source_column: str
+    # Up to this many tasks share a folder even before it is large, since one label may have most rows.
+    lanes: ClassVar[int] = 8
 
     @property
     @abstractmethod
@@ -87,6 +90,7 @@ class KeyRanges(Partitioning):
     """
 
     upper_bounds: Sequence[int]
+    lanes: ClassVar[int] = 1
 
     def __post_init__(self) -> None:
         if list(self.upper_bounds) != sorted(set(self.upper_bounds)):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from tableferry.queries import (
@@ -17,6 +19,7 @@ from tableferry.queries import (
     validation,
     worker_files,
 )
+from tableferry.queries.listing import all_queries
 from tests.support import assert_matches_sql
 
 STATEMENTS = {
@@ -153,3 +156,8 @@ def test_empty_tables(spark, empty_data, query):
 @each_of(SIZE_DEPENDENT)
 def test_paths_for_large_inputs(spark, awkward_data, as_if_huge, query):
     assert_matches_sql(query(spark, awkward_data), STATEMENTS[query], awkward_data)
+
+
+def test_every_query_is_documented():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name in all_queries() if f"| `{name}` |" not in guide] == []

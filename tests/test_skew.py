@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tableferry.operators.ordered import OrderedGroups, latest, previous, recent, total
 from tableferry.operators.skew import lookup, spread
 from tableferry.session import session_settings, small_frame
-from tests.support import bag, plan_of
+from tableferry.sources.partitioning import KeyRanges
+from tests.support import bag, data_files, plan_of
 
 
 def skewed(spark, size: int) -> DataFrame:
@@ -82,6 +83,19 @@ def test_writers_get_even_shares(spark, key, data_type):
     assert largest_share(shared) < 0.25
 
 
+def test_each_key_range_is_written_as_one_file(spark, table):
+    items = table("items").partitioned(KeyRanges("id", [999, 1999]))
+    items.write(spark.range(3000).repartition(8))
+    assert len(data_files(items.path)) == 3
+
+
+def test_a_large_folder_is_written_by_several_tasks(spark, table):
+    items = table("items").partitioned(KeyRanges("id", [9]))
+    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k"}):
+        items.write(spark.range(80_000, numPartitions=8))
+    assert len(data_files(items.folder("r1").path)) > 1
+
+
 def test_spreading_by_a_key_keeps_its_rare_values_together(spark):
     rows = spark.range(6000).withColumn("key", F.col("id") % 500)
     assert spread(rows, 8, "key").select("key", F.spark_partition_id()).distinct().count() == 500
