@@ -27,7 +27,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command in a Spark session of its own, and return the exit status."""
     flags = build_parser().parse_args(argv)
     run_log.configure(flags.log_level, flags.log_file)
-    with SparkSession.builder.appName("tableferry").getOrCreate() as spark:
+    # Noting the Python line behind every expression costs several calls to the JVM each.
+    builder = SparkSession.builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
+    with builder.appName("tableferry").getOrCreate() as spark:
         return run(spark, flags)
 
 

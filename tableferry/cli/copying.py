@@ -5,7 +5,7 @@ from __future__ import annotations
 from argparse import ArgumentParser, Namespace
 
 from tableferry.cli.command import Call, Commands, add_report_flags
-from tableferry.plans.chunks import migrate_by_ranges
+from tableferry.plans.chunks import CHUNKS, migrate_by_ranges
 from tableferry.plans.migration import PARTITIONS, migrate, migrate_all, migrate_new_rows
 from tableferry.plans.repair import fill_gaps
 from tableferry.plans.reshaping import migrate_converted, migrate_evolving
@@ -38,7 +38,8 @@ def register(commands: Commands) -> None:
     ranged = commands.add("migrate-ranges", _migrate_ranges, "source", "target")
     ranged.add_argument("--key", metavar="COLUMN", required=True, help="an integer column to cut a new target by")
     ranged.add_argument("--ranges", type=int, help="how many; by default as many as suit the source's size")
-    ranged.add_argument("--ledger", metavar="TABLE", required=True, help="where finished ranges are noted")
+    ranged.add_argument("--chunks", type=int, default=CHUNKS, help="the parts in which the ranges are copied")
+    ranged.add_argument("--ledger", metavar="TABLE", required=True, help="where finished chunks are noted")
     _add_dry_run_flag(ranged)
     add_report_flags(ranged, needs_run_id=True)
 
@@ -113,7 +114,8 @@ def _migrate_ranges(call: Call) -> bool:
     if not isinstance(target, PartitionedTable):
         target = _partitioned(target, KeyRanges.fitted_to(source.read(call.spark), flags.key, flags.ranges))
     job = (call.spark, source, target, call.reports(), call.table(flags.ledger))
-    return migrate_by_ranges(*job, run_id=flags.run_id, check_values=flags.check_values).report.passed
+    saved = migrate_by_ranges(*job, run_id=flags.run_id, chunks=flags.chunks, check_values=flags.check_values)
+    return saved.report.passed
 
 
 def _convert(call: Call) -> bool:

@@ -6,6 +6,8 @@ need each file's own header and a clear verdict per line, which these expression
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,7 +32,11 @@ def unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def header_index(header: Column, name: str) -> Column:
-    """The index from 0 of the last field of a header line with exactly this name, or null."""
-    hits = F.transform(split_fields(header), lambda field, index: F.when(unquote(field) == name, index))
-    return F.array_max(hits)
+def header_indexes(header: Column, names: Sequence[str]) -> Column:
+    """For each name, the index from 0 of the last field of a header line that is exactly that, or null."""
+    fields = F.transform(split_fields(header), unquote)
+
+    def last_index(name: Column) -> Column:
+        return F.array_max(F.transform(fields, lambda field, index: F.when(field == name, index)))
+
+    return F.transform(F.lit(list(names)), last_index)

@@ -1,8 +1,9 @@
-"""Copying a table that is too large to start over, in key ranges that are each done once."""
+"""Copying a table that is too large to start over, in chunks of key ranges that are each done once."""
 
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from math import ceil
 from threading import Lock
 
 from pyspark import inheritable_thread_target
@@ -17,10 +18,11 @@ from tableferry.reports import Report, ReportStore, Run, SavedReport
 from tableferry.run_log import ROWS_WRITTEN, log, logged_run
 from tableferry.session import small_frame
 from tableferry.sources.file_table import PartitionedTable
-from tableferry.sources.partitioning import KeyRanges
+from tableferry.sources.partitioning import NO_VALUE, KeyRanges
 from tableferry.sources.table import Source, Table
 
-LEDGER_SCHEMA = "run_id string, folder string, rows_written bigint"
+LEDGER_SCHEMA = "run_id string, chunk string, rows_written bigint"
+CHUNKS = 16
 
 
 def migrate_by_ranges(
@@ -31,39 +33,50 @@ def migrate_by_ranges(
     ledger: Table,
     *,
     run_id: str,
+    chunks: int = CHUNKS,
     at_once: int = 4,
     check_values: bool = False,
 ) -> SavedReport:
-    """Overwrite a target that is stored by key ranges, ``at_once`` ranges at a time, and validate it.
+    """Overwrite a target that is stored by key ranges, ``at_once`` chunks at a time, and validate it.
 
-    Each range is selected in the source, written to its folder without a shuffle, and then noted in
-    ``ledger``. Called again with the same ``run_id``, the job copies only the ranges not yet noted.
-    For that, open the target with ``FileTable.as_stored``, which gives it its first bounds again.
-    It may be days until all are done, so the report compares both tables afresh.
+    A chunk is some neighbouring ranges. It is selected in the source, swapped into their folders, and
+    then noted in ``ledger``. Called again with the same ``run_id``, the job copies only the chunks not
+    yet noted. For that, open the target with ``FileTable.as_stored``, which restores its bounds.
+
+    More ``chunks`` lose less work to a failure, but a source that is neither indexed nor sorted by the
+    key is scanned for each. It may be days until all are done, so the report compares both tables afresh.
     """
-    if not isinstance(target.partitioning, KeyRanges):
+    ranges = target.partitioning
+    if not isinstance(ranges, KeyRanges):
         raise TypeError(f"{target.name} is not stored by key ranges")
     run = Run.start(source.name, run_id)
     with logged_run(source.name, source.secrets() + target.secrets()):
         refuse_self_copy(spark, source, target)
+        rows = source.read(spark)
+        stamped = stamp(rows, run_id)
         target.recover(spark)
+        target.ensure(spark, stamped.schema)
         target.claim(spark)
         ledger.ensure(spark, LEDGER_SCHEMA)
-        done = dict(ledger.read(spark).where(F.col("run_id") == run_id).select("folder", "rows_written").collect())
-        rows, conditions, ledger_lock = source.read(spark), target.partitioning.conditions(), Lock()
+        done = dict(ledger.read(spark).where(F.col("run_id") == run_id).select("chunk", "rows_written").collect())
+        ranges_per_chunk, ledger_lock = ceil(len(ranges.labels) / chunks), Lock()
 
-        def copy(label: str) -> int:
-            folder = target.folder(label)
-            if folder.name in done:
-                return done[folder.name]
-            written = folder.write(stamp(rows.where(conditions[label]), run_id), "overwrite").rows
+        def copy(first: int) -> int:
+            labels = ranges.labels[first : first + ranges_per_chunk]
+            chunk = f"{target.folder(labels[0]).name}..{labels[-1]}"
+            if chunk in done:
+                return done[chunk]
+            selected = stamped.where(ranges.holds(first, first + len(labels) - 1))
+            # The first chunk also renews the folder without rows, in which an empty table keeps its schema.
+            written = target.replace_partitions(selected, labels if first else [*labels, NO_VALUE])
             with ledger_lock:
-                ledger.write(small_frame(spark, [(run_id, folder.name, written)], LEDGER_SCHEMA), "append")
+                ledger.write(small_frame(spark, [(run_id, chunk, written)], LEDGER_SCHEMA), "append")
             return written
 
-        log.info("Writing target: %d ranges", len(conditions))
+        starts = range(0, len(ranges.labels), ranges_per_chunk)
+        log.info("Writing target: %d chunks, %d done before", len(starts), len(done))
         with ThreadPoolExecutor(at_once) as pool:
-            copies = [pool.submit(inheritable_thread_target(spark)(copy), label) for label in conditions]
+            copies = [pool.submit(inheritable_thread_target(spark)(copy), first) for first in starts]
         rows_written = sum(each.result() for each in copies)
         log.info("%s: %d", ROWS_WRITTEN, rows_written)
 

@@ -33,7 +33,8 @@ def migrate_converted(
     No value is rounded, cut off or turned into null. Rows that don't fit replace the table ``misfits``
     instead, unchanged and with their ``misfit_columns``. A dry run writes that table too, to show what
     a real one would leave behind. Returns the report and the number of those rows. ``settings`` go to
-    :func:`~tableferry.plans.migration.migrate`.
+    :func:`~tableferry.plans.migration.migrate`. A target that should itself enforce the declared
+    lengths of text has to be created first, with ``Table.ensure``.
     """
     refuse_self_copy(spark, source, misfits)
     refuse_self_copy(spark, target, misfits)

@@ -153,11 +153,11 @@ SELECT {ORDER_LIST}, if(misfits = '', '{THIS_RUN}', NULL) AS _run_id, nullif(mis
 
 
 def migrate_in_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Overwrite the warehouse's orders one id range at a time, so that a restart needn't begin anew."""
+    """Overwrite the warehouse's orders in four chunks of ids, so that a restart needn't begin anew."""
     rehearsal, source = Rehearsal(spark), stored(data_dir, "customer_orders")
     ranges = KeyRanges.fitted_to(source.read(spark), "order_id")
     target = rehearsal.copy(read(spark, data_dir, "warehouse_orders"), "target", ranges)
-    migrate_by_ranges(spark, source, target, rehearsal.reports, rehearsal.table("ledger"), run_id=THIS_RUN)
+    migrate_by_ranges(spark, source, target, rehearsal.reports, rehearsal.table("ledger"), run_id=THIS_RUN, chunks=4)
     return target.read(spark)
 
 

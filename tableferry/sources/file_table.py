@@ -105,15 +105,16 @@ class PartitionedTable(FileTable):
         label = self.partitioning.name
         return self._labelled(spark).where(column(label).isin(list(labels))).drop(label)
 
-    def replace_partitions(self, rows: DataFrame, labels: Collection[str]) -> None:
-        """Make ``rows`` the whole contents of these folders. They may be computed from the table."""
+    def replace_partitions(self, rows: DataFrame, labels: Collection[str]) -> int:
+        """Make ``rows``, which may be computed from the table, the contents of these folders, and count them."""
         if not labels:
-            return
-        spark = rows.sparkSession
-        emptied = set(labels) - self._save_partitions(self._arrange(rows), "overwrite", "dynamic")
-        for folder in files.names_in(spark, self.path) if emptied else []:
+            return 0
+        written, filled = self._save_partitions(self._arrange(rows), "overwrite", "dynamic")
+        emptied = set(labels) - filled
+        for folder in files.names_in(rows.sparkSession, self.path) if emptied else []:
             if unquote(folder.partition("=")[2]) in emptied:
                 self._save_empty(rows, folder, "overwrite")
+        return written
 
     @scratch_scope()
     def patch(self, changes: DataFrame, keys: Sequence[str], combine: Combine) -> None:
@@ -145,7 +146,8 @@ class PartitionedTable(FileTable):
     def _save(self, rows: DataFrame, mode: str, batch_size: int) -> None:
         if mode == "append":
             self.claim(rows.sparkSession)
-        if not self._save_partitions(rows, mode, "static"):
+        written, _ = self._save_partitions(rows, mode, "static")
+        if not written:
             self._save_empty(rows, f"{self.partitioning.name}={NO_VALUE}", "append")
         self.claim(rows.sparkSession)
 
@@ -161,13 +163,14 @@ class PartitionedTable(FileTable):
     def _labels_of(self, labelled: DataFrame) -> set[str]:
         return set(labelled.agg(F.collect_set(column(self.partitioning.name))).first()[0])
 
-    def _save_partitions(self, labelled: DataFrame, mode: str, overwrite_mode: str) -> set[str]:
-        """Write the rows and return their labels."""
+    def _save_partitions(self, labelled: DataFrame, mode: str, overwrite_mode: str) -> tuple[int, set[str]]:
+        """Write the rows and return their number and their labels."""
         label, observation = self.partitioning.name, Observation()
-        observed = labelled.observe(observation, F.collect_set(column(label)).alias("labels"))
+        metrics = F.count("*").alias("rows"), F.collect_set(column(label)).alias("labels")
+        observed = labelled.observe(observation, *metrics)
         writer = self._writer(observed, mode).option("partitionOverwriteMode", overwrite_mode)
         writer.partitionBy(label).save(self.path)
-        return set(observation.get["labels"])
+        return observation.get["rows"], set(observation.get["labels"])
 
     def _save_empty(self, like: DataFrame, folder: str, mode: str) -> None:
         """Store a file without rows, which keeps the schema readable when nothing else is left."""

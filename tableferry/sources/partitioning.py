@@ -110,7 +110,7 @@ class KeyRanges(Partitioning):
     @property
     def label(self) -> Column:
         if len(self.upper_bounds) <= FEW_BOUNDS:
-            return first_name_where(self.conditions())
+            return first_name_where({label: self.holds(0, number) for number, label in enumerate(self.labels)})
         bounds = F.from_json(F.lit(self._bounds_as_json), "array<bigint>")
         steps = F.lit([2**bit for bit in reversed(range(len(self.upper_bounds).bit_length()))])
 
@@ -119,12 +119,16 @@ class KeyRanges(Partitioning):
 
         return F.concat(F.lit("r"), F.aggregate(steps, F.lit(0), advance))
 
-    def conditions(self) -> dict[str, Column]:
-        """Each label with a plain comparison for its rows, which a source can evaluate itself."""
-        key = column(self.source_column)
-        above = [F.lit(True), *[key > bound for bound in self.upper_bounds]]
-        up_to = [*[key.isNull() | (key <= bound) for bound in self.upper_bounds], F.lit(True)]
-        return {f"r{number}": low & high for number, (low, high) in enumerate(zip(above, up_to))}
+    @property
+    def labels(self) -> list[str]:
+        """The labels of all ranges, in order."""
+        return [f"r{number}" for number in range(len(self.upper_bounds) + 1)]
+
+    def holds(self, first: int, last: int) -> Column:
+        """A plain comparison, which a source can evaluate itself, for the rows of ranges ``first`` to ``last``."""
+        key, bounds = column(self.source_column), self.upper_bounds
+        up_to = key <= bounds[last] if last < len(bounds) else F.lit(True)
+        return (key > bounds[first - 1]) & up_to if first else key.isNull() | up_to
 
     @property
     def _bounds_as_json(self) -> str:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tableferry.functions.csv_fields import header_index, split_fields, unquote
+from tableferry.functions.csv_fields import header_indexes, split_fields, unquote
 from tableferry.scratch import materialize
 from tableferry.session import cores, unless_set
 
@@ -89,7 +89,7 @@ class TextFiles:
         line is too short, or either breaks the quoting rules; ``malformed`` tells if the line does.
         ``record_no`` counts a file's records from 1. It costs a shuffle, but only if it is used.
         """
-        indexes = F.array(*[header_index(F.col("header.line_text"), name) for name in names])
+        indexes = header_indexes(F.col("header.line_text"), names)
         lines = self._numbered(self._splits.withColumn("indexes", indexes)).where(F.col("line_text") != "")
         in_split = F.row_number().over(Window.partitionBy(*_SPLIT).orderBy("position"))
         records = lines.withColumn("record_no", F.col("filled_before") + in_split - 1)

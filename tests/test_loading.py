@@ -63,7 +63,7 @@ def test_an_upsert_equals_applying_the_rows_one_by_one(spark, table):
 def test_an_upsert_carries_columns_that_cant_be_sorted(spark, table):
     changes = small_frame(spark, [(2, 1, {"a": 2}), (1, 1, {"b": 1})], "seq int, id int, tags map<string, int>")
     upsert(table("items"), changes, ["id"], ["seq"])
-    assert table("items").read(spark).collect() == [(1, {"a": 2})]
+    assert table("items").read(spark).collect() == [(2, 1, {"a": 2})]
 
 
 def test_a_null_key_with_nowhere_to_go_stops_the_upsert(spark, table):

@@ -177,6 +177,15 @@ def test_a_copy_by_ranges_goes_on_where_it_stopped(spark, table, reports):
     assert bag(target.read(spark)) == bag((*row, "1") for row in rows)
 
 
+def test_many_ranges_are_copied_in_few_chunks(spark, table, reports):
+    rows = [(None, "first"), *[(number, "x") for number in range(8) if number != 3]]
+    target, ledger = table("target").partitioned(KeyRanges("id", list(range(6)))), table("ledger")
+    target.write(small_frame(spark, [(3, "stale", "0")], "id bigint, text string, _run_id string"))
+    report = migrate_by_ranges(spark, table("source", rows), target, reports, ledger, run_id="1", chunks=2).report
+    assert (report.rows_written, ledger.read(spark).count()) == (8, 2)
+    assert bag(target.read(spark)) == bag((*row, "1") for row in rows)
+
+
 def test_one_bad_table_doesnt_stop_the_others(spark, table, reports):
     tables = {
         "absent": (table("absent"), table("a")),
