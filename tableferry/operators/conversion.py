@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import DataType, IntegralType, StructField, StructType
 
 from tableferry.functions.casts import LIMITED_TEXT, without_length, without_lengths
 from tableferry.functions.columns import column, names_where
-from tableferry.functions.type_names import conversion_risk
+from tableferry.functions.type_names import INTEGER_BITS, conversion_risk
 from tableferry.session import small_frame
 
 
@@ -54,10 +54,18 @@ def covering_schema(spark: SparkSession, stored: StructType, arriving: StructTyp
 
 
 def _fits(actual: DataType, declared: StructField) -> Column:
-    value, wanted = column(declared.name), without_length(declared.dataType)
-    converted = value.try_cast(wanted)
-    same_type = actual.simpleString() == wanted.simpleString()
-    survives = F.lit(True) if same_type else converted.try_cast(actual).eqNullSafe(value)
+    value = column(declared.name)
+    survives = _survives(value, actual, without_length(declared.dataType))
     if isinstance(declared.dataType, LIMITED_TEXT):
-        survives &= F.length(converted) <= declared.dataType.length
+        survives &= F.length(value.cast("string")) <= declared.dataType.length
     return F.when(value.isNull(), declared.nullable).otherwise(survives)
+
+
+def _survives(value: Column, actual: DataType, wanted: DataType) -> Column:
+    if actual.simpleString() == wanted.simpleString():
+        return F.lit(True)
+    if isinstance(actual, IntegralType) and isinstance(wanted, IntegralType):
+        # A cast that overflows raises and catches an exception, which is far slower than comparing.
+        limit = 2 ** (INTEGER_BITS[wanted.simpleString()] - 1)
+        return value.between(-limit, limit - 1)
+    return value.try_cast(wanted).try_cast(actual).eqNullSafe(value)

@@ -41,7 +41,8 @@ class StreamRunner:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         defaults = {
             "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+            # A changelog makes a commit cheap but is replayed at each start, so it only pays in a lasting stream.
+            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": bool(self.interval),
             "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
         }
         if files.qualified(spark, self.checkpoint).startswith("file:"):

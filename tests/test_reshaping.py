@@ -21,7 +21,8 @@ STAMPED = "id int, text string, _run_id string"
 @pytest.mark.parametrize(
     ("actual", "declared", "fitting", "misfitting"),
     [
-        ("bigint", "int", [-(2**31), None], [2**31]),
+        ("bigint", "int", [-(2**31), 2**31 - 1, None], [2**31, -(2**31) - 1]),
+        ("int", "bigint", [-(2**31)], []),
         ("bigint", "bigint not null", [0], [None]),
         ("decimal(9,3)", "decimal(4,2)", [Decimal("99.990")], [Decimal("1.005"), Decimal("100")]),
         ("double", "int", [3.0], [3.5, float("nan"), 1e30]),

@@ -66,6 +66,22 @@ def test_a_row_is_copied_once(spark, tmp_path, catch_up):
     assert dict(batch_log.read(spark).select("batch_id", "rows_written").collect()) == {0: 1, 1: 2}
 
 
+def test_a_lasting_stream_and_a_scheduled_one_share_their_state(spark, tmp_path, catch_up):
+    feed, target = Feed(spark, tmp_path / "in", CHANGES), BatchTable(str(tmp_path / "target"))
+    job = partial(copy_stream, feed.rows, target, BatchTable(str(tmp_path / "log")), identity=["seq"], run_id="r")
+    feed.send((1, 1, "a"))
+    catch_up(job)
+    feed.send((1, 1, "a"), (2, 1, "b"))
+    lasting = job(StreamRunner(str(tmp_path / "checkpoint"), "1 second"))
+    try:
+        lasting.processAllAvailable()
+    finally:
+        lasting.stop()
+    feed.send((1, 1, "a"), (2, 1, "b"), (3, 1, "c"))
+    catch_up(job)
+    assert bag(target.read(spark).select("seq", "batch_id")) == bag([(1, 0), (2, 1), (3, 2)])
+
+
 def test_a_late_upsert_doesnt_undo_a_newer_one(spark, tmp_path, table, catch_up):
     feed, rejects = Feed(spark, tmp_path / "in", CHANGES), BatchTable(str(tmp_path / "rejects"))
     items = table("items", [(1, "stored", None), (2, "stored", None)], "id bigint, text string, last_seq bigint")
