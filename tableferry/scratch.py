@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -11,22 +10,19 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tableferry.files import OwnFolder
+from tableferry.session import unless_set
+
+# Once a result is stored, nothing reads the shuffles behind it. Spark would keep them until a garbage collection.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The library's folder under ``spark.checkpoint.dir``.
-
-    Only a session on a single machine may leave that setting out; it gets a temporary folder.
-    """
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    """The library's folder under ``spark.checkpoint.dir``, which is the same for every session."""
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tableferry-"))
-        root = context.getCheckpointDir()
+        raise RuntimeError("Set spark.checkpoint.dir to a lasting folder that all executors can reach")
     return f"{root.rstrip('/')}/tableferry"
 
 
@@ -36,15 +32,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts lineage and tells the optimizer the true size. The copy is removed at the end of the
     enclosing :func:`scratch_scope`, or else when the application ends.
     """
-    spark = rows.sparkSession
-    folder = OwnFolder(spark, shared_root(spark), "step")
-    rows.write.parquet(folder.path)
-    scope = _scope.get()
-    if scope is None:
-        folder.remove_on_exit()
-    else:
-        scope.append(folder)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    return _stored(rows, _scope.get())
 
 
 def materialize_observing(rows: DataFrame, metric: Column) -> tuple[DataFrame, Any]:
@@ -55,16 +43,29 @@ def materialize_observing(rows: DataFrame, metric: Column) -> tuple[DataFrame, A
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Remove whatever is materialized inside the block when it ends.
 
-    For work that finishes inside the block: DataFrames built on the copies can't be used after it.
+    DataFrames built on those copies can't be used after it. The block is given a function that
+    materializes a result as if outside.
     """
-    folders: list[OwnFolder] = []
+    outer, folders = _scope.get(), []
     token = _scope.set(folders)
     try:
-        yield
+        yield lambda rows: _stored(rows, outer)
     finally:
         _scope.reset(token)
         for folder in folders:
             folder.remove()
+
+
+def _stored(rows: DataFrame, scope: list[OwnFolder] | None) -> DataFrame:
+    spark = rows.sparkSession
+    folder = OwnFolder(spark, shared_root(spark), "step")
+    if scope is not None:
+        scope.append(folder)
+    with unless_set(spark, _FREE_SHUFFLES):
+        rows.write.parquet(folder.path)
+    if scope is None:
+        folder.remove_on_exit()
+    return spark.read.schema(rows.schema).parquet(folder.path)

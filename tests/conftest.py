@@ -33,13 +33,15 @@ def spark(tmp_path_factory):
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", str(folder / "warehouse"))
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # So that tests can name their own spark.checkpoint.dir.
+        .config("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.sparkContext.setCheckpointDir(str(folder / "checkpoints"))
+        session.conf.set("spark.checkpoint.dir", str(folder / "checkpoints"))
     yield session
     session.stop()
 
