@@ -60,7 +60,8 @@ def flat_bytes(values: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
 def binary_values(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """Binary values cut from an array at offsets that count its elements."""
     bounds = pa.array(offsets * data.itemsize, pa.int32()).buffers()[1]
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, bounds, pa.py_buffer(np.ascontiguousarray(data))])
+    content = pa.py_buffer(np.ascontiguousarray(data))
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, bounds, content])
 
 
 class Spans:

@@ -105,9 +105,9 @@ class Parcels:
 
 
 def _packed(rows: pa.RecordBatch) -> pa.RecordBatch:
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)) as out:
-        out.write_batch(rows)
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, rows.schema, options=options) as stream:
+        stream.write_batch(rows)
     return pa.record_batch({"content": [sink.getvalue().to_pybytes()], "text_bytes": [len(Texts(rows["text"]).data)]})
 
 

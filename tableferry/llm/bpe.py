@@ -51,7 +51,8 @@ class Vocabulary:
         self._symbol_ids = np.array([ids[letter + end] for end in ("", suffix) for letter in letters], np.int32)
 
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
-        lefts, rights, self._merged = np.array([(ids[a], ids[b], ids[a + b]) for a, b in merges], np.int64).reshape(-1, 3).T
+        numbered = [(ids[left], ids[right], ids[left + right]) for left, right in merges]
+        lefts, rights, self._merged = np.array(numbered, np.int64).reshape(-1, 3).T
         self._pairs = pa.array(lefts * len(self._tokens) + rights)
         self._joinable = self._neighbours_in_tokens(lefts.tolist(), rights.tolist())
 

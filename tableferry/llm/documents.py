@@ -38,10 +38,11 @@ def shingle_hashes(words: Column, length: int) -> Column:
     """XXH64 with seed 42 of each ``length`` words, joined by spaces. Fewer words make one shingle, none make none."""
 
     def hashed(bound: Column) -> Column:
+        def shingle(at: Column) -> Column:
+            return F.xxhash64(F.concat_ws(" ", *[F.get(bound, at + step) for step in range(length)]))
+
         count = F.greatest(F.size(bound) - (length - 1), F.least(F.size(bound), F.lit(1)))
-        return F.transform(
-            indexes(count), lambda at: F.xxhash64(F.concat_ws(" ", *[F.get(bound, at + step) for step in range(length)]))
-        )
+        return F.transform(indexes(count), shingle)
 
     return let(words, hashed)
 
@@ -66,7 +67,8 @@ class Carrier:
 
     def restored(self, rows: DataFrame, *results: str) -> DataFrame:
         """The table's columns in their order, less used ones that ``rows`` lacks, then the named results."""
-        gone = {name.lower() for name in self._names if name not in self._slots} - {name.lower() for name in rows.columns}
-        own = [name for name in self._names if name.lower() not in (*results, *gone)]
+        present = {name.lower() for name in rows.columns}
+        available = [name for name in self._names if name in self._slots or name.lower() in present]
+        own = [name for name in available if name.lower() not in results]
         values = [F.col("others")[self._slots[name]] if name in self._slots else F.col(name.lower()) for name in own]
         return rows.select(*[value.alias(name) for value, name in zip(values, own)], *results)

@@ -39,7 +39,10 @@ def fingerprint(text: Column | str, term_words: int = 2) -> Column:
 
             return F.flatten(F.transform(firsts, votes))
 
-        return let(F.filter(indexes(F.size(ordered)), lambda at: ~ordered[at].eqNullSafe(F.get(ordered, at - 1))), weighted)
+        def is_first(at: Column) -> Column:
+            return ~ordered[at].eqNullSafe(F.get(ordered, at - 1))
+
+        return let(F.filter(indexes(F.size(ordered)), is_first), weighted)
 
     return majority_bits(let(F.sort_array(shingle_hashes(words_of(F.lower(text)), term_words)), ballots))
 

@@ -59,7 +59,9 @@ class _Level:
     symbols, and ``prefixes`` the bytes from each byte position on.
     """
 
-    def __init__(self, symbols: np.ndarray, marks: np.ndarray, origins: np.ndarray | None, prefixes: np.ndarray, limits: Limits):
+    def __init__(
+        self, symbols: np.ndarray, marks: np.ndarray, origins: np.ndarray | None, prefixes: np.ndarray, limits: Limits
+    ):
         self._symbols, self._origins, self._prefixes, self._limits = symbols, origins, prefixes, limits
         self._marks = np.unique(marks).astype(np.int32)
 
@@ -76,7 +78,8 @@ class _Level:
         for start in range(0, len(self._symbols), self._limits.batch):
             part = self._symbols[start : start + self._limits.batch + 1]
             more = np.flatnonzero(part[1:] != part[:-1])
-            changes, falls = np.append(changes[-1:], start + more + 1), np.append(falls[-1:], (part[1:] < part[:-1])[more])
+            changes = np.append(changes[-1:], start + more + 1)
+            falls = np.append(falls[-1:], (part[1:] < part[:-1])[more])
             found = changes[:-1][falls[:-1] & ~falls[1:]]
             valleys[count : count + len(found)] = found
             count += len(found)
@@ -84,8 +87,9 @@ class _Level:
 
     def _reduced(self, valleys: np.ndarray) -> _Level:
         """Sweeps from unordered valleys sort the stretches between them. A stretch is named by its rank."""
-        numbers, origins, names = self._array(len(self._symbols) // 2), self._array(len(valleys)), self._array(len(valleys))
-        batch = self._limits.batch
+        origins, names = self._array(len(valleys)), self._array(len(valleys))
+        # No two valleys are neighbours, so half its position is enough to look up a valley's number.
+        numbers, batch = self._array(len(self._symbols) // 2), self._limits.batch
 
         def unordered() -> Iterator[Chunk]:
             for start in range(0, len(valleys), batch):
@@ -173,7 +177,9 @@ class _Level:
         common = np.append(common, np.full(count - len(common), _UNKNOWN, np.int32))
         return keys[order], positions[order], common[order], kinds[order] < 2
 
-    def _successors(self, parents: np.ndarray, keys: np.ndarray, positions: np.ndarray, common: np.ndarray | None) -> np.ndarray:
+    def _successors(
+        self, parents: np.ndarray, keys: np.ndarray, positions: np.ndarray, common: np.ndarray | None
+    ) -> np.ndarray:
         """The tuples to push. Neighbours under one key share that symbol and what their parents share."""
         tuples = np.full((3, len(keys)), _UNKNOWN, np.int32)
         tuples[0], tuples[1] = keys, positions[parents] - 1
@@ -184,7 +190,9 @@ class _Level:
             tuples[2][followers] = np.minimum(widths + shared, self._prefixes.shape[1])
         return tuples
 
-    def _complete(self, common: np.ndarray, classes: np.ndarray, positions: np.ndarray, previous: tuple | None) -> tuple:
+    def _complete(
+        self, common: np.ndarray, classes: np.ndarray, positions: np.ndarray, previous: tuple | None
+    ) -> tuple:
         """Read from the text the common prefixes that no tuple carried. Returns the last class and position."""
         last_class, last_position = previous or (None, positions[0])
         unknown = run_heads(classes)

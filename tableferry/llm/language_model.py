@@ -29,7 +29,9 @@ _JOINED = Parcels(total=np.int64)
 _SCORES = "n_words bigint, n_unseen bigint, n_backoffs bigint, log10_score double"
 
 
-def score_documents(docs: DataFrame, corpus: DataFrame | None = None, order: int = 3, backoff: float = 0.4) -> DataFrame:
+def score_documents(
+    docs: DataFrame, corpus: DataFrame | None = None, order: int = 3, backoff: float = 0.4
+) -> DataFrame:
     """Score each ``text`` by the n-gram counts of a corpus. The result has every column but the text.
 
     A lower-cased word scores count(context word) / count(context) for its longest context, of up to

@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 from math import isfinite
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -85,25 +86,28 @@ def mix(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -> DataFr
 
 
 def leaf_budgets(sized: DataFrame, recipe: Recipe) -> DataFrame:
-    """The ``tokens`` and ``budget`` of each ``leaf``, an array with a value per level, that has no weight of 0 above it.
+    """The ``tokens`` and ``budget`` of each ``leaf``, an array with a value per level, unless a weight shuts it out.
 
     Budgets are rounded to whole tokens. They add up to less than the recipe's only if all leaves are exhausted.
     """
-    leaves, corpus = materialize_observing(sized.groupBy("leaf").agg(F.sum("tokens").alias("tokens")), sum_or_zero("tokens"))
+    by_leaf = sized.groupBy("leaf").agg(F.sum("tokens").alias("tokens"))
+    leaves, corpus_tokens = materialize_observing(by_leaf, sum_or_zero("tokens"))
+    whole_budget = float(recipe.share * corpus_tokens if recipe.tokens is None else recipe.tokens)
     depths = range(1, len(recipe.levels) + 1)
-    leaves = leaves.where(reduce(Column.__and__, [_weight(recipe, F.col("leaf"), depth) > 0 for depth in depths]))
+    leaves = leaves.where(reduce(and_, [_weight(recipe, F.col("leaf"), depth) > 0 for depth in depths]))
 
     funded = None
     for depth in depths:
         supply = (F.sum("tokens") * float(recipe.max_epochs)).alias("supply")
         nodes = leaves.groupBy(F.slice("leaf", 1, depth).alias("path")).agg(supply)
-        nodes = nodes.withColumns({"parent": F.slice("path", 1, depth - 1), "weight": _weight(recipe, F.col("path"), depth)})
+        weight = _weight(recipe, F.col("path"), depth)
+        nodes = nodes.withColumns({"parent": F.slice("path", 1, depth - 1), "weight": weight})
         if funded is None:
-            nodes = nodes.withColumn("available", F.lit(float(recipe.share * corpus if recipe.tokens is None else recipe.tokens)))
+            nodes = nodes.withColumn("available", F.lit(whole_budget))
         else:
             nodes = lookup(nodes, funded.toDF("parent", "available"), ["parent"])
         funded = _shared_among_siblings(nodes)
-    return leaves.join(funded.select(F.col("path").alias("leaf"), F.round("budget").cast("bigint").alias("budget")), "leaf")
+    return leaves.join(funded.select("path", F.round("budget").cast("bigint")).toDF("leaf", "budget"), "leaf")
 
 
 def _shared_among_siblings(nodes: DataFrame) -> DataFrame:
@@ -125,5 +129,5 @@ def _weight(recipe: Recipe, path: Column, depth: int) -> Column:
     weight = F.lit(1.0)
     for pattern in sorted((each for each in recipe.weights if len(each) == depth), key=lambda each: -each.count(ANY)):
         steps = [path[at].eqNullSafe(F.lit(step).cast("string")) for at, step in enumerate(pattern) if step != ANY]
-        weight = F.when(reduce(Column.__and__, steps, F.lit(True)), float(recipe.weights[pattern])).otherwise(weight)
+        weight = F.when(reduce(and_, steps, F.lit(True)), float(recipe.weights[pattern])).otherwise(weight)
     return weight

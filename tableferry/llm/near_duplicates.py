@@ -63,7 +63,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ra
     agree in id and text any one stays.
     """
     identity = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", F.xxhash64("text").alias("text_hash"))
-    rows = materialize(docs.select(identity.alias("identity"), simhash(F.col("text"), shingle_words).alias("fingerprint")))
+    rows = materialize(docs.select(identity, simhash(F.col("text"), shingle_words)).toDF("identity", "fingerprint"))
     counted = rows.groupBy("identity", "fingerprint").count()
     grouped = lookup(counted, _least_of_components(rows, F.col("identity"), radius), ["fingerprint"])
     stays = F.col("identity") == F.col("least")
@@ -84,9 +84,9 @@ def _least_of_components(rows: DataFrame, value: Column, radius: int) -> DataFra
     classes = materialize(rows.groupBy("fingerprint").agg(F.min(value).alias("least"), F.count("*").alias("members")))
     found = neighbours(classes.select("fingerprint"), radius, partial(covering_masks, radius=radius))
     own = F.col("member.fingerprint")
-    links = found.select(own.alias("tail"), F.explode(F.filter("near.fingerprint", lambda other: other < own)).alias("head"))
+    links = found.select(own, F.explode(F.filter("near.fingerprint", lambda other: other < own))).toDF("tail", "head")
     placed = classes.join(Graph(links).components().toDF("fingerprint", "component"), "fingerprint", "left")
     grouped = placed.where(F.col("component").isNotNull() | (F.col("members") > 1))
-    grouped = materialize(grouped.select("fingerprint", "least", F.coalesce("component", "fingerprint").alias("component")))
+    grouped = materialize(grouped.withColumn("component", F.coalesce("component", "fingerprint")).drop("members"))
     names = grouped.groupBy("component").agg(F.min("least").alias("least"))
     return lookup(grouped.drop("least"), names, ["component"]).drop("component")

@@ -42,8 +42,8 @@ class Network(NamedTuple):
         if min(labels.sum(), len(labels) - labels.sum()) < FOLDS:
             return network
         folds, unseen = np.arange(len(labels)) % FOLDS, np.zeros(len(labels))
-        for fold in range(FOLDS):
-            unseen[folds == fold] = cls.fitted(features[folds != fold], labels[folds != fold]).logits(features[folds == fold])
+        for held in (folds == fold for fold in range(FOLDS)):
+            unseen[held] = cls.fitted(features[~held], labels[~held]).logits(features[held])
         return network._replace(temperature=best_temperature(unseen, labels))
 
     @classmethod

@@ -137,7 +137,7 @@ def _repeated_words(words: Column, window: int) -> Column:
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(entry: Column, at: Column) -> Column:
-            return (entry["words"] == F.get(ordered, at - 1)["words"]) | (entry["words"] == F.get(ordered, at + 1)["words"])
+            return entry["words"].isin(F.get(ordered, at - 1)["words"], F.get(ordered, at + 1)["words"])
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 

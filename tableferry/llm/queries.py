@@ -51,7 +51,7 @@ def default_vocabulary(folder: str | None = None) -> Vocabulary:
 
 def domain_of(source: Column) -> Column:
     """The domain of a source."""
-    return F.coalesce(first_name_where({name: source.isin(*members) for name, members in DOMAINS.items()}), F.lit("web"))
+    return first_name_where({name: source.isin(*members) for name, members in DOMAINS.items()} | {"web": F.lit(True)})
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -174,7 +174,7 @@ def _searched_shard(batches: Iterable[pa.RecordBatch], window: int, limits: Limi
         tickets.append(spool.put(np.frombuffer(pieces.serialize(), np.uint8)))
         size, schema = size + len(Texts(pieces["text"]).data) + TAG_BYTES * len(pieces), pieces.schema
     text = scratch_array(size + window, np.uint8, limits.memory_bytes)
-    owners, repeated = scratch_array(size, np.int64, limits.memory_bytes), scratch_array(size, bool, limits.memory_bytes)
+    owners, repeated = (scratch_array(size, kind, limits.memory_bytes) for kind in (np.int64, bool))
 
     def laid_out() -> Iterator[tuple[pa.RecordBatch, Texts, np.ndarray]]:
         """Each batch with the place of each of its bytes in the shard's text."""
@@ -219,7 +219,9 @@ def _later_occurrences(suffixes: Iterable[Chunk], owners: np.ndarray, window: in
         yield positions[later]
 
 
-def _located(rows: pa.RecordBatch, texts: Texts, starts: np.ndarray, stops: np.ndarray, window: int | None) -> pa.RecordBatch:
+def _located(
+    rows: pa.RecordBatch, texts: Texts, starts: np.ndarray, stops: np.ndarray, window: int | None
+) -> pa.RecordBatch:
     """Runs of windows in the rows' texts, placed in their original blocks. Given the ``window``, they have text."""
     within = np.searchsorted(texts.offsets, starts, "right") - 1
     shift = rows["start"].to_numpy()[within] - texts.offsets[within]

@@ -108,7 +108,9 @@ class Symbols(NamedTuple):
         last_needed = firsts + is_left[firsts]
         return self._merged(names, lengths, last_needed - 1, last_needed), new
 
-    def _merged(self, names: np.ndarray, lengths: np.ndarray, first_needed: np.ndarray, last_needed: np.ndarray) -> Symbols:
+    def _merged(
+        self, names: np.ndarray, lengths: np.ndarray, first_needed: np.ndarray, last_needed: np.ndarray
+    ) -> Symbols:
         """A symbol that needs a neighbour beyond either end is decided by no window."""
         since, until = self.since.take(first_needed, mode="clip"), self.until.take(last_needed, mode="clip")
         since[0] -= first_needed[0] < 0

@@ -79,7 +79,11 @@ class Layout:
         return carrier.restored(placed.withColumn("slot", F.col("first") + F.col("row")), "shard", "slot")
 
     def resharded(
-        self, spark: SparkSession, capacities: Mapping[int, int], folder: str, zones: Mapping[int, Hashable] | None = None
+        self,
+        spark: SparkSession,
+        capacities: Mapping[int, int],
+        folder: str,
+        zones: Mapping[int, Hashable] | None = None,
     ) -> Layout:
         """Write the files that must change to a new folder in ``folder``, and return the new layout.
 
@@ -118,10 +122,12 @@ class Layout:
             filled[origin] += size
             ends[origin].append({"end": filled[origin], "destination": destination})
         files = [file for file in self.files if file.shard in ends]
-        block_rows = max(1, min(LARGEST_BLOCK_ROWS, sum(file.rows for file in self.files) // (shards * BLOCKS_PER_SHARD)))
+        shard_rows = sum(file.rows for file in self.files) // shards
+        block_rows = max(1, min(LARGEST_BLOCK_ROWS, shard_rows // BLOCKS_PER_SHARD))
 
-        numbered = small_frame(spark, [(file.uri, file.shard, at) for at, file in enumerate(files)], "uri string, shard int, file int")
-        rows = _located(spark.read.schema(self.schema).parquet(*[_literal(unquote(file.uri)) for file in files]))
+        places = [(file.uri, file.shard, at) for at, file in enumerate(files)]
+        numbered = small_frame(spark, places, "uri string, shard int, file int")
+        rows = _located(self._scan(spark, files))
         by_block = rows.groupBy("uri", (F.col("row") - F.col("row") % block_rows).alias("first"))
         blocks = materialize(lookup(by_block.agg(F.sum("size").alias("size")), numbered, ["uri"]).drop("uri"))
         running = OrderedGroups(blocks, ["shard"], ["file", "first"]).look_back(blocks, before=total(F.col("size")))
@@ -136,10 +142,13 @@ class Layout:
         """The rows of some files with their ``uri`` and ``row`` number."""
         if not files:
             return Carrier(small_frame(spark, [], self.schema), uri=F.lit(""), row=F.lit(0).cast("bigint"))
-        stored = spark.read.schema(self.schema).parquet(*[_literal(unquote(file.uri)) for file in files])
+        stored = self._scan(spark, files)
         metadata = stored.metadataColumn("_metadata")
         return Carrier(stored, uri=metadata["file_path"], row=metadata["row_index"])
 
+    def _scan(self, spark: SparkSession, files: Sequence[ShardFile]) -> DataFrame:
+        return spark.read.schema(self.schema).parquet(*[_literal(unquote(file.uri)) for file in files])
+
 
 def _located(stored: DataFrame) -> DataFrame:
     metadata, size = stored.metadataColumn("_metadata"), F.octet_length(or_empty("text")).cast("bigint") + 1
@@ -147,7 +156,8 @@ def _located(stored: DataFrame) -> DataFrame:
 
 
 def _measured_files(stored: DataFrame) -> list[ShardFile]:
-    return sorted(ShardFile(0, *row) for row in _located(stored).groupBy("uri").agg(F.count("*"), F.sum("size")).collect())
+    measured = _located(stored).groupBy("uri").agg(F.count("*"), F.sum("size"))
+    return sorted(ShardFile(0, *row) for row in measured.collect())
 
 
 def _literal(path: str) -> str:

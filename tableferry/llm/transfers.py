@@ -87,24 +87,24 @@ class _Network:
         """Successive shortest paths. Each phase fills all that are equally cheap and have equally many arcs."""
         while sink in (distances := self._distances(source)):
             untried = {
-                node: [arc for arc in reversed(self._arcs[node]) if distances.get(arc.head) == (cost + arc.cost, hops + 1)]
+                node: [arc for arc in self._arcs[node][::-1] if distances.get(arc.head) == (cost + arc.cost, hops + 1)]
                 for node, (cost, hops) in distances.items()
             }
-
-            def push(node: Hashable, most: float) -> int:
-                if node == sink:
-                    return most
-                while untried[node]:
-                    arc = untried[node][-1]
-                    if arc.room and (sent := push(arc.head, min(most, arc.room))):
-                        arc.send(sent)
-                        return sent
-                    untried[node].pop()
-                return 0
-
-            while push(source, inf):
+            while self._push(source, sink, inf, untried):
                 pass
 
+    def _push(self, node: Hashable, sink: Hashable, most: float, untried: Mapping[Hashable, list[_Arc]]) -> int:
+        """Send what fits along one path of untried arcs, and strike off the arcs that lead nowhere."""
+        if node == sink:
+            return most
+        while untried[node]:
+            arc = untried[node][-1]
+            if arc.room and (sent := self._push(arc.head, sink, min(most, arc.room), untried)):
+                arc.send(sent)
+                return sent
+            untried[node].pop()
+        return 0
+
     def _distances(self, source: Hashable) -> dict[Hashable, tuple[int, int]]:
         """The least cost, then number of arcs, to each node that can be reached, by Bellman and Ford."""
         distances, waiting = {source: (0, 0)}, deque([source])

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.llm.arrays import run_heads, scrambled
-from tableferry.llm.batches import Words, regrouped
+from tableferry.llm.batches import Words, regrouped, with_columns
 
 DIMENSIONS = 32
 NONZEROS = 2
@@ -34,10 +34,10 @@ BYTE_KINDS = (range(0x61, 0x7B), range(0x41, 0x5B), range(0x30, 0x3A), b".,;:",
 
 def context_vectors(docs: DataFrame) -> np.ndarray:
     """A unit vector for each slot from every ``text``. The sums are integers, so partitioning doesn't affect them."""
-    schema = "slice bigint, tasks bigint, sums array<bigint>"
     partial = docs.select("text").mapInArrow(_summed_contexts, "slice bigint, sums array<bigint>")
-    grouped = partial.select("slice", F.floor(F.spark_partition_id() / TASKS_PER_SUM).alias("tasks"), "sums")
-    summed = grouped.groupBy("slice", "tasks").applyInArrow(_added, schema).groupBy("slice").applyInArrow(_added, schema)
+    summed = partial.select("slice", F.floor(F.spark_partition_id() / TASKS_PER_SUM).alias("tasks"), "sums")
+    for keys in (["slice", "tasks"], ["slice"]):
+        summed = summed.groupBy(keys).applyInArrow(_added, "slice bigint, tasks bigint, sums array<bigint>")
     slices = summed.toArrow().sort_by("slice")["sums"].combine_chunks().flatten().to_numpy()
 
     # Each term also counts as its own neighbour once, so that an unseen one has its index vector.
@@ -102,6 +102,8 @@ def _summed_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.record_batch({"slice": np.arange(SLICES), "sums": slices})
 
 
-def _added(slices: pa.Table) -> pa.Table:
-    total = sum(sums.values.to_numpy() for sums in slices["sums"])
-    return slices.select(["slice", "tasks"]).slice(0, 1).append_column("sums", pa.array([total]))
+def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = 0
+    for batch in batches:
+        total += sum(sums.values.to_numpy() for sums in batch["sums"])
+    yield with_columns(batch.slice(0, 1), sums=pa.array([total]))

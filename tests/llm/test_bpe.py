@@ -53,7 +53,8 @@ def test_words_are_cut_only_between_bytes_that_no_token_joins(vocabulary):
 
 def test_odd_rows(odd, vocabulary, round_trip):
     result = decode_documents(encode_documents(odd, vocabulary), vocabulary)
-    assert bag(result.select("doc_id", "`a.b`", "ids", "decoded")) == bag((row[0], "a.b", *round_trip(row[1])) for row in ODD)
+    expected = [(row.doc_id, "a.b", *round_trip(row.text)) for row in ODD]
+    assert bag(result.select("doc_id", "`a.b`", "ids", "decoded")) == bag(expected)
 
 
 def test_ids_without_a_token_are_skipped(vocabulary):

@@ -5,8 +5,6 @@ from __future__ import annotations
 from collections import Counter
 from math import log10
 
-import pytest
-
 from tableferry.llm import queries
 from tableferry.llm.language_model import score_documents
 from tests.llm.corpus import ODD, frame, words
@@ -30,7 +28,9 @@ def log_score(text: str | None, counts: Counter) -> float:
 
 def test_odd_rows_are_scored_by_each_other(odd, tiny_blocks):
     everything = sum((ngrams(row.text) for row in ODD), Counter())
-    expected = [(row.doc_id, "block", len(words(row.text)), log_score(row.text, everything - ngrams(row.text))) for row in ODD]
+    expected = [
+        (doc_id, "block", len(words(text)), log_score(text, everything - ngrams(text))) for doc_id, text, *_ in ODD
+    ]
     assert bag(score_documents(odd).select("doc_id", "block", "n_words", "log10_score")) == bag(expected)
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from dataclasses import replace
 from itertools import accumulate
 
@@ -29,7 +28,7 @@ WEIGHTS = {("web",): 3, (ANY, "en"): 2, ("books", "fr"): 0}
     ],
 )
 def test_shortages_go_to_siblings_before_ancestors(spark, tokens, expected):
-    sized = small_frame(spark, [(list(leaf), size) for leaf, size in LEAVES.items()], "leaf array<string>, tokens bigint")
+    sized = small_frame(spark, LEAVES.items(), "leaf array<string>, tokens bigint")
     budgets = leaf_budgets(sized, Recipe(("domain", "lang"), WEIGHTS, tokens, max_epochs=2))
     assert {tuple(row.leaf): row.budget for row in budgets.collect()} == expected
 
@@ -49,7 +48,8 @@ def test_each_leaf_takes_whole_epochs_and_then_a_prefix(spark, as_if_huge):
 
 def test_one_whole_epoch_of_odd_rows(odd):
     mixed = mix(odd, Recipe(("source",)))
-    assert bag(mixed.select(*odd.columns[:5], "leaf", "epoch")) == Counter((*row, "leaf", 0) for row in ODD if words(row.text))
+    expected = [(*row, "leaf", 0) for row in ODD if words(row.text)]
+    assert bag(mixed.select(*odd.columns[:5], "leaf", "epoch")) == bag(expected)
 
 
 def test_an_empty_table(nothing):

@@ -53,7 +53,8 @@ def test_the_temperature_undoes_overconfidence():
 
 def test_odd_rows_and_labels(spark, odd):
     labels = [(6, 1), (6, 1), (9, 1), (12, 1), (14, 0), (15, 0), (7, 0), (7, 1), (8, None), (None, 0), (99, 0), (4, 7)]
-    scored = QualityClassifier.trained(odd, small_frame(spark, labels, LABELS)).score(odd).select("doc_id", "score").collect()
+    classifier = QualityClassifier.trained(odd, small_frame(spark, labels, LABELS))
+    scored = classifier.score(odd).select("doc_id", "score").collect()
     scores = dict(scored)
     assert bag(row[:1] for row in scored) == bag(row[:1] for row in ODD)
     assert all(0 <= row.score <= 1 for row in scored)

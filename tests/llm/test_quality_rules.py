@@ -41,15 +41,18 @@ def test_a_bad_host_loses_its_good_documents_too(spark):
 
 
 def test_a_rate_is_shrunk_the_more_the_less_is_known(spark):
+    def judged(outcomes: list[tuple]) -> dict:
+        found = judge_hosts(small_frame(spark, outcomes, "host string, failed boolean"), 0.5)
+        return {row.host: row for row in found.collect()}
+
     hosts = {"a": (200, 10), "b": (200, 30), "c": (200, 50), "bad": (200, 150), "unlucky": (1, 1)}
     rows = [(host, at < failures) for host, (size, failures) in hosts.items() for at in range(size)]
-    verdicts = {row.host: row for row in judge_hosts(small_frame(spark, rows, "host string, failed boolean"), 0.5).collect()}
+    verdicts = judged(rows)
     assert [host for host in hosts if verdicts[host].host_rejected] == ["bad", "unlucky"]
     # The hosts differ so widely that the prior has its least strength, 2, around the mean of 241 in 801.
     assert verdicts["unlucky"].host_rate == pytest.approx((1 + 2 * 241 / 801) / 3)
 
-    alike = [row for row in rows if row[0] != "bad"]
-    verdicts = {row.host: row for row in judge_hosts(small_frame(spark, alike, "host string, failed boolean"), 0.5).collect()}
+    verdicts = judged([row for row in rows if row[0] != "bad"])
     assert 0.15 < verdicts["unlucky"].host_rate < 0.25
     assert verdicts["c"].host_rate == pytest.approx(0.25, abs=0.01)
 

@@ -18,6 +18,8 @@ from tableferry.llm.repeated_bytes import remove_repeated_bytes
 from tests.llm.corpus import ODD, frame, prose
 from tests.support import bag
 
+LETTERS = st.lists(st.sampled_from(b"\x00ab\xff"), max_size=40)
+
 
 def remains(rows: list[tuple]) -> list[tuple]:
     """Each row's id, size, number of removed spans and kept bytes."""
@@ -41,10 +43,10 @@ def summary(result):
 
 
 @settings(max_examples=80, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.sampled_from(b"\x00ab\xff"), max_size=40), st.integers(1, 4), st.sampled_from([2, 7, 500]), st.booleans())
+@given(LETTERS, st.integers(1, 4), st.sampled_from([2, 7, 500]), st.booleans())
 def test_suffixes_and_common_prefixes(letters, repeats, batch, spills):
-    text, depth = bytes(letters) * repeats, 20
-    chunks = descending_suffixes(np.frombuffer(text + bytes(depth), np.uint8), depth, Limits(batch, 0 if spills else 2**20))
+    text, depth, limits = bytes(letters) * repeats, 20, Limits(batch, 0 if spills else 2**20)
+    chunks = descending_suffixes(np.frombuffer(text + bytes(depth), np.uint8), depth, limits)
     found = [(text[position:], shared) for chunk in chunks for position, shared in zip(*chunk)]
     suffixes = sorted((text[at:] for at in range(len(text))), reverse=True)
     assert found == [(own, min(depth, len(commonprefix([before, own])))) for before, own in pairwise([b"", *suffixes])]
@@ -77,5 +79,7 @@ def test_an_empty_table(nothing):
 
 def test_the_query(spark, small_data):
     expected = remains(queries.read_documents(spark, small_data).collect())
-    digests = [(doc_id, size, size - len(kept), spans, sha256(kept).hexdigest()) for doc_id, size, spans, kept in expected]
+    digests = [
+        (doc_id, size, size - len(kept), spans, sha256(kept).hexdigest()) for doc_id, size, spans, kept in expected
+    ]
     assert bag(queries.bytes_without_repeats(spark, small_data)) == bag(digests)

@@ -20,7 +20,8 @@ def kept_words(texts: list[str | None], window: int) -> list[list[str]]:
     counts = Counter(tuple(own[at : at + window]) for own in split for at in range(len(own) - window + 1))
 
     def kept(own: list[str]) -> list[str]:
-        gone = {at + step for at in range(len(own)) if counts[tuple(own[at : at + window])] > 1 for step in range(window)}
+        starts = [at for at in range(len(own)) if counts[tuple(own[at : at + window])] > 1]
+        gone = {at + step for at in starts for step in range(window)}
         return [word for at, word in enumerate(own) if at not in gone]
 
     return list(map(kept, split))

@@ -20,7 +20,8 @@ AMOUNTS = st.dictionaries(st.integers(0, 8), st.integers(0, 50))
 
 def assert_gapless(placed) -> None:
     counts = Counter(row.shard for row in placed)
-    assert sorted((row.shard, row.slot) for row in placed) == [(s, slot) for s in sorted(counts) for slot in range(counts[s])]
+    expected = [(shard, slot) for shard, rows in counts.items() for slot in range(rows)]
+    assert bag((row.shard, row.slot) for row in placed) == bag(expected)
 
 
 @settings(max_examples=200, deadline=None, database=None, derandomize=True)

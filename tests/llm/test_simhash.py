@@ -85,9 +85,10 @@ def test_block_tables_find_every_close_pair_once(spark, monkeypatch):
     centres = [draw.getrandbits(64) for _ in range(2)]
     values = [signed(draw.choice(centres) ^ sum({1 << draw.randrange(64) for _ in range(at % 5)})) for at in range(300)]
     rows = [*enumerate(values), (0, values[0]), (None, values[1])]
-    index = FingerprintIndex(small_frame(spark, [*rows, (7, None)], "doc_id bigint, fingerprint bigint").withColumn("member", F.lit(1)))
+    fingerprinted = small_frame(spark, [*rows, (7, None)], "doc_id bigint, fingerprint bigint")
+    index = FingerprintIndex(fingerprinted.withColumn("member", F.lit(1)))
 
-    close = [(low, high, apart(low, high)) for low, high in combinations(sorted(set(values)), 2) if apart(low, high) <= 3]
+    close = [(*pair, apart(*pair)) for pair in combinations(sorted(set(values)), 2) if apart(*pair) <= 3]
     assert bag(index.pairs().select("fingerprint", "other_fingerprint", "distance")) == bag(close)
     links = [(*row, 1, values.index(row[1]), sum(apart(row[1], other) <= 3 for _, other in rows) - 1) for row in rows]
     assert bag(index.documents()) == bag([*links, (7, None, 1, None, 0)])
