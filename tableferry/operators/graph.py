@@ -1,31 +1,30 @@
 """Paths, components and cycles in a directed graph of any size and depth.
 
-Passing values on one edge at a time costs a shuffle per level of depth. Here the edges are cut into
-bounded blocks of neighbouring ids; a task follows paths to their end within its block, and Spark
-only exchanges what crosses between blocks (Tian et al., "From 'Think Like a Vertex' to 'Think Like a
-Graph'", 2013). A node with very many edges is simply spread over many blocks.
+Passing values on one edge at a time costs a shuffle per level of depth. So every graph is first
+contracted (see :mod:`tableferry.operators.contraction`) until it is one task's share of what it was.
+Should a densely linked core resist that, its edges are cut into bounded blocks; a task follows paths to
+their end within its block, and Spark only exchanges what crosses between blocks (Tian et al., "From
+'Think Like a Vertex' to 'Think Like a Graph'", 2013). A node with very many edges lies in many blocks.
 """
 
 from __future__ import annotations
 
-from functools import reduce
 from math import ceil
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.operators import graph_kernels
+from tableferry.operators.contraction import Contraction, contract
 from tableferry.operators.graph_kernels import components_of_block, relax_block, strong_components_of_block
 from tableferry.operators.skew import lookup, lookup_measured, measured
-from tableferry.scratch import materialize, materialize_observing
+from tableferry.scratch import materialize, materialize_observing, scratch_scope
 from tableferry.session import cores
 
-# Blocks are as small as keeps all cores busy, within these numbers of edges.
+LARGEST_BLOCK = 500_000
+# For components, blocks are as small as keeps all cores busy, down to this number of edges.
 SMALLEST_BLOCK = 10_000
-LARGEST_BLOCK = 1_000_000
-# Dead ends are trimmed again and again as long as no more than this share of the edges is left each time.
-TRIMMED_SHARE = 0.75
 
 _SETTLED = -1
 _MESSAGE = "node bigint, cost bigint, origin bigint, block int"
@@ -34,31 +33,20 @@ cloudpickle.register_pickle_by_value(graph_kernels)
 
 
 class Graph:
-    """The distinct edges from ``tail`` to ``head``, two bigint columns, stored in blocks."""
+    """The distinct edges from ``tail`` to ``head``, two bigint columns, stored."""
 
     def __init__(self, edges: DataFrame):
         proper = edges.select("tail", "head").where(F.col("tail") != F.col("head")).distinct()
-        stored, self.size = materialize_observing(proper, F.count("*"))
-        busy = min(cores(edges.sparkSession), ceil(self.size / SMALLEST_BLOCK))
-        self.blocks = max(1, busy, ceil(self.size / LARGEST_BLOCK))
-        if self.blocks == 1:
-            self.edges = stored.withColumn("block", F.lit(0))
-        else:
-            neighbouring = stored.repartitionByRange(self.blocks, F.greatest("tail", "head"), "tail", "head")
-            self.edges = materialize(neighbouring.withColumn("block", F.spark_partition_id()))
-
-    def nodes(self) -> DataFrame:
-        """Each ``node`` that has an edge."""
-        return self.edges.select(F.explode(F.array("tail", "head")).alias("node")).distinct()
+        self.edges, self.size = materialize_observing(proper, F.count("*"))
 
     def nearest(self, starts: DataFrame) -> DataFrame:
         """Each ``node`` reached from the start nodes: its fewest ``hops``, and the least such ``origin``."""
-        found = self._propagate(self.edges, starts.withColumn("origin", F.col("node")), step=1)
-        return found.select("node", F.col("cost").cast("int").alias("hops"), "origin")
+        return self._least_paths(starts, step=1).select("node", F.col("cost").cast("int").alias("hops"), "origin")
 
     def depths(self) -> DataFrame:
         """Each ``node`` with the ``depth`` of the longest path to it. The graph must have no cycle."""
-        found = self._propagate(self.edges, self.nodes().withColumn("origin", F.lit(0)), step=-1)
+        tails, heads = (self.edges.select(F.col(end).alias("node")).distinct() for end in ("tail", "head"))
+        found = self._least_paths(tails.join(heads, "node", "anti"), step=-1)
         return found.select("node", (-F.col("cost")).cast("int").alias("depth"))
 
     def components(self) -> DataFrame:
@@ -67,9 +55,11 @@ class Graph:
         Each block shrinks its components to their least nodes. Nodes that lie in several blocks tie
         those into a smaller graph, which is treated alike. So even a long chain needs few passes.
         """
-        in_blocks = self.edges.groupBy("block").applyInArrow(components_of_block, "node bigint, root bigint")
-        roots = materialize(in_blocks)
-        if self.blocks == 1:
+        busy = min(cores(self.edges.sparkSession), ceil(self.size / SMALLEST_BLOCK))
+        blocks = max(busy, ceil(self.size / LARGEST_BLOCK))
+        by_block = _in_blocks(self.edges, blocks).groupBy("block")
+        roots = materialize(by_block.applyInArrow(components_of_block, "node bigint, root bigint"))
+        if blocks <= 1:
             return roots.withColumnRenamed("root", "component")
         least = roots.groupBy("node").agg(F.min("root").alias("least"))
         ties = roots.join(least, "node").select(F.col("least").alias("tail"), F.col("root").alias("head"))
@@ -78,71 +68,111 @@ class Graph:
 
     def cycles(self) -> DataFrame:
         """Each ``node`` on a cycle with the least node, ``component``, that it reaches and is reached by."""
-        graph, found = self, []
-        while graph.blocks > 1:
-            untrimmed, graph = graph, graph._without_dead_ends()
-            if graph.blocks > 1 and graph.size > TRIMMED_SHARE * untrimmed.size:
-                joined, graph = graph._split_at_pivots(seed=len(found))
-                found.append(joined)
-        found.append(graph.edges.groupBy("block").applyInArrow(strong_components_of_block, "node bigint, pivot bigint"))
-        pairs = materialize(reduce(DataFrame.unionByName, found))
-        members = pairs.select(F.explode(F.array("node", "pivot")).alias("node"), "pivot").distinct()
+        with scratch_scope() as keep:
+            pairs = keep(self._pivots(seed=0))
         names = pairs.groupBy("pivot").agg(F.min(F.least("node", "pivot")).alias("component"))
-        return lookup(members, names, ["pivot"]).drop("pivot")
-
-    def _without_dead_ends(self) -> Graph:
-        """The edges between nodes that have both a way in and a way out. No other edge is on a cycle."""
-        tails, heads = (self.edges.select(F.col(end).alias("node")).distinct() for end in ("tail", "head"))
-        passable, size = measured(tails.join(heads, "node"))
-        edges = self.edges
-        for end in ("tail", "head"):
-            edges = lookup_measured(edges, passable.toDF(end), size, [end], "semi")
-        return Graph(edges)
-
-    def _split_at_pivots(self, seed: int) -> tuple[DataFrame, Graph]:
-        """Find some strongly connected components and the smaller graph that holds all others.
-
-        Nodes get distinct random priorities. Two nodes on one cycle agree on the best priority above
-        them and the best below them, so an edge between nodes that don't agree is on no cycle. Where
-        both are the same priority, the node is in the component of that pivot.
-        """
-        priorities = self.nodes().withColumn("origin", F.xxhash64(F.lit(seed), "node"))
-        above, below = (
-            self._propagate(edges, priorities, step=0).select("node", F.col("origin").alias(name))
-            for edges, name in ((self.edges, "above"), (self._reversed(), "below"))
-        )
-        labels = materialize(above.join(below, "node"))
-        decided = F.col("above") == F.col("below")
-        is_pivot = F.col("above") == F.xxhash64(F.lit(seed), "node")
-        pivots = labels.where(decided & is_pivot).select("above", F.col("node").alias("pivot"))
-        joined = lookup(labels.where(decided & ~is_pivot), pivots, ["above"]).select("node", "pivot")
-
-        undecided = labels.where(~decided)
-        from_undecided = lookup(self.edges, undecided.withColumnRenamed("node", "tail"), ["tail"])
-        within = lookup(from_undecided, undecided.withColumnRenamed("node", "head"), ["head", "above", "below"], "semi")
-        return joined, Graph(within)
-
-    def _reversed(self) -> DataFrame:
-        return self.edges.select(F.col("head").alias("tail"), F.col("tail").alias("head"), "block")
-
-    def _propagate(self, edges: DataFrame, starts: DataFrame, step: int) -> DataFrame:
-        """Each node's least ``cost``, then ``origin``, over all paths from a start, at ``step`` per edge.
-
-        A node's value goes to each block in which it has outgoing edges, apart from the block that
-        the value came from. This repeats, without a limit, until no block improves any node.
+        return lookup(pairs, names, ["pivot"]).drop("pivot").union(names)
+
+    def _contracted(self, edges: DataFrame, size: int) -> Contraction:
+        return contract(edges, size, goal=min(LARGEST_BLOCK, ceil(size / cores(edges.sparkSession))))
+
+    def _weighted(self, length: int) -> DataFrame:
+        return self.edges.withColumns({"length": _bigint(length), "origin": _bigint(None)})
+
+    def _least_paths(self, starts: DataFrame, step: int) -> DataFrame:
+        """Each node's least ``cost``, then ``origin``, over all paths from a start, at ``step`` per edge."""
+        entries = starts.distinct().select(_bigint(None), "node", _bigint(0), "node")
+        with scratch_scope() as keep:
+            edges, size = materialize_observing(self._weighted(step).union(entries), F.count("*"))
+            core, size, passes = self._contracted(edges, size)
+            from_outside = core.where(F.isnull("tail")).selectExpr("head AS node", "length AS cost", "origin")
+            known = _propagate(core.dropna(subset="tail"), size, from_outside)
+            for bypassed in reversed(passes):
+                known, known_bytes = measured(known)
+                at_tails = known.toDF("tail", "before", "start")
+                ways = lookup_measured(bypassed.select(F.inline("ins")), at_tails, known_bytes, ["tail"], "left")
+                open_ways = ways.where(F.isnull("tail") | F.isnotnull("before")).groupBy("head")
+                offer = F.struct(F.zeroifnull("before") + F.col("length"), F.coalesce("start", "origin"))
+                known = known.union(open_ways.agg(F.min(offer).alias("least")).select("head", "least.*"))
+            return keep(known)
+
+    def _pivots(self, seed: int) -> DataFrame:
+        """Each ``node`` on a cycle, but for one ``pivot`` of its strongly connected component, with that pivot.
+
+        A bypassed node belongs to the component, if there is one, that it both comes from and leads to.
         """
-        entrances = edges.select(F.col("tail").alias("node"), F.col("block").alias("to_block")).distinct()
-        no_cost, settled = F.lit(0).cast("bigint").alias("cost"), F.lit(_SETTLED).alias("block")
-        best = news = starts.select("node", no_cost, F.col("origin").cast("bigint"), settled)
-        while True:
-            addressed = news.join(entrances, "node").where(F.col("to_block") != F.col("block"))
-            messages = addressed.select("node", "cost", "origin", F.col("to_block").alias("block"))
-            paired = edges.groupBy("block").cogroup(messages.groupBy("block"))
-            offers = paired.applyInArrow(lambda block, received: relax_block(block, received, step), _MESSAGE)
-            candidates = best.withColumn("block", F.lit(_SETTLED)).unionByName(offers)
-            least = candidates.groupBy("node").agg(F.min(F.struct("cost", "origin", "block")).alias("least"))
-            is_news = F.col("block") != _SETTLED
-            best, improved = materialize_observing(least.select("node", "least.*"), F.count_if(is_news))
-            if not improved or self.blocks == 1:
-                return best.drop("block")
-            news = best.where(is_news)
+        core, size, passes = self._contracted(self._weighted(0), self.size)
+        if size <= LARGEST_BLOCK:
+            as_one_block = _in_blocks(core, 1).groupBy("block")
+            known = as_one_block.applyInArrow(strong_components_of_block, "node bigint, pivot bigint")
+        else:
+            joined, rest = _split_at_pivots(core, size, seed)
+            known = joined.unionByName(Graph(rest)._pivots(seed + 1))
+        for bypassed in reversed(passes):
+            known, known_bytes = measured(known)
+            edges = bypassed.select("node", F.inline(F.concat("ins", "outs")))
+            ways = edges.selectExpr("node", "head = node AS is_in", "if(head = node, tail, head) AS other")
+            named = lookup_measured(ways, known.toDF("other", "pivot"), known_bytes, ["other"], "left")
+            by_component = named.groupBy("node", F.coalesce("pivot", "other").alias("pivot"))
+            both_ways = by_component.agg((F.min("is_in") != F.max("is_in")).alias("both")).where("both")
+            known = known.unionByName(both_ways.drop("both"))
+        return known
+
+
+def _bigint(value: int | None) -> Column:
+    return F.lit(value).cast("bigint")
+
+
+def _in_blocks(edges: DataFrame, blocks: int) -> DataFrame:
+    """The edges, each with a ``block`` of neighbouring ids."""
+    if blocks <= 1:
+        return edges.withColumn("block", F.lit(0))
+    neighbouring = edges.repartitionByRange(blocks, F.greatest("tail", "head"), "tail", "head")
+    return materialize(neighbouring.withColumn("block", F.spark_partition_id()))
+
+
+def _split_at_pivots(edges: DataFrame, size: int, seed: int) -> tuple[DataFrame, DataFrame]:
+    """Find some strongly connected components, and fewer edges that hold all others.
+
+    Nodes get distinct random priorities. Two nodes on one cycle agree on the best priority above
+    them and the best below them, so an edge between nodes that don't agree is on no cycle. Where
+    both are the same priority, the node is in the component of that pivot.
+    """
+    nodes = edges.select(F.explode(F.array("tail", "head")).alias("node")).distinct()
+    priority = F.xxhash64(F.lit("pivot"), F.lit(seed), "node")
+    priorities = nodes.withColumns({"cost": _bigint(0), "origin": priority})
+    backwards = edges.withColumns({"tail": F.col("head"), "head": F.col("tail")})
+    above, below = (
+        _propagate(directed, size, priorities).select("node", F.col("origin").alias(name))
+        for directed, name in ((edges, "above"), (backwards, "below"))
+    )
+    labels = materialize(above.join(below, "node"))
+    decided, is_pivot = F.col("above") == F.col("below"), F.col("above") == priority
+    pivots = labels.where(decided & is_pivot).select("above", F.col("node").alias("pivot"))
+    joined = lookup(labels.where(decided & ~is_pivot), pivots, ["above"]).select("node", "pivot")
+
+    undecided = labels.where(~decided)
+    from_undecided = lookup(edges, undecided.withColumnRenamed("node", "tail"), ["tail"])
+    within = lookup(from_undecided, undecided.withColumnRenamed("node", "head"), ["head", "above", "below"], "semi")
+    return joined, within
+
+
+def _propagate(edges: DataFrame, size: int, starts: DataFrame) -> DataFrame:
+    """Each node's least ``cost``, then ``origin``, over all paths from the starts, which have both already.
+
+    A node's value goes to each block in which it has outgoing edges, apart from the block that
+    the value came from. This repeats, without a limit, until no value has a block to go to.
+    """
+    edges = _in_blocks(edges, ceil(size / LARGEST_BLOCK))
+    entrances = edges.select(F.col("tail").alias("node"), F.col("block").alias("to_block")).distinct()
+    best = news = starts.select("node", "cost", "origin", F.lit(_SETTLED).alias("block"))
+    while True:
+        addressed = news.join(entrances, "node").where(F.col("to_block") != F.col("block")).drop("block")
+        messages, count = materialize_observing(addressed.withColumnRenamed("to_block", "block"), F.count("*"))
+        if not count:
+            return best.drop("block")
+        offers = edges.groupBy("block").cogroup(messages.groupBy("block")).applyInArrow(relax_block, _MESSAGE)
+        candidates = best.withColumn("block", F.lit(_SETTLED)).unionByName(offers)
+        least = candidates.groupBy("node").agg(F.min(F.struct("cost", "origin", "block")).alias("least"))
+        best = materialize(least.select("node", "least.*"))
+        news = best.where(F.col("block") != _SETTLED)

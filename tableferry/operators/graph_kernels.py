@@ -5,33 +5,43 @@ This module is sent to the executors with each task, so it imports nothing else
 
 from __future__ import annotations
 
+from collections import defaultdict
+from heapq import heapify, heappop, heappush
+
 import numpy as np
 import pyarrow as pa
 
-_UNREACHED = np.iinfo(np.int64).max
+_MESSAGE = pa.schema({"node": pa.int64(), "cost": pa.int64(), "origin": pa.int64(), "block": pa.int32()})
+
 
+def relax_block(edges: pa.Table, messages: pa.Table) -> pa.Table:
+    """Carry each message's ``cost`` and ``origin`` as far as it improves a node within the block.
 
-def relax_block(edges: pa.Table, messages: pa.Table, step: int) -> pa.Table:
-    """Carry each message's ``cost`` and ``origin`` as far as it improves a node within the block."""
+    Components are taken in topological order, and the nodes of one by their cost. So each node is
+    visited once, provided that no edge on a cycle has a negative ``length``.
+    """
     if not messages.num_rows:
         return messages
-    nodes, tails, heads = _numbered(edges)
-    origins, origin_ranks = np.unique(messages["origin"].to_numpy(), return_inverse=True)
-    # Cost and origin share one integer, so that a single minimum compares both.
-    received = np.full(len(nodes), _UNREACHED)
-    receivers = np.searchsorted(nodes, messages["node"].to_numpy())
-    received[receivers] = messages["cost"].to_numpy() * len(origins) + origin_ranks
-    relaxed = _relax(received, tails, heads, step * len(origins))
-    improved = relaxed < received
-    costs, ranks = np.divmod(relaxed[improved], len(origins))
-    block = pa.repeat(edges["block"][0], len(costs))
-    return pa.table({"node": nodes[improved], "cost": costs, "origin": origins[ranks], "block": block})
+    tails, heads, lengths = (edges[name].to_pylist() for name in ("tail", "head", "length"))
+    places, onward = _strong_components(tails, heads), _grouped(tails, list(zip(heads, lengths)))
+    received = {message["node"]: (message["cost"], message["origin"]) for message in messages.to_pylist()}
+    best, frontier = dict(received), [(places[node], value, node) for node, value in received.items()]
+    heapify(frontier)
+    while frontier:
+        _, (cost, origin), node = heappop(frontier)
+        for head, length in onward.pop(node, ()):
+            if head not in best or (cost + length, origin) < best[head]:
+                best[head] = cost + length, origin
+                heappush(frontier, (places[head], best[head], head))
+    block = edges["block"][0].as_py()
+    improved = [(node, *value, block) for node, value in best.items() if value != received.get(node)]
+    return pa.Table.from_struct_array(pa.array(improved, pa.struct(_MESSAGE)))
 
 
 def components_of_block(edges: pa.Table) -> pa.Table:
     """Label each ``node`` with the least node, ``root``, that the block's edges connect it to."""
-    nodes, tails, heads = _numbered(edges)
-    roots = np.arange(len(nodes))
+    nodes, ends = np.unique(np.concatenate([edges["tail"].to_numpy(), edges["head"].to_numpy()]), return_inverse=True)
+    (tails, heads), roots = np.split(ends, 2), np.arange(len(nodes))
     while len(tails):
         np.minimum.at(roots, np.maximum(tails, heads), np.minimum(tails, heads))
         while (roots != roots[roots]).any():
@@ -42,33 +52,36 @@ def components_of_block(edges: pa.Table) -> pa.Table:
 
 
 def strong_components_of_block(edges: pa.Table) -> pa.Table:
-    """Label each ``node`` on a cycle with a ``pivot`` of its strongly connected component."""
-    nodes, tails, heads = _numbered(edges)
-    pivots = np.arange(len(nodes))
-    shuffle = np.random.default_rng(0)
-    while len(tails):
-        priorities = shuffle.permutation(len(nodes))
-        above, below = _relax(priorities, tails, heads, 0), _relax(priorities, heads, tails, 0)
-        found = (above == below) & (above != priorities)
-        pivots[found] = np.argsort(priorities)[above[found]]
-        undecided = (above[tails] == above[heads]) & (below[tails] == below[heads]) & (above != below)[tails]
-        tails, heads = tails[undecided], heads[undecided]
-    joined = nodes[pivots] != nodes
-    return pa.table({"node": nodes[joined], "pivot": nodes[pivots][joined]})
-
-
-def _numbered(edges: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The block's sorted nodes, and the two ends of each edge as positions among them."""
-    ends = np.concatenate([edges["tail"].to_numpy(), edges["head"].to_numpy()])
-    nodes, positions = np.unique(ends, return_inverse=True)
-    return nodes, *np.split(positions, 2)
-
-
-def _relax(start: np.ndarray, tails: np.ndarray, heads: np.ndarray, step: int) -> np.ndarray:
-    """Lower each head to its tail's value plus ``step`` until nothing changes."""
-    values, changed = start.copy(), start != _UNREACHED
-    while changed.any():
-        active, before = changed[tails], values.copy()
-        np.minimum.at(values, heads[active], values[tails[active]] + step)
-        changed = values < before
-    return values
+    """Label each ``node`` on a cycle, but for one ``pivot`` of its strongly connected component, with that pivot."""
+    places = _strong_components(edges["tail"].to_pylist(), edges["head"].to_pylist())
+    joined = {node: pivot for node, (_, pivot) in places.items() if node != pivot}
+    return pa.table({"node": pa.array(joined.keys(), pa.int64()), "pivot": pa.array(joined.values(), pa.int64())})
+
+
+def _strong_components(tails: list[int], heads: list[int]) -> dict[int, tuple[int, int]]:
+    """Each node's component, as its place in a topological order and one member, by Kosaraju's two searches."""
+    onward, finished, seen = _grouped(tails, heads), [], set()
+    path = [(None, iter(tails))]
+    while path:
+        unseen = next((head for head in path[-1][1] if head not in seen), None)
+        if unseen is None:
+            finished.append(path.pop()[0])
+        else:
+            seen.add(unseen)
+            path.append((unseen, iter(onward[unseen])))
+
+    backward, places = _grouped(heads, tails), {}
+    for place, pivot in enumerate(reversed(finished[:-1])):
+        waiting = [pivot]
+        while waiting:
+            if (node := waiting.pop()) not in places:
+                places[node] = place, pivot
+                waiting += backward[node]
+    return places
+
+
+def _grouped(keys: list[int], values: list) -> dict[int, list]:
+    groups = defaultdict(list)
+    for key, value in zip(keys, values):
+        groups[key].append(value)
+    return groups

@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
+from tableferry import scratch
 from tableferry.operators import graph, ordered, skew
 from tableferry.reports import ReportStore
 from tableferry.session import small_frame
@@ -121,3 +122,17 @@ def as_if_huge(monkeypatch):
 def small_blocks(monkeypatch):
     """Cut even a small graph into several blocks."""
     monkeypatch.setattr(graph, "SMALLEST_BLOCK", 25)
+
+
+@pytest.fixture
+def stored_rows(monkeypatch) -> list[int]:
+    """Gathers the number of rows of each intermediate result that is stored."""
+    counts, store = [], scratch._stored
+
+    def counting(*arguments):
+        stored = store(*arguments)
+        counts.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(scratch, "_stored", counting)
+    return counts

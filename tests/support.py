@@ -9,6 +9,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,3 +62,26 @@ def failing_at(rows: DataFrame, condition: Column) -> DataFrame:
 def data_files(folder: str) -> set[Path]:
     """The data files below a folder. Each write gives its files new names."""
     return set(Path(folder).rglob("part-*"))
+
+
+def counted(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The rows, and a counter that rises each time one of them is computed."""
+    seen = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), seen
+
+
+def shuffled_rows(collected: DataFrame, name: str) -> int:
+    """The rows with a column of this name that were shuffled to collect a DataFrame, without adaptive execution."""
+
+    def below(step) -> int:
+        has_column = step.nodeName() == "Exchange" and name in step.schema().fieldNames()
+        own = step.metrics().apply("shuffleRecordsWritten").value() if has_column else 0
+        return own + sum(below(step.children().apply(at)) for at in range(step.children().size()))
+
+    return below(collected._jdf.queryExecution().executedPlan())

@@ -1,4 +1,4 @@
-"""Graphs that are cut into several blocks, against a search from every node."""
+"""Graphs that are contracted or cut into several blocks, against a search from every node."""
 
 from __future__ import annotations
 
@@ -6,7 +6,9 @@ from functools import cache
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
+from tableferry.operators import contraction, graph
 from tableferry.operators.graph import Graph
 from tableferry.session import small_frame
 
@@ -17,9 +19,7 @@ EDGES = [edge for edge in RING + TANGLE + [(200, 201), (2**62, 201), (5, 110)] i
 
 
 def graph_of(spark, edges: list[tuple[int, int]]) -> Graph:
-    graph = Graph(small_frame(spark, edges, "tail bigint, head bigint"))
-    assert graph.blocks > 1
-    return graph
+    return Graph(small_frame(spark, edges, "tail bigint, head bigint"))
 
 
 def distances(edges: list[tuple[int, int]]) -> dict[int, dict[int, int]]:
@@ -34,35 +34,40 @@ def distances(edges: list[tuple[int, int]]) -> dict[int, dict[int, int]]:
     return found
 
 
-pytestmark = pytest.mark.usefixtures("small_blocks")
+@pytest.fixture(params=["contracted", "in blocks"])
+def either_way(request, monkeypatch):
+    """Either contract as usual, or treat the graph as a core too dense for that and too large for one block."""
+    if request.param == "in blocks":
+        monkeypatch.setattr(contraction, "MOST_EDGES_BYPASSED", 0)
+        monkeypatch.setattr(graph, "LARGEST_BLOCK", 25)
 
 
-def test_components(spark):
+def test_components(spark, small_blocks):
     reach = distances(EDGES + [edge[::-1] for edge in EDGES])
     assert dict(graph_of(spark, EDGES).components().collect()) == {node: min(reach[node]) for node in reach}
 
 
-def test_a_long_chain_with_scattered_ids_is_one_component(spark):
+def test_a_long_chain_with_scattered_ids_is_one_component(spark, small_blocks):
     nodes = Random(4).sample(range(-500, 500), 400)
     found = graph_of(spark, list(zip(nodes, nodes[1:]))).components()
     assert dict(found.collect()) == dict.fromkeys(nodes, min(nodes))
 
 
-def test_cycles(spark):
+def test_cycles(spark, either_way):
     reach = distances(EDGES)
     partners = {node: [other for other in reach[node] if node in reach[other]] for node in reach}
     expected = {node: min(others) for node, others in partners.items() if len(others) > 1}
     assert dict(graph_of(spark, EDGES).cycles().collect()) == expected
 
 
-def test_nearest_start(spark):
+def test_nearest_start(spark, either_way):
     reach, starts = distances(EDGES), [5, 6, 125, 200]
     routes = {node: [(reach[start][node], start) for start in starts if node in reach[start]] for node in reach}
     found = graph_of(spark, EDGES).nearest(small_frame(spark, [(start,) for start in starts], "node bigint"))
     assert sorted(found.collect()) == sorted((node, *min(ways)) for node, ways in routes.items() if ways)
 
 
-def test_depths(spark):
+def test_depths(spark, either_way):
     edges = [(min(edge), max(edge)) for edge in EDGES]
 
     @cache
@@ -70,3 +75,23 @@ def test_depths(spark):
         return max((depth(tail) + 1 for tail, head in edges if head == node), default=0)
 
     assert dict(graph_of(spark, edges).depths().collect()) == {node: depth(node) for edge in edges for node in edge}
+
+
+@pytest.mark.parametrize("length", [10_001, 200_000])
+def test_the_passes_over_a_scattered_chain_or_ring_dont_grow_with_its_length(spark, monkeypatch, stored_rows, length):
+    monkeypatch.setattr(graph, "cores", lambda _: 4)
+    place = F.col("id")
+    node, following = F.xxhash64(place), F.xxhash64(place + 1)
+    chain = Graph(spark.range(length).select(node.alias("tail"), following.alias("head")))
+    ring = Graph(spark.range(length).select(node.alias("tail"), F.xxhash64((place + 1) % length).alias("head")))
+    start, least = spark.range(1).select(node.alias("node")), spark.range(length).agg(F.min(node)).first()[0]
+
+    def assert_exact(found, nodes: int, *values) -> None:
+        expected = spark.range(nodes).select(node, *values)
+        assert found.count() == nodes and expected.subtract(found).isEmpty()
+        assert len(stored_rows) <= 20
+        stored_rows.clear()
+
+    assert_exact(chain.depths(), length + 1, place)
+    assert_exact(ring.cycles(), length, F.lit(least))
+    assert_exact(ring.nearest(start), length, place, F.lit(start.first().node))
