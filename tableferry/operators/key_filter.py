@@ -10,18 +10,22 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
-from operator import or_
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.functions.columns import columns
 from tableferry.functions.hashing import draw
-from tableferry.operators.skew import lookup
+from tableferry.operators import skew
+from tableferry.scratch import materialize_observing
 
 WORDS = 8
 # About one absent key in 400 is then taken for present.
 BITS_PER_KEY = 13
+BLOCK_ROW_BYTES = 8 * (WORDS + 2)
+# The most blocks of the second filter, which picks the rows of absent keys out of the scan: 32 MB.
+SIEVE_BLOCKS = 400_000
 
 
 @dataclass(frozen=True)
@@ -35,25 +39,54 @@ class KeyFilter:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], bits_per_key: int = BITS_PER_KEY) -> KeyFilter:
         """Summarize the rows' keys."""
-        key_rows = rows.select(columns(keys))
-        key_types = dict(key_rows.dtypes)
-        block_count = key_rows.count() * bits_per_key // (64 * WORDS) + 1
-        words = [F.bit_or(_bit(word)).alias(f"_word_{word}") for word in range(WORDS)]
-        return cls(_placed(key_rows, key_types, block_count).groupBy("_block").agg(*words), block_count, key_types)
+        key_types = dict(rows.select(columns(keys)).dtypes)
+        block_count = _blocks_for(rows.count(), bits_per_key)
+        return cls(_summarized(_hashed(rows, key_types), block_count), block_count, key_types)
 
     def absent(self, rows: DataFrame) -> DataFrame:
-        """The rows whose key was certainly not summarized. A few such rows are overlooked."""
-        tested = lookup(_placed(rows, self.key_types, self.block_count), self.blocks, ["_block"], "left")
-        unset = [F.zeroifnull(f"_word_{word}").bitwiseAND(_bit(word)) == 0 for word in range(WORDS)]
-        return tested.where(reduce(or_, unset)).select(columns(rows.columns))
+        """The rows whose key was certainly not summarized. A few such rows are overlooked.
 
+        A filter that can be broadcast is probed in the scan. A larger one is sent only the keys' hashes.
+        The absent ones then make a small filter of their own, which keeps other rows out of the last join.
+        """
+        hashed = _hashed(rows, self.key_types)
+        if self.block_count * BLOCK_ROW_BYTES <= skew.BROADCAST_BYTES:
+            found = _probed(hashed, F.broadcast(self.blocks), self.block_count, present=False)
+        else:
+            probes = _probed(hashed.select("_hash").distinct(), self.blocks, self.block_count, present=False)
+            missing, count = materialize_observing(probes, F.count("*"))
+            sieve_blocks = min(SIEVE_BLOCKS, _blocks_for(count, BITS_PER_KEY))
+            sieve = F.broadcast(_summarized(missing, sieve_blocks))
+            found = _probed(hashed, sieve, sieve_blocks, present=True).join(missing, "_hash")
+        return found.select(columns(rows.columns))
 
-def _placed(rows: DataFrame, key_types: dict[str, str], block_count: int) -> DataFrame:
-    """Add each key's block and bit pattern. Keys are cast, as equal values of two types hash apart."""
-    key = F.struct(*[part.try_cast(kind) for part, kind in zip(columns(key_types), key_types.values())])
-    return rows.withColumns({"_block": draw(key, block_count, seed=0, purpose="block"), "_bits": F.xxhash64(key)})
+
+def _blocks_for(keys: int, bits_per_key: int) -> int:
+    return keys * bits_per_key // (64 * WORDS) + 1
+
+
+def _hashed(rows: DataFrame, key_types: dict[str, str]) -> DataFrame:
+    """Add each key's ``_hash``. Keys are cast, as equal values of two types hash apart."""
+    parts = [part.try_cast(kind) for part, kind in zip(columns(key_types), key_types.values())]
+    return rows.withColumn("_hash", F.xxhash64(*parts))
+
+
+def _summarized(hashed: DataFrame, block_count: int) -> DataFrame:
+    words = [F.bit_or(_bit(word)).alias(f"_word_{word}") for word in range(WORDS)]
+    return hashed.groupBy(_block(block_count).alias("_block")).agg(*words)
+
+
+def _probed(hashed: DataFrame, blocks: DataFrame, block_count: int, present: bool) -> DataFrame:
+    """The rows whose bits are all set in the filter, or else the others."""
+    tested = hashed.withColumn("_block", _block(block_count)).join(blocks, "_block", "left")
+    all_set = reduce(and_, [F.zeroifnull(f"_word_{word}").bitwiseAND(_bit(word)) != 0 for word in range(WORDS)])
+    return tested.where(all_set == present).select(columns(hashed.columns))
+
+
+def _block(block_count: int) -> Column:
+    return draw(F.col("_hash"), block_count, seed=0, purpose="block")
 
 
 def _bit(word: int) -> Column:
-    position = F.shiftright("_bits", 6 * word).bitwiseAND(63).cast("int")
+    position = F.shiftright("_hash", 6 * word).bitwiseAND(63).cast("int")
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), position)

@@ -14,7 +14,8 @@ from tableferry.operators.reconcile import spot_check
 from tableferry.orders import ORDER_COLUMNS, ORDER_KEY
 from tableferry.queries import estimates, validation
 from tableferry.queries.rehearsal import read_orders
-from tests.support import bag
+from tableferry.session import session_settings
+from tests.support import bag, shuffled_rows
 
 SIDES = {"source": "customer_orders", "target": "warehouse_orders"}
 
@@ -76,6 +77,14 @@ def test_a_key_filter_is_small_and_an_empty_one_holds_nothing(spark):
     assert KeyFilter.of(keys.where("id < 0"), ["id"]).absent(keys).count() == 100_000
 
 
+def test_a_filter_too_large_to_broadcast_shuffles_only_the_rows_of_absent_keys(spark, as_if_huge):
+    rows = spark.range(50_000).selectExpr("id", "repeat(string(id), 9) AS payload")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}):
+        absent = KeyFilter.of(rows.where("id >= 500"), ["id"]).absent(rows)
+        found = [row.id for row in absent.collect()]
+        assert 490 <= len(found) <= shuffled_rows(absent, "payload") < 1000 and max(found) < 500
+
+
 def test_quantiles_are_near_their_ranks(spark, data):
     groups = defaultdict(list)
     for side, table in SIDES.items():
