@@ -2,18 +2,47 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# How a member of each kind begins once its strings are tagged.
+TEXT, OBJECT = "s", "{"
+
 _STANDARD = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def parse_object(text: Column, members: str) -> Column:
+def last_members(text: Column, kinds: Mapping[str, str]) -> Column:
+    """A struct with the last member of each name, or null unless the text is one complete JSON object.
+
+    A member is null unless it is of the wanted kind: :data:`TEXT`, or :data:`OBJECT`, which comes as its
+    JSON text. Read with its own type, a last member that doesn't fit would leave an earlier one in
+    place, so all are read as strings. A second reading, with a tag opening each string, tells the kinds apart.
+    """
+    values = _parse_object(text, ", ".join(f"{name}: string" for name in kinds))
+    tagged = F.regexp_replace(text, r'"((?:[^"\\]++|\\.)*+")', f'"{TEXT}$1')
+    shapes = F.from_json(tagged, ", ".join(f"{TEXT}{name} string" for name in kinds), _STANDARD)
+
+    def fitting(value: Column, shape: Column) -> Column:
+        members = [F.when(shape[TEXT + name].startswith(kind), value[name]).alias(name) for name, kind in kinds.items()]
+        return F.when(value.isNotNull(), F.struct(*members))
+
+    return F.zip_with(F.array(values), F.array(shapes), fitting)[0]
+
+
+def object_values(text: Column) -> Column:
+    """The members of a JSON object as a map to variants, with the last of each repeated name."""
+    parsed = F.array(F.from_json(text, "map<string, variant>", _STANDARD))
+    return F.transform(parsed, lambda members: F.map_from_entries(_last_entries(members)))[0]
+
+
+def _parse_object(text: Column, members: str) -> Column:
     """A struct of the members, given as DDL, or null unless the text is one complete JSON object.
 
     ``from_json`` ignores whatever follows the first value. So the text is parsed as the first element
     of an array whose second is a seal, a hash of the text, which can only be found in that place if
-    the text is exactly one value. Declare members as ``variant`` to check their types afterwards.
+    the text is exactly one value.
     """
     seal = F.md5(text)
     sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":"'), seal, F.lit('"}]'))
@@ -22,11 +51,6 @@ def parse_object(text: Column, members: str) -> Column:
     return F.get(F.flatten(intact), 0)
 
 
-def json_text(value: Column) -> Column:
-    """A variant's text, or null if it isn't a JSON string."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
-
-
 def json_boolean(value: Column) -> Column:
     """A variant's truth value, or null if it isn't ``true`` or ``false``."""
     return F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast("boolean"))
@@ -37,7 +61,7 @@ def json_integer(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
 
 
-def last_entries(members: Column) -> Column:
+def _last_entries(members: Column) -> Column:
     """The ``key`` and ``value`` entries of a parsed object, keeping the last of each repeated name."""
     entries, names = F.map_entries(members), F.map_keys(members)
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.functions.columns import first_name_where, widened
-from tableferry.functions.strict_json import json_boolean, json_integer, json_text, last_entries, parse_object
+from tableferry.functions.strict_json import OBJECT, TEXT, json_boolean, json_integer, last_members, object_values
 
 FILE_KEY = ("worker_id", "file_name")
 
@@ -15,8 +15,7 @@ COUNT_NAMES = ("source_count", "target_count", "diff")
 JSON_NAME = ("validation_report_", ".json")
 CSV_NAME = ("validation_counts_", ".csv")
 
-_COUNTS_MEMBER = "counts: struct<source_count: variant, target_count: variant, diff: variant>"
-_REPORT_MEMBERS = f"run_id: variant, nulls: map<string, variant>, schema_match: map<string, variant>, {_COUNTS_MEMBER}"
+_REPORT_MEMBERS = {"run_id": TEXT, "nulls": OBJECT, "schema_match": OBJECT, "counts": OBJECT}
 
 _LINE_ENDS = r"(?:\r?\n)"
 _COUNTS_LINES = ["metric,value", *[f"{name},([+-]?[0-9]+)" for name in COUNT_NAMES]]
@@ -28,15 +27,7 @@ def parse_reports(report_files: DataFrame) -> DataFrame:
 
     A readable file is one complete object whose members all have the right JSON types.
     """
-    documents = _named(report_files, JSON_NAME).withColumn("raw", parse_object(F.col("body"), _REPORT_MEMBERS))
-    members = documents.withColumns(
-        {
-            "run_id": json_text(F.col("raw.run_id")),
-            "nulls": F.map_from_entries(last_entries(F.col("raw.nulls"))),
-            "schema_match": F.map_from_entries(last_entries(F.col("raw.schema_match"))),
-            "counts": _whole_counts([json_integer(F.col("raw.counts")[name]) for name in COUNT_NAMES]),
-        }
-    )
+    members = _json_members(report_files, _REPORT_MEMBERS)
     readable = (
         F.col("run_id").isNotNull()
         & F.col("counts").isNotNull()
@@ -69,10 +60,9 @@ def column_findings(parsed: DataFrame) -> DataFrame:
 def audit_pairs(report_files: DataFrame) -> DataFrame:
     """A ``verdict`` per worker and file ``stem`` on whether a run's two files exist, are whole and agree."""
     body = F.col("body")
-    json_counts = _whole_counts([json_integer(F.col("raw.counts")[name]) for name in COUNT_NAMES])
     csv_counts = _whole_counts([F.regexp_extract(body, _COUNTS_FILE, group).try_cast("bigint") for group in (1, 2, 3)])
-    documents = _named(report_files, JSON_NAME).withColumn("raw", parse_object(body, _COUNTS_MEMBER))
-    pairs = documents.select("worker_id", "stem", F.struct(json_counts.alias("counts")).alias("json")).join(
+    documents = _json_members(report_files, {"counts": OBJECT})
+    pairs = documents.select("worker_id", "stem", F.struct("counts").alias("json")).join(
         _named(report_files, CSV_NAME).select("worker_id", "stem", F.struct(csv_counts.alias("counts")).alias("csv")),
         ["worker_id", "stem"],
         "full",
@@ -92,6 +82,13 @@ def audit_pairs(report_files: DataFrame) -> DataFrame:
     return pairs.select("worker_id", "stem", verdict.alias("verdict"))
 
 
+def _json_members(report_files: DataFrame, kinds: dict[str, str]) -> DataFrame:
+    """The JSON files with a column for each member: text, a map to variants, or the typed ``counts``."""
+    documents = _named(report_files, JSON_NAME).select("*", F.inline_outer(F.array(last_members(F.col("body"), kinds))))
+    members = documents.withColumns({name: object_values(F.col(name)) for name in kinds if kinds[name] == OBJECT})
+    return members.withColumn("counts", _whole_counts([json_integer(F.col("counts")[name]) for name in COUNT_NAMES]))
+
+
 def _named(report_files: DataFrame, affixes: tuple[str, str]) -> DataFrame:
     """The files whose name has this beginning and end, with the ``stem`` between them."""
     prefix, suffix = affixes

@@ -30,6 +30,14 @@ def test_the_last_of_a_repeated_name_counts(spark, table):
     assert bag(imported) == bag([("2", "a", 7, False), ("2", "b", 1, None)])
 
 
+def test_a_last_member_of_the_wrong_type_makes_a_file_unreadable(spark, table):
+    endings = ['"nulls": 5', '"counts": 7', '"nulls": "{}"', '"schema_match": []', '"run_id": {}', '"counts": null']
+    mended = '{"nulls": 5, "counts": "\\"", ' + document()[1:]
+    bodies = report_files(spark, mended, *[f"{document()[:-1]}, {ending}}}" for ending in endings])
+    assert import_reports(bodies, table("history"), table("quarantine")) == 1
+    assert table("quarantine").read(spark).count() == len(endings)
+
+
 def test_lines_outside_any_entry_are_set_aside(spark, table):
     lines = [(1, 1, "stray"), (1, 1, "stray"), (1, 2, entry(0, "first")), (1, 3, "more"), (2, 4, "other worker")]
     frame = small_frame(spark, lines, "worker_id bigint, line_no bigint, line_text string")
