@@ -101,6 +101,12 @@ def test_spreading_by_a_key_keeps_its_rare_values_together(spark):
     assert spread(rows, 8, "key").select("key", F.spark_partition_id()).distinct().count() == 500
 
 
+def test_by_default_each_readers_rows_are_spread_by_the_first_integer_column(spark):
+    rows = spark.range(6000, numPartitions=2).selectExpr("string(id) AS text", "id % 101 AS first", "id")
+    places = spread(rows, 8).select("first", F.col("id") < 3000, F.spark_partition_id().alias("writer")).distinct()
+    assert (places.count(), places.select("writer").distinct().count()) == (2 * 101, 8)
+
+
 @pytest.mark.parametrize("partitions", [None, 1])
 def test_one_writer_needs_no_shuffle(spark, partitions):
     assert "Exchange" not in plan_of(spread(spark.range(10), partitions))
