@@ -4,16 +4,18 @@ The main jobs and the kinds of table are exported here; the analyses are in the
 """
 
 from tableferry.plans.chunks import migrate_by_ranges
-from tableferry.plans.loading import load_csv, seed_orders, upsert
-from tableferry.plans.migration import LiveCopy, migrate, migrate_all, migrate_new_rows
+from tableferry.plans.databases import migrate_schema
+from tableferry.plans.loading import load_csv, replay_change_log, seed_orders, upsert
+from tableferry.plans.migration import LiveCopy, migrate, migrate_all, migrate_gated, migrate_new_rows
 from tableferry.plans.reshaping import migrate_converted, migrate_evolving
 from tableferry.plans.validation import validate
 from tableferry.reports import ReportStore
 from tableferry.sources.catalog_table import CatalogTable
 from tableferry.sources.connector_table import ConnectorTable
-from tableferry.sources.file_table import FileTable, PartitionedTable
+from tableferry.sources.file_table import FileTable, PartitionedTable, VersionedTable
+from tableferry.sources.jdbc_schema import JdbcSchema
 from tableferry.sources.jdbc_table import JdbcTable
-from tableferry.sources.partitioning import KeyRanges, Months, Values
+from tableferry.sources.partitioning import KeyRanges, Months, Tiles, Values
 from tableferry.sources.table import FrameSource
 
 __all__ = [
@@ -21,20 +23,26 @@ __all__ = [
     "ConnectorTable",
     "FileTable",
     "FrameSource",
+    "JdbcSchema",
     "JdbcTable",
     "KeyRanges",
     "LiveCopy",
     "Months",
     "PartitionedTable",
     "ReportStore",
+    "Tiles",
     "Values",
+    "VersionedTable",
     "load_csv",
     "migrate",
     "migrate_all",
     "migrate_by_ranges",
     "migrate_converted",
     "migrate_evolving",
+    "migrate_gated",
     "migrate_new_rows",
+    "migrate_schema",
+    "replay_change_log",
     "seed_orders",
     "upsert",
     "validate",

@@ -29,6 +29,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     run_log.configure(flags.log_level, flags.log_file)
     # Noting the Python line behind every expression costs several calls to the JVM each.
     builder = SparkSession.builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
+    if flags.checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", flags.checkpoint_dir)
     with builder.appName("tableferry").getOrCreate() as spark:
         return run(spark, flags)
 
@@ -48,6 +50,7 @@ def build_parser() -> ArgumentParser:
     """The commands and their flags."""
     parser = ArgumentParser("tableferry", description=__doc__, formatter_class=RawDescriptionHelpFormatter)
     parser.add_argument("--connections", metavar="FILE", help="a TOML file of named connections")
+    parser.add_argument("--checkpoint-dir", metavar="FOLDER", help="needed unless Spark has a spark.checkpoint.dir")
     parser.add_argument("--log-level", default="INFO", type=str.upper, choices=["INFO", "WARNING", "ERROR"])
     parser.add_argument("--log-file", metavar="FILE", help="append the log to this file too")
     commands = Commands(parser)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.connections import Connections
 from tableferry.reports import ReportStore
+from tableferry.sources.jdbc_schema import JdbcSchema
 from tableferry.sources.table import Table
 
 
@@ -28,6 +29,11 @@ class Call:
         self.secrets.extend(table.secrets())
         return table.as_stored(self.spark)
 
+    def schema(self, locator: str) -> JdbcSchema:
+        """The database schema that a flag names."""
+        self.secrets.extend(self.connections.table(locator).secrets())
+        return self.connections.schema(locator)
+
     def optional_table(self, locator: str | None) -> Table | None:
         """Like :meth:`table`, for a flag that may be left out."""
         return self.table(locator) if locator else None
@@ -71,7 +77,7 @@ def add_report_flags(parser: ArgumentParser, needs_run_id: bool = False) -> None
     """The flags of a command that checks a target and saves a report."""
     parser.add_argument("--reports", metavar="FOLDER", required=True, help="where the report files go")
     parser.add_argument("--history", metavar="TABLE", help="add the report to this run history too")
-    parser.add_argument("--check-values", action="store_true", help="compare a checksum of each column")
+    parser.add_argument("--check-values", action="store_true", help="compare checksums of columns and whole rows")
     run_id_help = "give the same id again to resume" if needs_run_id else "by default the UTC start time"
     parser.add_argument("--run-id", required=needs_run_id, help=run_id_help)
 

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, BooleanOptionalAction, Namespace
+
+from pyspark.sql import DataFrame
 
 from tableferry.cli.command import Call, Commands, add_report_flags
 from tableferry.plans.chunks import CHUNKS, migrate_by_ranges
-from tableferry.plans.migration import PARTITIONS, migrate, migrate_all, migrate_new_rows
+from tableferry.plans.databases import migrate_schema
+from tableferry.plans.migration import PARTITIONS, migrate, migrate_all, migrate_gated, migrate_new_rows
 from tableferry.plans.repair import fill_gaps
 from tableferry.plans.reshaping import migrate_converted, migrate_evolving
 from tableferry.session import as_struct
 from tableferry.sources.file_table import FileTable, PartitionedTable
-from tableferry.sources.partitioning import KeyRanges, Months, Partitioning, Values
+from tableferry.sources.partitioning import KeyRanges, Months, Values
 from tableferry.sources.table import BATCH_SIZE, SAVE_MODES, Table
 
 
@@ -26,20 +29,27 @@ def register(commands: Commands) -> None:
     kind.add_argument("--new-rows-by", metavar="COLUMN", help="append only rows above the target's greatest value")
     kind.add_argument("--missing-by", nargs="+", metavar="COLUMN", help="append only rows whose key the target lacks")
     kind.add_argument("--evolve-schema", action="store_true", help="append, and add or widen the target's columns")
+    kind.add_argument("--gated", action="store_true", help="publish the copy as a new version only if it passes")
     layout = one.add_mutually_exclusive_group()
     layout.add_argument("--folder-per-month", metavar="COLUMN", help="store a target of files by a date's month")
     layout.add_argument("--folder-per-value", metavar="COLUMN", help="store it by a column such as _run_id")
+    layout.add_argument("--versioned", action="store_true", help="store it so that it can be read while it changes")
 
     many = commands.add("migrate-all", _migrate_all, "source_prefix", "target_prefix")
     many.add_argument("names", nargs="+", metavar="name", help="each follows the two prefixes, such as shop: and lake:")
     many.add_argument("--at-once", type=int, default=1, help="the tables copied side by side")
     _add_copy_flags(many)
 
+    whole = commands.add("migrate-schema", _migrate_schema, "source_schema", "target_schema")
+    whole.add_argument("--at-once", type=int, default=1, help="the tables copied side by side")
+    _add_copy_flags(whole)
+
     ranged = commands.add("migrate-ranges", _migrate_ranges, "source", "target")
     ranged.add_argument("--key", metavar="COLUMN", required=True, help="an integer column to cut a new target by")
     ranged.add_argument("--ranges", type=int, help="how many; by default as many as suit the source's size")
     ranged.add_argument("--chunks", type=int, default=CHUNKS, help="the parts in which the ranges are copied")
     ranged.add_argument("--ledger", metavar="TABLE", required=True, help="where finished chunks are noted")
+    ranged.add_argument("--indexed", action=BooleanOptionalAction, help="ask the source for each chunk")
     _add_dry_run_flag(ranged)
     add_report_flags(ranged, needs_run_id=True)
 
@@ -76,9 +86,13 @@ def _migrate(call: Call) -> bool:
     flags = call.flags
     source, target = call.sides()
     if flags.folder_per_month:
-        target = _partitioned(target, Months(flags.folder_per_month))
+        target = _of_files(target).partitioned(Months(flags.folder_per_month))
     elif flags.folder_per_value:
-        target = _partitioned(target, Values(flags.folder_per_value))
+        target = _of_files(target).partitioned(Values(flags.folder_per_value))
+    if flags.versioned or flags.gated:
+        if isinstance(target, PartitionedTable):
+            raise TypeError(f"{target.name} can't be stored both in partitions and in versions")
+        target = _of_files(target).versioned()
     job = (call.spark, source, target, call.reports())
     expected = as_struct(flags.expect) if flags.expect else None
     settings = {**_settings(flags), "spread_by": flags.spread_by, "expected_schema": expected}
@@ -89,6 +103,8 @@ def _migrate(call: Call) -> bool:
         saved = fill_gaps(*job, keys=flags.missing_by, **settings)
     elif flags.evolve_schema:
         saved = migrate_evolving(*job, **settings)
+    elif flags.gated:
+        saved = migrate_gated(*job, **settings)
     else:
         saved = migrate(*job, mode=flags.mode, **settings)
     return saved.report.passed
@@ -100,8 +116,18 @@ def _migrate_all(call: Call) -> bool:
     tables = {
         name: (call.table(flags.source_prefix + name), call.table(flags.target_prefix + name)) for name in flags.names
     }
-    outcomes = migrate_all(call.spark, tables, call.reports(), at_once=flags.at_once, **_settings(flags))
-    outcomes.show(len(tables), truncate=False)
+    return _all_passed(migrate_all(call.spark, tables, call.reports(), at_once=flags.at_once, **_settings(flags)))
+
+
+def _migrate_schema(call: Call) -> bool:
+    """Copy every table of a database schema, creating the target schema and its keyed tables as needed."""
+    flags = call.flags
+    job = (call.spark, call.schema(flags.source_schema), call.schema(flags.target_schema), call.reports())
+    return _all_passed(migrate_schema(*job, at_once=flags.at_once, **_settings(flags)).outcomes)
+
+
+def _all_passed(outcomes: DataFrame) -> bool:
+    outcomes.show(outcomes.count(), truncate=False)
     return outcomes.where(outcomes.outcome != "passed").isEmpty()
 
 
@@ -112,10 +138,10 @@ def _migrate_ranges(call: Call) -> bool:
     if flags.dry_run != "false":
         return migrate(call.spark, source, target, call.reports(), run_id=flags.run_id).report.passed
     if not isinstance(target, PartitionedTable):
-        target = _partitioned(target, KeyRanges.fitted_to(source.read(call.spark), flags.key, flags.ranges))
+        target = _of_files(target).partitioned(KeyRanges.fitted_to(source.read(call.spark), flags.key, flags.ranges))
     job = (call.spark, source, target, call.reports(), call.table(flags.ledger))
-    saved = migrate_by_ranges(*job, run_id=flags.run_id, chunks=flags.chunks, check_values=flags.check_values)
-    return saved.report.passed
+    settings = {name: getattr(flags, name) for name in ("run_id", "chunks", "check_values", "indexed")}
+    return migrate_by_ranges(*job, **settings).report.passed
 
 
 def _convert(call: Call) -> bool:
@@ -126,7 +152,7 @@ def _convert(call: Call) -> bool:
     return saved.report.passed and not set_aside
 
 
-def _partitioned(target: Table, partitioning: Partitioning) -> PartitionedTable:
+def _of_files(target: Table) -> FileTable:
     if not isinstance(target, FileTable):
         raise TypeError(f"{target.name} is not a table of files, so it can't be stored in folders")
-    return target.partitioned(partitioning)
+    return target

@@ -24,6 +24,7 @@ def register(commands: Commands) -> None:
     loading = commands.add("load", _load, "folder", "table")
     loading.add_argument("--columns", metavar="DDL", help="the files' columns, if they aren't those of orders")
     loading.add_argument("--keys", nargs="+", metavar="COLUMN", help="by default the first column")
+    loading.add_argument("--strip-bom", action="store_true", help="ignore a byte order mark before the header")
     policy = loading.add_mutually_exclusive_group()
     policy.add_argument("--refusals", metavar="TABLE", help="leave out files with a bad record and list them here")
     policy.add_argument("--quarantine", metavar="TABLE", help="set bad records aside here and load all others")
@@ -52,7 +53,7 @@ def _load(call: Call) -> bool:
     flags = call.flags
     fields = as_struct(flags.columns) if flags.columns else ORDER_FORMAT.fields
     required = [each.name for each in fields if not each.nullable] if flags.columns else ORDER_FORMAT.required
-    record_format = RecordFormat(fields, flags.keys or fields.names[:1], required)
+    record_format = RecordFormat(fields, flags.keys or fields.names[:1], required, flags.strip_bom)
     job = (call.spark, flags.folder, call.table(flags.table))
     if flags.quarantine:
         return not load_csv_with_quarantine(*job, call.table(flags.quarantine), record_format)

@@ -7,6 +7,7 @@ from tableferry.operators.audit import run_id_at
 from tableferry.plans import repair
 from tableferry.reports import utc_now
 from tableferry.sources.file_table import PartitionedTable
+from tableferry.sources.table import Table
 
 
 def register(commands: Commands) -> None:
@@ -20,6 +21,9 @@ def register(commands: Commands) -> None:
     for parser in (syncing, backfilling):
         parser.add_argument("--run-id", help="for the rows written; by default the UTC start time")
 
+    splitting = commands.add("split-ranges", _split_ranges, "target")
+    splitting.add_argument("--most-rows", type=int, required=True, help="divide the ranges that have more")
+
     undoing = commands.add("rollback", _roll_back, "target", "run_id")
     add_keys_flag(undoing)
     add_output_flag(undoing)
@@ -43,9 +47,13 @@ def _sync(call: Call) -> bool:
 def _backfill(call: Call) -> bool:
     """Copy again those folders of a partitioned target that differ from the source."""
     source, target = call.sides()
-    if not isinstance(target, PartitionedTable):
-        raise TypeError(f"{target.name} is not partitioned")
-    call.present(repair.backfill(call.spark, source, target, _run_id(call)))
+    call.present(repair.backfill(call.spark, source, _partitioned(target), _run_id(call)))
+    return True
+
+
+def _split_ranges(call: Call) -> bool:
+    """Divide the key ranges of a target that have grown too large to rewrite with each upsert."""
+    repair.split_large_ranges(call.spark, _partitioned(call.table(call.flags.target)), call.flags.most_rows)
     return True
 
 
@@ -55,5 +63,11 @@ def _roll_back(call: Call) -> bool:
     return True
 
 
+def _partitioned(target: Table) -> PartitionedTable:
+    if not isinstance(target, PartitionedTable):
+        raise TypeError(f"{target.name} is not partitioned")
+    return target
+
+
 def _run_id(call: Call) -> str:
     return call.flags.run_id or run_id_at(utc_now())

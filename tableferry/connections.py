@@ -24,6 +24,7 @@ from typing import Any
 from tableferry.sources.catalog_table import CatalogTable
 from tableferry.sources.connector_table import ConnectorTable
 from tableferry.sources.file_table import FileTable
+from tableferry.sources.jdbc_schema import JdbcSchema
 from tableferry.sources.jdbc_table import JdbcTable
 from tableferry.sources.table import Table
 
@@ -53,6 +54,14 @@ class Connections:
             raise ValueError(f"There is no connection named {connection}")
         return FileTable(locator)
 
+    def schema(self, locator: str) -> JdbcSchema:
+        """The database schema ``CONNECTION:NAME``."""
+        connection, _, name = locator.partition(":")
+        settings = _expanded(self.sections.get(connection, {}))
+        if "url" not in settings or not name:
+            raise ValueError(f"{locator} is not a database connection followed by a colon and a schema")
+        return JdbcSchema(settings.pop("url"), name, settings.pop("options", {}), settings)
+
 
 def _table_of(name: str, settings: dict[str, Any]) -> Table:
     if not name:

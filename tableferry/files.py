@@ -74,6 +74,15 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"Could not rename {path} to {new_path}")
 
 
+def move_data(spark: SparkSession, folder: str, new_folder: str) -> None:
+    """Move a folder's data files into another folder, merging subfolders that both have."""
+    for name in names_in(spark, folder):
+        if is_folder(spark, f"{new_folder}/{name}"):
+            move_data(spark, f"{folder}/{name}", f"{new_folder}/{name}")
+        elif not name.startswith(("_", ".")):
+            rename(spark, f"{folder}/{name}", f"{new_folder}/{name}")
+
+
 class OwnFolder:
     """A folder with a fresh, unique name: the only kind of path that the library removes."""
 

@@ -48,6 +48,15 @@ def floor_to(value: Column, width: Column | int) -> Column:
     return value - F.pmod(value, width)
 
 
+def count_below(ordered: Column, length: int, value: Column) -> Column:
+    """How many of a sorted array's ``length`` elements are less than the value, by binary search; 0 for null."""
+
+    def advance(below: Column, step: Column) -> Column:
+        return F.when(F.get(ordered, below + step - 1) < value, below + step).otherwise(below)
+
+    return F.aggregate(F.lit([2**bit for bit in reversed(range(length.bit_length()))]), F.lit(0), advance)
+
+
 def widened(value: Column | str) -> Column:
     """A bigint as a decimal, so that sums and products of two of them are exact."""
     return (F.col(value) if isinstance(value, str) else value).cast("decimal(19,0)")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
@@ -32,6 +34,11 @@ def row_hash(schema: StructType, seed: int = 0) -> Column:
     return F.xxhash64(*parts)
 
 
+def row_text(names: Iterable[str]) -> Column:
+    """The named columns as JSON, by which rows of any types, even with maps, can be compared."""
+    return F.to_json(F.struct(*map(column, names)), EXACT_JSON)
+
+
 def hash_pieces(schema: StructType, seed: int = 0) -> list[Column]:
     """:func:`row_hash` in 16-bit pieces, whose plain bigint sums are exact for up to 10**14 rows."""
     whole = row_hash(schema, seed)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tableferry.functions.columns import columns
 from tableferry.functions.times import MICROS_PER_DAY, MICROS_PER_SECOND, micros_between, moment
-from tableferry.operators.kpis import counts_differ, distinct_runs, real_runs
+from tableferry.operators.kpis import copying_runs, counts_differ, distinct_runs
 from tableferry.plans.migration import PARTITIONS
 from tableferry.scratch import materialize_observing
 from tableferry.sources.table import BATCH_SIZE
@@ -61,7 +61,7 @@ def predict_mismatches(history: DataFrame, cutoff: datetime) -> DataFrame:
     A logistic regression on size, settings and hour of the day. The risk is null unless the earlier
     runs show both outcomes.
     """
-    runs = _with_log_setup(distinct_runs(real_runs(history), *_SETUP, counts_differ().alias("mismatched")))
+    runs = _with_log_setup(distinct_runs(copying_runs(history), *_SETUP, counts_differ().alias("mismatched")))
     training, scored, labels = _split(runs.withColumn("label", F.col("mismatched").cast("double")), cutoff)
     if labels.low == labels.high:
         return scored.select("report_id", "mismatched", F.lit(None).cast("double").alias("risk"))

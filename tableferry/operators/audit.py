@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -13,6 +13,7 @@ from tableferry.operators.ordered import OrderedGroups, previous
 from tableferry.operators.upsert import last_per_key
 
 RUN_ID = "_run_id"
+COPIES_PER_LOT = 10_000
 
 
 def run_id_at(start: datetime) -> str:
@@ -20,6 +21,11 @@ def run_id_at(start: datetime) -> str:
     return f"{start:%Y%m%d%H%M%S}"
 
 
+def data_columns(names: Iterable[str]) -> list[str]:
+    """The names, without that of the audit column."""
+    return [name for name in names if name.lower() != RUN_ID]
+
+
 def stamp(rows: DataFrame, run_id: str) -> DataFrame:
     """Mark the rows as written by a run. A mark from an earlier migration is replaced."""
     return rows.withColumns({RUN_ID: F.lit(run_id)})
@@ -41,16 +47,22 @@ def row_versions(target: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def restamp_differences(source: DataFrame, target: DataFrame, run_id: str) -> DataFrame:
-    """The rows of a source with unique keys, each under the latest run that copied it exactly.
+    """The rows of a source, repeats included, each under the latest run that copied it exactly.
 
-    Rows that no run copied exactly get ``run_id``.
+    Rows that no run copied exactly get ``run_id``. Repeats are counted before the shuffle, and are
+    restored in lots that any task may take.
     """
-    values = columns(name for name in source.columns if name != RUN_ID)
-    both = source.select(*values, F.lit(None).alias(RUN_ID), F.lit(True).alias("_wanted")).unionByName(
-        target.select(*values, RUN_ID, F.lit(False).alias("_wanted"))
+    values = columns(data_columns(source.columns))
+    both = source.select(*values, F.lit(None).alias(RUN_ID), F.lit(1).alias("_copies")).unionByName(
+        target.select(*values, RUN_ID, F.lit(0).alias("_copies"))
     )
-    matched = both.groupBy(values).agg(F.max(RUN_ID).alias(RUN_ID), F.bool_or("_wanted").alias("_wanted"))
-    return matched.where("_wanted").select(*values, F.coalesce(RUN_ID, F.lit(run_id)).alias(RUN_ID))
+    latest = F.coalesce(F.max(RUN_ID), F.lit(run_id)).alias(RUN_ID)
+    matched, copies = both.groupBy(values).agg(latest, F.sum("_copies").alias("_copies")), F.col("_copies")
+    firsts = F.sequence(F.lit(1), copies, F.lit(COPIES_PER_LOT))
+    lots = matched.where(copies > 1).withColumn("_first", F.explode(firsts))
+    last = F.least(copies, F.col("_first") + (COPIES_PER_LOT - 1))
+    repeats = lots.repartition(*values, "_first").withColumn("_first", F.explode(F.sequence("_first", last)))
+    return matched.where(copies == 1).unionByName(repeats.drop("_first")).drop("_copies")
 
 
 def run_contributions(target: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -8,7 +8,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tableferry.functions.columns import column, sum_or_zero
 from tableferry.functions.hashing import hash_pieces
@@ -57,23 +57,34 @@ class Measures:
     nulls: Mapping[str, int] = field(default_factory=dict)
     types: Mapping[str, str] = field(default_factory=dict)
     checksums: Mapping[str, int] = field(default_factory=dict)
+    row_checksum: int | None = None
 
     @staticmethod
-    def aggregates(schema: StructType, check_values: bool = False) -> list[Column]:
-        """What to aggregate, or to observe in a write. ``check_values`` adds a checksum per column."""
-        if not check_values:
+    def aggregates(schema: StructType, checked: Sequence[str] = ()) -> list[Column]:
+        """What to aggregate, or to observe in a write.
+
+        Those ``checked`` columns that the schema has get a checksum each, and one together, which
+        also notices values that changed places between rows.
+        """
+        fields = [schema[name] for name in checked if name in schema.names]
+        if not fields:
             return counting(schema.names)
-        checksums = [F.xxhash64(*map(sum_or_zero, hash_pieces(StructType([each])))) for each in schema]
-        return [*counting(schema.names), F.array(*checksums).alias("checksum")]
+        each_alone = F.array(*[_checksum([each]) for each in fields])
+        return [*counting(schema.names), each_alone.alias("checksum"), _checksum(fields).alias("row_checksum")]
 
     @classmethod
-    def from_results(cls, schema: StructType, results: Mapping[str, Any]) -> Measures:
+    def from_results(cls, schema: StructType, results: Mapping[str, Any], checked: Sequence[str] = ()) -> Measures:
         """From the results of :meth:`aggregates`."""
-        nulls, checksums = (dict(zip(schema.names, results.get(name, ()))) for name in ("null_count", "checksum"))
-        return cls(results["row_count"], nulls, column_types(schema), checksums)
+        nulls = dict(zip(schema.names, results["null_count"]))
+        checksums = dict(zip([name for name in checked if name in schema.names], results.get("checksum", ())))
+        return cls(results["row_count"], nulls, column_types(schema), checksums, results.get("row_checksum"))
 
     @classmethod
-    def of(cls, rows: DataFrame, check_values: bool = False) -> Measures:
+    def of(cls, rows: DataFrame, checked: Sequence[str] = ()) -> Measures:
         """Scan the rows once."""
-        (results,) = rows.agg(*cls.aggregates(rows.schema, check_values)).collect()
-        return cls.from_results(rows.schema, results.asDict())
+        (results,) = rows.agg(*cls.aggregates(rows.schema, checked)).collect()
+        return cls.from_results(rows.schema, results.asDict(), checked)
+
+
+def _checksum(fields: list[StructField]) -> Column:
+    return F.xxhash64(*map(sum_or_zero, hash_pieces(StructType(fields))))

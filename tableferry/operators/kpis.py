@@ -21,10 +21,16 @@ def distinct_runs(history: DataFrame, *wanted: Column | str) -> DataFrame:
 
 
 def real_runs(history: DataFrame) -> DataFrame:
-    """The history without dry runs."""
+    """The runs that looked at their target: all but the dry ones."""
     return history.where(~F.col("dry_run"))
 
 
+def copying_runs(history: DataFrame) -> DataFrame:
+    """The real runs that were migrations. Only histories with the column ``check_only`` have any others."""
+    real = real_runs(history)
+    return real.where(~F.col("check_only").eqNullSafe(True)) if "check_only" in history.columns else real
+
+
 def counts_differ() -> Column:
     """Whether a run ended with unequal row counts."""
     return F.col("source_count") != F.col("target_count")
@@ -37,7 +43,7 @@ def run_failed() -> Column:
 
 def rows_migrated(history: DataFrame) -> DataFrame:
     """One row: the ``rows_migrated`` by all real ``runs``, and the ``tables_migrated``."""
-    return distinct_runs(real_runs(history), "rows_written").agg(
+    return distinct_runs(copying_runs(history), "rows_written").agg(
         sum_or_zero("rows_written").alias("rows_migrated"),
         F.count("*").alias("runs"),
         F.count_distinct("table_id").alias("tables_migrated"),
@@ -47,7 +53,7 @@ def rows_migrated(history: DataFrame) -> DataFrame:
 def rows_over_time(history: DataFrame) -> DataFrame:
     """Per ``run_day``: the real ``runs`` that started, their ``rows_migrated`` and the ``rows_to_date``."""
     days = (
-        distinct_runs(real_runs(history), "rows_written")
+        distinct_runs(copying_runs(history), "rows_written")
         .groupBy(F.col("run_ts").cast("date").alias("run_day"))
         .agg(F.count("*").alias("runs"), sum_or_zero("rows_written").alias("rows_migrated"))
     )

@@ -12,17 +12,22 @@ from pyspark.sql.types import StructType
 from tableferry.functions.casts import strict_cast
 from tableferry.functions.columns import first_name_where
 from tableferry.operators.skew import lookup
+from tableferry.operators.upsert import last_per_key
 
 DELIVERY_ORDER = ("file_id", "line_no")
 
 
 @dataclass(frozen=True)
 class RecordFormat:
-    """The columns of a delivery, its key, and the other columns that must have a value."""
+    """The columns of a delivery, its key, and the other columns that must have a value.
+
+    Header names must match exactly, so a byte order mark spoils the first unless ``strip_bom`` is set.
+    """
 
     fields: StructType
     keys: Sequence[str]
     required: Sequence[str] = ()
+    strip_bom: bool = False
 
 
 def convert(records: DataFrame, record_format: RecordFormat) -> DataFrame:
@@ -76,10 +81,13 @@ def commit_ledger(converted: DataFrame, file_ids: DataFrame, batch_size: int) ->
     return file_ids.join(progress, "file_id", "left").fillna(0, ["records", "committed"])
 
 
-def newly_committed(converted: DataFrame, ledger: DataFrame, earlier_ledger: DataFrame | None) -> DataFrame:
-    """The records that a ledger commits and an earlier one, if there is any, didn't."""
+def new_winners(
+    converted: DataFrame, ledger: DataFrame, earlier_ledger: DataFrame | None, keys: Sequence[str]
+) -> DataFrame:
+    """The typed columns of each key's last committed record, unless an earlier ledger had committed it already."""
     earlier = ledger.limit(0) if earlier_ledger is None else earlier_ledger
     done = earlier.select("file_id", F.col("committed").alias("done"))
     spans = ledger.join(done, "file_id", "left").select("file_id", "committed", F.zeroifnull("done").alias("done"))
-    records = lookup(converted, spans.where(F.col("committed") > F.col("done")), ["file_id"])
-    return records.where(F.col("record_no").between(F.col("done") + 1, F.col("committed"))).drop("done", "committed")
+    committed = lookup(converted, spans, ["file_id"]).where(F.col("record_no") <= F.col("committed"))
+    rows = committed.select(*DELIVERY_ORDER, (F.col("record_no") > F.col("done")).alias("_is_new"), "fields.*")
+    return last_per_key(rows, keys, DELIVERY_ORDER).where("_is_new").drop(*DELIVERY_ORDER, "_is_new")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tableferry.functions.columns import first_name_where, stack_rows, widened
 from tableferry.functions.times import MICROS_PER_SECOND, micros_between
-from tableferry.operators.kpis import RUN_ORDER, counts_differ, distinct_runs, real_runs, run_failed
+from tableferry.operators.kpis import RUN_ORDER, copying_runs, counts_differ, distinct_runs, real_runs, run_failed
 from tableferry.operators.ordered import OrderedGroups, latest, previous, recent, total
 from tableferry.operators.quantiles import exact_quantiles
 from tableferry.operators.skew import lookup
@@ -89,7 +89,7 @@ def concurrent_runs(history: DataFrame) -> DataFrame:
     ``overlap_count`` is the number of those others, and ``shares_run_id`` tells whether one of them
     stamped its rows with the same id.
     """
-    runs = distinct_runs(real_runs(history).where(F.col("saved_at") > F.col("run_ts")), "saved_at", "run_id")
+    runs = distinct_runs(copying_runs(history).where(F.col("saved_at") > F.col("run_ts")), "saved_at", "run_id")
     overlapping = materialize(_overlapping(runs, ["table_id"], history))
     twins = _overlapping(overlapping.drop("overlap_count"), ["table_id", "run_id"], overlapping)
     marked = overlapping.join(twins.select("report_id", F.lit(True).alias("shares_run_id")), "report_id", "left")

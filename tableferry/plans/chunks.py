@@ -2,29 +2,42 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from math import ceil
 from threading import Lock
+from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry.operators.audit import stamp
-from tableferry.operators.checks import Measures, column_types
+from tableferry.operators.checks import Measures
 from tableferry.plans.migration import refuse_self_copy
-from tableferry.plans.validation import conclude
+from tableferry.plans.validation import checked_columns, conclude
 from tableferry.reports import Report, ReportStore, Run, SavedReport
 from tableferry.run_log import ROWS_WRITTEN, log, logged_run
+from tableferry.scratch import materialize, scratch_scope
 from tableferry.session import small_frame
 from tableferry.sources.file_table import PartitionedTable
+from tableferry.sources.jdbc_table import JdbcTable
 from tableferry.sources.partitioning import NO_VALUE, KeyRanges
 from tableferry.sources.table import Source, Table
 
 LEDGER_SCHEMA = "run_id string, chunk string, rows_written bigint"
 CHUNKS = 16
 
+_CHUNK = "_chunk"
 
+
+class _Chunk(NamedTuple):
+    name: str
+    labels: list[str]
+    condition: Column
+
+
+@scratch_scope()
 def migrate_by_ranges(
     spark: SparkSession,
     source: Source,
@@ -36,6 +49,7 @@ def migrate_by_ranges(
     chunks: int = CHUNKS,
     at_once: int = 4,
     check_values: bool = False,
+    indexed: bool | None = None,
 ) -> SavedReport:
     """Overwrite a target that is stored by key ranges, ``at_once`` chunks at a time, and validate it.
 
@@ -43,8 +57,9 @@ def migrate_by_ranges(
     then noted in ``ledger``. Called again with the same ``run_id``, the job copies only the chunks not
     yet noted. For that, open the target with ``FileTable.as_stored``, which restores its bounds.
 
-    More ``chunks`` lose less work to a failure, but a source that is neither indexed nor sorted by the
-    key is scanned for each. It may be days until all are done, so the report compares both tables afresh.
+    A source that is ``indexed`` or sorted by the key, as database tables are taken to be, is asked for
+    each chunk, and counted afresh at the end. Any other is scanned once a call, however many ``chunks``
+    there are: its rows are counted, and those of unfinished chunks are set aside in a folder for each.
     """
     ranges = target.partitioning
     if not isinstance(ranges, KeyRanges):
@@ -52,34 +67,58 @@ def migrate_by_ranges(
     run = Run.start(source.name, run_id)
     with logged_run(source.name, source.secrets() + target.secrets()):
         refuse_self_copy(spark, source, target)
-        rows = source.read(spark)
-        stamped = stamp(rows, run_id)
+        schema = source.schema(spark)
+        checked = checked_columns(schema, check_values)
         target.recover(spark)
-        target.ensure(spark, stamped.schema)
+        target.ensure(spark, stamp(small_frame(spark, [], schema), run_id).schema)
         target.claim(spark)
         ledger.ensure(spark, LEDGER_SCHEMA)
         done = dict(ledger.read(spark).where(F.col("run_id") == run_id).select("chunk", "rows_written").collect())
-        ranges_per_chunk, ledger_lock = ceil(len(ranges.labels) / chunks), Lock()
-
-        def copy(first: int) -> int:
-            labels = ranges.labels[first : first + ranges_per_chunk]
-            chunk = f"{target.folder(labels[0]).name}..{labels[-1]}"
-            if chunk in done:
-                return done[chunk]
-            selected = stamped.where(ranges.holds(first, first + len(labels) - 1))
-            # The first chunk also renews the folder without rows, in which an empty table keeps its schema.
-            written = target.replace_partitions(selected, labels if first else [*labels, NO_VALUE])
+        planned, ledger_lock = _chunks_of(target, chunks), Lock()
+        unfinished = [chunk for chunk in planned if chunk.name not in done]
+        log.info("Writing target: %d chunks, %d done before", len(planned), len(planned) - len(unfinished))
+
+        if isinstance(source, JdbcTable) if indexed is None else indexed:
+            parts, sent = (source.read_where(spark, chunk.condition) for chunk in unfinished), None
+        else:
+            parts, sent = _set_aside(source.read(spark), unfinished, checked)
+
+        def copy(chunk: _Chunk, rows: DataFrame) -> None:
+            written = target.replace_partitions(stamp(rows, run_id), chunk.labels)
             with ledger_lock:
-                ledger.write(small_frame(spark, [(run_id, chunk, written)], LEDGER_SCHEMA), "append")
-            return written
+                ledger.write(small_frame(spark, [(run_id, chunk.name, written)], LEDGER_SCHEMA), "append")
+                done[chunk.name] = written
 
-        starts = range(0, len(ranges.labels), ranges_per_chunk)
-        log.info("Writing target: %d chunks, %d done before", len(starts), len(done))
         with ThreadPoolExecutor(at_once) as pool:
-            copies = [pool.submit(inheritable_thread_target(spark)(copy), first) for first in starts]
-        rows_written = sum(each.result() for each in copies)
+            copies = [pool.submit(inheritable_thread_target(spark)(copy), *each) for each in zip(unfinished, parts)]
+        for each in copies:
+            each.result()
+        rows_written = sum(done[chunk.name] for chunk in planned)
         log.info("%s: %d", ROWS_WRITTEN, rows_written)
 
         log.info("Validating")
-        sent, arrived = (Measures.of(side, check_values) for side in (rows, target.read(spark)))
-        return conclude(spark, Report(run, column_types(rows.schema), sent, arrived, rows_written), reports)
+        sent = sent or source.measure(spark, F.lit(True), checked)
+        arrived = target.measure(spark, F.lit(True), checked)
+        return conclude(spark, Report(run, sent.types, sent, arrived, rows_written), reports)
+
+
+def _chunks_of(target: PartitionedTable, chunks: int) -> list[_Chunk]:
+    ranges, planned = target.partitioning, []
+    ranges_per_chunk = ceil(len(ranges.labels) / chunks)
+    for first in range(0, len(ranges.labels), ranges_per_chunk):
+        labels = ranges.labels[first : first + ranges_per_chunk]
+        name, condition = f"{target.folder(labels[0]).name}..{labels[-1]}", ranges.holds(first, first + len(labels) - 1)
+        # The first chunk also renews the folder without rows, in which an empty table keeps its schema.
+        planned.append(_Chunk(name, labels if first else [*labels, NO_VALUE], condition))
+    return planned
+
+
+def _set_aside(rows: DataFrame, chunks: Sequence[_Chunk], checked: Sequence[str]) -> tuple[list[DataFrame], Measures]:
+    """The stored rows of each chunk, and the measures of all rows, from one scan."""
+    if not chunks:
+        return [], Measures.of(rows, checked)
+    observation, number = Observation(), F.coalesce(*[F.when(chunk.condition, at) for at, chunk in enumerate(chunks)])
+    numbered = rows.observe(observation, *Measures.aggregates(rows.schema, checked)).withColumn(_CHUNK, number)
+    stored = materialize(numbered.dropna(subset=_CHUNK), partition_by=[_CHUNK])
+    parts = [stored.where(F.col(_CHUNK) == at).drop(_CHUNK) for at in range(len(chunks))]
+    return parts, Measures.from_results(rows.schema, observation.get, checked)

@@ -14,11 +14,12 @@ from tableferry.operators.audit import RUN_ID, run_id_at, stamp
 from tableferry.operators.checks import ExpectedSchema, Measures, column_types
 from tableferry.operators.skew import spread
 from tableferry.operators.upsert import has_key, last_per_key, overlay
-from tableferry.plans.validation import conclude
+from tableferry.plans.validation import checked_columns, conclude
 from tableferry.reports import Report, ReportStore, Run, SavedReport, utc_now
 from tableferry.run_log import ROWS_WRITTEN, log, logged_run
 from tableferry.scratch import materialize
 from tableferry.session import small_frame
+from tableferry.sources.file_table import VersionedTable
 from tableferry.sources.table import BATCH_SIZE, FrameSource, Source, Table
 
 PARTITIONS = 8
@@ -38,6 +39,7 @@ def migrate(
     where: Column | None = None,
     expected_schema: ExpectedSchema | None = None,
     check_values: bool = False,
+    check_nulls: bool = False,
     run_id: str | None = None,
 ) -> SavedReport:
     """Copy a source to a target under a run id, check what arrived and save the report.
@@ -53,29 +55,46 @@ def migrate(
     :param spread_by: The column to share the rows out by; see :func:`~tableferry.operators.skew.spread`.
     :param where: Copy only the rows that meet this condition. It is pushed down to the source.
     :param expected_schema: The columns and types that the target should have; by default the source's.
-    :param check_values: Also compare a checksum of each column. It takes no further scan.
+    :param check_values: Also compare a checksum of each column and of whole rows. It takes no further scan.
+    :param check_nulls: Fail the report if a column has another number of nulls in the target.
     :param run_id: By default the UTC start time as ``yyyyMMddHHmmss``.
     """
     run = Run.start(source.name, run_id, dry_run=dry_run is not False, partitions=partitions, batch_size=batch_size)
     selected = F.lit(True) if where is None else where
     with logged_run(source.name, source.secrets() + target.secrets()):
         refuse_self_copy(spark, source, target)
-        rows = source.read(spark).where(selected)
-        expected = column_types(rows.schema if expected_schema is None else expected_schema)
-
         log.info("Stamping rows: run_id=%s", run.run_id)
         log.info("Writing target: dry_run=%s", run.dry_run)
         if run.dry_run:
-            sent, written = Measures.of(rows), 0
+            sent, written = source.measure(spark, selected), 0
         else:
-            sent, written = _send(rows, target, run, mode, spread_by, check_values)
+            sent, written = _send(source.read_where(spark, selected), target, run, mode, spread_by, check_values)
         log.info("Source rows: %d", sent.rows)
         log.info("%s: %d", ROWS_WRITTEN, written)
 
         log.info("Validating")
         ours = (F.col(RUN_ID) == run.run_id) & selected if mode == "append" else F.lit(True)
-        arrived = Measures() if run.dry_run else Measures.of(target.read(spark).where(ours), check_values)
-        return conclude(spark, Report(run, expected, sent, arrived, written), reports)
+        arrived = Measures() if run.dry_run else target.measure(spark, ours, list(sent.checksums))
+        expected = column_types(sent.types if expected_schema is None else expected_schema)
+        return conclude(spark, Report(run, expected, sent, arrived, written, check_nulls), reports)
+
+
+def migrate_gated(
+    spark: SparkSession, source: Source, target: VersionedTable, reports: ReportStore, **settings
+) -> SavedReport:
+    """Overwrite the target only with a copy that has passed the checks, null counts included.
+
+    The copy is written and read back as a draft that readers don't see, and is then published in one
+    step. One that fails is withheld, with its reports saved and no error. ``settings`` go to :func:`migrate`.
+    """
+    refuse_self_copy(spark, source, target)
+    draft = target.draft(spark)
+    saved = migrate(spark, source, draft, reports, mode="overwrite", check_nulls=True, **settings)
+    if not saved.report.passed:
+        log.warning("Copy withheld: %s", draft.name)
+    elif not saved.report.run.dry_run:
+        target.publish(spark, draft)
+    return saved
 
 
 def refuse_self_copy(spark: SparkSession, source: Source, target: Table) -> None:
@@ -88,13 +107,13 @@ def _send(
     rows: DataFrame, target: Table, run: Run, mode: str, spread_by: str | None, check_values: bool
 ) -> tuple[Measures, int]:
     """Write the stamped rows and measure them on the way, or afterwards if that saw other rows than were written."""
-    observation = Observation()
-    measuring = Measures.aggregates(rows.schema, check_values)
+    observation, checked = Observation(), checked_columns(rows.schema, check_values)
+    measuring = Measures.aggregates(rows.schema, checked)
     observed = spread(rows, run.partitions, spread_by).observe(observation, *measuring)
     written = target.write(stamp(observed, run.run_id), mode, run.batch_size)
     if written.skipped or observation.get["row_count"] != written.rows:
-        return Measures.of(rows, check_values), written.rows
-    return Measures.from_results(rows.schema, observation.get), written.rows
+        return Measures.of(rows, checked), written.rows
+    return Measures.from_results(rows.schema, observation.get, checked), written.rows
 
 
 def migrate_new_rows(
@@ -151,6 +170,8 @@ class LiveCopy:
     is scanned once, and afterwards the log is cut at its latest entry. Every change that the scan can
     have seen lies before that cut, so replaying the log over the scan gives exactly the table as of
     the cut. Changes that were applied before the scan began may be dropped from the log.
+
+    The source must stay readable while it changes: a database table or a ``VersionedTable``.
     """
 
     def __init__(self, spark: SparkSession, source: Source):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from tableferry.functions.columns import columns
 from tableferry.operators.audit import RUN_ID, current_rows, restamp_differences, rollback_effects, stamp
 from tableferry.operators.checksums import compare_checksums
 from tableferry.operators.reconcile import change_log
+from tableferry.operators.sketches import split_bounds
 from tableferry.operators.upsert import DELETED
 from tableferry.plans.migration import migrate
 from tableferry.reports import ReportStore, SavedReport
@@ -18,6 +20,7 @@ from tableferry.run_log import log
 from tableferry.scratch import materialize, scratch_scope
 from tableferry.session import small_frame
 from tableferry.sources.file_table import PartitionedTable
+from tableferry.sources.partitioning import KeyRanges
 from tableferry.sources.table import FrameSource, Source, Table
 
 
@@ -27,10 +30,11 @@ def deduplicate(spark: SparkSession, target: Table, keys: Sequence[str]) -> None
 
 
 def synchronize(spark: SparkSession, source: Source, target: Table, run_id: str) -> None:
-    """Make the target equal a source with unique keys. Rows that were right keep their run id."""
+    """Make the target equal the source, repeated rows included. Rows that were right keep their run id."""
     target.rewrite(restamp_differences(source.read(spark), target.read(spark), run_id))
 
 
+@scratch_scope()
 def apply_changes(spark: SparkSession, source: Source, target: Table, keys: Sequence[str], run_id: str) -> None:
     """Insert, replace and delete only the keys whose current target row differs from the source.
 
@@ -39,7 +43,7 @@ def apply_changes(spark: SparkSession, source: Source, target: Table, keys: Sequ
     """
     needed = change_log(source.read(spark), target.read(spark), keys)
     changes = needed.withColumn(DELETED, F.col("change") == "delete").drop("change")
-    target.merge(stamp(changes, run_id), keys)
+    target.merge(materialize(stamp(changes, run_id)), keys)
 
 
 @scratch_scope()
@@ -91,3 +95,21 @@ def backfill(spark: SparkSession, source: Source, target: PartitionedTable, run_
         for partition, wanted, before, agrees, *_ in compared
     ]
     return small_frame(spark, outcome, "partition string, action string, rows_before bigint, rows_after bigint")
+
+
+def split_large_ranges(spark: SparkSession, table: PartitionedTable, most_rows: int) -> PartitionedTable:
+    """Divide the key ranges that have outgrown ``most_rows`` into ranges of half that, and return the table so stored.
+
+    New ids pile up in the last range, which every upsert of them rewrites. Other ranges' files stay as they are.
+    """
+    ranges = table.partitioning
+    if not isinstance(ranges, KeyRanges):
+        raise TypeError(f"{table.name} is not stored by key ranges")
+    table.recover(spark)
+    large = table.read(spark).groupBy(ranges.label).count().where(F.col("count") > most_rows).collect()
+    finer = ranges
+    for label, rows in large:
+        cuts = split_bounds(table.read_partitions(spark, [label]), ranges.source_column, ceil(2 * rows / most_rows))
+        finer = finer.with_splits(cut.upper_bound for cut in cuts.collect())
+    log.info("Key ranges added: %d in %s", len(finer.splits) - len(ranges.splits), table.name)
+    return table if finer == ranges else table.refined(spark, finer)

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tableferry import files
+from tableferry.operators.audit import data_columns
 from tableferry.operators.checks import ExpectedSchema, Measures, column_types
 from tableferry.reports import Counts, Report, ReportStore, Run, SavedReport
 from tableferry.run_log import log, logged_run
@@ -24,15 +27,22 @@ def validate(
     """Check counts, nulls and schema with one scan of each side, and save the report.
 
     The expected schema defaults to the source's. An absent target has no rows and no columns.
-    ``check_values`` also compares a checksum of each column, in the same scans.
+    ``check_values`` also compares a checksum of each column, in the same scans. The history marks
+    the run as ``check_only``, so the dashboard doesn't count it as a migration.
     """
-    run = Run.start(source.name, run_id)
+    run = Run.start(source.name, run_id, check_only=True)
     with logged_run(source.name, source.secrets() + target.secrets()):
-        rows = source.read(spark)
-        expected = column_types(rows.schema if expected_schema is None else expected_schema)
+        schema, everything = source.schema(spark), F.lit(True)
+        expected = column_types(schema if expected_schema is None else expected_schema)
+        checked = checked_columns(schema, check_values)
         log.info("Validating")
-        arrived = Measures.of(target.read(spark), check_values) if target.exists(spark) else Measures()
-        return conclude(spark, Report(run, expected, Measures.of(rows, check_values), arrived), reports)
+        arrived = target.measure(spark, everything, checked) if target.exists(spark) else Measures()
+        return conclude(spark, Report(run, expected, source.measure(spark, everything, checked), arrived), reports)
+
+
+def checked_columns(source_schema: StructType, check_values: bool) -> list[str]:
+    """The columns of which both sides take checksums."""
+    return data_columns(source_schema.names) if check_values else []
 
 
 def conclude(spark: SparkSession, report: Report, reports: ReportStore) -> SavedReport:

@@ -9,7 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tableferry.operators.checksums import repeated_groups
 from tableferry.operators.upsert import change_effects, count_effects
 from tableferry.orders import ORDER_COLUMNS, ORDER_KEY
-from tableferry.plans.loading import load_csv, load_csv_resumably, load_csv_with_quarantine, seed_orders, upsert
+from tableferry.plans.loading import (
+    load_csv,
+    load_csv_resumably,
+    load_csv_with_quarantine,
+    replay_change_log,
+    seed_orders,
+    upsert,
+)
 from tableferry.queries.rehearsal import Rehearsal, delivery_number, read, with_stored_line_numbers
 from tableferry.queries.shared_sql import ORDER_LIST, upserted_orders
 from tableferry.sources.catalog_table import CatalogTable
@@ -29,6 +36,25 @@ def upsert_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 UPSERTED_ORDERS_SQL = f"SELECT {ORDER_LIST} FROM {upserted_orders()}"
 
 
+def replay_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders, stored by id range, after replaying a log of inserts, updates and deletes."""
+    rehearsal, orders = Rehearsal(spark), read(spark, data_dir, "customer_orders")
+    table = rehearsal.copy(orders, "orders", KeyRanges.fitted_to(orders, "order_id"))
+    changes, rejects = read(spark, data_dir, "order_changes"), rehearsal.table("rejects")
+    replay_change_log(table, changes, ORDER_KEY, ["change_seq"], rejects, kind="change_kind")
+    return table.read(spark)
+
+
+REPLAYED_ORDERS_SQL = f"""
+SELECT {ORDER_LIST} FROM (
+    SELECT *, 'insert' AS kind FROM customer_orders
+    UNION ALL BY NAME
+    SELECT *, lower(trim(change_kind, ' ')) AS kind FROM order_changes)
+WHERE order_id IS NOT NULL AND kind IN ('insert', 'update', 'delete')
+QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY change_seq DESC NULLS LAST) = 1 AND kind <> 'delete'
+"""
+
+
 def upsert_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each load insert an order, change one, change nothing or are rejected."""
     orders, updates = read(spark, data_dir, "customer_orders"), read(spark, data_dir, "order_updates")

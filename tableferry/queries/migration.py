@@ -13,7 +13,7 @@ from tableferry.orders import ORDER_KEY
 from tableferry.plans.chunks import migrate_by_ranges
 from tableferry.plans.loading import upsert
 from tableferry.plans.migration import migrate, migrate_all, migrate_new_rows
-from tableferry.plans.reshaping import migrate_converted
+from tableferry.plans.reshaping import migrate_converted, migrate_evolving
 from tableferry.queries.rehearsal import EARLIER_RUN, THIS_RUN, Rehearsal, read, real_run, stored
 from tableferry.queries.shared_sql import NOTE_COLUMNS, ORDER_LIST, nulls_per_column, upserted_orders
 from tableferry.reports import ReportStore, read_report
@@ -152,6 +152,19 @@ SELECT {ORDER_LIST}, if(misfits = '', '{THIS_RUN}', NULL) AS _run_id, nullif(mis
 """
 
 
+def append_evolved_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The warehouse's orders after appending a later state of the source, with added, dropped and wider columns."""
+    rehearsal = Rehearsal(spark)
+    target = rehearsal.copy(read(spark, data_dir, "warehouse_orders"), "target")
+    migrate_evolving(spark, stored(data_dir, "evolved_orders"), target, rehearsal.reports, **real_run(spark))
+    return target.read(spark)
+
+
+WIDENED_TARGET_SQL = f"""
+SELECT * FROM warehouse_orders UNION ALL BY NAME SELECT *, '{THIS_RUN}' AS _run_id FROM evolved_orders
+"""
+
+
 def migrate_in_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overwrite the warehouse's orders in four chunks of ids, so that a restart needn't begin anew."""
     rehearsal, source = Rehearsal(spark), stored(data_dir, "customer_orders")

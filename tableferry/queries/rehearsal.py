@@ -15,7 +15,7 @@ from tableferry.plans.migration import PARTITIONS
 from tableferry.reports import ReportStore
 from tableferry.scratch import shared_root
 from tableferry.session import cores, unless_set
-from tableferry.sources.file_table import FileTable, PartitionedTable
+from tableferry.sources.file_table import FileTable, PartitionedTable, VersionedTable
 from tableferry.sources.partitioning import Partitioning
 from tableferry.sources.text_files import by_number
 from tableferry.streaming.runner import BatchTable, StreamRunner
@@ -79,6 +79,12 @@ class Rehearsal:
         table.write(rows)
         return table
 
+    def versioned_copy(self, rows: DataFrame, name: str) -> VersionedTable:
+        """Like :meth:`copy`, for a table that is read while it changes."""
+        table = VersionedTable(self.path(name))
+        table.write(rows)
+        return table
+
     def deliver(self, lines: DataFrame) -> str:
         """Write ``file_id``, ``line_no`` and ``line_text`` out as files, and return their folder."""
         _write_files(lines, self.path("deliveries"), ["file_id"])

@@ -15,7 +15,7 @@ from tableferry.queries.worker_files import LOG_ENTRIES
 from tableferry.sources.partitioning import KeyRanges
 from tableferry.streaming.ingest import LAST_SEQUENCE, copy_stream, intake_csv, upsert_stream
 from tableferry.streaming.monitors import monitor_arrivals, monitor_nulls, monitor_tables
-from tableferry.streaming.stalls import monitor_stalls
+from tableferry.streaming.stalls import PAGE_TILES, STALL_TILES, monitor_stalls
 
 
 def stream_migrate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,8 +116,9 @@ FROM (SELECT order_id, {SIDE_ROWS} FROM {BOTH_SIDES} GROUP BY order_id) WHERE so
 def stream_stalled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points at which runs fell silent for over two minutes, kept current while log lines arrive."""
     rehearsal = Rehearsal(spark)
-    lines, stalls = rehearsal.stream(read(spark, data_dir, "app_log_lines"), "lines"), rehearsal.table("stalls")
-    rehearsal.replay(partial(monitor_stalls, lines, stalls, rehearsal.table("pages")))
+    lines = rehearsal.stream(read(spark, data_dir, "app_log_lines"), "lines")
+    stalls, pages = rehearsal.table("stalls", STALL_TILES), rehearsal.table("pages", PAGE_TILES)
+    rehearsal.replay(partial(monitor_stalls, lines, stalls, pages))
     return stalls.read(spark)
 
 

@@ -14,9 +14,10 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tableferry import files
-from tableferry.operators.audit import RUN_ID, run_id_at
+from tableferry.operators.audit import data_columns, run_id_at
 from tableferry.operators.checks import Measures, match_schema
 from tableferry.session import small_frame
 from tableferry.sources.table import Table
@@ -25,7 +26,7 @@ HISTORY_SCHEMA = """
     report_id bigint, run_id string, table_id bigint, table_name string, run_ts timestamp_ntz,
     saved_at timestamp_ntz, dry_run boolean, num_partitions int, batch_size int, source_count bigint,
     target_count bigint, rows_written bigint,
-    column_checks array<struct<column_name: string, null_count: bigint, type_matches: boolean>>
+    column_checks array<struct<column_name: string, null_count: bigint, type_matches: boolean>>, check_only boolean
 """
 _DOCUMENT_SCHEMA = """
     run_id string, nulls map<string, bigint>, schema_match map<string, boolean>,
@@ -62,7 +63,7 @@ class Counts(NamedTuple):
 
 @dataclass(frozen=True)
 class Run:
-    """One execution of a job on one table."""
+    """One execution of a job on one table. One that is ``check_only`` compares the two sides and copies nothing."""
 
     run_id: str
     table_name: str
@@ -70,6 +71,7 @@ class Run:
     dry_run: bool = False
     partitions: int | None = None
     batch_size: int | None = None
+    check_only: bool = False
 
     @classmethod
     def start(cls, table_name: str, run_id: str | None = None, **settings) -> Run:
@@ -87,6 +89,7 @@ class Report:
     source: Measures
     target: Measures = field(default_factory=Measures)
     rows_written: int = 0
+    nulls_must_match: bool = False
 
     @property
     def counts(self) -> Counts:
@@ -106,19 +109,30 @@ class Report:
     @property
     def value_match(self) -> dict[str, bool]:
         """Per source column, whether the target holds the same values; empty unless they were checked."""
-        sent = self.source.checksums
-        return {name: sent[name] == self.target.checksums.get(name) for name in sent if name.lower() != RUN_ID}
+        return {name: checksum == self.target.checksums.get(name) for name, checksum in self.source.checksums.items()}
+
+    @property
+    def rows_match(self) -> bool | None:
+        """Whether the values also lie in the same rows; None unless they were checked."""
+        return None if self.source.row_checksum is None else self.source.row_checksum == self.target.row_checksum
+
+    @property
+    def null_mismatches(self) -> list[str]:
+        """The source's columns that have another number of nulls in the target; none in a dry run."""
+        compared = [] if self.run.dry_run else data_columns(self.source.nulls)
+        return [name for name in compared if self.source.nulls[name] != self.target.nulls.get(name)]
 
     @property
     def mismatches(self) -> list[str]:
-        """The columns whose type or values don't match."""
+        """The columns whose type or values don't match, or their nulls if those must."""
         verdicts = [*self.schema_match.items(), *self.value_match.items()]
-        return list(dict.fromkeys(name for name, matches in verdicts if not matches))
+        by_nulls = self.null_mismatches if self.nulls_must_match else []
+        return list(dict.fromkeys([*[name for name, matches in verdicts if not matches], *by_nulls]))
 
     @property
     def passed(self) -> bool:
-        """Whether all columns match and, unless the run is dry, the counts are equal."""
-        return not self.mismatches and (self.run.dry_run or self.counts.diff == 0)
+        """Whether all columns and rows match and, unless the run is dry, the counts are equal."""
+        return not self.mismatches and self.rows_match is not False and (self.run.dry_run or self.counts.diff == 0)
 
     def to_json(self) -> str:
         """The text of the JSON report."""
@@ -134,6 +148,7 @@ class Report:
             "source_schema_match": match_schema(self.source.types, self.expected),
             "target_nulls": self._expected_nulls(self.target),
             "value_match": self.value_match,
+            "rows_match": self.rows_match,
         }
         return json.dumps(document, indent=2)
 
@@ -165,9 +180,18 @@ class ReportStore:
             files.write_text(spark, saved.json_path, report.to_json())
             files.write_text(spark, saved.csv_path, report.counts.to_csv())
             if self.history is not None:
-                self.history.write(small_frame(spark, [_history_row(saved, saved_at)], HISTORY_SCHEMA), "append")
+                self._add_to_history(small_frame(spark, [_history_row(saved, saved_at)], HISTORY_SCHEMA))
             return saved
 
+    def _add_to_history(self, row: DataFrame) -> None:
+        """A history from before a column was introduced gains it first."""
+        spark = row.sparkSession
+        if self.history.exists(spark):
+            stored = self.history.schema(spark)
+            if new := [each for each in row.schema if each.name not in stored.names]:
+                self.history.widen(spark, StructType([*stored, *new]))
+        self.history.write(row, "append")
+
     def _free_paths(self, spark: SparkSession, run_id: str, saved_at: datetime) -> tuple[str, str]:
         stem = re.sub(r"[^\w.-]", "-", f"{run_id}_{saved_at:%Y%m%dT%H%M%SZ}")
         for attempt in count(1):
@@ -216,4 +240,4 @@ def _history_row(saved: SavedReport, saved_at: datetime) -> tuple:
     ]
     identity = (stable_id(saved.json_path), run.run_id, stable_id(run.table_name), run.table_name)
     settings = (run.dry_run, run.partitions, run.batch_size)
-    return (*identity, run.started_at, saved_at, *settings, *report.counts, report.rows_written, checks)
+    return (*identity, run.started_at, saved_at, *settings, *report.counts, report.rows_written, checks, run.check_only)

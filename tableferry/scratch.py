@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -26,13 +26,13 @@ def shared_root(spark: SparkSession) -> str:
     return f"{root.rstrip('/')}/tableferry"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute the rows once, store them as Parquet and return the stored copy.
 
     This cuts lineage and tells the optimizer the true size. The copy is removed at the end of the
     enclosing :func:`scratch_scope`, or else when the application ends.
     """
-    return _stored(rows, _scope.get())
+    return _stored(rows, _scope.get(), partition_by)
 
 
 def materialize_observing(rows: DataFrame, metric: Column) -> tuple[DataFrame, Any]:
@@ -59,13 +59,13 @@ def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
             folder.remove()
 
 
-def _stored(rows: DataFrame, scope: list[OwnFolder] | None) -> DataFrame:
+def _stored(rows: DataFrame, scope: list[OwnFolder] | None, partition_by: Sequence[str] = ()) -> DataFrame:
     spark = rows.sparkSession
     folder = OwnFolder(spark, shared_root(spark), "step")
     if scope is not None:
         scope.append(folder)
     with unless_set(spark, _FREE_SHUFFLES):
-        rows.write.parquet(folder.path)
+        rows.write.parquet(folder.path, partitionBy=list(partition_by))
     if scope is None:
         folder.remove_on_exit()
     return spark.read.schema(rows.schema).parquet(folder.path)

@@ -9,7 +9,7 @@ from hashlib import sha256
 from pyspark.sql import DataFrame, SparkSession
 
 from tableferry import files
-from tableferry.sources.database import finds_table
+from tableferry.sources.database import can_truncate, finds_table
 from tableferry.sources.table import BATCH_SIZE, SECRET_NAME, Table, Written
 
 
@@ -19,7 +19,9 @@ class ConnectorTable(Table):
 
     Connectors differ in how they spell their write settings. ``overwrite_options`` are added when
     overwriting, for a switch that truncates instead of dropping, and ``batch_size_option`` names the
-    option that takes the batch size.
+    option that takes the batch size. Many connectors overwrite by dropping the table with its
+    definition. So an existing table is only overwritten given such a switch, which is known for
+    ``jdbc``, or if ``may_drop`` allows the loss.
     """
 
     name: str
@@ -27,6 +29,7 @@ class ConnectorTable(Table):
     options: Mapping[str, str] = field(repr=False)
     overwrite_options: Mapping[str, str] = field(default_factory=dict)
     batch_size_option: str = "batchsize"
+    may_drop: bool = False
 
     def address(self, spark: SparkSession) -> str:
         if "path" in self.options:
@@ -39,6 +42,19 @@ class ConnectorTable(Table):
         written = super().write(rows, mode, batch_size)
         return written if written.rows or written.skipped else Written(rows.count())
 
+    def _write_copy(self, rows: DataFrame, copy: str) -> None:
+        """A rewrite that would be refused at its end is refused before it leaves a pending copy."""
+        self._truncation(rows.sparkSession)
+        super()._write_copy(rows, copy)
+
+    def _truncation(self, spark: SparkSession) -> Mapping[str, str]:
+        """The options that make an overwrite keep the definition."""
+        if self.overwrite_options or self.may_drop or not self._is_stored(spark):
+            return self.overwrite_options
+        if self.format == "jdbc" and can_truncate(spark, self.options["url"]):
+            return {"truncate": "true"}
+        raise ValueError(f"An overwrite may drop the definition of {self.name}; give overwrite_options or may_drop")
+
     def _is_stored(self, spark: SparkSession) -> bool:
         return finds_table(lambda: self._load(spark))
 
@@ -48,5 +64,5 @@ class ConnectorTable(Table):
     def _save(self, rows: DataFrame, mode: str, batch_size: int) -> None:
         options = {self.batch_size_option: batch_size, **self.options}
         if mode == "overwrite":
-            options.update(self.overwrite_options)
+            options.update(self._truncation(rows.sparkSession))
         rows.write.format(self.format).options(**options).mode(mode).save()

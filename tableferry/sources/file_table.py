@@ -1,9 +1,10 @@
-"""Tables stored as files: one folder, or one subfolder per partition."""
+"""Tables stored as files: one folder, one subfolder per partition, or one per version."""
 
 from __future__ import annotations
 
+import json
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, Observation, SparkSession
@@ -13,14 +14,17 @@ from pyspark.sql.types import StringType, StructType
 from tableferry import files
 from tableferry.functions.columns import column, columns
 from tableferry.operators.conversion import aligned
-from tableferry.scratch import materialize_observing, scratch_scope
 from tableferry.session import shuffle_partitions, small_frame
 from tableferry.sources.partitioning import NO_VALUE, Partitioning
-from tableferry.sources.table import Combine, Table
+from tableferry.sources.table import BATCH_SIZE, Combine, Table
 
 # Folders are hashed to at least this many partitions, so that few collide. Spark joins the small ones.
 FOLDER_SLOTS = 200
 PARTITIONING_FILE = "_partitioning.json"
+# Holds a numbered note for each later refinement of the partitioning.
+REFINEMENTS_FOLDER = "_refinements"
+# Holds one empty file, whose name is the number and the folder of the current version.
+POINTER_FOLDER = "_current"
 
 
 @dataclass(frozen=True)
@@ -39,7 +43,9 @@ class FileTable(Table):
         return files.qualified(spark, self.path)
 
     def as_stored(self, spark: SparkSession) -> FileTable:
-        """A :class:`PartitionedTable` if the folder was written as one; otherwise this table."""
+        """A :class:`PartitionedTable` or :class:`VersionedTable` if the folder was written as one; else this table."""
+        if files.is_folder(spark, self.path) and files.exists(spark, f"{self.path}/{POINTER_FOLDER}"):
+            return self.versioned()
         partitioning = self._stored_partitioning(spark)
         return self if partitioning is None else self.partitioned(partitioning)
 
@@ -47,14 +53,23 @@ class FileTable(Table):
         """The table at this path, to be written with a partitioning."""
         return PartitionedTable(self.path, self.format, self.options, partitioning=partitioning)
 
+    def versioned(self) -> VersionedTable:
+        """The table at this path, to be written in versions."""
+        return VersionedTable(self.path, self.format, self.options)
+
     def widen(self, spark: SparkSession, schema: StructType) -> None:
         """The files are written anew, so that any reader finds the same schema in all of them."""
         self.rewrite(aligned(self.read(spark), schema))
 
     def _stored_partitioning(self, spark: SparkSession) -> Partitioning | None:
         note = f"{self.path}/{PARTITIONING_FILE}"
-        is_noted = files.is_folder(spark, self.path) and files.exists(spark, note)
-        return Partitioning.from_json(files.read_text(spark, note)) if is_noted else None
+        if not (files.is_folder(spark, self.path) and files.exists(spark, note)):
+            return None
+        return Partitioning.from_json(files.read_text(spark, [note, *self._refinements(spark)][-1]))
+
+    def _refinements(self, spark: SparkSession) -> list[str]:
+        folder = f"{self.path}/{REFINEMENTS_FOLDER}"
+        return [f"{folder}/{name}" for name in files.names_in(spark, folder)]
 
     def _is_stored(self, spark: SparkSession) -> bool:
         return files.exists(spark, self.path)
@@ -74,6 +89,94 @@ class FileTable(Table):
     def _copies_folder(self, spark: SparkSession) -> str:
         return f"{self.path.rstrip('/')}.rewrite"
 
+    def _is_worth_patching(self, changes: DataFrame, keys: Sequence[str]) -> bool:
+        return True
+
+    def _write_copy(self, rows: DataFrame, copy: str) -> None:
+        """The safe copy has the table's own layout, so its files can be moved in and are written only once."""
+        replace(self, path=f"{copy}/rows")._save(self._arrange(rows), "errorifexists", BATCH_SIZE)
+        files.write_text(rows.sparkSession, f"{copy}/schema", rows.schema.json())
+
+    def _read_copy(self, spark: SparkSession, copy: str) -> DataFrame:
+        folders = [f"{copy}/rows", self.path] if files.exists(spark, f"{copy}/emptied") else [f"{copy}/rows"]
+        return self._reader(spark).schema(_copy_schema(spark, copy)).load(folders, recursiveFileLookup=True)
+
+    def _take_over(self, spark: SparkSession, copy: str) -> None:
+        if not files.exists(spark, f"{copy}/emptied"):
+            self._save(self._arrange(small_frame(spark, [], _copy_schema(spark, copy))), "overwrite", BATCH_SIZE)
+            files.write_text(spark, f"{copy}/emptied", "")
+        files.move_data(spark, f"{copy}/rows", self.path)
+        spark.catalog.refreshByPath(self.path)
+
+
+@dataclass(frozen=True)
+class VersionedTable(FileTable):
+    """A file table that can be read while it is overwritten, upserted into or repaired.
+
+    Each such change is written once, to a folder of its own, and becomes current when a pointer file
+    is renamed. A DataFrame keeps the version that it was read from. ``versions`` folders are used in
+    turn, so a scan can outlast one change fewer than that; after more it fails, and never mixes versions.
+    """
+
+    versions: int = field(default=3, kw_only=True)
+
+    def __post_init__(self) -> None:
+        if self.versions < 2:
+            raise ValueError("A versioned table needs at least two folders")
+
+    def versioned(self) -> VersionedTable:
+        return self
+
+    def draft(self, spark: SparkSession) -> FileTable:
+        """The table to overwrite with the next version. Readers don't see it before :meth:`publish`."""
+        if any(not name.startswith(("_", ".", "version-")) for name in files.names_in(spark, self.path)):
+            raise ValueError(f"{self.name} was not written in versions")
+        _, slot = self._pointer(spark) or (0, -1)
+        return self._slot((slot + 1) % self.versions)
+
+    def publish(self, spark: SparkSession, draft: FileTable) -> None:
+        """Make a finished draft the current version, in one step."""
+        pointer, slot = self._pointer(spark), int(draft.path.rpartition("-")[2])
+        if pointer is None:
+            files.write_text(spark, self._pointer_path(1, slot), "")
+        else:
+            files.rename(spark, self._pointer_path(*pointer), self._pointer_path(pointer[0] + 1, slot))
+
+    def rewrite(self, rows: DataFrame) -> None:
+        self._save(rows, "overwrite", BATCH_SIZE)
+
+    def _pointer(self, spark: SparkSession) -> tuple[int, int] | None:
+        """A store that renames by copying shows two pointers for a moment; the later one counts."""
+        names = files.names_in(spark, f"{self.path}/{POINTER_FOLDER}")
+        return max((tuple(map(int, name.split("-"))) for name in names), default=None)
+
+    def _pointer_path(self, version: int, slot: int) -> str:
+        return f"{self.path}/{POINTER_FOLDER}/{version}-{slot}"
+
+    def _slot(self, slot: int) -> FileTable:
+        return FileTable(f"{self.path}/version-{slot}", self.format, self.options)
+
+    def _current(self, spark: SparkSession) -> FileTable:
+        pointer = self._pointer(spark)
+        if pointer is None:
+            raise FileNotFoundError(f"{self.name} has no published version")
+        return self._slot(pointer[1])
+
+    def _is_stored(self, spark: SparkSession) -> bool:
+        return self._pointer(spark) is not None
+
+    def _load(self, spark: SparkSession) -> DataFrame:
+        return self._current(spark)._load(spark)
+
+    def _save(self, rows: DataFrame, mode: str, batch_size: int) -> None:
+        spark = rows.sparkSession
+        if mode == "append" and self._is_stored(spark):
+            self._current(spark)._save(rows, mode, batch_size)
+        else:
+            draft = self.draft(spark)
+            draft._save(rows, "overwrite", batch_size)
+            self.publish(spark, draft)
+
 
 @dataclass(frozen=True)
 class PartitionedTable(FileTable):
@@ -93,7 +196,7 @@ class PartitionedTable(FileTable):
             if all(name.startswith(f"{self.partitioning.name}=") for name in map(unquote, visible)):
                 files.write_text(spark, f"{self.path}/{PARTITIONING_FILE}", self.partitioning.to_json())
         stored = self._stored_partitioning(spark)
-        if stored is None or stored.name != self.partitioning.name:
+        if stored is None or stored.to_json() != self.partitioning.to_json():
             raise ValueError(f"{self.name} was not written with the partitioning {self.partitioning.name}")
 
     def folder(self, label: str) -> FileTable:
@@ -109,6 +212,7 @@ class PartitionedTable(FileTable):
         """Make ``rows``, which may be computed from the table, the contents of these folders, and count them."""
         if not labels:
             return 0
+        self.claim(rows.sparkSession)
         written, filled = self._save_partitions(self._arrange(rows), "overwrite", "dynamic")
         emptied = set(labels) - filled
         for folder in files.names_in(rows.sparkSession, self.path) if emptied else []:
@@ -116,13 +220,37 @@ class PartitionedTable(FileTable):
                 self._save_empty(rows, folder, "overwrite")
         return written
 
-    @scratch_scope()
+    def refined(self, spark: SparkSession, finer: Partitioning) -> PartitionedTable:
+        """Adopt a partitioning of the same name that divides some folders, and rewrite only those.
+
+        It is noted first, so the next write completes an interrupted change. Objects that still have the
+        old partitioning can read the table but refuse to change it.
+        """
+        if finer.name != self.partitioning.name:
+            raise ValueError(f"{finer.name} is no refinement of the partitioning {self.partitioning.name}")
+        self.recover(spark)
+        self.claim(spark)
+        note = f"{self.path}/{REFINEMENTS_FOLDER}/{len(self._refinements(spark)):06d}.pending"
+        files.write_text(spark, note, finer.to_json())
+        table = self.partitioned(finer)
+        table.recover(spark)
+        return table
+
+    def recover(self, spark: SparkSession) -> None:
+        super().recover(spark)
+        for note in self._refinements(spark):
+            if note.endswith(".pending"):
+                table = self.as_stored(spark)
+                stored_label, label = column(table.partitioning.name), table.partitioning.label
+                labels = table._labels_of(table._labelled(spark).where(stored_label != label))
+                table.replace_partitions(table.read_partitions(spark, labels), labels)
+                files.rename(spark, note, f"{note.removesuffix('.pending')}.json")
+
     def patch(self, changes: DataFrame, keys: Sequence[str], combine: Combine) -> None:
         spark = changes.sparkSession
         self.recover(spark)
-        changes, arriving = materialize_observing(changes, F.collect_set(self.partitioning.label))
-        touched = set(arriving)
-        if self.partitioning.source_column not in keys:
+        touched = set(changes.agg(F.collect_set(self.partitioning.label)).first()[0])
+        if not self.partitioning.columns <= set(keys):
             replaced = self._labelled(spark).join(changes.select(columns(keys)), list(keys), "semi")
             touched |= self._labels_of(replaced)
         self.replace_partitions(combine(self.read_partitions(spark, touched), changes, keys), touched)
@@ -176,3 +304,7 @@ class PartitionedTable(FileTable):
         """Store a file without rows, which keeps the schema readable when nothing else is left."""
         empty = small_frame(like.sparkSession, [], like.drop(self.partitioning.name).schema)
         self._writer(empty, mode).save(f"{self.path}/{folder}")
+
+
+def _copy_schema(spark: SparkSession, copy: str) -> StructType:
+    return StructType.fromJson(json.loads(files.read_text(spark, f"{copy}/schema")))

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import json
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from hashlib import sha256
 from math import ceil, sqrt
 from typing import ClassVar
@@ -13,7 +13,7 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.functions.columns import column, first_name_where
+from tableferry.functions.columns import column, count_below, first_name_where, floor_to
 from tableferry.functions.times import month_label
 from tableferry.operators.sketches import split_bounds
 
@@ -28,7 +28,7 @@ FEW_BOUNDS = 40
 
 @dataclass(frozen=True)
 class Partitioning(ABC):
-    """Sends each row to the folder ``name=label``, where the label depends on one column alone."""
+    """Sends each row to the folder ``name=label``, where the label depends on :attr:`columns` alone."""
 
     source_column: str
     # Up to this many tasks share a folder even before it is large, since one label may have most rows.
@@ -44,6 +44,11 @@ class Partitioning(ABC):
     def label(self) -> Column:
         """A row's folder, as text that is neither null nor empty."""
 
+    @property
+    def columns(self) -> set[str]:
+        """The columns that decide the label."""
+        return {self.source_column}
+
     def to_json(self) -> str:
         """The description that a table stores of its partitioning."""
         return json.dumps({"kind": type(self).__name__, **asdict(self)})
@@ -81,15 +86,42 @@ class Values(Partitioning):
         return F.when(text != "", text).otherwise(NO_VALUE)
 
 
+@dataclass(frozen=True)
+class Tiles(Partitioning):
+    """One folder per ``width`` values of an integer column and ``height`` values of a second one.
+
+    It suits tables that grow in two directions, such as logs by worker and line: old tiles are left alone.
+    """
+
+    width: int
+    second_column: str
+    height: int
+    lanes: ClassVar[int] = 1
+
+    @property
+    def name(self) -> str:
+        return f"{self.source_column}_{self.second_column}_tile"
+
+    @property
+    def columns(self) -> set[str]:
+        return {self.source_column, self.second_column}
+
+    @property
+    def label(self) -> Column:
+        corner = floor_to(column(self.source_column), self.width), floor_to(column(self.second_column), self.height)
+        return F.format_string("%s_%s", *corner)
+
+
 @dataclass(frozen=True)
 class KeyRanges(Partitioning):
     """One folder per range of an integer column. Nulls go to the first range, and the last is open.
 
     The folders' name holds a digest of the bounds, so a table can't be opened with other bounds than
-    it was written with.
+    it was written with. ``splits`` are bounds added later, which leave the other folders' labels as they are.
     """
 
     upper_bounds: Sequence[int]
+    splits: Sequence[int] = field(default_factory=list)
     lanes: ClassVar[int] = 1
 
     def __post_init__(self) -> None:
@@ -103,33 +135,34 @@ class KeyRanges(Partitioning):
         cuts = split_bounds(rows, key, ranges).collect() if ranges > 1 else []
         return cls(key, sorted({cut.upper_bound for cut in cuts}))
 
+    def with_splits(self, bounds: Iterable[int]) -> KeyRanges:
+        """The same ranges, divided further at these bounds."""
+        return replace(self, splits=sorted({*self.splits, *bounds} - {*self.upper_bounds}))
+
     @property
     def name(self) -> str:
-        return f"{self.source_column}_range_{sha256(self._bounds_as_json.encode()).hexdigest()[:8]}"
+        return f"{self.source_column}_range_{sha256(json.dumps(list(self.upper_bounds)).encode()).hexdigest()[:8]}"
 
     @property
     def label(self) -> Column:
-        if len(self.upper_bounds) <= FEW_BOUNDS:
+        if len(self._bounds) <= FEW_BOUNDS:
             return first_name_where({label: self.holds(0, number) for number, label in enumerate(self.labels)})
-        bounds = F.from_json(F.lit(self._bounds_as_json), "array<bigint>")
-        steps = F.lit([2**bit for bit in reversed(range(len(self.upper_bounds).bit_length()))])
-
-        def advance(below: Column, step: Column) -> Column:
-            return F.when(F.get(bounds, below + step - 1) < column(self.source_column), below + step).otherwise(below)
-
-        return F.concat(F.lit("r"), F.aggregate(steps, F.lit(0), advance))
+        bounds = F.from_json(F.lit(json.dumps(self._bounds)), "array<bigint>")
+        labels = F.from_json(F.lit(json.dumps(self.labels)), "array<string>")
+        return labels[count_below(bounds, len(self._bounds), column(self.source_column))]
 
     @property
     def labels(self) -> list[str]:
         """The labels of all ranges, in order."""
-        return [f"r{number}" for number in range(len(self.upper_bounds) + 1)]
+        original = {bound: f"r{number}" for number, bound in enumerate(self.upper_bounds)}
+        return [*[original.get(bound, f"s{bound}") for bound in self._bounds], f"r{len(original)}"]
 
     def holds(self, first: int, last: int) -> Column:
         """A plain comparison, which a source can evaluate itself, for the rows of ranges ``first`` to ``last``."""
-        key, bounds = column(self.source_column), self.upper_bounds
+        key, bounds = column(self.source_column), self._bounds
         up_to = key <= bounds[last] if last < len(bounds) else F.lit(True)
         return (key > bounds[first - 1]) & up_to if first else key.isNull() | up_to
 
     @property
-    def _bounds_as_json(self) -> str:
-        return json.dumps(list(self.upper_bounds))
+    def _bounds(self) -> list[int]:
+        return sorted([*self.upper_bounds, *self.splits])

@@ -17,14 +17,20 @@ from pyspark.sql.types import StructType
 from tableferry import files
 from tableferry.functions.casts import without_lengths
 from tableferry.functions.columns import columns
-from tableferry.operators.upsert import overlay, without_deletes
-from tableferry.scratch import materialize, scratch_scope, shared_root
+from tableferry.operators.checks import Measures
+from tableferry.operators.upsert import changed_keys, overlay, without_deletes
+from tableferry.scratch import shared_root
 from tableferry.session import as_struct, small_frame
 
 SAVE_MODES = ("errorifexists", "ignore", "append", "overwrite")
 BATCH_SIZE = 5_000
 SAMPLE_ROWS = 1_000
-SECRET_NAME = re.compile("password|pwd|secret|token|key", re.IGNORECASE)
+# The names of options that hold credentials. Most with "key" in them, such as "keyspace", don't.
+SECRET_NAME = re.compile(
+    r"pass(word|wd|phrase)|pwd|secret|token|credential|"
+    r"(^|access|account|api|auth|encryption|master|private)[._-]?key($|\W|_)",
+    re.IGNORECASE,
+)
 
 Combine = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 
@@ -49,6 +55,18 @@ class Source(ABC):
     def read(self, spark: SparkSession) -> DataFrame:
         """All rows, with the schema that the source reports."""
 
+    def read_where(self, spark: SparkSession, condition: Column) -> DataFrame:
+        """The rows that meet a condition, for a source that can plan its read for them."""
+        return self.read(spark).where(condition)
+
+    def measure(self, spark: SparkSession, condition: Column, checked: Sequence[str] = ()) -> Measures:
+        """Count the rows that meet a condition and their nulls, and take checksums of the ``checked`` columns."""
+        return Measures.of(self.read_where(spark, condition), checked)
+
+    def schema(self, spark: SparkSession) -> StructType:
+        """The columns and types, without reading any rows."""
+        return self.read(spark).schema
+
     def sample(self, spark: SparkSession, rows: int = SAMPLE_ROWS, order_by: Sequence[str] = ()) -> DataFrame:
         """Some rows to look at: whichever come first, or repeatably the first by ``order_by``."""
         everything = self.read(spark)
@@ -131,11 +149,7 @@ class Table(Source):
     def read(self, spark: SparkSession) -> DataFrame:
         """All rows. After an interrupted :meth:`rewrite` they come from its safe copy."""
         pending = self._pending_copy(spark)
-        return spark.read.parquet(f"{pending}/rows") if pending else self._load(spark)
-
-    def schema(self, spark: SparkSession) -> StructType:
-        """The table's columns and types, without reading any rows."""
-        return self.read(spark).schema
+        return self._read_copy(spark, pending) if pending else self._load(spark)
 
     def reads_from(self, spark: SparkSession, table: Table) -> bool:
         return _overlap(self.address(spark), table.address(spark))
@@ -175,19 +189,19 @@ class Table(Source):
 
         ``changes`` holds whole rows, at most one per key, and no null keys. A row deletes its key if it
         is true in an optional column ``_deleted``. An absent table is created, by ``definition`` if given.
+        The changes are read more than once, so store them first if they are costly or could differ.
         """
         spark = changes.sparkSession
-        if self.exists(spark):
-            self.patch(changes, keys, overlay)
-        else:
+        if not self.exists(spark):
             rows = without_deletes(changes)
             self.ensure(spark, definition or rows.schema, keys)
             self.write(rows, "append")
+        elif self._is_worth_patching(changes, keys):
+            self.patch(changes, keys, overlay)
 
-    @scratch_scope()
     def patch(self, changes: DataFrame, keys: Sequence[str], combine: Combine) -> None:
         """Store ``combine(stored rows, changes, keys)``, which may only affect the changes' keys."""
-        self.rewrite(combine(self.read(changes.sparkSession), materialize(changes), keys))
+        self.rewrite(combine(self.read(changes.sparkSession), changes, keys))
 
     def delete_rows(self, spark: SparkSession, condition: Column) -> None:
         """Take out the rows for which the condition is true."""
@@ -198,27 +212,41 @@ class Table(Source):
 
         An overwrite empties the table first, so the rows are written to a safe copy before it
         starts. A failure up to then changes nothing. After a later one, :meth:`read` serves the
-        copy and the next write, or :meth:`recover`, completes the overwrite.
+        copy and the next write, or :meth:`recover`, completes the overwrite, in any session.
         """
         spark = rows.sparkSession
         unfinished = self._pending_copy(spark)
         copy = files.OwnFolder(spark, self._copies_folder(spark), f"{len(self._copies(spark)):06d}")
-        rows.write.parquet(f"{copy.path}/rows")
+        self._write_copy(rows, copy.path)
         files.write_text(spark, f"{copy.path}/pending", self.name)
         if unfinished:
             files.rename(spark, f"{unfinished}/pending", f"{unfinished}/done")
-        self._publish(spark.read.schema(rows.schema).parquet(f"{copy.path}/rows"), copy.path)
+        self._publish(spark, copy.path)
         copy.remove()
 
     def recover(self, spark: SparkSession) -> None:
         """Complete an interrupted :meth:`rewrite`, if there is one. Its copy is kept, marked done."""
         pending = self._pending_copy(spark)
         if pending:
-            self._publish(spark.read.parquet(f"{pending}/rows"), pending)
+            self._publish(spark, pending)
+
+    def _is_worth_patching(self, changes: DataFrame, keys: Sequence[str]) -> bool:
+        """A rewrite through a connector writes all rows twice, so first see if anything would change."""
+        self.recover(changes.sparkSession)
+        return not changed_keys(self.read(changes.sparkSession), changes, keys).isEmpty()
+
+    def _publish(self, spark: SparkSession, copy: str) -> None:
+        self._take_over(spark, copy)
+        files.rename(spark, f"{copy}/pending", f"{copy}/done")
+
+    def _write_copy(self, rows: DataFrame, copy: str) -> None:
+        rows.write.parquet(f"{copy}/rows")
+
+    def _read_copy(self, spark: SparkSession, copy: str) -> DataFrame:
+        return spark.read.parquet(f"{copy}/rows")
 
-    def _publish(self, rows: DataFrame, copy: str) -> None:
-        self._save(self._arrange(rows), "overwrite", BATCH_SIZE)
-        files.rename(rows.sparkSession, f"{copy}/pending", f"{copy}/done")
+    def _take_over(self, spark: SparkSession, copy: str) -> None:
+        self._save(self._arrange(self._read_copy(spark, copy)), "overwrite", BATCH_SIZE)
 
     def _copies_folder(self, spark: SparkSession) -> str:
         return f"{shared_root(spark)}/rewrites/{sha256(self.address(spark).encode()).hexdigest()}"

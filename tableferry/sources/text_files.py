@@ -1,27 +1,33 @@
 """Text files read in parallel, with line numbers and with each file's own CSV header.
 
 A large file is read in splits by many tasks. Each task numbers its own lines, and a small table
-with one row per split supplies the offsets, so no file ever has to pass through a single task.
+with one row per split supplies the offsets, so no file ever has to pass through a single task. Headers
+are found first, so that records can be converted in the scan and are stored only once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tableferry.functions.csv_fields import header_indexes, split_fields, unquote
+from tableferry.operators.skew import lookup, lookup_measured, measured
 from tableferry.scratch import materialize
 from tableferry.session import cores, unless_set
 
 FileId = Callable[[Column], Column]
 
 FILE_OPENING_BYTES = 16 * 2**10
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 _SPLIT = ["path", "split_start"]
+_SIZES = ["file_bytes", "line_bytes"]
+_COMPRESSED = r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
 
 
 def by_path(path: Column) -> Column:
@@ -52,80 +58,111 @@ def raw_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFr
     return reader.text(folder, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("_metadata.file_size").alias("file_bytes"),
+        (F.octet_length(text) + 1).alias("line_bytes"),
         F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text).alias("line_text"),
     )
 
 
 class TextFiles:
-    """A fixed view of some text files, made from :func:`raw_lines` as they come off the scan.
+    """Some text files, given as their :func:`raw_lines`.
 
     ``file_id`` derives a file's identity from its path. Files with the same identity are chunks of
-    one delivery: they are read as one text, in the order of their numbered names.
+    one delivery: they are read as one text, in the order of their numbered names. A byte order mark is
+    part of a CSV header unless ``strip_bom`` is set, or the file is compressed.
     """
 
-    def __init__(self, raw: DataFrame, file_id: FileId = by_path):
-        # Positions are only consecutive within one scan, so the numbered lines are stored.
-        self._lines = materialize(raw.withColumn("position", F.monotonically_increasing_id()))
-        self._splits = materialize(_describe_splits(self._lines, file_id))
+    def __init__(self, raw: DataFrame, file_id: FileId = by_path, strip_bom: bool = False):
+        position, is_filled = F.monotonically_increasing_id(), F.col("line_text") != ""
+        self._scanned = raw.withColumns({"position": position, "is_filled": is_filled})
+        self._file_id, self._strip_bom = file_id, strip_bom
 
     @classmethod
-    def read(cls, spark: SparkSession, folder: str, file_id: FileId = by_path) -> TextFiles:
+    def read(cls, spark: SparkSession, folder: str, file_id: FileId = by_path, strip_bom: bool = False) -> TextFiles:
         """All files below a folder."""
         with many_small_files(spark):
-            return cls(raw_lines(spark.read, folder), file_id)
+            return cls(raw_lines(spark.read, folder), file_id, strip_bom)
 
     def file_ids(self) -> DataFrame:
         """One row per ``file_id``, also for files that hold no more than a header."""
-        return self._splits.select("file_id").distinct()
+        return self._headers[0].select(self._file_id(F.col("path")).alias("file_id")).distinct()
 
     def lines(self) -> DataFrame:
-        """``file_id``, ``line_no`` from 1 and ``line_text`` of every line."""
-        return self._numbered(self._splits).select("file_id", "line_no", "line_text")
+        """``file_id``, ``line_no`` from 1 and ``line_text`` of every line, stored."""
+        return self._stored_and_numbered(self._scanned.drop(*_SIZES)).select("file_id", "line_no", "line_text")
 
-    def csv_records(self, names: Sequence[str]) -> DataFrame:
-        """One row per non-empty line after its file's header, which is the first non-empty line.
+    def csv_records(self, names: Sequence[str], convert: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """One stored row per non-empty line after its file's header, which is the first non-empty line.
 
         ``fields`` holds the text under each of ``names``: null where the header lacks the name, the
         line is too short, or either breaks the quoting rules; ``malformed`` tells if the line does.
+        ``convert`` may change these two and ``line_text``, and add columns, before the rows are stored.
         ``record_no`` counts a file's records from 1. It costs a shuffle, but only if it is used.
         """
-        indexes = header_indexes(F.col("header.line_text"), names)
-        lines = self._numbered(self._splits.withColumn("indexes", indexes)).where(F.col("line_text") != "")
-        in_split = F.row_number().over(Window.partitionBy(*_SPLIT).orderBy("position"))
-        records = lines.withColumn("record_no", F.col("filled_before") + in_split - 1)
-        records = records.where(F.col("position") != F.col("header.position"))
-        fields = [unquote(F.get("cells", F.col("indexes")[at])).alias(name) for at, name in enumerate(names)]
-        return records.withColumn("cells", split_fields(F.col("line_text"))).select(
-            "file_id",
-            "line_no",
-            "record_no",
-            "line_text",
-            F.col("cells").isNull().alias("malformed"),
-            F.struct(*fields).alias("fields"),
+        headers, size = self._headers
+        bound = headers.select(
+            "path",
+            header_indexes(F.col("header.line_text"), names).alias("indexes"),
+            F.col("header.line_no").alias("header_line"),
+            F.col("header.is_filled").cast("int").alias("header_filled"),
         )
+        lines = lookup_measured(self._scanned.drop(*_SIZES), bound, size, ["path"], "inner")
+        fields = [unquote(F.get("cells", F.col("indexes")[at])).alias(name) for at, name in enumerate(names)]
+        cut = lines.withColumn("cells", split_fields(F.col("line_text")))
+        records = cut.withColumns({"malformed": F.isnull("cells"), "fields": F.struct(*fields)})
+        records = (convert(records) if convert else records).drop("cells", "indexes")
 
-    def _numbered(self, splits: DataFrame) -> DataFrame:
-        return self._lines.join(splits, _SPLIT).withColumn("line_no", F.col("position") + F.col("line_shift"))
+        numbered = self._stored_and_numbered(records).where("is_filled")
+        in_split = F.row_number().over(Window.partitionBy(*_SPLIT).orderBy("position"))
+        numbered = numbered.withColumn("record_no", F.col("filled_before") + in_split - F.col("header_filled"))
+        own = [name for name in records.columns if name == "line_text" or name not in lines.columns]
+        return numbered.where(F.col("line_no") > F.col("header_line")).select("file_id", "line_no", "record_no", *own)
 
+    @cached_property
+    def _headers(self) -> tuple[DataFrame, int]:
+        """Each ``path`` with the ``header`` of its delivery, stored, and the size of that table.
 
-def _describe_splits(lines: DataFrame, file_id: FileId) -> DataFrame:
-    """Per split: its file, that file's header, and what the file's earlier splits hold."""
-    filled = F.col("line_text") != ""
-    splits = lines.groupBy(*_SPLIT).agg(
-        F.count("*").alias("lines"),
-        F.count_if(filled).alias("filled"),
-        F.min("position").alias("first_position"),
-        F.min(F.when(filled, F.struct("position", "line_text"))).alias("first_filled"),
-    )
-    so_far = Window.partitionBy("file_id").orderBy(F.length("path"), *_SPLIT)
-    lines_before = F.sum("lines").over(so_far) - F.col("lines")
-    return splits.withColumn("file_id", file_id(F.col("path"))).select(
-        *_SPLIT,
-        "file_id",
-        (lines_before - F.col("first_position") + 1).alias("line_shift"),
-        (F.sum("filled").over(so_far) - F.col("filled")).alias("filled_before"),
-        F.first("first_filled", ignorenulls=True).over(so_far).alias("header"),
-    )
+        Spark's reader drops a byte order mark. It shows as three bytes of the file that no line accounts
+        for, or two if the last line has no end.
+        """
+        first = F.min(F.when(F.col("is_filled"), F.struct("position", "line_text"))).alias("first")
+        sizes = F.sum("line_bytes").alias("bytes"), F.max("file_bytes").alias("file_bytes")
+        splits = self._splits(self._scanned, first, *sizes)
+        unaccounted = F.col("file_bytes") - F.sum("bytes").over(Window.partitionBy("file_id", "path"))
+        opens_file = F.col("split_start") == 0
+        is_marked = opens_file & unaccounted.isin(2, 3) & ~F.col("path").rlike(_COMPRESSED) & F.lit(not self._strip_bom)
+
+        def header(position: str, text: Column, mark: str) -> Column:
+            line_no, line_text = F.col(position) + F.col("line_shift"), F.concat(F.lit(mark), text)
+            return F.struct(line_no.alias("line_no"), line_text.alias("line_text"), (text != "").alias("is_filled"))
+
+        first_text = F.col("first.line_text")
+        opening_text = F.when(F.col("first.position") == F.col("first_position"), first_text).otherwise("")
+        marked = header("first_position", opening_text, BYTE_ORDER_MARK)
+        plain = header("first.position", first_text, "")
+        candidates = splits.withColumn("header", F.when(is_marked, marked).when(F.isnotnull("first"), plain))
+        chosen = candidates.withColumn("header", F.min("header").over(Window.partitionBy("file_id")))
+        with many_small_files(splits.sparkSession):
+            return measured(chosen.where(opens_file).select("path", "header"))
+
+    def _stored_and_numbered(self, lines: DataFrame) -> DataFrame:
+        """Positions are only consecutive within one scan, so the lines are stored before they are numbered."""
+        with many_small_files(lines.sparkSession):
+            stored = materialize(lines)
+        splits = self._splits(stored).select(*_SPLIT, "file_id", "line_shift", "filled_before")
+        return lookup(stored, splits, _SPLIT).withColumn("line_no", F.col("position") + F.col("line_shift"))
+
+    def _splits(self, lines: DataFrame, *aggregates: Column) -> DataFrame:
+        """Per split: its file, what the file's earlier splits hold, and any further aggregates."""
+        counts = F.count("*").alias("lines"), F.count_if("is_filled").alias("filled")
+        splits = lines.groupBy(*_SPLIT).agg(*counts, F.min("position").alias("first_position"), *aggregates)
+        so_far = Window.partitionBy("file_id").orderBy(F.length("path"), *_SPLIT)
+        return splits.withColumn("file_id", self._file_id(F.col("path"))).withColumns(
+            {
+                "line_shift": F.sum("lines").over(so_far) - F.col("lines") - F.col("first_position") + 1,
+                "filled_before": F.sum("filled").over(so_far) - F.col("filled"),
+            }
+        )
 
 
 def whole_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,6 +17,7 @@ from tableferry.operators.reconcile import MONEY
 from tableferry.operators.records import RecordFormat
 from tableferry.operators.upsert import has_key, last_per_key, overlay_newer
 from tableferry.orders import ORDER_FORMAT
+from tableferry.plans.loading import converted_records
 from tableferry.scratch import materialize
 from tableferry.session import as_struct, small_frame
 from tableferry.sources.table import Table
@@ -65,7 +66,8 @@ def upsert_stream(
     def apply(batch: DataFrame, batch_id: int) -> None:
         rejects.append(batch.where(~has_key(keys)).distinct(), batch_id)
         versions = batch.where(has_key(keys)).withColumn(LAST_SEQUENCE, column(sequence)).select(columns(names))
-        table.patch(last_per_key(versions, keys, [LAST_SEQUENCE]), keys, partial(overlay_newer, version=LAST_SEQUENCE))
+        latest = materialize(last_per_key(versions, keys, [LAST_SEQUENCE]))
+        table.patch(latest, keys, partial(overlay_newer, version=LAST_SEQUENCE))
 
     return runner.start(changes, apply)
 
@@ -98,9 +100,8 @@ def intake_csv(
         table.ensure(spark, StructType([*identity, *fields]))
 
     def take(batch: DataFrame, batch_id: int) -> None:
-        deliveries = TextFiles(batch, file_id)
-        converted = records.convert(deliveries.csv_records(record_format.fields.names), record_format)
-        converted = materialize(converted.drop("record_no"))
+        deliveries = TextFiles(batch, file_id, record_format.strip_bom)
+        converted = converted_records(deliveries, record_format)
         staging.append(records.good_rows(converted), batch_id)
         quarantine.append(records.bad_records(converted), batch_id)
         is_good = F.col("reason").isNull()

@@ -18,6 +18,7 @@ from tableferry.operators.checks import null_counts
 from tableferry.operators.kpis import table_figures
 from tableferry.operators.sides import both_sides, count_sides
 from tableferry.operators.upsert import DELETED
+from tableferry.scratch import materialize
 from tableferry.sources.table import Table
 from tableferry.streaming.runner import StreamRunner
 
@@ -56,4 +57,4 @@ def monitor_arrivals(
 
 def _keep_current(totals: DataFrame, keys: Sequence[str], table: Table, runner: StreamRunner) -> StreamingQuery:
     table.ensure(totals.sparkSession, totals.drop(DELETED).schema, keys)
-    return runner.start(totals, lambda batch, _: table.merge(batch, keys), "update")
+    return runner.start(totals, lambda batch, _: table.merge(materialize(batch), keys), "update")

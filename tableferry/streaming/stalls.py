@@ -3,11 +3,13 @@
 A late line can land between any two entries, so entries have to be remembered. The state is kept per
 page of consecutive line numbers, which bounds each state row and spreads a busy worker over all tasks.
 A batch only reworks the pages that it touches; each is stored as one short summary row, and silences
-that span pages are found between those rows.
+that span pages are found between those rows. Only the stalls of those pages, and of the page before each,
+are changed in the result.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -17,13 +19,20 @@ from pyspark.sql.streaming import StreamingQuery
 from tableferry.functions.columns import floor_to
 from tableferry.operators.logs import LINE_KEY, entries_of
 from tableferry.operators.ordered import OrderedGroups, previous
+from tableferry.operators.upsert import DELETED
 from tableferry.run_log import FINISHED
+from tableferry.scratch import materialize, materialize_observing
+from tableferry.sources.partitioning import Tiles
 from tableferry.sources.table import Table
 from tableferry.streaming.runner import StreamRunner
 
 PAGE_LINES = 256
 PATIENCE = timedelta(seconds=120)
 
+# Layouts for file tables of stalls and pages, in which a batch rewrites only the folders that it touches.
+STALL_TILES = Tiles("worker_id", 128, "line_no", 1024 * PAGE_LINES)
+PAGE_TILES = replace(STALL_TILES, second_column="page")
+
 _PAGE_KEY = ["worker_id", "page"]
 _STALL = "worker_id bigint, line_no bigint, message string, silent_from timestamp_ntz, silent_until timestamp_ntz"
 
@@ -41,8 +50,14 @@ def monitor_stalls(
     stalls.ensure(lines.sparkSession, _STALL, LINE_KEY)
 
     def refresh(batch: DataFrame, _: int) -> None:
-        pages.merge(batch, _PAGE_KEY)
-        stalls.rewrite(_stalls_of(pages.read(batch.sparkSession), patience))
+        spark = batch.sparkSession
+        touched, (lowest, highest) = materialize_observing(batch, F.array(F.min("worker_id"), F.max("worker_id")))
+        if lowest is None:
+            return
+        pages.merge(touched, _PAGE_KEY)
+        nearby = F.col("worker_id").between(lowest, highest)
+        affected = _affected_pages(pages.read_where(spark, nearby), touched)
+        stalls.merge(materialize(_stall_changes(affected, stalls.read_where(spark, nearby), patience)), LINE_KEY)
 
     return runner.start(summaries, refresh, "update")
 
@@ -67,15 +82,26 @@ def _summarize_pages(lines: DataFrame, patience: timedelta) -> DataFrame:
     )
 
 
-def _stalls_of(summaries: DataFrame, patience: timedelta) -> DataFrame:
+def _affected_pages(summaries: DataFrame, touched: DataFrame) -> DataFrame:
+    """The touched pages and the page before each, with ``next_page``, which ends a page's last silence."""
+    marked = summaries.join(touched.select(*_PAGE_KEY, F.lit(True).alias("touched")), _PAGE_KEY, "left")
     by_worker = OrderedGroups(summaries, ["worker_id"], ["page"])
-    linked = by_worker.look_ahead(summaries, next_page_at=previous(F.col("starts_at")))
-    return (
-        linked.select("worker_id", F.inline("stalls"), "next_page_at")
-        .withColumn("silent_until", F.coalesce("silent_until", "next_page_at"))
+    linked = by_worker.look_ahead(marked, next_page=previous(F.struct("starts_at", "touched")))
+    return linked.where(F.col("touched") | F.col("next_page.touched"))
+
+
+def _stall_changes(affected: DataFrame, stored: DataFrame, patience: timedelta) -> DataFrame:
+    """The stalls of these pages that are new or have another end, and a delete for each withdrawn one."""
+    current = (
+        affected.select("worker_id", F.inline("stalls"), "next_page.starts_at")
+        .withColumn("silent_until", F.coalesce("silent_until", "starts_at"))
         .where(_too_long(F.col("silent_from"), F.col("silent_until"), patience))
-        .drop("next_page_at")
+        .drop("starts_at")
     )
+    paged = stored.withColumn("page", floor_to(F.col("line_no"), PAGE_LINES)).join(affected, _PAGE_KEY, "semi")
+    compared = current.join(paged.select(*LINE_KEY, F.struct("silent_until").alias("before")), list(LINE_KEY), "full")
+    withdrawn, is_same = F.isnull("silent_from"), F.col("before").eqNullSafe(F.struct("silent_until"))
+    return compared.where(withdrawn | ~is_same).select(*current.columns, withdrawn.alias(DELETED))
 
 
 def _too_long(silent_from: Column, silent_until: Column, patience: timedelta) -> Column:

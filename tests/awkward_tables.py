@@ -80,6 +80,20 @@ ORDER_UPDATES = [
     (HUGE, 4, at(-5), *order(HUGE + 1, status=" x ")),
 ]
 
+ORDER_CHANGES = [
+    (1, "delete", at(0), *blank(1)),
+    (2, "insert", None, *order(1, status="back")),
+    (3, " DELETE ", at(0), *order(2)),
+    (3, " DELETE ", at(0), *order(2)),
+    (4, "delete", at(0), *blank(77)),
+    (5, "merge", at(0), *blank(3)),
+    (6, None, at(0), *blank(4)),
+    (7, "update", at(0), *order(None)),
+    (8, "update", at(0), *blank(78)),
+]
+
+EVOLVED_ORDERS = [(1, 2, at(0.000001), Decimal("1234567890.0001"), "EUR", "s" * 30), (2, None, None, None, None, None)]
+
 CSV_FILES = {
     -1: [HEADER, "1,1,2024-01-01,1,first", "1,1,2024-01-01,2.675,second"],
     2: ["", "", '"status",amount,order_id,customer_id', '"a,""b""", -0.005 ,+20,007,surplus', "", ",5, 21 ,1"],
@@ -113,6 +127,8 @@ CSV_FILES = {
         HEADER,
         " ",
     ],
+    12: ["\ufeff" + HEADER, "40,1,2024-01-01,1,NEW"],
+    13: ["\ufeff", HEADER, "41,1,2024-01-01,1,NEW"],
 }
 # File 11 has gaps in its line numbers.
 ORDER_CSV_LINES = [
@@ -268,6 +284,8 @@ ROWS = {
     "customer_orders": CUSTOMER_ORDERS,
     "warehouse_orders": WAREHOUSE_ORDERS,
     "order_updates": ORDER_UPDATES,
+    "order_changes": ORDER_CHANGES,
+    "evolved_orders": EVOLVED_ORDERS,
     "order_csv_lines": ORDER_CSV_LINES,
     "payment_notes": PAYMENT_NOTES,
     "source_tables": SOURCE_TABLES,

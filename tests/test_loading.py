@@ -22,6 +22,7 @@ from tableferry.queries.loading import seed_source_table
 from tableferry.queries.rehearsal import read
 from tableferry.session import session_settings, small_frame
 from tableferry.sources.csv_export import export_csv, import_csv
+from tableferry.sources.partitioning import KeyRanges
 from tableferry.sources.text_files import TextFiles
 from tests.support import bag, data_files
 
@@ -136,6 +137,30 @@ def test_a_stopped_file_resumes_once_it_is_mended(spark, table, deliver):
     assert ledger.read(spark).drop("file_id").collect() == [(5, 5, None, None)]
 
 
+def test_mending_and_resuming_equals_a_clean_load(spark, table, deliver):
+    deliver("a.csv", [record("x"), record(7, "OLD"), record(8, "ONLY")])
+    folder = deliver("b.csv", [record(7, "NEWER")])
+    assert load_csv_resumably(spark, folder, table("orders"), table("ledger")) == 1
+    deliver("a.csv", [record(1), record(7, "OLD"), record(8, "ONLY")])
+    assert load_csv_resumably(spark, folder, table("orders"), table("ledger")) == 0
+    assert bag(table("orders").read(spark).select("order_id", "status")) == bag([(1, "NEW"), (7, "NEWER"), (8, "ONLY")])
+
+
+def test_a_load_stores_its_input_once(spark, table, deliver, stored_rows):
+    target = table("orders").partitioned(KeyRanges("order_id", [99]))
+    target.write(orders.generate_orders(spark, 10))
+    load_csv(spark, deliver("a.csv", [record(number) for number in range(200)]), target, refusals=table("refusals"))
+    assert ([count for count in stored_rows if count > 10], target.read(spark).count()) == ([201], 200)
+
+
+@pytest.mark.parametrize("ending", ["", "\r\n"])
+def test_a_byte_order_mark_is_part_of_the_header_unless_stripped(spark, tmp_path, ending):
+    (tmp_path / "a.csv").write_text(f"{HEADER}\n{record(7)}{ending}", encoding="utf-8-sig")
+    for strip_bom, order_id in ((False, None), (True, "7")):
+        found = TextFiles.read(spark, str(tmp_path), strip_bom=strip_bom).csv_records(["order_id", "status"])
+        assert found.select("record_no", "fields.*").collect() == [(1, order_id, "NEW")]
+
+
 def test_an_export_has_a_header_and_replaces_earlier_output(spark, tmp_path):
     for count in (5, 1):
         export_csv(orders.generate_orders(spark, count).coalesce(1), str(tmp_path))

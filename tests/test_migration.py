@@ -18,16 +18,16 @@ from pyspark.sql import functions as F
 from tableferry.operators import kpis, logs
 from tableferry.operators.report_files import audit_pairs
 from tableferry.plans.chunks import migrate_by_ranges
-from tableferry.plans.migration import LiveCopy, migrate, migrate_all, migrate_new_rows
+from tableferry.plans.migration import LiveCopy, migrate, migrate_all, migrate_gated, migrate_new_rows
 from tableferry.plans.validation import validate
 from tableferry.reports import ReportStore, utc_now
 from tableferry.run_log import LINE_FORMAT
 from tableferry.session import small_frame
-from tableferry.sources.file_table import FileTable, PartitionedTable
+from tableferry.sources.file_table import FileTable, PartitionedTable, VersionedTable
 from tableferry.sources.partitioning import KeyRanges
 from tableferry.sources.table import FrameSource
 from tableferry.sources.text_files import whole_files
-from tests.support import FAILURE, bag, data_files, failing_at
+from tests.support import FAILURE, bag, counted, data_files, failing_at
 
 ROWS = [(1, "a"), (2, None), (3, "")]
 
@@ -70,14 +70,8 @@ def test_the_run_id_is_the_start_in_utc(spark, table, reports):
 
 
 def test_the_source_is_read_once(spark, table, reports):
-    seen = spark.sparkContext.accumulator(0)
-
-    def counted(batches):
-        for batch in batches:
-            seen.add(batch.num_rows)
-            yield batch
-
-    source = FrameSource("numbers", spark.range(5000, numPartitions=1).mapInArrow(counted, "id bigint"))
+    rows, seen = counted(spark.range(5000, numPartitions=1))
+    source = FrameSource("numbers", rows)
     report = migrate(spark, source, table("target"), reports, dry_run=False, check_values=True).report
     assert (seen.value, report.counts, report.passed) == (5000, (5000, 5000), True)
 
@@ -164,7 +158,7 @@ def test_a_copy_by_ranges_goes_on_where_it_stopped(spark, table, reports):
     breaking = F.when(F.col("id") == 15, F.raise_error(FAILURE)).otherwise(F.col("text"))
     broken = FrameSource("source", source.read(spark).withColumn("text", breaking))
     with pytest.raises(Exception, match=FAILURE):
-        migrate_by_ranges(spark, broken, target, reports, ledger, run_id="1")
+        migrate_by_ranges(spark, broken, target, reports, ledger, run_id="1", indexed=True)
     finished = data_files(target.path)
     assert ledger.read(spark).count() == 2
 
@@ -177,6 +171,52 @@ def test_a_copy_by_ranges_goes_on_where_it_stopped(spark, table, reports):
     assert bag(target.read(spark)) == bag((*row, "1") for row in rows)
 
 
+def test_a_source_without_an_index_is_read_once_a_call_however_many_chunks_there_are(spark, table, reports):
+    class Breaking(PartitionedTable):
+        def replace_partitions(self, rows, labels):
+            return super().replace_partitions(failing_at(rows, F.col("id") == 25), labels)
+
+    (rows, seen), ranges = counted(spark.range(50, numPartitions=2)), KeyRanges("id", [9, 19, 29, 39])
+    source, target, ledger = FrameSource("numbers", rows), table("target").partitioned(ranges), table("ledger")
+    with pytest.raises(Exception, match=FAILURE):
+        migrate_by_ranges(spark, source, Breaking(target.path, partitioning=ranges), reports, ledger, run_id="1")
+    assert (seen.value, ledger.read(spark).count()) == (50, 4)
+    report = migrate_by_ranges(spark, source, target, reports, ledger, run_id="1", check_values=True).report
+    assert (seen.value, report.counts, report.rows_written, report.passed) == (100, (50, 50), 50, True)
+
+
+def test_a_gated_copy_is_published_only_if_it_passes(spark, table, reports):
+    class Careless(VersionedTable):
+        def draft(self, spark):
+            return CarelessTable(super().draft(spark).path, damage="SELECT id, nullif(text, '') AS text FROM {rows}")
+
+    source, target = table("source", ROWS), table("target").versioned()
+    target.write(small_frame(spark, [(9, "old")], "id bigint, text string"))
+    saved = migrate_gated(spark, source, Careless(target.path), reports, dry_run=False)
+    assert (saved.report.mismatches, json.loads(Path(saved.json_path).read_text())["passed"]) == (["text"], False)
+    assert migrate_gated(spark, source, target, reports).report.passed
+    assert target.read(spark).collect() == [(9, "old")]
+    migrate_gated(spark, source, target, reports, dry_run=False, run_id="2")
+    assert bag(target.read(spark)) == bag((*row, "2") for row in ROWS)
+
+
+def test_values_that_changed_places_fail_the_value_check(spark, table, reports):
+    source, swapped = table("source", [(1, "a"), (2, "b")]), table("swapped", [(1, "b"), (2, "a")])
+    report = validate(spark, source, swapped, reports, check_values=True).report
+    assert (report.value_match, report.rows_match, report.passed) == ({"id": True, "text": True}, False, False)
+    reordered = table("reordered", [("b", 0, 2), ("a", 0, 1)], "text string, extra int, id bigint")
+    assert validate(spark, source, reordered, reports, check_values=True).report.passed
+
+
+def test_a_validation_is_not_counted_as_a_migration_even_in_an_older_history(spark, table, reports):
+    store, source = ReportStore(reports.folder, table("history")), table("source", ROWS)
+    migrate(spark, source, table("target"), store, dry_run=False)
+    store.history.rewrite(store.history.read(spark).drop("check_only"))
+    validate(spark, table("other", ROWS), table("absent"), store)
+    assert kpis.rows_migrated(store.history.read(spark)).collect() == [(3, 1, 1)]
+    assert bag(kpis.latest_diffs(store.history.read(spark)).select("diff")) == bag([(0,), (3,)])
+
+
 def test_many_ranges_are_copied_in_few_chunks(spark, table, reports):
     rows = [(None, "first"), *[(number, "x") for number in range(8) if number != 3]]
     target, ledger = table("target").partitioned(KeyRanges("id", list(range(6)))), table("ledger")

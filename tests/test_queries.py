@@ -34,12 +34,15 @@ STATEMENTS = {
     migration.migrate_many_tables: migration.TABLE_OUTCOMES_SQL,
     migration.refresh_source_and_migrate: migration.NIGHTLY_DASHBOARD_SQL,
     migration.migrate_declared_types: migration.CONVERTED_ORDERS_SQL,
+    migration.append_evolved_orders: migration.WIDENED_TARGET_SQL,
     migration.write_save_modes: migration.SAVE_MODE_ATTEMPTS_SQL,
     database.database_scan_ranged: database.SOURCE_ORDERS_SQL,
     database.database_scan_subquery: database.RECENT_ORDERS_SQL,
     database.migrate_between_databases: database.STAMPED_ORDERS_SQL,
     database.database_upsert: loading.UPSERTED_ORDERS_SQL,
+    database.migrate_whole_database: database.MOVED_TABLES_SQL,
     loading.upsert_orders: loading.UPSERTED_ORDERS_SQL,
+    loading.replay_order_changes: loading.REPLAYED_ORDERS_SQL,
     loading.upsert_load_counts: loading.LOAD_EFFECTS_SQL,
     loading.csv_scan_by_header: loading.CSV_FIELDS_SQL,
     loading.load_orders_csv: loading.LOADED_ORDERS_SQL,

@@ -13,9 +13,9 @@ from tableferry.session import small_frame
 from tableferry.streaming.ingest import copy_stream, intake_csv, upsert_stream
 from tableferry.streaming.monitors import monitor_arrivals, monitor_nulls
 from tableferry.streaming.runner import BatchTable, StreamRunner
-from tableferry.streaming.stalls import monitor_stalls
+from tableferry.streaming.stalls import PAGE_TILES, STALL_TILES, monitor_stalls
 from tests.awkward_tables import HEADER, at, entry
-from tests.support import FAILURE, bag
+from tests.support import FAILURE, bag, data_files
 
 CHANGES = "seq bigint, id bigint, text string"
 
@@ -140,3 +140,16 @@ def test_a_late_line_withdraws_a_stall(spark, tmp_path, table, catch_up):
     feed.send((1, 400, entry(100, "Still validating")))
     catch_up(job, crash_first=True)
     assert bag(stalls.read(spark).select("worker_id", "silent_until")) == bag([(2, None)])
+
+
+def test_a_batch_of_log_lines_leaves_other_tiles_alone(spark, tmp_path, table, catch_up):
+    feed = Feed(spark, tmp_path / "in", "worker_id bigint, line_no bigint, line_text string")
+    stalls, pages = table("stalls").partitioned(STALL_TILES), table("pages").partitioned(PAGE_TILES)
+    job = partial(monitor_stalls, feed.rows, stalls, pages)
+    feed.send((1, 1, entry(0, "old")), (1, 10**6, entry(500, "open")), (999, 1, entry(0, "other worker")))
+    catch_up(job)
+    settled = [data_files(each.folder(label).path) for each in (stalls, pages) for label in ("0_0", "896_0")]
+    feed.send((1, 2 * 10**6, entry(501, "Run finished")))
+    catch_up(job)
+    assert bag(stalls.read(spark).select("message", "silent_until")) == bag([("old", at(500)), ("other worker", None)])
+    assert all(files and files < data_files(str(tmp_path)) for files in settled)

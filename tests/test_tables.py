@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from bisect import bisect_left
+from contextlib import suppress
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -11,13 +12,15 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import functions as F
 
+from tableferry import files
+from tableferry.operators import audit
 from tableferry.plans import repair
 from tableferry.plans.loading import upsert
 from tableferry.scratch import materialize, scratch_scope, shared_root
-from tableferry.session import as_struct, small_frame
+from tableferry.session import as_struct, session_settings, small_frame
 from tableferry.sources.catalog_table import CatalogTable
 from tableferry.sources.connector_table import ConnectorTable
-from tableferry.sources.file_table import FileTable, PartitionedTable
+from tableferry.sources.file_table import FileTable, PartitionedTable, VersionedTable
 from tableferry.sources.jdbc_table import JdbcTable
 from tableferry.sources.partitioning import KeyRanges, Months, Values
 from tableferry.sources.table import TableExistsError, Written
@@ -30,6 +33,7 @@ KINDS = {
     "file": lambda path, url: FileTable(path, "orc"),
     "ranges": lambda path, url: PartitionedTable(path, partitioning=KeyRanges("id", [10])),
     "values": lambda path, url: PartitionedTable(path, partitioning=Values("text")),
+    "versions": lambda path, url: VersionedTable(path),
     "catalog": lambda path, url: CatalogTable(f"db_{uuid4().hex}.items", database_folder=path),
     "connector": lambda path, url: ConnectorTable("items", "jdbc", {"url": url, "dbtable": "items"}),
     "database": lambda path, url: JdbcTable(url, "shop.items"),
@@ -109,18 +113,123 @@ def test_a_failure_while_new_rows_are_written_changes_nothing(spark, tmp_path, k
     assert bag(items.read(spark)) == bag(ROWS)
 
 
-def test_a_rewrite_survives_a_failure_after_the_table_was_emptied(spark, table):
-    class Interrupted(FileTable):
+@pytest.mark.parametrize("kind", ["file", "ranges"])
+@pytest.mark.parametrize("moved", [0, 1])
+def test_a_rewrite_survives_a_failure_after_the_table_was_emptied(spark, tmp_path, monkeypatch, kind, moved):
+    items, rename, allowed = KINDS[kind](str(tmp_path / "items"), None), files.rename, iter(range(moved))
+
+    def breaking_rename(*arguments):
+        if next(allowed, None) is None:
+            raise OSError(FAILURE)
+        rename(*arguments)
+
+    items.write(small_frame(spark, [(9, "old")], SCHEMA))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match=FAILURE):
+        patch.setattr(files, "rename", breaking_rename)
+        items.rewrite(small_frame(spark, ROWS, SCHEMA))
+    assert spark.read.load(items.path, items.format).count() < len(ROWS)
+    assert bag(items.read(spark)) == bag(ROWS)
+    items.write(small_frame(spark, [(4, "d")], SCHEMA), "append")
+    assert bag(spark.read.load(items.path, items.format).select("id", "text")) == bag([*ROWS, (4, "d")])
+
+
+def test_a_catalog_table_survives_a_failed_rewrite_and_a_new_session(spark, tmp_path):
+    class Interrupted(CatalogTable):
         def _save(self, rows, mode, batch_size):
             super()._save(failing_at(rows, F.col("id") == 2), mode, batch_size)
 
-    items = table("items", ROWS)
+    items = KINDS["catalog"](str(tmp_path / "items"), None)
+    items.write(small_frame(spark, ROWS, SCHEMA))
     with pytest.raises(Exception, match=FAILURE):
-        Interrupted(items.path).delete_rows(spark, F.col("id") == 30)
-    assert not data_files(items.path)
-    assert bag(items.read(spark)) == bag(ROWS[:2])
-    items.write(small_frame(spark, [(4, "d")], SCHEMA), "append")
-    assert bag(spark.read.parquet(items.path)) == bag([*ROWS[:2], (4, "d")])
+        Interrupted(items.name).delete_rows(spark, F.col("id") == 30)
+    later = spark.newSession()
+    later.conf.set("spark.checkpoint.dir", spark.conf.get("spark.checkpoint.dir"))
+    assert (later.table(items.name).count(), bag(items.read(later))) == (0, bag(ROWS[:2]))
+    with session_settings(later, {"spark.checkpoint.dir": ""}), pytest.raises(RuntimeError, match="checkpoint"):
+        items.read(later)
+
+
+@pytest.mark.parametrize("kind", ["file", "ranges", "versions"])
+def test_a_rewrite_of_files_writes_its_rows_once(spark, tmp_path, monkeypatch, kind):
+    items, written, writer = KINDS[kind](str(tmp_path / "items"), None), [], type(spark.range(0)).write
+    items.write(small_frame(spark, ROWS, SCHEMA))
+    counting_writer = property(lambda rows: written.append(rows.count()) or writer.fget(rows))
+    monkeypatch.setattr(type(spark.range(0)), "write", counting_writer)
+    items.rewrite(items.read(spark).where("id > 1"))
+    assert (sum(written), bag(items.read(spark))) == (2, bag(ROWS[1:]))
+
+
+def test_a_merge_that_changes_nothing_leaves_a_catalog_tables_files_alone(spark, tmp_path):
+    items, rows = KINDS["catalog"](str(tmp_path), None), small_frame(spark, ROWS, SCHEMA)
+    items.merge(rows, ["id"])
+    before = data_files(str(tmp_path))
+    items.merge(rows.where("id > 1"), ["id"])
+    assert data_files(str(tmp_path)) == before
+    items.write(rows.union(rows), "append")
+    items.merge(rows, ["id"])
+    assert bag(items.read(spark)) == bag(ROWS)
+
+
+def test_a_reader_keeps_its_version_while_the_table_changes(spark, table):
+    items = table("items").versioned()
+    items.write(small_frame(spark, ROWS, SCHEMA))
+    opened = table("items").as_stored(spark).read(spark)
+    for text in ("first", "second"):
+        items.merge(small_frame(spark, [(1, text)], SCHEMA), ["id"])
+    assert (bag(opened), bag(items.read(spark))) == (bag(ROWS), bag([(1, "second"), *ROWS[1:]]))
+    with pytest.raises(ValueError, match="versions"):
+        table("plain", ROWS).versioned().write(opened, "overwrite")
+
+
+def test_a_connector_keeps_the_definition_or_must_be_allowed_to_drop_it(spark, tmp_path, database_url):
+    rows, keyed = small_frame(spark, ROWS, SCHEMA).coalesce(1), JdbcTable(database_url, "items")
+    keyed.ensure(spark, f"{SCHEMA}, note int", ["id"])
+    KINDS["connector"](None, database_url).write(rows, "overwrite")
+    assert (keyed.definition(spark)[1], bag(keyed.read(spark))) == (["id"], bag((*row, None) for row in ROWS))
+
+    unknown = ConnectorTable("items", "orc", {"path": str(tmp_path / "items")})
+    unknown.write(rows, "overwrite")
+    for change in (lambda: unknown.write(rows, "overwrite"), lambda: unknown.delete_rows(spark, F.lit(True))):
+        with pytest.raises(ValueError, match="may drop the definition"):
+            change()
+    assert bag(unknown.read(spark)) == bag(ROWS)
+    assert replace(unknown, may_drop=True).write(rows.limit(1), "overwrite") == Written(1)
+
+
+def test_only_credentials_are_left_out_of_a_connectors_address(spark):
+    # The credentials are made up for the test.
+    one, other, same = (
+        ConnectorTable("items", "wide-column", {"keyspace": keyspace, "api_key": key, "accessKey": key})
+        for keyspace, key in (("shop", "made-up-one"), ("lake", "made-up-one"), ("shop", "made-up-two"))
+    )
+    assert other.address(spark) != one.address(spark) == same.address(spark)
+    assert one.secrets() == ["made-up-one"] * 2
+
+
+def test_a_sync_keeps_the_repeated_rows_of_a_source(spark, table, monkeypatch):
+    monkeypatch.setattr(audit, "COPIES_PER_LOT", 2)
+    target = table("target", [(1, "a", "old"), (2, None, "old"), (2, None, "older")], f"{SCHEMA}, _run_id string")
+    repair.synchronize(spark, table("source", [(1, "a")] * 5 + [(2, None), (3, ""), (3, "")]), target, "new")
+    assert bag(target.read(spark)) == bag([(1, "a", "old")] * 5 + [(2, None, "older"), (3, "", "new"), (3, "", "new")])
+
+
+@pytest.mark.parametrize("interrupted", [False, True])
+def test_a_key_range_that_has_outgrown_its_size_is_split(spark, table, monkeypatch, interrupted):
+    items, rows = table("items").partitioned(KeyRanges("id", [9])), [(number, "x") for number in range(70)]
+    items.write(small_frame(spark, rows, SCHEMA))
+    untouched = data_files(items.folder("r0").path)
+    with monkeypatch.context() as patch, suppress(ZeroDivisionError):
+        if interrupted:
+            patch.setattr(PartitionedTable, "replace_partitions", lambda *_: 1 / 0)
+        repair.split_large_ranges(spark, items, most_rows=40)
+
+    split = table("items").as_stored(spark)
+    split.merge(small_frame(spark, [(10, "new")], SCHEMA), ["id"])
+    assert [split.folder(label).read(spark).count() for label in split.partitioning.labels] == [10, 20, 20, 20]
+    assert bag(split.read(spark)) == bag([*rows[:10], (10, "new"), *rows[11:]])
+    assert untouched < data_files(items.path)
+    with pytest.raises(ValueError, match="partitioning"):
+        items.merge(small_frame(spark, [(10, "stale bounds")], SCHEMA), ["id"])
 
 
 def test_a_merge_leaves_other_key_ranges_alone(spark, tmp_path):
