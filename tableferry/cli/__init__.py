@@ -50,7 +50,7 @@ def build_parser() -> ArgumentParser:
     """The commands and their flags."""
     parser = ArgumentParser("tableferry", description=__doc__, formatter_class=RawDescriptionHelpFormatter)
     parser.add_argument("--connections", metavar="FILE", help="a TOML file of named connections")
-    parser.add_argument("--checkpoint-dir", metavar="FOLDER", help="needed unless Spark has a spark.checkpoint.dir")
+    parser.add_argument("--checkpoint-dir", metavar="FOLDER", help="a shared folder for intermediate results")
     parser.add_argument("--log-level", default="INFO", type=str.upper, choices=["INFO", "WARNING", "ERROR"])
     parser.add_argument("--log-file", metavar="FILE", help="append the log to this file too")
     commands = Commands(parser)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -18,12 +19,19 @@ _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "tr
 _scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
-def shared_root(spark: SparkSession) -> str:
-    """The library's folder under ``spark.checkpoint.dir``, which is the same for every session."""
+def lasting_root(spark: SparkSession) -> str | None:
+    """The library's folder under ``spark.checkpoint.dir``, or None if the session names no such folder."""
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError("Set spark.checkpoint.dir to a lasting folder that all executors can reach")
-    return f"{root.rstrip('/')}/tableferry"
+    return f"{root.rstrip('/')}/tableferry" if root else None
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The folder for intermediate results: :func:`lasting_root`, or on a single machine one in the warehouse."""
+    if root := lasting_root(spark):
+        return root
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/tableferry-scratch"
 
 
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:

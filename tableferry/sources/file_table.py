@@ -86,9 +86,6 @@ class FileTable(Table):
     def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
         return rows.write.format(self.format).options(**self.options).mode(mode)
 
-    def _copies_folder(self, spark: SparkSession) -> str:
-        return f"{self.path.rstrip('/')}.rewrite"
-
     def _is_worth_patching(self, changes: DataFrame, keys: Sequence[str]) -> bool:
         return True
 

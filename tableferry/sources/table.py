@@ -19,7 +19,7 @@ from tableferry.functions.casts import without_lengths
 from tableferry.functions.columns import columns
 from tableferry.operators.checks import Measures
 from tableferry.operators.upsert import changed_keys, overlay, without_deletes
-from tableferry.scratch import shared_root
+from tableferry.scratch import lasting_root
 from tableferry.session import as_struct, small_frame
 
 SAVE_MODES = ("errorifexists", "ignore", "append", "overwrite")
@@ -215,8 +215,10 @@ class Table(Source):
         copy and the next write, or :meth:`recover`, completes the overwrite, in any session.
         """
         spark = rows.sparkSession
-        unfinished = self._pending_copy(spark)
-        copy = files.OwnFolder(spark, self._copies_folder(spark), f"{len(self._copies(spark)):06d}")
+        unfinished, folder = self._pending_copy(spark), self._copies_folder(spark)
+        if folder is None:
+            raise RuntimeError(f"Set spark.checkpoint.dir to a lasting folder, for the safe copy of {self.name}")
+        copy = files.OwnFolder(spark, folder, f"{len(self._copies(spark)):06d}")
         self._write_copy(rows, copy.path)
         files.write_text(spark, f"{copy.path}/pending", self.name)
         if unfinished:
@@ -248,12 +250,16 @@ class Table(Source):
     def _take_over(self, spark: SparkSession, copy: str) -> None:
         self._save(self._arrange(self._read_copy(spark, copy)), "overwrite", BATCH_SIZE)
 
-    def _copies_folder(self, spark: SparkSession) -> str:
-        return f"{shared_root(spark)}/rewrites/{sha256(self.address(spark).encode()).hexdigest()}"
+    def _copies_folder(self, spark: SparkSession) -> str | None:
+        """A place that every later session finds: beside the table's files, or else in the checkpoint folder."""
+        address, root = self.address(spark), lasting_root(spark)
+        if re.match(r"\w+:/", address):
+            return f"{address}.rewrite"
+        return root and f"{root}/rewrites/{sha256(address.encode()).hexdigest()}"
 
     def _copies(self, spark: SparkSession) -> list[str]:
         folder = self._copies_folder(spark)
-        return [f"{folder}/{name}" for name in files.names_in(spark, folder)]
+        return [f"{folder}/{name}" for name in files.names_in(spark, folder)] if folder else []
 
     def _pending_copy(self, spark: SparkSession) -> str | None:
         pending = (copy for copy in reversed(self._copies(spark)) if files.exists(spark, f"{copy}/pending"))

@@ -67,6 +67,13 @@ def test_an_upsert_carries_columns_that_cant_be_sorted(spark, table):
     assert table("items").read(spark).collect() == [(2, 1, {"a": 2})]
 
 
+def test_rejects_may_hold_maps(spark, table):
+    rows = [(1, 1, {"a": 1}), (2, None, {"b": 2}), (2, None, {"b": 2}), (2, None, {"b": None})]
+    changes = small_frame(spark, rows, "seq int, id int, tags map<string, int>")
+    assert [upsert(table("items"), changes, ["id"], ["seq"], table("rejects")) for _ in range(2)] == [2, 0]
+    assert sorted(table("rejects").read(spark).collect(), key=str) == rows[2:]
+
+
 def test_a_null_key_with_nowhere_to_go_stops_the_upsert(spark, table):
     items = table("items", [(1, "a")])
     with pytest.raises(ValueError, match="null key"):

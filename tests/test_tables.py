@@ -143,10 +143,25 @@ def test_a_catalog_table_survives_a_failed_rewrite_and_a_new_session(spark, tmp_
     with pytest.raises(Exception, match=FAILURE):
         Interrupted(items.name).delete_rows(spark, F.col("id") == 30)
     later = spark.newSession()
-    later.conf.set("spark.checkpoint.dir", spark.conf.get("spark.checkpoint.dir"))
+    later.conf.set("spark.checkpoint.dir", str(tmp_path / "another folder"))
     assert (later.table(items.name).count(), bag(items.read(later))) == (0, bag(ROWS[:2]))
-    with session_settings(later, {"spark.checkpoint.dir": ""}), pytest.raises(RuntimeError, match="checkpoint"):
-        items.read(later)
+
+
+def test_a_connector_table_isnt_rewritten_without_a_lasting_place_for_its_safe_copy(spark, database_url):
+    items = KINDS["connector"](None, database_url)
+    items.write(small_frame(spark, ROWS, SCHEMA))
+    with session_settings(spark, {"spark.checkpoint.dir": ""}):
+        with pytest.raises(RuntimeError, match="lasting folder"):
+            items.delete_rows(spark, F.col("id") == 30)
+        assert bag(materialize(items.read(spark))) == bag(ROWS)
+
+
+def test_a_failed_rewrite_of_a_database_table_changes_nothing(spark, database_url):
+    items = KINDS["database"](None, database_url)
+    items.merge(small_frame(spark, ROWS, SCHEMA), ["id"])
+    with pytest.raises(Exception, match="duplicate key"):
+        items.rewrite(items.read(spark).withColumn("id", F.lit(1)))
+    assert bag(items.read(spark)) == bag(ROWS)
 
 
 @pytest.mark.parametrize("kind", ["file", "ranges", "versions"])
