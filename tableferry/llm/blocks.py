@@ -9,7 +9,7 @@ positions nor document ids are shuffled.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from math import ceil
+from math import ceil, isqrt
 from typing import NamedTuple
 
 import numpy as np
@@ -22,11 +22,14 @@ from tableferry.functions.columns import sum_or_zero
 from tableferry.llm.arrays import offsets_of, run_heads
 from tableferry.llm.batches import Texts, binary_values, flat_bytes, regrouped
 from tableferry.scratch import materialize_observing
-from tableferry.session import shuffle_partitions
+from tableferry.session import estimated_bytes, shuffle_partitions
 
-BLOCK_BYTES = 2 * 2**20
-# A hash partition gets the keys of about this much text, which bounds the memory of a task.
-PARTITION_BYTES = 8 * 2**20
+# Small blocks suit the processor's cache, but there is a row for each block and partition. So beyond a
+# corpus of SMALL_CORPUS_BYTES, blocks grow with its square root, which keeps those rows full.
+BLOCK_BYTES, LARGEST_BLOCK_BYTES = 2 * 2**20, 32 * 2**20
+SMALL_CORPUS_BYTES = 32 * 2**30
+# A hash partition gets about as many keys as this many blocks send, which bounds the memory of a task.
+BLOCKS_PER_PARTITION = 4
 
 
 class Block(NamedTuple):
@@ -40,15 +43,16 @@ class Blocks:
     """A table with a ``text`` column, stored in numbered blocks that every retry of a task sees alike."""
 
     def __init__(self, rows: DataFrame):
-        size = BLOCK_BYTES
+        growth = isqrt(estimated_bytes(rows) // SMALL_CORPUS_BYTES)
+        size = min(BLOCK_BYTES * max(growth, 1), LARGEST_BLOCK_BYTES)
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return map(_packed, regrouped(batches, size))
 
         packed = rows.mapInArrow(pack, "content binary, text_bytes bigint")
         numbered = packed.withColumn("block", F.monotonically_increasing_id())
-        self._stored, self.text_bytes = materialize_observing(numbered, sum_or_zero("text_bytes"))
-        self.partitions = max(shuffle_partitions(rows.sparkSession), ceil(self.text_bytes / PARTITION_BYTES))
+        self._stored, text_bytes = materialize_observing(numbered, sum_or_zero("text_bytes"))
+        self.partitions = max(shuffle_partitions(rows.sparkSession), ceil(text_bytes / (BLOCKS_PER_PARTITION * size)))
 
     def map(self, task: Callable[[Block], pa.RecordBatch], schema: StructType | str) -> DataFrame:
         """The rows that a task makes of each block."""
