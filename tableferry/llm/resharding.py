@@ -8,6 +8,7 @@ changed or removed, so the old layout stays readable until its owner drops it.
 
 from __future__ import annotations
 
+import json
 import re
 from collections import Counter, defaultdict
 from collections.abc import Hashable, Mapping, Sequence
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tableferry.files import OwnFolder
+from tableferry.files import OwnFolder, read_text, write_text
 from tableferry.llm.documents import Carrier, or_empty
 from tableferry.llm.transfers import Transfer, plan_transfers
 from tableferry.operators.ordered import OrderedGroups, total
@@ -54,6 +55,17 @@ class Layout:
         measured = _measured_files(stored)
         return cls(stored.schema, [file._replace(shard=shard) for shard, file in enumerate(measured)])
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Layout:
+        """The layout that :meth:`save` wrote."""
+        manifest = json.loads(read_text(spark, path))
+        return cls(StructType.fromJson(manifest["schema"]), [ShardFile(**file) for file in manifest["files"]])
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the manifest to a new JSON file."""
+        manifest = {"schema": self.schema.jsonValue(), "files": [file._asdict() for file in self.files]}
+        write_text(spark, path, json.dumps(manifest))
+
     def sizes(self) -> dict[int, int]:
         """The size of each shard that has rows."""
         sizes = Counter()

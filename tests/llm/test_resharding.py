@@ -58,6 +58,8 @@ def test_only_files_that_lose_rows_are_rewritten(spark, tmp_path, monkeypatch):
     assert_gapless(placed := new.read(spark).collect())
     assert sorted(row.doc_id for row in placed) == list(range(120))
     assert new.resharded(spark, new.sizes(), str(tmp_path)) is new
+    new.save(spark, str(tmp_path / "layout.json"))
+    assert Layout.load(spark, str(tmp_path / "layout.json")) == new
 
 
 def test_odd_rows_arrive_unchanged(spark, odd, tmp_path):
