@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -39,7 +40,7 @@ def migrate(
     where: Column | None = None,
     expected_schema: ExpectedSchema | None = None,
     check_values: bool = False,
-    check_nulls: bool = False,
+    publish: Callable[[], None] | None = None,
     run_id: str | None = None,
 ) -> SavedReport:
     """Copy a source to a target under a run id, check what arrived and save the report.
@@ -56,7 +57,8 @@ def migrate(
     :param where: Copy only the rows that meet this condition. It is pushed down to the source.
     :param expected_schema: The columns and types that the target should have; by default the source's.
     :param check_values: Also compare a checksum of each column and of whole rows. It takes no further scan.
-    :param check_nulls: Fail the report if a column has another number of nulls in the target.
+    :param publish: Makes the target a draft, whose null counts must match too. It is called if a real
+        run passes, before the report is saved; see :func:`migrate_gated`.
     :param run_id: By default the UTC start time as ``yyyyMMddHHmmss``.
     """
     run = Run.start(source.name, run_id, dry_run=dry_run is not False, partitions=partitions, batch_size=batch_size)
@@ -76,7 +78,12 @@ def migrate(
         ours = (F.col(RUN_ID) == run.run_id) & selected if mode == "append" else F.lit(True)
         arrived = Measures() if run.dry_run else target.measure(spark, ours, list(sent.checksums))
         expected = column_types(sent.types if expected_schema is None else expected_schema)
-        return conclude(spark, Report(run, expected, sent, arrived, written, check_nulls), reports)
+        report = Report(run, expected, sent, arrived, written, gated=publish is not None)
+        if report.withheld:
+            log.warning("Copy withheld: %s", target.name)
+        elif publish and not run.dry_run:
+            publish()
+        return conclude(spark, report, reports)
 
 
 def migrate_gated(
@@ -89,12 +96,8 @@ def migrate_gated(
     """
     refuse_self_copy(spark, source, target)
     draft = target.draft(spark)
-    saved = migrate(spark, source, draft, reports, mode="overwrite", check_nulls=True, **settings)
-    if not saved.report.passed:
-        log.warning("Copy withheld: %s", draft.name)
-    elif not saved.report.run.dry_run:
-        target.publish(spark, draft)
-    return saved
+    publish = partial(target.publish, spark, draft)
+    return migrate(spark, source, draft, reports, mode="overwrite", publish=publish, **settings)
 
 
 def refuse_self_copy(spark: SparkSession, source: Source, target: Table) -> None:

@@ -89,7 +89,7 @@ class Report:
     source: Measures
     target: Measures = field(default_factory=Measures)
     rows_written: int = 0
-    nulls_must_match: bool = False
+    gated: bool = False
 
     @property
     def counts(self) -> Counts:
@@ -124,9 +124,9 @@ class Report:
 
     @property
     def mismatches(self) -> list[str]:
-        """The columns whose type or values don't match, or their nulls if those must."""
+        """The columns whose type or values don't match, or in a ``gated`` run their nulls."""
         verdicts = [*self.schema_match.items(), *self.value_match.items()]
-        by_nulls = self.null_mismatches if self.nulls_must_match else []
+        by_nulls = self.null_mismatches if self.gated else []
         return list(dict.fromkeys([*[name for name, matches in verdicts if not matches], *by_nulls]))
 
     @property
@@ -134,6 +134,11 @@ class Report:
         """Whether all columns and rows match and, unless the run is dry, the counts are equal."""
         return not self.mismatches and self.rows_match is not False and (self.run.dry_run or self.counts.diff == 0)
 
+    @property
+    def withheld(self) -> bool:
+        """Whether a gated run wrote a copy that readers never get to see."""
+        return self.gated and not self.run.dry_run and not self.passed
+
     def to_json(self) -> str:
         """The text of the JSON report."""
         document = {
@@ -145,6 +150,7 @@ class Report:
             "dry_run": self.run.dry_run,
             "rows_written": self.rows_written,
             "passed": self.passed,
+            "withheld": self.withheld,
             "source_schema_match": match_schema(self.source.types, self.expected),
             "target_nulls": self._expected_nulls(self.target),
             "value_match": self.value_match,
@@ -240,4 +246,5 @@ def _history_row(saved: SavedReport, saved_at: datetime) -> tuple:
     ]
     identity = (stable_id(saved.json_path), run.run_id, stable_id(run.table_name), run.table_name)
     settings = (run.dry_run, run.partitions, run.batch_size)
-    return (*identity, run.started_at, saved_at, *settings, *report.counts, report.rows_written, checks, run.check_only)
+    outcome = (*report.counts, 0 if report.withheld else report.rows_written, checks, run.check_only or report.withheld)
+    return (*identity, run.started_at, saved_at, *settings, *outcome)

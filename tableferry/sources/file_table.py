@@ -289,10 +289,10 @@ class PartitionedTable(FileTable):
         return set(labelled.agg(F.collect_set(column(self.partitioning.name))).first()[0])
 
     def _save_partitions(self, labelled: DataFrame, mode: str, overwrite_mode: str) -> tuple[int, set[str]]:
-        """Write the rows and return their number and their labels."""
+        """Write the rows and return their number and, only if chosen folders are replaced, their labels."""
         label, observation = self.partitioning.name, Observation()
-        metrics = F.count("*").alias("rows"), F.collect_set(column(label)).alias("labels")
-        observed = labelled.observe(observation, *metrics)
+        labels = F.collect_set(F.when(F.lit(overwrite_mode == "dynamic"), column(label)))
+        observed = labelled.observe(observation, F.count("*").alias("rows"), labels.alias("labels"))
         writer = self._writer(observed, mode).option("partitionOverwriteMode", overwrite_mode)
         writer.partitionBy(label).save(self.path)
         return observation.get["rows"], set(observation.get["labels"])

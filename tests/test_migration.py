@@ -191,6 +191,7 @@ def test_a_gated_copy_is_published_only_if_it_passes(spark, table, reports):
             return CarelessTable(super().draft(spark).path, damage="SELECT id, nullif(text, '') AS text FROM {rows}")
 
     source, target = table("source", ROWS), table("target").versioned()
+    reports.history = table("history")
     target.write(small_frame(spark, [(9, "old")], "id bigint, text string"))
     saved = migrate_gated(spark, source, Careless(target.path), reports, dry_run=False)
     assert (saved.report.mismatches, json.loads(Path(saved.json_path).read_text())["passed"]) == (["text"], False)
@@ -198,6 +199,7 @@ def test_a_gated_copy_is_published_only_if_it_passes(spark, table, reports):
     assert target.read(spark).collect() == [(9, "old")]
     migrate_gated(spark, source, target, reports, dry_run=False, run_id="2")
     assert bag(target.read(spark)) == bag((*row, "2") for row in ROWS)
+    assert kpis.rows_migrated(reports.history.read(spark)).collect() == [(3, 1, 1)]
 
 
 def test_values_that_changed_places_fail_the_value_check(spark, table, reports):
