@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.functions.columns import column, sum_or_zero
-from tableferry.llm.documents import Carrier, words_of
+from tableferry.llm.documents import WORD, Carrier, words_of
 from tableferry.operators.ordered import OrderedGroups, total
 from tableferry.operators.skew import lookup
 from tableferry.scratch import materialize, materialize_observing
@@ -60,10 +60,10 @@ def mix(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -> DataFr
     A null in a level is a node of its own. Documents without tokens, null texts among them, are left
     out. Rows that agree in leaf, id and text all count, and are taken or left together.
     """
-    size = F.size(words_of("text")) if tokens is None else tokens
+    size, usable = (F.size(words_of("text")), F.col("text").rlike(WORD)) if tokens is None else (tokens, tokens > 0)
     leaf = F.array(*[column(level).cast("string") for level in recipe.levels])
-    carrier = Carrier(docs, leaf=leaf, identity=F.xxhash64("doc_id", "text"), tokens=size.cast("bigint"))
-    sized = materialize(carrier.rows.drop("others")).where(F.col("tokens") > 0)
+    carrier = Carrier(docs, leaf=leaf, identity=F.xxhash64("doc_id", "text"), tokens=size.cast("bigint"), usable=usable)
+    sized = materialize(carrier.rows.where("usable").select("leaf", "identity", "tokens"))
 
     budgets = leaf_budgets(sized, recipe)
     whole, remainder = F.expr("budget DIV tokens"), F.col("budget") % F.col("tokens")
@@ -78,9 +78,8 @@ def mix(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -> DataFr
     taken = running.where(2 * F.col("before") + F.col("tokens") <= 2 * F.col("remainder"))
     cutoffs = plans.join(taken.groupBy("leaf").agg(F.max("draw").alias("cutoff")), "leaf", "left")
 
-    has_tokens = F.col("tokens") > 0
-    epochs = F.when(has_tokens, F.col("whole") + F.zeroifnull((draw("whole") <= F.col("cutoff")).cast("int")))
-    planned = lookup(carrier.rows, cutoffs, ["leaf"])
+    epochs = F.col("whole") + F.zeroifnull((draw("whole") <= F.col("cutoff")).cast("int"))
+    planned = lookup(carrier.rows.where("usable"), cutoffs, ["leaf"])
     repeated = planned.withColumn("epoch", F.explode(F.when(epochs > 0, F.sequence(F.lit(0), epochs - 1))))
     return carrier.restored(repeated.withColumn("draw", draw("epoch")), "epoch", "draw")
 
