@@ -167,11 +167,9 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents of :data:`TRAINING_MIX`, once for each epoch in which they are used."""
-    described = read_documents(spark, data_dir).withColumns(
-        {"domain": domain_of(F.col("source")), "n_tokens": F.size(words_of("text")).cast("bigint")}
-    )
-    mixed = mix(described, TRAINING_MIX, F.col("n_tokens"))
-    return mixed.select("doc_id", "domain", "lang", "source", "n_tokens", "epoch", "draw")
+    mixed = mix(read_documents(spark, data_dir).withColumn("domain", domain_of(F.col("source"))), TRAINING_MIX)
+    n_tokens = F.size(words_of("text")).cast("bigint").alias("n_tokens")
+    return mixed.select("doc_id", "domain", "lang", "source", n_tokens, "epoch", "draw")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

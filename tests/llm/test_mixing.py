@@ -8,6 +8,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from tableferry.llm import queries
 from tableferry.llm.mixing import ANY, Recipe, leaf_budgets, mix
 from tableferry.session import small_frame
 from tests.llm.corpus import ODD, frame, words
@@ -60,3 +61,10 @@ def test_an_empty_table(nothing):
 def test_a_senseless_recipe_is_refused(change):
     with pytest.raises(ValueError):
         replace(Recipe(), **change)
+
+
+def test_the_query_meets_its_budget_and_domain_weights(spark, large_data):
+    corpus = sum(len(words(row.text)) for row in queries.read_documents(spark, large_data).select("text").collect())
+    tokens = dict(queries.training_mix(spark, large_data).groupBy("domain").sum("n_tokens").collect())
+    shares = {"web": 0.5, "books": 0.3, "news": 0.2}
+    assert tokens == pytest.approx({domain: share * 0.75 * corpus for domain, share in shares.items()}, rel=0.02)
