@@ -61,7 +61,9 @@ def migrate_evolving(
     refuse_self_copy(spark, source, target)
     if target.exists(spark):
         rows, stored = source.read(spark), target.schema(spark)
-        schema = covering_schema(spark, stored, stamp(rows, "").schema)
+        covering = covering_schema(spark, stored, stamp(rows, "").schema)
+        # Stamping puts the run id last, and old and new files must agree in their order.
+        schema = StructType(sorted(covering, key=lambda each: each.name == RUN_ID))
         if dry_run is False and column_types(schema) != column_types(stored):
             log.info("Widening target: %s", schema.simpleString())
             target.widen(spark, schema)
