@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry.functions.columns import columns
-from tableferry.operators.audit import RUN_ID, current_rows, restamp_differences, rollback_effects, stamp
+from tableferry.operators.audit import RUN_ID, current_rows, data_columns, restamp_differences, rollback_effects, stamp
 from tableferry.operators.checksums import compare_checksums
 from tableferry.operators.reconcile import change_log
 from tableferry.operators.sketches import split_bounds
@@ -25,13 +25,34 @@ from tableferry.sources.table import FrameSource, Source, Table
 
 
 def deduplicate(spark: SparkSession, target: Table, keys: Sequence[str]) -> None:
-    """Keep only each key's current row, dropping the repeats and old versions that appends left."""
-    target.rewrite(current_rows(target.read(spark), keys))
+    """Keep only each key's current row, dropping the repeats and old versions that appends left.
+
+    In a target that is partitioned by its key, only the folders with repeats are rewritten.
+    """
+    if not _is_partitioned_by(target, keys):
+        target.rewrite(current_rows(target.read(spark), keys))
+        return
+    target.recover(spark)
+    counted = target.read(spark).groupBy(columns(keys)).agg(F.count("*").alias("_rows"))
+    labels = target.labels_for(counted.where("_rows > 1"))
+    target.replace_partitions(current_rows(target.read_partitions(spark, labels), keys), labels)
 
 
 def synchronize(spark: SparkSession, source: Source, target: Table, run_id: str) -> None:
-    """Make the target equal the source, repeated rows included. Rows that were right keep their run id."""
-    target.rewrite(restamp_differences(source.read(spark), target.read(spark), run_id))
+    """Make the target equal the source, repeated rows included. Rows that were right keep their run id.
+
+    In a target that is partitioned by source columns, only the folders whose checksums differ are rewritten.
+    """
+    rows = source.read(spark)
+    if not _is_partitioned_by(target, data_columns(rows.columns)):
+        target.rewrite(restamp_differences(rows, target.read(spark), run_id))
+        return
+    target.recover(spark)
+    label = target.partitioning.label
+    differing = compare_checksums(rows, target.read(spark), label.alias("partition")).where(~F.col("agrees"))
+    stale = [row.partition for row in differing.collect()]
+    repaired = restamp_differences(rows.where(label.isin(stale)), target.read_partitions(spark, stale), run_id)
+    target.replace_partitions(repaired, stale)
 
 
 @scratch_scope()
@@ -113,3 +134,7 @@ def split_large_ranges(spark: SparkSession, table: PartitionedTable, most_rows:
         finer = finer.with_splits(cut.upper_bound for cut in cuts.collect())
     log.info("Key ranges added: %d in %s", len(finer.splits) - len(ranges.splits), table.name)
     return table if finer == ranges else table.refined(spark, finer)
+
+
+def _is_partitioned_by(table: Table, names: Sequence[str]) -> bool:
+    return isinstance(table, PartitionedTable) and table.partitioning.columns <= set(names)

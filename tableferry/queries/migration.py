@@ -161,7 +161,8 @@ def append_evolved_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 WIDENED_TARGET_SQL = f"""
-SELECT * FROM warehouse_orders UNION ALL BY NAME SELECT *, '{THIS_RUN}' AS _run_id FROM evolved_orders
+SELECT * EXCLUDE (_run_id), _run_id
+FROM (FROM warehouse_orders UNION ALL BY NAME SELECT *, '{THIS_RUN}' AS _run_id FROM evolved_orders)
 """
 
 
@@ -224,8 +225,9 @@ TABLE_OUTCOMES_SQL = " UNION ALL ".join(
 
 def refresh_source_and_migrate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nightly chain: upsert the source, rehearse, migrate, and read the dashboard off the history."""
-    rehearsal = Rehearsal(spark)
-    source, target = rehearsal.copy(read(spark, data_dir, "customer_orders"), "source"), rehearsal.table("target")
+    rehearsal, orders = Rehearsal(spark), read(spark, data_dir, "customer_orders")
+    source = rehearsal.copy(orders, "source", KeyRanges.fitted_to(orders, "order_id"))
+    target = rehearsal.table("target")
     reports = ReportStore(rehearsal.path("reports"), history=rehearsal.table("run_history"))
     upsert(source, read(spark, data_dir, "order_updates"), ORDER_KEY, ["update_seq"], rehearsal.table("rejects"))
     migrate(spark, source, target, reports, run_id=EARLIER_RUN)

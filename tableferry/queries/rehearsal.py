@@ -13,7 +13,7 @@ from tableferry.functions.hashing import draw
 from tableferry.operators.ordered import OrderedGroups, total
 from tableferry.plans.migration import PARTITIONS
 from tableferry.reports import ReportStore
-from tableferry.scratch import shared_root
+from tableferry.scratch import scratch_folder
 from tableferry.session import cores, unless_set
 from tableferry.sources.file_table import FileTable, PartitionedTable, VersionedTable
 from tableferry.sources.partitioning import Partitioning
@@ -52,11 +52,11 @@ def real_run(spark: SparkSession, run_id: str = THIS_RUN) -> dict[str, object]:
 
 
 class Rehearsal:
-    """A new folder under ``spark.checkpoint.dir``. It stays there, so that its files can be inspected."""
+    """A new folder under ``spark.checkpoint.dir``, which is removed when the application ends."""
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
-        self.folder = files.OwnFolder(spark, shared_root(spark), "rehearsal").path
+        self.folder = scratch_folder(spark, "rehearsal")
         self.reports = ReportStore(self.path("reports"))
         self._streams: list[str] = []
 

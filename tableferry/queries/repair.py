@@ -10,6 +10,7 @@ from tableferry.plans import repair
 from tableferry.queries.reconciliation import NEEDED_CHANGES_SQL
 from tableferry.queries.rehearsal import THIS_RUN, Rehearsal, read, real_run, stored
 from tableferry.queries.shared_sql import CURRENT_TARGET, ORDER_MONTH, ROW_COPIES, SAME_ORDER
+from tableferry.sources.file_table import FileTable
 from tableferry.sources.partitioning import KeyRanges, Months, Values
 
 
@@ -58,9 +59,14 @@ UNION ALL SELECT *, '{THIS_RUN}' FROM customer_orders ANTI JOIN warehouse_orders
 """
 
 
+def _target_by_range(spark: SparkSession, data_dir: str) -> FileTable:
+    earlier = read(spark, data_dir, "warehouse_orders")
+    return Rehearsal(spark).copy(earlier, "target", KeyRanges.fitted_to(earlier, "order_id"))
+
+
 def target_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The target after it was reduced to one current row per order."""
-    target = Rehearsal(spark).copy(read(spark, data_dir, "warehouse_orders"), "target")
+    target = _target_by_range(spark, data_dir)
     repair.deduplicate(spark, target, ORDER_KEY)
     return target.read(spark)
 
@@ -70,7 +76,7 @@ CURRENT_ROWS_SQL = f"SELECT * FROM {CURRENT_TARGET}"
 
 def target_sync_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The target after it was made equal to the source, with the old run ids on rows that were right."""
-    target = Rehearsal(spark).copy(read(spark, data_dir, "warehouse_orders"), "target")
+    target = _target_by_range(spark, data_dir)
     repair.synchronize(spark, stored(data_dir, "customer_orders"), target, THIS_RUN)
     return target.read(spark)
 
@@ -83,8 +89,7 @@ FROM customer_orders s LEFT JOIN warehouse_orders t ON {SAME_ORDER} GROUP BY ALL
 
 def target_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The target, stored by id range, after only its outdated orders were inserted, replaced or deleted."""
-    earlier = read(spark, data_dir, "warehouse_orders")
-    target = Rehearsal(spark).copy(earlier, "target", KeyRanges.fitted_to(earlier, "order_id"))
+    target = _target_by_range(spark, data_dir)
     repair.apply_changes(spark, stored(data_dir, "customer_orders"), target, ORDER_KEY, THIS_RUN)
     return target.read(spark)
 

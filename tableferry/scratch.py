@@ -10,7 +10,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from tableferry.files import OwnFolder
+from tableferry.files import OwnFolder, make_folder
 from tableferry.session import unless_set
 
 # Once a result is stored, nothing reads the shuffles behind it. Spark would keep them until a garbage collection.
@@ -34,6 +34,14 @@ def shared_root(spark: SparkSession) -> str:
     return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/tableferry-scratch"
 
 
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new folder in the shared one, which is removed when the application ends."""
+    folder = OwnFolder(spark, shared_root(spark), label)
+    make_folder(spark, folder.path)
+    folder.remove_on_exit()
+    return folder.path
+
+
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute the rows once, store them as Parquet and return the stored copy.
 

@@ -200,6 +200,10 @@ class PartitionedTable(FileTable):
         """The folder of a label that needs no escaping, as a table that can be written on its own."""
         return FileTable(f"{self.path}/{self.partitioning.name}={label}", self.format, self.options)
 
+    def labels_for(self, rows: DataFrame) -> set[str]:
+        """The labels of the folders in which some rows belong."""
+        return set(rows.agg(F.collect_set(self.partitioning.label)).first()[0])
+
     def read_partitions(self, spark: SparkSession, labels: Collection[str]) -> DataFrame:
         """The rows of some folders; the others are not opened."""
         label = self.partitioning.name
@@ -246,7 +250,7 @@ class PartitionedTable(FileTable):
     def patch(self, changes: DataFrame, keys: Sequence[str], combine: Combine) -> None:
         spark = changes.sparkSession
         self.recover(spark)
-        touched = set(changes.agg(F.collect_set(self.partitioning.label)).first()[0])
+        touched = self.labels_for(changes)
         if not self.partitioning.columns <= set(keys):
             replaced = self._labelled(spark).join(changes.select(columns(keys)), list(keys), "semi")
             touched |= self._labels_of(replaced)

@@ -247,6 +247,20 @@ def test_a_key_range_that_has_outgrown_its_size_is_split(spark, table, monkeypat
         items.merge(small_frame(spark, [(10, "stale bounds")], SCHEMA), ["id"])
 
 
+def test_repairs_leave_the_key_ranges_that_are_right_alone(spark, table):
+    target, rows = table("target").partitioned(KeyRanges("id", [10, 40])), [(1, "a"), (30, "b")]
+    stamped = [(1, "a", "1"), (30, "old", "1"), (30, "stale", "2"), (50, "extra", "1")]
+    target.write(small_frame(spark, stamped, f"{SCHEMA}, _run_id string"))
+    sound_files = data_files(target.folder("r0").path)
+    repair.deduplicate(spark, target, ["id"])
+    assert bag(target.read(spark)) == bag([stamped[0], *stamped[2:]])
+    repair.synchronize(spark, table("source", rows), target, "3")
+    repaired_files = data_files(target.path)
+    repair.synchronize(spark, table("source"), target, "4")
+    assert bag(target.read(spark)) == bag([(1, "a", "1"), (30, "b", "3")])
+    assert sound_files < repaired_files == data_files(target.path)
+
+
 def test_a_merge_leaves_other_key_ranges_alone(spark, tmp_path):
     items = KINDS["ranges"](str(tmp_path / "items"), None)
     items.write(small_frame(spark, ROWS, SCHEMA))
