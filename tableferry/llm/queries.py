@@ -22,7 +22,7 @@ from tableferry.llm.quality_rules import report_documents
 from tableferry.llm.repeated_bytes import remove_repeated_bytes
 from tableferry.llm.repeated_passages import remove_repeated_passages
 from tableferry.llm.resharding import Layout
-from tableferry.scratch import shared_root
+from tableferry.scratch import scratch_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 SHARDS = 8
@@ -187,7 +187,7 @@ def even_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     old = Layout.of_files(read_documents(spark, data_dir))
     text = or_empty("text")
     return (
-        old.resharded(spark, old.equal_capacities(SHARDS), shared_root(spark))
+        old.resharded(spark, old.equal_capacities(SHARDS), scratch_folder(spark, "resharding"))
         .read(spark)
         .select(
             "doc_id",
