@@ -61,11 +61,11 @@ def migrate_evolving(
     refuse_self_copy(spark, source, target)
     if target.exists(spark):
         rows, stored = source.read(spark), target.schema(spark)
-        covering = covering_schema(spark, stored, stamp(rows, "").schema)
-        # Stamping puts the run id last, and old and new files must agree in their order.
-        schema = StructType(sorted(covering, key=lambda each: each.name == RUN_ID))
+        schema = covering_schema(spark, stored, stamp(rows, "").schema)
         if dry_run is False and column_types(schema) != column_types(stored):
             log.info("Widening target: %s", schema.simpleString())
             target.widen(spark, schema)
-        source = FrameSource(source.name, aligned(rows, schema).drop(RUN_ID), [source])
+        # The run id keeps its place among the columns, so that old and new files agree in their order.
+        source = FrameSource(source.name, aligned(rows, schema), [source])
+        settings["expected_schema"] = settings.get("expected_schema") or source.rows.drop(RUN_ID).schema
     return migrate(spark, source, target, reports, dry_run=dry_run, mode="append", **settings)
