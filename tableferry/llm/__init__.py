@@ -1,6 +1,6 @@
 """Prepare a table of documents for training language models: filter, deduplicate, score, mix, encode, shard.
 
-Documents have a bigint ``doc_id`` and a string ``text``. Unless an operator says otherwise:
+Documents have a bigint ``doc_id`` and a string ``text``. Unless its docstring says otherwise, for each operator:
 
 - a null text is an empty one, and texts are read whole, however long;
 - each row is a document, even if its ``doc_id`` is null or the row is repeated;

@@ -147,7 +147,8 @@ class Vocabulary:
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Replace ``text`` by ``ids``, an array of ints. Special tokens are recognised but not added.
 
-    A null text, like an empty or blank one, has no ids. Rows are independent of each other.
+    A null text, like an empty or blank one, has no ids. Rows are independent of each other, so repeats
+    and null ids need no care. Other columns pass through, and an empty table gives an empty result.
     """
     carrier = Carrier(docs, "text")
 

@@ -64,6 +64,7 @@ class FingerprintIndex:
 
     Rows with equal fingerprints form a class, named by its least non-null ``doc_id``, and are searched
     as one. Repeated rows are members like any others. A null fingerprint has no class and no links.
+    Other columns pass through unless a result has their name, and an empty table gives empty results.
     """
 
     def __init__(self, fingerprinted: DataFrame, radius: int = 3):

@@ -58,7 +58,8 @@ def mix(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -> DataFr
     middle it covers. So a larger budget only adds rows. ``tokens`` is a document's size, by default its words.
 
     A null in a level is a node of its own. Documents without tokens, null texts among them, are left
-    out. Rows that agree in leaf, id and text all count, and are taken or left together.
+    out. Rows that agree in leaf, id and text all count, and are taken or left together. Other columns
+    pass through unless a result has their name, and an empty table gives an empty result.
     """
     size, usable = (F.size(words_of("text")), F.col("text").rlike(WORD)) if tokens is None else (tokens, tokens > 0)
     leaf = F.array(*[column(level).cast("string") for level in recipe.levels])

@@ -49,7 +49,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, r
 
     Fingerprints that differ in at most ``radius`` bits are linked, and a component is named by the
     least ``doc_id`` that links lead to; null if all its ids are. Null and wordless texts have the
-    fingerprint 0 and link like any others. A repeated row is repeated in the result.
+    fingerprint 0 and link like any others. A repeated row is repeated in the result, and an empty table gives none.
     """
     rows = materialize(docs.select("doc_id", simhash(F.col("text"), shingle_words).alias("fingerprint")))
     joined = lookup(rows, _least_of_components(rows, F.col("doc_id"), radius), ["fingerprint"], "left")

@@ -124,7 +124,8 @@ class QualityClassifier(NamedTuple):
     def score(self, docs: DataFrame) -> DataFrame:
         """Replace ``text`` by ``score``, the probability of label 1, which depends on nothing but the text.
 
-        A null text scores as an empty one. A classifier that saw no example gives 0.5 throughout.
+        A null text scores as an empty one. A classifier that saw no example gives 0.5 throughout. Every row
+        is scored, repeated or not; other columns pass through, and an empty table gives an empty result.
         """
         carrier, (vectors, network) = Carrier(docs, "text"), self
 

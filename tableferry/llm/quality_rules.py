@@ -43,7 +43,8 @@ def judge_documents(docs: DataFrame, rules: Rules = Rules(), host: str = "source
     - ``kept``: the document hasn't failed and its host isn't rejected.
 
     A null or empty text has no words and fails. A document with a null host is judged on its own and
-    has a null rate. Every row counts, repeated ones too, and a rate at the limit passes.
+    has a null rate. Every row counts, repeated ones too, and a rate at the limit passes. Other columns
+    pass through unless a result has their name, and an empty table gives an empty result.
     """
     carrier = Carrier(docs, host=column(host), signals=text_signals(F.col("text"), rules.repeat_window))
     return carrier.restored(_judged(carrier.rows, rules), *SIGNALS, *_VERDICTS)

@@ -81,7 +81,7 @@ class Layout:
         return dict.fromkeys(range(shards), even + int(even * slack))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """All documents with their ``shard`` and ``slot``, their place in it from 0."""
+        """All documents with their ``shard`` and ``slot``, their place in it from 0. Both replace their namesakes."""
         filled, starts = Counter(), []
         for file in self.files:
             starts.append((file.uri, file.shard, filled[file.shard]))
@@ -101,7 +101,7 @@ class Layout:
 
         Shards without a capacity are emptied. Rows are moved whole and unchanged, whatever nulls or
         repeats they hold, so a shard can miss its planned size by up to a block for each transfer.
-        Equal texts get no special treatment, and so can't overfill a shard.
+        Equal texts get no special treatment, and so can't overfill a shard. A layout without rows stays as it is.
         """
         transfers = plan_transfers(self.sizes(), capacities, zones)
         giving = {transfer.origin for transfer in transfers if transfer.origin != transfer.destination}

@@ -1,4 +1,8 @@
-"""The operators as pipeline stages: functions of a session, the documents so far, and the folder of tables."""
+"""The operators as pipeline stages: functions of a session, the documents so far, and the folder of tables.
+
+Every stage reads texts whole, passes further columns through whatever their names, and turns an empty
+table into an empty one.
+"""
 
 from __future__ import annotations
 
@@ -15,17 +19,26 @@ from tableferry.llm.repeated_passages import remove_repeated_passages
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that fail a rule or come from a rejected source."""
+    """Drop the documents that fail a rule or come from a rejected source.
+
+    Null and empty texts fail. A null source is never rejected, and repeated rows share one verdict.
+    """
     return keep_good_documents(docs)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near copies."""
+    """Keep the document with the least id of each group of near copies.
+
+    A null id comes last, one of repeated or tied rows stays, and null and empty texts form one group.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut out repeated passages and update ``n_chars`` where text was cut. A document cut to nothing is dropped."""
+    """Cut out repeated passages and update ``n_chars`` where text was cut. A document cut to nothing is dropped.
+
+    Null and empty texts stay as they are. Repeated rows repeat each other's passages. Ids play no part.
+    """
     carrier = Carrier(docs, "text", "n_chars")
     was_cut = F.size("removed_spans") > 0
     left = remove_repeated_passages(carrier.rows).where(~was_cut | (F.col("text") != ""))
@@ -34,11 +47,18 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Mix to the training weights. A document that is used in two epochs has two rows."""
+    """Mix to the training weights. A document that is used in two epochs has two rows.
+
+    Null and empty texts are left out. A null language or source is one more of its kind, and repeated rows
+    are taken or left together.
+    """
     carrier = Carrier(docs, "doc_id", "text", "lang", "source", domain=domain_of(F.col("source")))
     return carrier.restored(mix(carrier.rows, TRAINING_MIX))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace ``text`` by ``ids`` and their number, ``n_tokens``."""
+    """Replace ``text`` by ``ids`` and their number, ``n_tokens``, which also replace their namesakes.
+
+    Each row is encoded on its own, and a null or empty text has no ids.
+    """
     return encode_documents(docs, default_vocabulary()).withColumn("n_tokens", F.size("ids").cast("bigint"))

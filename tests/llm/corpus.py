@@ -86,7 +86,7 @@ ODD = [
     Document(14, "la " * 90),
     Document(15, "a b c d e f g " * 7),
     Document(16, f"same line\n \nsame line\n \nsame line \n{prose(10, 30)}\nsame line"),
-    Document(17, "ΟΔΟΣ İx É́ nbsp wide\x85\x1c 😀😀 it's\x00 <|endoftext|>x #*$%&|<> " + "z" * 200),
+    Document(17, "ΟΔΟΣ İx É\u0301\u00a0nbsp\u2003wide\x85\x1c 😀😀 it's\x00 <|endoftext|>x #*$%&|<> " + "z" * 200),
     Document(-(2**63), prose(11, 34)),
     Document(2**63 - 2, prose(11, 34)),
     Document(18, prose(12, 30_000) + " " + PASSAGE),

@@ -16,7 +16,7 @@ from tableferry.llm.bpe import Vocabulary, decode_documents, encode_documents
 from tests.llm.corpus import ODD
 from tests.support import bag
 
-AWKWARD = ["'s", "'LL", " ", "\n", " ", "́", "Σ", "a", "aaaa", "1", "<|endoftext|>", "<|ENDOFTEXT|>", "</w>"]
+AWKWARD = ["'s", "'LL", " ", "\n", "\u00a0", "\u0301", "Σ", "a", "aaaa", "1", "<|endoftext|>", "<|ENDOFTEXT|>", "</w>"]
 
 
 @pytest.fixture(scope="module")
