@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.functions.columns import column, columns, first_name_where, is_orderable
-from tableferry.functions.hashing import row_text
+from tableferry.functions.hashing import row_hash
 from tableferry.operators.ordered import OrderedGroups, previous
 
 EFFECTS = ("inserted", "updated", "unchanged", "rejected")
@@ -55,10 +55,9 @@ def overlay(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataF
 
 def changed_keys(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys of the changes, less those for which :func:`overlay` would replace a single row by an equal one."""
-    digest = F.md5(row_text(stored.columns))
-    halves = [F.conv(F.substring(digest, start, 15), 16, 10).cast("bigint") for start in (1, 17)]
+    halves = [row_hash(stored.schema, seed) for seed in (1, 2)]
     is_delete = F.col(DELETED) if DELETED in changes.columns else F.lit(False)
-    # An equal pair of rows cancels out: in the balance, and in the exclusive or of their digests.
+    # An equal pair of rows cancels out: in the balance, and in the exclusive or of their 128-bit hashes.
     key, sides = F.struct(columns(keys)), ((stored, F.lit(1)), (changes, F.when(is_delete, 0).otherwise(-1)))
     old, new = (rows.select(key, sign, *halves).toDF("key", "sign", "high", "low") for rows, sign in sides)
     cancels = (F.sum("sign") == 0) & (F.bit_xor("high") == 0) & (F.bit_xor("low") == 0)

@@ -28,7 +28,7 @@ SAMPLE_ROWS = 1_000
 # The names of options that hold credentials. Most with "key" in them, such as "keyspace", don't.
 SECRET_NAME = re.compile(
     r"pass(word|wd|phrase)|pwd|secret|token|credential|"
-    r"(^|access|account|api|auth|encryption|master|private)[._-]?key($|\W|_)",
+    r"(^|access|account|api|auth|client|encryption|licen[cs]e|master|private|sas|shared|signing)[._-]?key($|\W|_)",
     re.IGNORECASE,
 )
 
@@ -219,7 +219,11 @@ class Table(Source):
         if folder is None:
             raise RuntimeError(f"Set spark.checkpoint.dir to a lasting folder, for the safe copy of {self.name}")
         copy = files.OwnFolder(spark, folder, f"{len(self._copies(spark)):06d}")
-        self._write_copy(rows, copy.path)
+        try:
+            self._write_copy(rows, copy.path)
+        except Exception:
+            copy.remove()
+            raise
         files.write_text(spark, f"{copy.path}/pending", self.name)
         if unfinished:
             files.rename(spark, f"{unfinished}/pending", f"{unfinished}/done")
