@@ -13,7 +13,7 @@ from functools import reduce
 from math import isfinite
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableferry.functions.columns import column, sum_or_zero
@@ -69,20 +69,14 @@ def mix(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -> DataFr
     budgets = leaf_budgets(sized, recipe)
     whole, remainder = F.expr("budget DIV tokens"), F.col("budget") % F.col("tokens")
     plans = materialize(budgets.select("leaf", whole.cast("int").alias("whole"), remainder.alias("remainder")))
+    plans = plans.join(_prefix_ends(sized, plans, recipe.seed), "leaf", "left")
 
-    def draw(epoch: str) -> Column:
-        return F.xxhash64(F.lit(recipe.seed), epoch, "identity")
-
-    partial = lookup(sized, plans.where("remainder > 0"), ["leaf"]).withColumn("draw", draw("whole"))
-    drawn = materialize(partial.groupBy("leaf", "remainder", "draw").agg(F.sum("tokens").alias("tokens")))
-    running = OrderedGroups(drawn, ["leaf"], ["draw"]).look_back(drawn, before=total(F.col("tokens")))
-    taken = running.where(2 * F.col("before") + F.col("tokens") <= 2 * F.col("remainder"))
-    cutoffs = plans.join(taken.groupBy("leaf").agg(F.max("draw").alias("cutoff")), "leaf", "left")
-
-    epochs = F.col("whole") + F.zeroifnull((draw("whole") <= F.col("cutoff")).cast("int"))
-    planned = lookup(carrier.rows.where("usable"), cutoffs, ["leaf"])
+    draw, end = _draw(recipe.seed, "whole"), F.col("end")
+    in_prefix = (draw < end) | (draw == end) & F.col("takes_end")
+    epochs = F.col("whole") + F.zeroifnull(in_prefix.cast("int"))
+    planned = lookup(carrier.rows.where("usable"), plans, ["leaf"])
     repeated = planned.withColumn("epoch", F.explode(F.when(epochs > 0, F.sequence(F.lit(0), epochs - 1))))
-    return carrier.restored(repeated.withColumn("draw", draw("epoch")), "epoch", "draw")
+    return carrier.restored(repeated.withColumn("draw", _draw(recipe.seed, "epoch")), "epoch", "draw")
 
 
 def leaf_budgets(sized: DataFrame, recipe: Recipe) -> DataFrame:
@@ -110,6 +104,28 @@ def leaf_budgets(sized: DataFrame, recipe: Recipe) -> DataFrame:
     return leaves.join(funded.select("path", F.round("budget").cast("bigint")).toDF("leaf", "budget"), "leaf")
 
 
+def _draw(seed: int, epoch: str) -> Column:
+    return F.xxhash64(F.lit(seed), epoch, "identity")
+
+
+def _prefix_ends(sized: DataFrame, plans: DataFrame, seed: int) -> DataFrame:
+    """Per ``leaf``: the draw at which its ``remainder`` runs out, ``end``, and whether it ``takes_end`` too.
+
+    No leaf is sorted. Draws are uniform, so tokens are added up by their leading bits, and only the bin in
+    which the remainder runs out is looked at more closely. The last step sees a millionth of a leaf.
+    """
+    ends, known_bits = plans.where("remainder > 0"), 0
+    for bits in (10, 20, 64):
+        rows = lookup(sized, ends.drop("tokens"), ["leaf"]).withColumn("draw", _draw(seed, "whole"))
+        if known_bits:
+            rows = rows.where(F.shiftright("draw", 64 - known_bits) == F.col("end"))
+        by_bin = rows.groupBy("leaf", "whole", "remainder", F.shiftright("draw", 64 - bits).alias("end"))
+        before = F.sum("tokens").over(Window.partitionBy("leaf").orderBy("end")) - F.col("tokens")
+        bins = by_bin.agg(F.sum("tokens").alias("tokens")).withColumn("remainder", F.col("remainder") - before)
+        ends, known_bits = bins.where(F.col("remainder").between(1, F.col("tokens"))), bits
+    return ends.select("leaf", "end", (F.col("tokens") <= 2 * F.col("remainder")).alias("takes_end"))
+
+
 def _shared_among_siblings(nodes: DataFrame) -> DataFrame:
     """Water-filling: each ``path`` gets its weight times one level per family, or its supply if that is less.
 
