@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,6 +30,7 @@ BLOCK_BYTES, LARGEST_BLOCK_BYTES = 2 * 2**20, 32 * 2**20
 SMALL_CORPUS_BYTES = 32 * 2**30
 # A hash partition gets about as many keys as this many blocks send, which bounds the memory of a task.
 BLOCKS_PER_PARTITION = 4
+GOLDEN_RATIO = (1 + 5**0.5) / 2
 
 
 class Block(NamedTuple):
@@ -70,7 +71,7 @@ class Blocks:
         def each(stored: pa.Table, received: pa.Table) -> pa.Table:
             return pa.Table.from_batches([task(_unpacked(stored, 0), received)])
 
-        return self._stored.groupBy("block").cogroup(addressed.groupBy("block")).applyInArrow(each, schema)
+        return dealt(self._stored, "block").cogroup(dealt(addressed, "block")).applyInArrow(each, schema)
 
 
 class Parcels:
@@ -108,6 +109,18 @@ class Parcels:
         return pa.record_batch({"block": blocks, "partition": partitions, "records": sizes} | fields)
 
 
+def dealt(rows: DataFrame, number: str) -> GroupedData:
+    """Group by the number of a block, partition or shard, and deal the groups to the tasks in turn.
+
+    Groups are few and large, so hashing would give some tasks several times their share. The upper bits
+    of a block's number name the task that wrote it; the golden ratio spaces those tasks' turns evenly.
+    """
+    lanes = shuffle_partitions(rows.sparkSession)
+    writer, serial = F.shiftright(number, 33), F.col(number).bitwiseAND(2**33 - 1)
+    lane = (F.floor(writer * (GOLDEN_RATIO * lanes)) + serial) % lanes
+    return rows.withColumn("lane", lane.cast("int")).repartitionById(lanes, "lane").groupBy("lane", number)
+
+
 def _packed(rows: pa.RecordBatch) -> pa.RecordBatch:
     sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     with pa.ipc.new_stream(sink, rows.schema, options=options) as stream:

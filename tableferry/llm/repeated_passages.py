@@ -31,7 +31,7 @@ from tableferry.llm.arrays import (
     window_starts,
 )
 from tableferry.llm.batches import SPANS, Spans, Words, extended, with_columns
-from tableferry.llm.blocks import Block, Blocks, Parcels
+from tableferry.llm.blocks import Block, Blocks, Parcels, dealt
 from tableferry.llm.documents import Carrier
 from tableferry.scratch import materialize
 
@@ -185,7 +185,7 @@ def _shared(asked: DataFrame, layout: Parcels) -> DataFrame:
         groups = Groups(*names)
         return _SHARED.reply(partition, repeated | groups.spread(groups.sizes > 1))
 
-    return materialize(asked.groupBy("partition").applyInArrow(answer, _SHARED.schema))
+    return materialize(dealt(asked, "partition").applyInArrow(answer, _SHARED.schema))
 
 
 def _without(rows: pa.RecordBatch, words: Words, starts: np.ndarray, window: int) -> pa.RecordBatch:
