@@ -19,13 +19,16 @@ from pyspark.sql import functions as F
 from tableferry.functions.columns import sum_or_zero
 from tableferry.llm.arrays import Groups, paired, run_heads, stable_order, window_starts
 from tableferry.llm.batches import Words, extended, with_columns
-from tableferry.llm.blocks import Block, Blocks, Parcels
+from tableferry.llm.blocks import Block, Blocks, Parcels, dealt
 from tableferry.llm.documents import Carrier
 from tableferry.scratch import materialize
+from tableferry.session import session_settings
 
 _EXPLODED = Parcels(ngram=np.uint64, occurrences=np.uint32)
 _COUNT_TABLE = Parcels(ngram=np.uint64, total=np.int64)
 _JOINED = Parcels(total=np.int64)
+# Joined counts are mostly zero bytes, which this codec stores in half the room of the usual one.
+_TIGHT_COMPRESSION = {"spark.sql.parquet.compression.codec": "zstd"}
 _SCORES = "n_words bigint, n_unseen bigint, n_backoffs bigint, log10_score double"
 
 
@@ -51,10 +54,12 @@ def score_documents(
     own_corpus, partitions = corpus is None, max(scored.partitions, counted.partitions)
 
     joined = []
-    for length in range(1, order + 1):
+    # The longest n-grams need the most disk, so they go first, while no other counts are stored.
+    for length in range(order, 0, -1):
         ngrams = _exploded(scored, length, partitions)
         table = _count_table(ngrams if own_corpus else _exploded(counted, length, partitions), partitions, own_corpus)
-        joined.append(materialize(_with_counts(ngrams, table)).withColumn("length", F.lit(length)))
+        with session_settings(docs.sparkSession, _TIGHT_COMPRESSION):
+            joined.append(materialize(_with_counts(ngrams, table)).withColumn("length", F.lit(length)))
     corpus_words = counted.map(_word_count, "words bigint").agg(sum_or_zero("words")).first()[0]
 
     def summed(block: Block, counts: pa.Table) -> pa.RecordBatch:
@@ -91,7 +96,7 @@ def _count_table(ngrams: DataFrame, partitions: int, own_corpus: bool) -> DataFr
         useful = totals > own_corpus
         return pa.Table.from_batches([_COUNT_TABLE.scatter(0, partitions, groups.keys[0][useful], totals[useful])])
 
-    return ngrams.groupBy("partition").applyInArrow(count, _COUNT_TABLE.schema)
+    return dealt(ngrams, "partition").applyInArrow(count, _COUNT_TABLE.schema)
 
 
 def _with_counts(ngrams: DataFrame, table: DataFrame) -> DataFrame:
@@ -102,7 +107,7 @@ def _with_counts(ngrams: DataFrame, table: DataFrame) -> DataFrame:
         places = pc.index_in(_EXPLODED.unpack(asked)[0], pa.array(known))
         return _JOINED.reply(asked, pc.take(totals, places).fill_null(0).to_numpy())
 
-    return ngrams.groupBy("partition").cogroup(table.groupBy("partition")).applyInArrow(join, _JOINED.schema)
+    return dealt(ngrams, "partition").cogroup(dealt(table, "partition")).applyInArrow(join, _JOINED.schema)
 
 
 def _summed(

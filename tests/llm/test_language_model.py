@@ -8,7 +8,7 @@ from math import log10
 from tableferry.llm import queries
 from tableferry.llm.language_model import score_documents
 from tests.llm.corpus import ODD, frame, words
-from tests.support import assert_matches_sql, bag
+from tests.support import assert_matches_sql, bag, plan_of
 
 
 def ngrams(text: str | None) -> Counter:
@@ -48,3 +48,7 @@ def test_an_empty_table(nothing):
 
 def test_the_query_matches_its_sql(spark, small_data):
     assert_matches_sql(queries.backoff_scores(spark, small_data), queries.BACKOFF_SCORES_SQL, small_data)
+
+
+def test_blocks_and_their_counts_meet_in_one_shuffle_each(nothing):
+    assert plan_of(score_documents(nothing, order=1)).count("Exchange") == 2
