@@ -34,7 +34,7 @@ from tableferry.llm.arrays import (
     window_starts,
 )
 from tableferry.llm.batches import SPANS, Spans, Texts, binary_values, extended, regrouped, with_columns
-from tableferry.llm.blocks import Block, Blocks, Parcels
+from tableferry.llm.blocks import Block, Blocks, Parcels, dealt
 from tableferry.llm.documents import Carrier
 from tableferry.llm.induced_sorting import Chunk, Limits, descending_suffixes
 from tableferry.llm.spilling import Spool, scratch_array
@@ -44,6 +44,8 @@ from tableferry.session import shuffle_partitions
 
 WINDOW_BYTES = 50
 SHARD_BYTES = 2 * 2**20
+# A home with less than this share of a full shard isn't worth a further pass.
+SMALLEST_SPLIT_SHARE = 1 / 16
 # A home is at most this much of a document, and a piece has at most this many windows.
 HOME_BYTES = 2**13
 # Anchors are chosen for so many windows at a time, which keeps the work within the processor's cache.
@@ -72,13 +74,13 @@ def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW_BYTES, limits: L
     carrier = Carrier(docs, "doc_id", "text")
     blocks = Blocks(carrier.rows)
 
-    repeated, pending, anchor, home_limit = [], blocks, max(8, window // 2), SHARD_BYTES
+    repeated, pending, anchor, tolerance = [], blocks, max(8, window // 2), 1
     while pending:
-        runs, undecided = _sorted_in_shards(_pieces(pending, window, anchor), window, home_limit, limits)
+        runs, undecided = _sorted_in_shards(_pieces(pending, window, anchor), window, tolerance, limits)
         repeated.append(runs.where(F.isnull("text")).select("block", "start", "stop"))
         pending = Blocks(runs.where(F.isnotnull("text"))) if undecided else None
-        # Whole windows part what only shared an anchor. The growing limit bounds the number of passes.
-        anchor, home_limit = window, 2 * home_limit
+        # Whole windows part what only shared an anchor. The growing tolerance bounds the number of passes.
+        anchor, tolerance = window, 2 * tolerance
 
     def cut(block: Block, found: pa.Table) -> pa.RecordBatch:
         texts = Texts(block.rows["text"])
@@ -148,23 +150,24 @@ def _pieces(blocks: Blocks, window: int, anchor: int) -> DataFrame:
         pieces = _located(rows, texts, starts[travels], stops[travels], window)
         return with_columns(pieces.drop_columns("stop"), home=homes[travels].astype(np.int64))
 
-    replies = blocks.map(ask, _ANCHORS.schema).groupBy("partition").applyInArrow(answer, _HOMES.schema)
+    replies = dealt(blocks.map(ask, _ANCHORS.schema), "partition").applyInArrow(answer, _HOMES.schema)
     return blocks.join(replies, cut, _PIECES)
 
 
-def _sorted_in_shards(pieces: DataFrame, window: int, home_limit: int, limits: Limits) -> tuple[DataFrame, int]:
-    """The stored runs of all shards, and how many of them are undecided."""
+def _sorted_in_shards(pieces: DataFrame, window: int, tolerance: int, limits: Limits) -> tuple[DataFrame, int]:
+    """The stored runs of all shards, and how many are undecided. A home may fill ``tolerance`` average shards."""
     pieces, size = materialize_observing(pieces.withColumn("size", F.length("text")), sum_or_zero("size"))
+    shards = max(shuffle_partitions(pieces.sparkSession), ceil(size / SHARD_BYTES))
+    home_limit = tolerance * max(size / shards, SMALLEST_SPLIT_SHARE * SHARD_BYTES)
     parts = pieces.groupBy("home").agg(F.ceil(F.sum("size") / home_limit).alias("parts"))
     placed = lookup_measured(pieces, *measured(parts.where("parts > 1")), ["home"], "left")
-    shards = max(shuffle_partitions(pieces.sparkSession), ceil(size / SHARD_BYTES))
     shard = F.pmod(F.xxhash64("home", F.pmod(F.xxhash64("block", "start"), "parts")), shards)
-    dealt = placed.select(shard.alias("shard"), "doc_id", "block", "start", "text", F.isnotnull("parts").alias("split"))
+    sent = placed.select(shard.alias("shard"), "doc_id", "block", "start", "text", F.isnotnull("parts").alias("split"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _searched_shard(batches, window, limits)
 
-    return materialize_observing(dealt.groupBy("shard").applyInArrow(search, _RUNS), F.count("text"))
+    return materialize_observing(dealt(sent, "shard").applyInArrow(search, _RUNS), F.count("text"))
 
 
 def _searched_shard(batches: Iterable[pa.RecordBatch], window: int, limits: Limits) -> Iterator[pa.RecordBatch]:
