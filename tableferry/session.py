@@ -56,5 +56,14 @@ def session_settings(spark: SparkSession, values: Mapping[str, object]) -> Itera
 
 def unless_set(spark: SparkSession, defaults: Mapping[str, object]) -> AbstractContextManager[None]:
     """Like :func:`session_settings`, but only for settings that the session's owner hasn't chosen."""
-    unchosen = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
-    return session_settings(spark, unchosen)
+    return session_settings(spark, _unchosen(spark, defaults))
+
+
+def set_defaults(spark: SparkSession, defaults: Mapping[str, object]) -> None:
+    """Like :func:`unless_set`, but for the rest of the session: a lazy result reads its settings when it is used."""
+    for name, value in _unchosen(spark, defaults).items():
+        spark.conf.set(name, value)
+
+
+def _unchosen(spark: SparkSession, defaults: Mapping[str, object]) -> dict[str, object]:
+    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
