@@ -14,6 +14,8 @@ from tableferry.llm.arrays import covered, offsets_of, span_hashes, true_runs, u
 BATCH_BYTES = 2 * 2**20
 # What a row counts for besides its text, so that a batch of empty texts is bounded too.
 ROW_BYTES = 64
+# By default Spark hands a task up to 64 MB of documents at once, and both sides keep several buffers of that size.
+SMALL_HANDOVERS = {"spark.sql.execution.arrow.maxBytesPerBatch": BATCH_BYTES}
 SPANS = "array<struct<start: bigint, stop: bigint>>"
 
 

@@ -20,9 +20,9 @@ from pyspark.sql.types import StructType
 
 from tableferry.functions.columns import sum_or_zero
 from tableferry.llm.arrays import offsets_of, run_heads
-from tableferry.llm.batches import Texts, binary_values, flat_bytes, regrouped
+from tableferry.llm.batches import SMALL_HANDOVERS, Texts, binary_values, flat_bytes, regrouped
 from tableferry.scratch import materialize_observing
-from tableferry.session import estimated_bytes, shuffle_partitions
+from tableferry.session import estimated_bytes, shuffle_partitions, unless_set
 
 # Small blocks suit the processor's cache, but there is a row for each block and partition. So beyond a
 # corpus of SMALL_CORPUS_BYTES, blocks grow with its square root, which keeps those rows full.
@@ -52,7 +52,8 @@ class Blocks:
 
         packed = rows.mapInArrow(pack, "content binary, text_bytes bigint")
         numbered = packed.withColumn("block", F.monotonically_increasing_id())
-        self._stored, text_bytes = materialize_observing(numbered, sum_or_zero("text_bytes"))
+        with unless_set(rows.sparkSession, SMALL_HANDOVERS):
+            self._stored, text_bytes = materialize_observing(numbered, sum_or_zero("text_bytes"))
         self.partitions = max(shuffle_partitions(rows.sparkSession), ceil(text_bytes / (BLOCKS_PER_PARTITION * size)))
 
     def map(self, task: Callable[[Block], pa.RecordBatch], schema: StructType | str) -> DataFrame:

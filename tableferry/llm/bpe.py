@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,15 +18,35 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from tableferry.llm.arrays import expanded, offsets_of, run_heads
-from tableferry.llm.batches import binary_values, extended, flat_bytes, regrouped, with_columns
+from tableferry.llm.batches import SMALL_HANDOVERS, binary_values, extended, flat_bytes, regrouped, with_columns
 from tableferry.llm.documents import Carrier
+from tableferry.session import set_defaults
 
-# Larger batches meet each distinct word less often.
-BATCH_BYTES = 4 * 2**20
+BATCH_BYTES = 2**20
+MEMO_BYTES = 8 * 2**20
 DECODED_ROWS = 256
 _NO_MERGE = np.iinfo(np.int32).max
 
 
+class WordMemo:
+    """The ids of the words that a task meets first, up to ``size`` bytes of both. The common words are among them."""
+
+    def __init__(self, size: int = MEMO_BYTES):
+        self._words, self._ids, self._room = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32())), size
+
+    def ids_of(self, words: pa.Array, encode: Callable[[list[str]], pa.ListArray]) -> pa.ListArray:
+        """The ids of distinct words. Only those that aren't remembered are given to ``encode``."""
+        words = words.cast(pa.string())
+        entries = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        new = words.filter(entries < 0)
+        entries[entries < 0] = len(self._words) + np.arange(len(new))
+        ids = pa.concat_arrays([self._ids, encode(new.to_pylist())])
+        needed = new.nbytes + ids.nbytes - self._ids.nbytes
+        if needed <= self._room:
+            self._words, self._ids, self._room = pa.concat_arrays([self._words, new]), ids, self._room - needed
+        return ids.take(entries)
+
+
 class Vocabulary:
     """A byte-level BPE model whose tokens mark word ends and that drops white space, from a tokenizers JSON file."""
 
@@ -56,13 +76,13 @@ class Vocabulary:
         self._pairs = pa.array(lefts * len(self._tokens) + rights)
         self._joinable = self._neighbours_in_tokens(lefts.tolist(), rights.tolist())
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text."""
+    def encode(self, texts: pa.Array, memo: WordMemo | None = None) -> pa.ListArray:
+        """The ids of each text. A ``memo`` that several calls share saves work, and changes no result."""
         words = pc.ascii_split_whitespace(self._with_special_tokens_apart(texts.fill_null("")))
         distinct = words.flatten().dictionary_encode()
         special = pc.index_in(distinct.dictionary, pa.array(self._special, distinct.dictionary.type))
         own_ids = pa.array([[number] for number in self._special.values()], pa.list_(pa.int32()))
-        encoded = pa.concat_arrays([own_ids, self._encode_words(distinct.dictionary.to_pylist())])
+        encoded = pa.concat_arrays([own_ids, (memo or WordMemo()).ids_of(distinct.dictionary, self._encode_words)])
         entries = pc.coalesce(special, np.arange(len(own_ids), len(encoded), dtype=np.int32))
         return _concatenated(encoded, entries.take(distinct.indices), words.offsets.to_numpy())
 
@@ -149,12 +169,15 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     A null text, like an empty or blank one, has no ids. Rows are independent of each other, so repeats
     and null ids need no care. Other columns pass through, and an empty table gives an empty result.
+    Unless the session limits the bytes of an Arrow batch, it is given the limit :data:`SMALL_HANDOVERS`.
     """
     carrier = Carrier(docs, "text")
+    set_defaults(docs.sparkSession, SMALL_HANDOVERS)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        memo = WordMemo()
         for batch in regrouped(batches, BATCH_BYTES):
-            yield with_columns(batch.drop_columns("text"), ids=vocabulary.encode(batch["text"]))
+            yield with_columns(batch.drop_columns("text"), ids=vocabulary.encode(batch["text"], memo))
 
     schema = extended(carrier.rows.drop("text").schema, "ids array<int>")
     return carrier.restored(carrier.rows.mapInArrow(encode, schema), "ids")

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tableferry.llm import queries
-from tableferry.llm.bpe import Vocabulary, decode_documents, encode_documents
+from tableferry.llm.bpe import Vocabulary, WordMemo, decode_documents, encode_documents
 from tests.llm.corpus import ODD
 from tests.support import bag
 
@@ -47,6 +47,25 @@ def test_very_long_words(vocabulary, round_trip):
     assert vocabulary.encode(pa.array(texts)).to_pylist() == [round_trip(text)[0] for text in texts]
 
 
+@pytest.mark.parametrize("size", [0, 2_000, 10**7])
+def test_a_memo_changes_no_ids_whether_it_is_full_or_not(vocabulary, round_trip, size):
+    memo, texts = WordMemo(size), [*AWKWARD, *[row.text for row in ODD]] * 2
+    found = [vocabulary.encode(pa.array([text], pa.string()), memo)[0].as_py() for text in texts]
+    assert found == [round_trip(text)[0] for text in texts]
+
+
+def test_a_memo_spares_known_words_and_stays_within_its_size():
+    memo, asked, long = WordMemo(100), [], "x" * 200
+
+    def lengths(words: list[str]) -> pa.ListArray:
+        asked.extend(words)
+        return pa.array([[len(word)] for word in words], pa.list_(pa.int32()))
+
+    found = [memo.ids_of(pa.array(words), lengths).to_pylist() for words in (["a", "bb"], [long, "bb"], ["a", long])]
+    assert found == [[[1], [2]], [[200], [2]], [[1], [200]]]
+    assert asked == ["a", "bb", long, long]
+
+
 def test_words_are_cut_only_between_bytes_that_no_token_joins(vocabulary):
     assert vocabulary.fragments(["hello", "iraqxenon"])[1].tolist() == [0, 5, 9, 14]
 
