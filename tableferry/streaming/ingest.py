@@ -22,6 +22,7 @@ from tableferry.scratch import materialize
 from tableferry.session import as_struct, small_frame
 from tableferry.sources.table import Table
 from tableferry.sources.text_files import FileId, TextFiles, by_path, many_small_files, raw_lines
+from tableferry.streaming.repeats import first_arrivals
 from tableferry.streaming.runner import BatchTable, StreamRunner
 
 LAST_SEQUENCE = "last_seq"
@@ -41,7 +42,7 @@ def copy_stream(
 
     Rows that agree in the ``identity`` columns are the same row. Only those columns are kept as state.
     """
-    stamped = stamp(rows.dropDuplicates(list(identity)), run_id)
+    stamped = stamp(first_arrivals(rows, identity), run_id)
     target.ensure(rows.sparkSession, stamped.schema)
     batch_log.ensure(rows.sparkSession, _BATCH_LOG)
 

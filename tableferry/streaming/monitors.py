@@ -20,6 +20,7 @@ from tableferry.operators.sides import both_sides, count_sides
 from tableferry.operators.upsert import DELETED
 from tableferry.scratch import materialize
 from tableferry.sources.table import Table
+from tableferry.streaming.repeats import first_arrivals
 from tableferry.streaming.runner import StreamRunner
 
 
@@ -30,14 +31,14 @@ def monitor_nulls(
 
     Rows with the same ``identity`` count once, and rows without a time are left out.
     """
-    once = rows.where(column(time).isNotNull()).dropDuplicates(list(identity))
+    once = first_arrivals(rows.where(column(time).isNotNull()), identity)
     hourly = null_counts(once.withColumn("hour_start", hour_start(column(time))), names, by=["hour_start"])
     return _keep_current(hourly, ["hour_start", "column_name"], result, runner)
 
 
 def monitor_tables(reports: DataFrame, dashboard: Table, runner: StreamRunner) -> StreamingQuery:
     """Keep each table's runs, rows migrated, nulls found and latest row count difference."""
-    return _keep_current(table_figures(reports.dropDuplicates(["report_id"])), ["table_id"], dashboard, runner)
+    return _keep_current(table_figures(first_arrivals(reports, ["report_id"])), ["table_id"], dashboard, runner)
 
 
 def monitor_arrivals(
