@@ -24,12 +24,12 @@ def _by_task_group(rows: DataFrame, *keys: str) -> GroupedData:
     return rows.withColumn("_task_group", task_group).groupBy("_task_group", *keys)
 
 
-def frequent_values(rows: DataFrame, value: Column, share: float) -> DataFrame:
-    """``key_value`` and ``est_rows`` of the non-null values estimated to hold ``share`` of the rows.
+def frequent_values(rows: DataFrame, value: Column, share: float, accuracy: int = 10) -> DataFrame:
+    """``key_value``, ``est_rows`` and ``est_share`` of the non-null values estimated to hold ``share`` of the rows.
 
-    The estimates are off by no more than a tenth of that share.
+    The estimates are off by no more than that share divided by ``accuracy``.
     """
-    tracked, reported = F.lit(ceil(40 / share)), F.lit(ceil(2 / share))
+    tracked, reported = F.lit(ceil(4 * accuracy / share)), F.lit(ceil(2 / share))
     partial = _by_task_group(rows.select(value.alias("value"))).agg(
         F.call_function("approx_top_k_accumulate", F.col("value"), tracked).alias("sketch"),
         F.count("*").alias("rows"),
@@ -39,7 +39,8 @@ def frequent_values(rows: DataFrame, value: Column, share: float) -> DataFrame:
     return (
         top.select("rows", F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), reported)))
         .where(F.col("item").isNotNull() & (F.col("count") >= share * F.col("rows")))
-        .select(F.col("item").alias("key_value"), F.col("count").alias("est_rows"))
+        .select("item", "count", F.col("count") / F.col("rows"))
+        .toDF("key_value", "est_rows", "est_share")
     )
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
+from math import ceil, log2
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +17,10 @@ from tableferry.scratch import materialize_observing
 from tableferry.session import shuffle_partitions
 
 BROADCAST_BYTES = 32 * 2**20
-SMALLEST_HOT_SHARE = 0.001
+# Spark's largest sketch tells no smaller share from nothing. It is a quarter of one in 25,000 partitions.
+SMALLEST_HOT_SHARE = 0.00001
+# A hot key is cut into so many pieces for each partition that it would fill, because hashing never deals evenly.
+PIECES_PER_PARTITION = 16
 
 
 def spread(rows: DataFrame, partitions: int | None, key: str | None = None) -> DataFrame:
@@ -30,7 +35,7 @@ def spread(rows: DataFrame, partitions: int | None, key: str | None = None) -> D
     if not partitions or partitions <= 1:
         return rows
     if key is not None:
-        return rows.repartition(partitions, column(key), _salt(rows, _is_hot(rows, [key], partitions), partitions))
+        return rows.repartition(partitions, column(key), _salt(rows, _pieces(rows, [column(key)], partitions)))
     if integers := integer_columns(rows.schema):
         return rows.repartition(partitions, column(integers[0]), F.spark_partition_id())
     return rows.repartition(partitions)
@@ -55,11 +60,9 @@ def lookup_measured(rows: DataFrame, table: DataFrame, size: int, keys: Sequence
     """:func:`lookup` in a stored table whose ``size``, the sum of its :func:`row_bytes`, is known."""
     if size <= BROADCAST_BYTES:
         return rows.join(F.broadcast(table), list(keys), how)
-    partitions = shuffle_partitions(rows.sparkSession)
-    hot = _is_hot(rows, keys, partitions)
-    every_salt = F.sequence(F.lit(0), F.when(hot, _salts(partitions) - 1).otherwise(0))
-    salted = rows.withColumn("_salt", _salt(rows, hot, partitions))
-    return salted.join(table.withColumn("_salt", F.explode(every_salt)), [*keys, "_salt"], how).drop("_salt")
+    pieces = _pieces(rows, _in_common_types(rows, table, keys), shuffle_partitions(rows.sparkSession))
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return rows.withColumn("_salt", _salt(rows, pieces)).join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
 def row_bytes(schema: StructType) -> Column:
@@ -71,19 +74,25 @@ def row_bytes(schema: StructType) -> Column:
     return size
 
 
-def _is_hot(rows: DataFrame, keys: Sequence[str], partitions: int) -> Column:
-    """A test for the keys that would fill about a quarter of a partition or more."""
-    key_hash = F.xxhash64(*columns(keys))
-    found = frequent_values(rows, key_hash, max(SMALLEST_HOT_SHARE, 0.25 / partitions)).collect()
-    return key_hash.isin([row.key_value for row in found])
+def _in_common_types(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> list[Column]:
+    """The keys as a join compares them. Equal values of different types, such as int and bigint, hash apart."""
+    common = rows.select(columns(keys)).union(table.select(columns(keys))).schema
+    return [key.cast(field.dataType) for key, field in zip(columns(keys), common)]
 
 
-def _salts(partitions: int) -> int:
-    """Several pieces per partition, because hashing never deals them out evenly."""
-    return 8 * partitions
+def _pieces(rows: DataFrame, keys: Sequence[Column], partitions: int) -> Column:
+    """Into how many pieces a key is cut: one, unless it would fill about a quarter of a partition or more.
+
+    The number is a power of two that follows the key's share, so all hot keys together have a bounded
+    number of pieces per partition, however many such keys there are.
+    """
+    key_hash, keys_by_pieces = F.xxhash64(*keys), defaultdict(list)
+    for hot in frequent_values(rows, key_hash, max(SMALLEST_HOT_SHARE, 0.25 / partitions), accuracy=2).collect():
+        keys_by_pieces[2 ** ceil(log2(PIECES_PER_PARTITION * partitions * hot.est_share))].append(hot.key_value)
+    return F.coalesce(*[F.when(key_hash.isin(found), count) for count, found in keys_by_pieces.items()], F.lit(1))
 
 
-def _salt(rows: DataFrame, hot: Column, partitions: int) -> Column:
+def _salt(rows: DataFrame, pieces: Column) -> Column:
     """Not random, so a retried task sends each row the same way; the split parts exact copies."""
-    piece = F.pmod(F.xxhash64(row_hash(rows.schema), F.spark_partition_id()), _salts(partitions))
-    return F.when(hot, piece).otherwise(0).cast("int")
+    piece = F.pmod(F.xxhash64(row_hash(rows.schema), F.spark_partition_id()), pieces)
+    return F.when(pieces > 1, piece).otherwise(0).cast("int")

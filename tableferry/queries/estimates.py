@@ -29,7 +29,7 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key values that would overload a partition: all with 1% of the rows, none with under 0.5%."""
     customers, orders = (
         sketches.frequent_values(read(spark, data_dir, table), F.col(key), share=0.0075).select(
-            F.lit(f"{table}.{key}").alias("key_column"), "*"
+            F.lit(f"{table}.{key}").alias("key_column"), "key_value", "est_rows"
         )
         for table, key in (("warehouse_orders", "customer_id"), ("order_updates", "order_id"))
     )

@@ -9,11 +9,12 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tableferry.operators import skew
 from tableferry.operators.ordered import OrderedGroups, latest, previous, recent, total
 from tableferry.operators.skew import lookup, spread
 from tableferry.session import session_settings, small_frame
 from tableferry.sources.partitioning import KeyRanges
-from tests.support import bag, data_files, plan_of
+from tests.support import bag, data_files, plan_of, shuffled_rows
 
 
 def skewed(spark, size: int) -> DataFrame:
@@ -73,6 +74,26 @@ def test_a_table_too_large_to_broadcast_is_joined_with_salt(spark, as_if_huge, h
         assert largest_share(joined) < 0.25
 
 
+def test_a_hot_key_is_found_whatever_the_integer_types_of_the_two_sides(spark, as_if_huge):
+    rows, table = skewed(spark, 600), spark.range(600).select(F.col("id").cast("int").alias("key"))
+    assert bag(lookup(rows, table, ["key"])) == bag(rows)
+
+
+def test_many_hot_keys_share_a_bounded_number_of_table_copies(spark, as_if_huge):
+    rows = spark.range(6000).withColumn("key", F.col("id") % 20)
+    table = spark.range(20).select(F.col("id").alias("key"), (-F.col("id")).alias("found"))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}):
+        joined = lookup(rows, table, ["key"])
+        assert len(joined.collect()) == 6000
+        assert 20 < shuffled_rows(joined, "found") <= 256
+
+
+def test_a_rare_key_is_hot_among_very_many_writers(spark):
+    rows = spark.range(200_000).withColumn("key", F.when(F.col("id") % 2000 > 0, F.col("id")).otherwise(0))
+    cut = rows.where(skew._pieces(rows, [F.col("key")], partitions=20_000) > 1)
+    assert bag(cut.groupBy("key").count()) == bag([(0, 100)])
+
+
 @pytest.mark.parametrize("key", [None, "key"])
 @pytest.mark.parametrize("data_type", ["bigint", "string"])
 def test_writers_get_even_shares(spark, key, data_type):
