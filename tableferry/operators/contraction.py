@@ -60,13 +60,11 @@ def _light_nodes(edges: DataFrame) -> DataFrame:
 
 
 def _independent(nodes: DataFrame, seed: int) -> DataFrame:
-    """Those that draw a lower lot than all their neighbours among them."""
-
-    def yields(neighbour: Column) -> Column:
-        return neighbour.isNotNull() & (F.xxhash64(F.lit(seed), neighbour) > F.xxhash64(F.lit(seed), "node"))
-
-    yielding = nodes.select(F.explode(F.filter(F.concat("ins.tail", "outs.head"), yields)).alias("node")).distinct()
-    return nodes.join(yielding, "node", "anti")
+    """Those that rank before all their neighbours among them: by fewest bypasses (Markowitz, 1957), then by lot."""
+    rank = F.struct((F.size("ins") * F.size("outs")).alias("bypasses"), F.xxhash64(F.lit(seed), "node").alias("lot"))
+    claims = nodes.select(F.explode(F.concat("ins.tail", "outs.head")).alias("neighbour"), rank.alias("rank"))
+    rivals = claims.dropna(subset="neighbour").groupBy("neighbour").agg(F.min("rank")).toDF("node", "rival")
+    return nodes.join(rivals, "node", "left").where(F.isnull("rival") | (rank < F.col("rival"))).drop("rival")
 
 
 def _with_bypasses(edges: DataFrame, bypassed: DataFrame) -> DataFrame:

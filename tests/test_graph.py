@@ -95,3 +95,10 @@ def test_the_passes_over_a_scattered_chain_or_ring_dont_grow_with_its_length(spa
     assert_exact(chain.depths(), length + 1, place)
     assert_exact(ring.cycles(), length, F.lit(least))
     assert_exact(ring.nearest(start), length, place, F.lit(start.first().node))
+
+
+def test_all_leaves_of_a_tree_go_in_one_pass(spark):
+    nodes = spark.range(2, 1024)
+    tree = nodes.selectExpr("id DIV 2 AS tail", "id AS head", "1L AS length", "CAST(NULL AS BIGINT) AS origin")
+    (first,) = contraction.contract(tree, 1022, goal=1021).passes
+    assert {row.node for row in first.collect()} >= set(range(512, 1024))
