@@ -126,7 +126,8 @@ class TextFiles:
         for, or two if the last line has no end.
         """
         first = F.min(F.when(F.col("is_filled"), F.struct("position", "line_text"))).alias("first")
-        sizes = F.sum("line_bytes").alias("bytes"), F.max("file_bytes").alias("file_bytes")
+        # A split has one file size. Taking it from a set lets Spark hash the groups, where it would sort all lines.
+        sizes = F.sum("line_bytes").alias("bytes"), F.collect_set("file_bytes")[0].alias("file_bytes")
         splits = self._splits(self._scanned, first, *sizes)
         unaccounted = F.col("file_bytes") - F.sum("bytes").over(Window.partitionBy("file_id", "path"))
         opens_file = F.col("split_start") == 0

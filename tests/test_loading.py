@@ -21,10 +21,11 @@ from tableferry.plans.loading import load_csv, load_csv_resumably, load_csv_with
 from tableferry.queries.loading import seed_source_table
 from tableferry.queries.rehearsal import read
 from tableferry.session import session_settings, small_frame
+from tableferry.sources import text_files
 from tableferry.sources.csv_export import export_csv, import_csv
 from tableferry.sources.partitioning import KeyRanges
 from tableferry.sources.text_files import TextFiles
-from tests.support import bag, data_files
+from tests.support import bag, data_files, plan_of
 
 HEADER = "order_id,customer_id,order_date,amount,status"
 CHANGES = "seq bigint, id bigint, text string"
@@ -160,6 +161,13 @@ def test_a_load_stores_its_input_once(spark, table, deliver, stored_rows):
     assert ([count for count in stored_rows if count > 10], target.read(spark).count()) == ([201], 200)
 
 
+def test_headers_are_found_without_sorting_the_lines(spark, deliver, monkeypatch):
+    monkeypatch.setattr(text_files, "measured", lambda headers: (headers, 0))
+    headers, _ = TextFiles.read(spark, deliver("a.csv", [record(1)]))._headers
+    assert "SortAggregate" not in plan_of(headers)
+    assert headers.first().header.line_text == HEADER
+
+
 @pytest.mark.parametrize("ending", ["", "\r\n"])
 def test_a_byte_order_mark_is_part_of_the_header_unless_stripped(spark, tmp_path, ending):
     (tmp_path / "a.csv").write_text(f"{HEADER}\n{record(7)}{ending}", encoding="utf-8-sig")
