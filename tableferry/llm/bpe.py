@@ -9,7 +9,10 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Callable, Iterator
+import re
+from collections.abc import Callable, Container, Iterator
+from itertools import pairwise
+from string import whitespace
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +29,9 @@ BATCH_BYTES = 2**20
 MEMO_BYTES = 8 * 2**20
 DECODED_ROWS = 256
 _NO_MERGE = np.iinfo(np.int32).max
+_ASCII_SPACES = list(whitespace.encode())
+# Unicode has no white space after the ideographic one.
+_LAST_BYTES_OF_SPACES = [each.encode()[-1] for each in map(chr, range(0x3001)) if each.isspace()]
 
 
 class WordMemo:
@@ -48,16 +54,21 @@ class WordMemo:
 
 
 class Vocabulary:
-    """A byte-level BPE model whose tokens mark word ends and that drops white space, from a tokenizers JSON file."""
+    """A byte-level BPE model from a tokenizers JSON file.
+
+    Either its tokens mark word ends and white space is dropped, or it is *lossless*: white space is encoded
+    too, and decoding gives the text back.
+    """
 
     def __init__(self, path: str | os.PathLike):
         with open(path, encoding="utf-8") as file:
             definition = json.load(file)
         model = definition["model"]
-        suffix = model.get("end_of_word_suffix")
+        suffix, self.is_lossless = model.get("end_of_word_suffix") or "", _is_lossless(definition)
         unusual = ("continuing_subword_prefix", "dropout", "ignore_merges")
-        if model["type"] != "BPE" or not suffix or any(map(model.get, unusual)) or definition["decoder"]:
-            raise ValueError(f"{path} is not a plain BPE model with word ends and without a decoder")
+        has_word_ends = suffix and not definition["decoder"]
+        if model["type"] != "BPE" or any(map(model.get, unusual)) or not (has_word_ends or self.is_lossless):
+            raise ValueError(f"{path} is not a plain byte-level BPE model, lossless or with word ends")
         ids = model["vocab"]
         self._special = {token["content"]: token["id"] for token in definition["added_tokens"]}
         self._splitter = json.dumps(definition | {"model": model | {"vocab": {}, "merges": []}, "added_tokens": []})
@@ -68,7 +79,11 @@ class Vocabulary:
         letters = [token for token in ids if len(token) == 1]
         self._letter_numbers = np.zeros(max(map(ord, letters)) + 1, np.uint16)
         self._letter_numbers[list(map(ord, letters))] = range(len(letters))
-        self._symbol_ids = np.array([ids[letter + end] for end in ("", suffix) for letter in letters], np.int32)
+        self._last_shift = len(letters) if suffix else 0
+        symbols = letters + [letter + suffix for letter in letters if suffix]
+        self._symbol_ids = np.array([ids[symbol] for symbol in symbols], np.int32)
+        if self.is_lossless:
+            self._tokens = _as_bytes(self._tokens, letters, self._special)
 
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
         numbered = [(ids[left], ids[right], ids[left + right]) for left, right in merges]
@@ -78,7 +93,7 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array, memo: WordMemo | None = None) -> pa.ListArray:
         """The ids of each text. A ``memo`` that several calls share saves work, and changes no result."""
-        words = pc.ascii_split_whitespace(self._with_special_tokens_apart(texts.fill_null("")))
+        words = self._spaced_words(texts) if self.is_lossless else self._bare_words(texts.fill_null(""))
         distinct = words.flatten().dictionary_encode()
         special = pc.index_in(distinct.dictionary, pa.array(self._special, distinct.dictionary.type))
         own_ids = pa.array([[number] for number in self._special.values()], pa.list_(pa.int32()))
@@ -87,19 +102,25 @@ class Vocabulary:
         return _concatenated(encoded, entries.take(distinct.indices), words.offsets.to_numpy())
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
-        """The tokens of each list, joined by spaces. Null and unknown ids are skipped."""
+        """The text of each list; see :func:`decode_documents`."""
         flat = ids.flatten().fill_null(-1).to_numpy()
         known = (flat >= 0) & (flat < len(self._tokens))
         known[known] = self._tokens.is_valid().to_numpy(zero_copy_only=False)[flat[known]]
         offsets = offsets_of(known)[offsets_of(pc.list_value_length(ids).fill_null(0).to_numpy())]
-        return pc.binary_join(pa.ListArray.from_arrays(offsets, self._tokens.take(flat[known])), " ")
+        tokens = pa.ListArray.from_arrays(offsets, self._tokens.take(flat[known]))
+        if not self.is_lossless:
+            return pc.binary_join(tokens, " ")
+        joined = pc.binary_join(tokens, b"").to_pylist()
+        return pa.array([content.decode(errors="replace") for content in joined], pa.string())
 
     def fragments(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The symbols of byte-level pieces laid end to end, and the offsets of the fragments between forced cuts."""
         symbols = self._letter_numbers[np.frombuffer("".join(pieces).encode("utf-16-le"), np.uint16)]
-        symbols[offsets_of(np.fromiter(map(len, pieces), np.int64))[1:] - 1] += len(self._symbol_ids) // 2
+        borders = offsets_of(np.fromiter(map(len, pieces), np.int64))
+        symbols[borders[1:] - 1] += self._last_shift
         is_cut = np.ones(len(symbols) + 1, bool)
         is_cut[1:-1] = ~self._joinable[symbols[:-1], symbols[1:]]
+        is_cut[borders] = True
         return symbols, np.flatnonzero(is_cut)
 
     def _neighbours_in_tokens(self, lefts: list[int], rights: list[int]) -> np.ndarray:
@@ -113,14 +134,31 @@ class Vocabulary:
             edges[merged] = edges[left][0], edges[right][1]
         return joinable
 
-    def _with_special_tokens_apart(self, texts: pa.Array) -> pa.Array:
+    def _bare_words(self, texts: pa.Array) -> pa.ListArray:
+        """Each text's words and special tokens."""
         for token in self._special:
             texts = pc.replace_substring(texts, token, f" {token} ")
-        return texts
+        return pc.ascii_split_whitespace(texts)
+
+    def _spaced_words(self, texts: pa.Array) -> pa.ListArray:
+        """Each text cut around special tokens and where white space begins for certain. No piece spans such a cut."""
+        data, offsets = flat_bytes(texts)
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[1:-1] = np.isin(data[1:], _ASCII_SPACES) & ~np.isin(data[:-1], _LAST_BYTES_OF_SPACES)
+        is_cut[offsets] = True
+        if self._special:
+            longest_first = sorted(self._special, key=len, reverse=True)
+            special = re.compile(b"|".join(re.escape(token.encode()) for token in longest_first))
+            for found in (each for row in pairwise(offsets) for each in special.finditer(data, *row)):
+                is_cut[found.start() : found.end()] = False
+                is_cut[list(found.span())] = True
+        cuts = np.flatnonzero(is_cut)
+        return pa.ListArray.from_arrays(np.searchsorted(cuts, offsets), binary_values(data, cuts).cast(pa.string()))
 
     def _encode_words(self, words: list[str]) -> pa.ListArray:
         splitter = Tokenizer.from_str(self._splitter)
-        normalize, split = splitter.normalizer.normalize_str, splitter.pre_tokenizer.pre_tokenize_str
+        normalize = str if splitter.normalizer is None else splitter.normalizer.normalize_str
+        split = splitter.pre_tokenizer.pre_tokenize_str
         pieces, piece_offsets = [], [0]
         for word in words:
             pieces += [piece for piece, _ in split(normalize(word))]
@@ -184,9 +222,10 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add ``decoded``: the tokens of ``ids`` joined by spaces, as the tokenizers library does without a decoder.
+    """Add ``decoded``, the text of ``ids`` as the tokenizers library gives it.
 
-    Null and unknown ids are skipped, and a null array gives an empty text.
+    Tokens with word ends are joined by spaces. Lossless ones give the encoded text back, and U+FFFD for a
+    character that is cut short. Null and unknown ids are skipped, and a null array gives an empty text.
     """
     carrier = Carrier(encoded, "ids")
 
@@ -199,6 +238,26 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return carrier.restored(carrier.rows.mapInArrow(decode, extended(carrier.rows.schema, "decoded string")), "decoded")
 
 
+def _is_lossless(definition: dict) -> bool:
+    """Whether a text is only split by the usual byte-level pattern, with nothing changed, added or dropped."""
+    splitter, decoder = definition["pre_tokenizer"] or {}, definition["decoder"] or {}
+    changes = definition["normalizer"], definition["model"].get("end_of_word_suffix"), splitter.get("add_prefix_space")
+    strips = [token.get(flag) for token in definition["added_tokens"] for flag in ("lstrip", "rstrip", "single_word")]
+    is_byte_level = splitter.get("type") == decoder.get("type") == "ByteLevel" and splitter.get("use_regex", True)
+    return is_byte_level and not any([*changes, *strips])
+
+
+def _as_bytes(tokens: pa.Array, letters: list[str], special: Container[str]) -> pa.Array:
+    """The bytes that tokens stand for. A printable byte is its own letter; the others have later ones, in order."""
+    codes = sorted(map(ord, letters))
+    byte_of = dict(zip([code for code in codes if code > 255], sorted(set(range(256)) - set(codes))))
+
+    def content(token: str) -> bytes:
+        return token.encode() if token in special else token.translate(byte_of).encode("latin-1")
+
+    return pa.array([token and content(token) for token in tokens.to_pylist()], pa.binary())
+
+
 def _concatenated(lists: pa.ListArray, chosen: pa.Array, offsets: np.ndarray) -> pa.ListArray:
     """Take the chosen lists, and join those between each two offsets into one."""
     taken = lists.take(chosen)

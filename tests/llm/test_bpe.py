@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import os
 from hashlib import sha256
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -17,6 +19,7 @@ from tests.llm.corpus import ODD
 from tests.support import bag
 
 AWKWARD = ["'s", "'LL", " ", "\n", "\u00a0", "\u0301", "Σ", "a", "aaaa", "1", "<|endoftext|>", "<|ENDOFTEXT|>", "</w>"]
+SPACES = ["  ", "\t", "\r\n", "\n\n", "\x0b", "\x1c", "\x85", "\u1680", "\u2003", "\u2028", "\u205f", "\u3000"]
 
 
 @pytest.fixture(scope="module")
@@ -81,9 +84,46 @@ def test_ids_without_a_token_are_skipped(vocabulary):
     assert vocabulary.decode(ids).to_pylist() == ["", "<|endoftext|>", ""]
 
 
-def test_another_kind_of_tokenizer_is_refused():
+@pytest.fixture(scope="module")
+def lossless_file() -> Path:
+    return Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+@pytest.fixture(scope="module")
+def lossless(lossless_file) -> tuple[Vocabulary, Tokenizer]:
+    return Vocabulary(lossless_file), Tokenizer.from_file(str(lossless_file))
+
+
+@settings(max_examples=150, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.lists(st.text(max_size=4) | st.sampled_from(AWKWARD + SPACES)).map("".join), max_size=20))
+def test_a_lossless_vocabulary_gives_any_text_back(lossless, texts):
+    vocabulary, library = lossless
+    ids = vocabulary.encode(pa.array(texts, pa.string()))
+    assert ids.to_pylist() == [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert vocabulary.decode(ids).to_pylist() == texts
+
+
+def test_odd_rows_survive_a_lossless_round_trip(odd, lossless):
+    result = decode_documents(encode_documents(odd, lossless[0]), lossless[0])
+    assert bag(result.select("doc_id", "decoded")) == bag((row.doc_id, row.text or "") for row in ODD)
+
+
+def test_a_special_token_never_spans_two_texts(lossless):
+    (vocabulary, library), texts = lossless, ["a <|endof", "text|> b"]
+    assert vocabulary.encode(pa.array(texts)).to_pylist() == [library.encode(text).ids for text in texts]
+
+
+def test_a_character_that_is_cut_short_is_replaced(lossless):
+    vocabulary, library = lossless
+    ids = library.encode("a\N{OTTER}").ids[:-1]
+    assert vocabulary.decode(pa.array([ids])).to_pylist() == [library.decode(ids)] == ["a\ufffd"]
+
+
+def test_another_kind_of_tokenizer_is_refused(lossless_file, tmp_path):
+    changed = json.loads(lossless_file.read_text(encoding="utf-8")) | {"normalizer": {"type": "Strip"}}
+    (tmp_path / "changed.json").write_text(json.dumps(changed))
     with pytest.raises(ValueError, match="word ends"):
-        Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+        Vocabulary(tmp_path / "changed.json")
 
 
 def test_an_empty_table(nothing, vocabulary):
