@@ -110,16 +110,18 @@ class Parcels:
         return pa.record_batch({"block": blocks, "partition": partitions, "records": sizes} | fields)
 
 
-def dealt(rows: DataFrame, number: str) -> GroupedData:
+def dealt(rows: DataFrame, number: str, order: str | None = None) -> GroupedData:
     """Group by the number of a block, partition or shard, and deal the groups to the tasks in turn.
 
     Groups are few and large, so hashing would give some tasks several times their share. The upper bits
     of a block's number name the task that wrote it; the golden ratio spaces those tasks' turns evenly.
+    Within a group, rows arrive sorted by the column ``order``, if one is named.
     """
     lanes = shuffle_partitions(rows.sparkSession)
     writer, serial = F.shiftright(number, 33), F.col(number).bitwiseAND(2**33 - 1)
     lane = (F.floor(writer * (GOLDEN_RATIO * lanes)) + serial) % lanes
-    return rows.withColumn("lane", lane.cast("int")).repartitionById(lanes, "lane").groupBy("lane", number)
+    in_lanes = rows.withColumn("lane", lane.cast("int")).repartitionById(lanes, "lane")
+    return (in_lanes.sortWithinPartitions("lane", number, order) if order else in_lanes).groupBy("lane", number)
 
 
 def _packed(rows: pa.RecordBatch) -> pa.RecordBatch:

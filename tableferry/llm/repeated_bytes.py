@@ -46,7 +46,7 @@ WINDOW_BYTES = 50
 SHARD_BYTES = 2 * 2**20
 # A home with less than this share of a full shard isn't worth a further pass.
 SMALLEST_SPLIT_SHARE = 1 / 16
-# A home is at most this much of a document, and a piece has at most this many windows.
+# A home is at most this much of a document, and a piece has at most twice this many windows.
 HOME_BYTES = 2**13
 # Anchors are chosen for so many windows at a time, which keeps the work within the processor's cache.
 SLICE_WINDOWS = 2**15
@@ -142,7 +142,9 @@ def _pieces(blocks: Blocks, window: int, anchor: int) -> DataFrame:
         texts = Texts(block.rows["text"])
         starts, stops, hashes = anchored_runs(texts, window, anchor)
         homes = Groups(hashes).spread(*_HOMES.answers(replies))
-        heads = run_heads(homes, starts // HOME_BYTES) | (starts != np.roll(stops, 1))
+        # Long texts are cut by their own offsets, so that copies fall into equal pieces.
+        within_row = starts - texts.offsets[np.searchsorted(texts.offsets, starts, "right") - 1]
+        heads = run_heads(homes, within_row // HOME_BYTES) | (starts != np.roll(stops, 1))
         starts, stops, homes = starts[heads], stops[np.roll(heads, -1)], homes[heads]
         travels, rows = homes != _NOWHERE, block.rows
         if "block" not in rows.schema.names:
@@ -167,44 +169,52 @@ def _sorted_in_shards(pieces: DataFrame, window: int, tolerance: int, limits: Li
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _searched_shard(batches, window, limits)
 
-    return materialize_observing(dealt(sent, "shard").applyInArrow(search, _RUNS), F.count("text"))
+    return materialize_observing(dealt(sent, "shard", order="home").applyInArrow(search, _RUNS), F.count("text"))
 
 
 def _searched_shard(batches: Iterable[pa.RecordBatch], window: int, limits: Limits) -> Iterator[pa.RecordBatch]:
-    """The runs of one shard, of whose pieces only a batch at a time is in memory."""
+    """The runs of one shard, of whose pieces only a batch at a time is in memory.
+
+    Equal pieces of a batch share one place in the shard's text, which the least of their ids owns.
+    """
     spool, tickets, size = Spool(limits.memory_bytes), [], 0
     for pieces in regrouped(batches, limits.memory_bytes // 32):
         tickets.append(spool.put(np.frombuffer(pieces.serialize(), np.uint8)))
-        size, schema = size + len(Texts(pieces["text"]).data) + TAG_BYTES * len(pieces), pieces.schema
+        distinct = pieces["text"].unique()
+        size, schema = size + len(Texts(distinct).data) + TAG_BYTES * len(distinct), pieces.schema
     text = scratch_array(size + window, np.uint8, limits.memory_bytes)
     owners, repeated = (scratch_array(size, kind, limits.memory_bytes) for kind in (np.int64, bool))
 
-    def laid_out() -> Iterator[tuple[pa.RecordBatch, Texts, np.ndarray]]:
-        """Each batch with the place of each of its bytes in the shard's text."""
+    def laid_out() -> Iterator[tuple[pa.RecordBatch, np.ndarray, Texts, np.ndarray]]:
+        """Each batch, its pieces' numbers among its distinct texts, those texts, and their starts in the shard's."""
         origin = 0
         for at, ticket in enumerate(tickets):
             stored = spool.take(ticket)
             tickets[at] = spool.put(stored)
             pieces = pa.ipc.read_record_batch(pa.py_buffer(stored), schema)
-            texts = Texts(pieces["text"])
-            lengths = np.diff(texts.offsets)
-            offsets = origin + offsets_of(lengths + TAG_BYTES)
-            yield pieces, texts, expanded(offsets[:-1], lengths)
+            encoded = pieces["text"].dictionary_encode()
+            distinct = Texts(encoded.dictionary)
+            offsets = origin + offsets_of(np.diff(distinct.offsets) + TAG_BYTES)
+            yield pieces, encoded.indices.to_numpy(), distinct, offsets[:-1]
             origin = offsets[-1]
 
     tags = np.random.default_rng(0)
-    for pieces, texts, places in laid_out():
-        gaps = expanded(places[texts.offsets[1:] - 1] + 1, np.full(len(pieces), TAG_BYTES))
-        text[places], text[gaps], owners[gaps] = texts.data, tags.integers(256, size=len(gaps)), _LAST
-        ids = np.repeat(pieces["doc_id"].to_numpy(), np.diff(texts.offsets))
-        owners[places] = np.where(window_starts(texts.offsets, window), ids, _LAST)
+    for pieces, numbers, distinct, starts in laid_out():
+        lengths = np.diff(distinct.offsets)
+        places, gaps = expanded(starts, lengths), expanded(starts + lengths, np.full(len(starts), TAG_BYTES))
+        text[places], text[gaps], owners[gaps] = distinct.data, tags.integers(256, size=len(gaps)), _LAST
+        least_ids = Groups(numbers).reduce(np.minimum, pieces["doc_id"].to_numpy())
+        owners[places] = np.where(window_starts(distinct.offsets, window), np.repeat(least_ids, lengths), _LAST)
 
     for positions in _later_occurrences(descending_suffixes(text, window, limits), owners, window):
         repeated[positions] = True
 
-    for pieces, texts, places in laid_out():
-        valid, found = window_starts(texts.offsets, window), repeated[places]
-        split = np.repeat(pieces["split"].to_numpy(zero_copy_only=False), np.diff(texts.offsets))
+    for pieces, numbers, _, starts in laid_out():
+        texts = Texts(pieces["text"])
+        lengths, valid = np.diff(texts.offsets), window_starts(texts.offsets, window)
+        places = expanded(starts[numbers], lengths)
+        found = repeated[places] | (np.repeat(pieces["doc_id"].to_numpy(), lengths) > owners[places])
+        split = np.repeat(pieces["split"].to_numpy(zero_copy_only=False), lengths)
         yield _located(pieces, texts, *true_runs(valid & found), None)
         yield _located(pieces, texts, *true_runs(valid & ~found & split), window)
 

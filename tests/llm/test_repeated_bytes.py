@@ -9,6 +9,7 @@ from math import inf
 from os.path import commonprefix
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -83,3 +84,17 @@ def test_the_query(spark, small_data):
         (doc_id, size, size - len(kept), spans, sha256(kept).hexdigest()) for doc_id, size, spans, kept in expected
     ]
     assert bag(queries.bytes_without_repeats(spark, small_data)) == bag(digests)
+
+
+def test_equal_pieces_are_sorted_once_and_their_least_id_keeps_them(monkeypatch):
+    piece, ids, sizes = bytes(range(60)), [5, 3, 9, 3], []
+
+    def measuring(padded, *settings):
+        sizes.append(len(padded))
+        return descending_suffixes(padded, *settings)
+
+    monkeypatch.setattr(repeated_bytes, "descending_suffixes", measuring)
+    pieces = {"doc_id": ids, "block": [0, 1, 2, 3], "start": [0] * 4, "text": [piece] * 4, "split": [False] * 4}
+    runs = pa.Table.from_batches(repeated_bytes._searched_shard([pa.record_batch(pieces)], 50, Limits()))
+    assert bag(runs) == bag([(5, 0, 0, 11, None), (9, 2, 0, 11, None)])
+    assert sizes == [len(piece) + repeated_bytes.TAG_BYTES + 50]
