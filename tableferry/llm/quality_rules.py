@@ -30,7 +30,8 @@ class Rules:
     min_words: int = 20
     repeat_window: int = 8
     max_repeat_percent: int = 30
-    max_symbols_per_100_words: int = 50
+    # A free-standing symbol is itself a word, so even "word | word | word" has under 50 per 100 words.
+    max_symbols_per_100_words: int = 10
     max_host_rate: float = 0.5
 
 

@@ -29,6 +29,17 @@ def test_signals_of_odd_rows(odd):
     assert "Python" not in plan_of(judged)
 
 
+def test_words_between_symbols_are_rejected_and_prose_is_kept(spark):
+    # The junk and the prose are made up for the test.
+    own = words(prose(1, 60))
+    junk = [" | ".join(own), " | ".join(own[:12]) + " " + " ".join(own[12:])]
+    clean = [" ".join(own), " ".join(own) + " Salt & pepper cost $3, or 5% more."]
+    docs = frame(spark, [(at, text, "en", None) for at, text in enumerate(junk + clean)])
+    verdicts = judge_documents(docs).orderBy("doc_id").select("base_failed", "failed", "kept").collect()
+    assert verdicts == [(False, True, False)] * len(junk) + [(False, False, True)] * len(clean)
+    assert sorted(row.text for row in keep_good_documents(docs).collect()) == clean
+
+
 def test_a_bad_host_loses_its_good_documents_too(spark):
     hosts = {"spam": (2, 18), "fine": (18, 2), "also fine": (19, 1), None: (1, 9)}
     rows = [
