@@ -2,8 +2,8 @@
 
 Passing values on one edge at a time costs a shuffle per level of depth. So every graph is first
 contracted (see :mod:`tableferry.operators.contraction`) until it is one task's share of what it was.
-Should a densely linked core resist that, its edges are cut into bounded blocks; a task follows paths to
-their end within its block, and Spark only exchanges what crosses between blocks (Tian et al., "From
+Should a densely linked core resist that, its edges are cut into bounded blocks for all cores; a task follows
+paths to their end within its block, and Spark only exchanges what crosses between blocks (Tian et al., "From
 'Think Like a Vertex' to 'Think Like a Graph'", 2013). A node with very many edges lies in many blocks.
 """
 
@@ -23,8 +23,10 @@ from tableferry.scratch import materialize, materialize_observing, scratch_scope
 from tableferry.session import cores
 
 LARGEST_BLOCK = 500_000
-# For components, blocks are as small as keeps all cores busy, down to this number of edges.
+# Blocks are as small as keeps all cores busy, down to this number of edges.
 SMALLEST_BLOCK = 10_000
+# A path costs a pass each time it leaves a block. After so many passes, half as many blocks take over.
+PASSES_BEFORE_MERGING = 8
 
 _SETTLED = -1
 _MESSAGE = "node bigint, cost bigint, origin bigint, block int"
@@ -55,8 +57,7 @@ class Graph:
         Each block shrinks its components to their least nodes. Nodes that lie in several blocks tie
         those into a smaller graph, which is treated alike. So even a long chain needs few passes.
         """
-        busy = min(cores(self.edges.sparkSession), ceil(self.size / SMALLEST_BLOCK))
-        blocks = max(busy, ceil(self.size / LARGEST_BLOCK))
+        blocks = self._block_count(self.size)
         by_block = _in_blocks(self.edges, blocks).groupBy("block")
         roots = materialize(by_block.applyInArrow(components_of_block, "node bigint, root bigint"))
         if blocks <= 1:
@@ -73,8 +74,15 @@ class Graph:
         names = pairs.groupBy("pivot").agg(F.min(F.least("node", "pivot")).alias("component"))
         return lookup(pairs, names, ["pivot"]).drop("pivot").union(names)
 
-    def _contracted(self, edges: DataFrame, size: int) -> Contraction:
-        return contract(edges, size, goal=min(LARGEST_BLOCK, ceil(size / cores(edges.sparkSession))))
+    def _block_count(self, size: int) -> int:
+        busy = min(cores(self.edges.sparkSession), ceil(size / SMALLEST_BLOCK))
+        return max(busy, ceil(size / LARGEST_BLOCK))
+
+    def _contracted(self, edges: DataFrame, size: int) -> tuple[Contraction, int]:
+        """The contraction, and the number of blocks for its core: one if it got down to a task's share."""
+        goal = min(LARGEST_BLOCK, ceil(size / cores(edges.sparkSession)))
+        contraction = contract(edges, size, goal)
+        return contraction, 1 if contraction.size <= goal else self._block_count(contraction.size)
 
     def _weighted(self, length: int) -> DataFrame:
         return self.edges.withColumns({"length": _bigint(length), "origin": _bigint(None)})
@@ -84,9 +92,9 @@ class Graph:
         entries = starts.distinct().select(_bigint(None), "node", _bigint(0), "node")
         with scratch_scope() as keep:
             edges, size = materialize_observing(self._weighted(step).union(entries), F.count("*"))
-            core, size, passes = self._contracted(edges, size)
+            (core, size, passes), blocks = self._contracted(edges, size)
             from_outside = core.where(F.isnull("tail")).selectExpr("head AS node", "length AS cost", "origin")
-            known = _propagate(core.dropna(subset="tail"), size, from_outside)
+            known = _propagate(core.dropna(subset="tail"), size, blocks, from_outside)
             for bypassed in reversed(passes):
                 known, known_bytes = measured(known)
                 at_tails = known.toDF("tail", "before", "start")
@@ -101,12 +109,12 @@ class Graph:
 
         A bypassed node belongs to the component, if there is one, that it both comes from and leads to.
         """
-        core, size, passes = self._contracted(self._weighted(0), self.size)
-        if size <= LARGEST_BLOCK:
+        (core, size, passes), blocks = self._contracted(self._weighted(0), self.size)
+        if blocks <= 1:
             as_one_block = _in_blocks(core, 1).groupBy("block")
             known = as_one_block.applyInArrow(strong_components_of_block, "node bigint, pivot bigint")
         else:
-            joined, rest = _split_at_pivots(core, size, seed)
+            joined, rest = _split_at_pivots(core, size, blocks, seed)
             known = joined.unionByName(Graph(rest)._pivots(seed + 1))
         for bypassed in reversed(passes):
             known, known_bytes = measured(known)
@@ -131,7 +139,7 @@ def _in_blocks(edges: DataFrame, blocks: int) -> DataFrame:
     return materialize(neighbouring.withColumn("block", F.spark_partition_id()))
 
 
-def _split_at_pivots(edges: DataFrame, size: int, seed: int) -> tuple[DataFrame, DataFrame]:
+def _split_at_pivots(edges: DataFrame, size: int, blocks: int, seed: int) -> tuple[DataFrame, DataFrame]:
     """Find some strongly connected components, and fewer edges that hold all others.
 
     Nodes get distinct random priorities. Two nodes on one cycle agree on the best priority above
@@ -143,7 +151,7 @@ def _split_at_pivots(edges: DataFrame, size: int, seed: int) -> tuple[DataFrame,
     priorities = nodes.withColumns({"cost": _bigint(0), "origin": priority})
     backwards = edges.withColumns({"tail": F.col("head"), "head": F.col("tail")})
     above, below = (
-        _propagate(directed, size, priorities).select("node", F.col("origin").alias(name))
+        _propagate(directed, size, blocks, priorities).select("node", F.col("origin").alias(name))
         for directed, name in ((edges, "above"), (backwards, "below"))
     )
     labels = materialize(above.join(below, "node"))
@@ -157,20 +165,25 @@ def _split_at_pivots(edges: DataFrame, size: int, seed: int) -> tuple[DataFrame,
     return joined, within
 
 
-def _propagate(edges: DataFrame, size: int, starts: DataFrame) -> DataFrame:
+def _propagate(edges: DataFrame, size: int, blocks: int, starts: DataFrame) -> DataFrame:
     """Each node's least ``cost``, then ``origin``, over all paths from the starts, which have both already.
 
     A node's value goes to each block in which it has outgoing edges, apart from the block that
-    the value came from. This repeats, without a limit, until no value has a block to go to.
+    the value came from. This repeats, without a limit, until no value has a block to go to. A deep
+    graph could take a pass per level, so its blocks grow as the passes go on, up to the largest size.
     """
-    edges = _in_blocks(edges, ceil(size / LARGEST_BLOCK))
+    edges, fewer_blocks = _in_blocks(edges, blocks), max(ceil(blocks / 2), ceil(size / LARGEST_BLOCK))
     entrances = edges.select(F.col("tail").alias("node"), F.col("block").alias("to_block")).distinct()
     best = news = starts.select("node", "cost", "origin", F.lit(_SETTLED).alias("block"))
+    passes = 0
     while True:
         addressed = news.join(entrances, "node").where(F.col("to_block") != F.col("block")).drop("block")
         messages, count = materialize_observing(addressed.withColumnRenamed("to_block", "block"), F.count("*"))
         if not count:
             return best.drop("block")
+        if passes == PASSES_BEFORE_MERGING and fewer_blocks < blocks:
+            return _propagate(edges.drop("block"), size, fewer_blocks, best)
+        passes += 1
         offers = edges.groupBy("block").cogroup(messages.groupBy("block")).applyInArrow(relax_block, _MESSAGE)
         candidates = best.withColumn("block", F.lit(_SETTLED)).unionByName(offers)
         least = candidates.groupBy("node").agg(F.min(F.struct("cost", "origin", "block")).alias("least"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import cache
+from itertools import combinations, permutations
 from random import Random
 
 import pytest
@@ -97,6 +98,43 @@ def test_the_passes_over_a_scattered_chain_or_ring_dont_grow_with_its_length(spa
     assert_exact(ring.nearest(start), length, place, F.lit(start.first().node))
 
 
+@pytest.fixture
+def block_sizes(monkeypatch, small_blocks) -> list[list[int]]:
+    """Gathers the number of edges in each block, whenever some edges are cut into blocks for four cores."""
+    sizes, cut = [], graph._in_blocks
+
+    def counting(*arguments):
+        edges = cut(*arguments)
+        if counts := [count for _, count in edges.groupBy("block").count().collect()]:
+            sizes.append(counts)
+        return edges
+
+    monkeypatch.setattr(graph, "cores", lambda _: 4)
+    monkeypatch.setattr(graph, "_in_blocks", counting)
+    return sizes
+
+
+def test_a_graph_too_dense_to_contract_is_shared_among_the_cores(spark, block_sizes):
+    cliques = graph_of(spark, [*permutations(range(7), 2), *permutations(range(7, 14), 2), (6, 7)])
+    assert dict(cliques.cycles().collect()) == {node: node // 7 * 7 for node in range(14)}
+    found = cliques.nearest(small_frame(spark, [(0,)], "node bigint"))
+    assert sorted(found.collect()) == [(node, hops, 0) for node, hops in enumerate([0, *[1] * 6, 2, *[3] * 6])]
+    ordered = graph_of(spark, list(combinations(range(20), 2)))
+    assert dict(ordered.depths().collect()) == {node: node for node in range(20)}
+    # Both cliques, the one that is left once the other is found, and the ordered graph.
+    assert {(sum(sizes), len(sizes)) for sizes in block_sizes} == {(85, 4), (42, 2), (190, 4)}
+    assert all(max(sizes) < 4 / 3 * sum(sizes) / len(sizes) for sizes in block_sizes)
+
+
+def test_a_deep_dense_graph_doesnt_take_a_pass_per_level(spark, monkeypatch, block_sizes, stored_rows):
+    monkeypatch.setattr(graph, "PASSES_BEFORE_MERGING", 2)
+    nodes = Random(5).sample(range(1000), 200)
+    band = [(tail, head) for at, tail in enumerate(nodes) for head in nodes[at + 1 : at + 18]]
+    assert dict(graph_of(spark, band).depths().collect()) == {node: at for at, node in enumerate(nodes)}
+    assert [len(sizes) for sizes in block_sizes] == [4, 2, 1]
+    assert len(stored_rows) <= 20
+
+
 def test_all_leaves_of_a_tree_go_in_one_pass(spark):
     nodes = spark.range(2, 1024)
     tree = nodes.selectExpr("id DIV 2 AS tail", "id AS head", "1L AS length", "CAST(NULL AS BIGINT) AS origin")
