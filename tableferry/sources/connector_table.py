@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from hashlib import sha256
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tableferry import files
@@ -22,6 +23,9 @@ class ConnectorTable(Table):
     option that takes the batch size. Many connectors overwrite by dropping the table with its
     definition. So an existing table is only overwritten given such a switch, which is known for
     ``jdbc``, or if ``may_drop`` allows the loss.
+
+    Neither is needed if Spark's catalog defines a table ``name`` with this format and ``path``. Rows
+    are then inserted by column name, and take the types and defaults of that definition.
     """
 
     name: str
@@ -49,20 +53,55 @@ class ConnectorTable(Table):
 
     def _truncation(self, spark: SparkSession) -> Mapping[str, str]:
         """The options that make an overwrite keep the definition."""
-        if self.overwrite_options or self.may_drop or not self._is_stored(spark):
+        if self.overwrite_options or self.may_drop or self._is_declared(spark) or not self._is_stored(spark):
             return self.overwrite_options
         if self.format == "jdbc" and can_truncate(spark, self.options["url"]):
             return {"truncate": "true"}
         raise ValueError(f"An overwrite may drop the definition of {self.name}; give overwrite_options or may_drop")
 
+    def _is_declared(self, spark: SparkSession) -> bool:
+        """Whether the catalog defines these files, and the caller hasn't said how else to overwrite them."""
+        if self.overwrite_options or self.may_drop or "path" not in self.options:
+            return False
+        entry = _catalog_entry(spark, self.name)
+        if entry.get("Provider", "").lower() != self.format.lower() or "Location" not in entry:
+            return False
+        return files.qualified(spark, entry["Location"]) == self.address(spark)
+
     def _is_stored(self, spark: SparkSession) -> bool:
         return finds_table(lambda: self._load(spark))
 
     def _load(self, spark: SparkSession) -> DataFrame:
-        return spark.read.format(self.format).options(**self.options).load()
+        reader = spark.read.format(self.format).options(**self.options)
+        return reader.load(schema=spark.table(self.name).schema if self._is_declared(spark) else None)
 
     def _save(self, rows: DataFrame, mode: str, batch_size: int) -> None:
         options = {self.batch_size_option: batch_size, **self.options}
         if mode == "overwrite":
             options.update(self._truncation(rows.sparkSession))
-        rows.write.format(self.format).options(**options).mode(mode).save()
+        if self._is_declared(rows.sparkSession):
+            self._insert(rows, mode == "overwrite", options)
+        else:
+            rows.write.format(self.format).options(**options).mode(mode).save()
+
+    def _insert(self, rows: DataFrame, overwrite: bool, options: Mapping[str, object]) -> None:
+        """In SQL, since ``insertInto`` binds columns by position and doesn't pass options to file connectors."""
+        # A dynamic overwrite would keep the partitions for which there are no new rows.
+        settings = {**options, "partitionOverwriteMode": "static"} if overwrite else options
+        pairs = ", ".join(f":key{at} = :value{at}" for at in range(len(settings)))
+        arguments = {"name": self.name}
+        for at, (key, value) in enumerate(settings.items()):
+            arguments |= {f"key{at}": key, f"value{at}": str(value)}
+        insert = f"INSERT {'OVERWRITE' if overwrite else 'INTO'} IDENTIFIER(:name) WITH ({pairs}) BY NAME"
+        rows.sparkSession.sql(insert + " SELECT * FROM {rows}", arguments, rows=rows)
+
+
+def _catalog_entry(spark: SparkSession, name: str) -> dict[str, str]:
+    """What the catalog notes about a table; nothing if it has none, or can't have one of such a name."""
+    try:
+        if not spark.catalog.tableExists(name):
+            return {}
+    except AnalysisException:
+        return {}
+    details = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name)", {"name": name}).collect()
+    return {row.col_name: row.data_type for row in details}

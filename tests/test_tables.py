@@ -211,6 +211,49 @@ def test_a_connector_keeps_the_definition_or_must_be_allowed_to_drop_it(spark, t
     assert replace(unknown, may_drop=True).write(rows.limit(1), "overwrite") == Written(1)
 
 
+@pytest.fixture(params=["", "PARTITIONED BY (reviewed)"], ids=["plain", "partitioned"])
+def declared(request, spark, tmp_path):
+    """A connector's table whose owner has defined it in the catalog and given it a row."""
+    name, path = f"items_{uuid4().hex}", str(tmp_path / "owned items")
+    definition = "text varchar(3), id decimal(14, 4), reviewed int DEFAULT 0"
+    spark.sql(f"CREATE TABLE {name} ({definition}) USING parquet {request.param} LOCATION :path", {"path": path})
+    spark.sql(f"INSERT INTO {name} VALUES ('old', 9, 1)")
+    yield ConnectorTable(name, "parquet", {"path": path})
+    spark.sql(f"DROP TABLE {name}")
+
+
+def test_a_connector_writes_by_name_under_the_definition_in_the_catalog(spark, declared):
+    rows, definition = small_frame(spark, ROWS, SCHEMA), spark.table(declared.name).schema
+    expected = [(text, number, 0) for number, text in ROWS]
+    with session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+        assert declared.write(rows, "overwrite") == Written(3)
+    assert bag(declared.read(spark)) == bag(spark.table(declared.name)) == bag(expected)
+    assert declared.write(rows, "append") == Written(3)
+    declared.delete_rows(spark, F.col("id") == 30)
+    assert bag(declared.read(spark)) == bag(expected[:2] * 2)
+    assert declared.write(rows.where("id < 0"), "overwrite") == Written(0)
+    assert (declared.exists(spark), declared.schema(spark), declared.read(spark).count()) == (True, definition, 0)
+
+
+def test_a_connector_gets_its_options_under_a_definition_in_the_catalog(spark, declared):
+    packed = replace(declared, options={**declared.options, "compression": "gzip", "pathGlobFilter": "*.gz.parquet"})
+    packed.write(small_frame(spark, ROWS, SCHEMA), "append")
+    assert any(path.name.endswith(".gz.parquet") for path in data_files(declared.options["path"]))
+    assert (packed.read(spark).count(), declared.read(spark).count()) == (3, 4)
+
+
+def test_an_overwrite_that_doesnt_match_the_catalog_is_refused(spark, table, declared):
+    rows, elsewhere = small_frame(spark, ROWS, SCHEMA), {"path": table("elsewhere", ROWS).path}
+    for other in (replace(declared, options=elsewhere), replace(declared, name="the owner's items")):
+        with pytest.raises(ValueError, match="may drop the definition"):
+            other.write(rows, "overwrite")
+    with pytest.raises(ValueError, match="may drop the definition"):
+        replace(declared, format="text").write(rows.select("text"), "overwrite")
+    with pytest.raises(Exception, match="EXTRA_COLUMNS"):
+        declared.write(rows.withColumnRenamed("text", "unknown"), "overwrite")
+    assert bag(spark.table(declared.name)) == bag([("old", 9, 1)])
+
+
 def test_only_credentials_are_left_out_of_a_connectors_address(spark):
     # The credentials are made up for the test.
     one, other, same = (
