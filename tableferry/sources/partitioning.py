stream_stalled_runs: stop writing thousands of tiny files

Symptom: The stall monitor took 14,559 CPU seconds a GB (JVM 13,377, Python 0, GC 985) on 435,254 log lines, nearly all of it outside parsing and state.
Evidence: 600 workers with scattered ids fell into 474 folders per table, and a stream with state turns adaptive execution off, so the rebalance before each write was dropped; one rewrite took 1,119 tasks for 6,537 stalls.
Fix: The number of files now follows the table's size: tiles wrap around on the worker id and double in number as the table grows, and batches write under the session's own adaptive setting. Existing tables keep their layout.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1500 -> 296 s, shuffle 0.19 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.29 GB, longest task 13 -> 4 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 2125 -> 809 s, shuffle 1.47 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 2.88 -> 1.79 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 1680 -> 367 s, shuffle 0.19 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.29 GB, longest task 15 -> 6 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -24,6 +24,8 @@ ROWS_OF_ONE_RANGE = 10_000
 MOST_RANGES = 2_000
 # Up to this many bounds, trying each in turn is faster than a binary search.
 FEW_BOUNDS = 40
+# Tiles that wrap around get a folder across for each so many bytes. Much smaller files cost more to open than to read.
+TILE_BYTES = 4 * 2**20
 
 
 @dataclass(frozen=True)
@@ -91,11 +93,14 @@ class Tiles(Partitioning):
     """One folder per ``width`` values of an integer column and ``height`` values of a second one.
 
     It suits tables that grow in two directions, such as logs by worker and line: old tiles are left alone.
+    With ``across``, the first column wraps around after so many tiles, so that scattered values share
+    folders. :meth:`grown_to` parts them again as the table fills.
     """
 
     width: int
     second_column: str
     height: int
+    across: int | None = None
     lanes: ClassVar[int] = 1
 
     @property
@@ -108,8 +113,16 @@ class Tiles(Partitioning):
 
     @property
     def label(self) -> Column:
-        corner = floor_to(column(self.source_column), self.width), floor_to(column(self.second_column), self.height)
-        return F.format_string("%s_%s", *corner)
+        first, second = column(self.source_column), column(self.second_column)
+        wrapped = F.pmod(first, self.across * self.width) if self.across else first
+        return F.format_string("%s_%s", floor_to(wrapped, self.width), floor_to(second, self.height))
+
+    def grown_to(self, size: int) -> Tiles:
+        """The tiles for a table of ``size`` bytes. ``across`` only ever doubles, which divides each folder."""
+        across = self.across
+        while across and across * TILE_BYTES < size:
+            across *= 2
+        return replace(self, across=across)
 
 
 @dataclass(frozen=True)

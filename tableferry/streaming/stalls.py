@@ -12,7 +12,7 @@ from __future__ import annotations
 from dataclasses import replace
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,6 +22,8 @@ from tableferry.operators.ordered import OrderedGroups, previous
 from tableferry.operators.upsert import DELETED
 from tableferry.run_log import FINISHED
 from tableferry.scratch import materialize, materialize_observing
+from tableferry.session import estimated_bytes, session_settings
+from tableferry.sources.file_table import PartitionedTable
 from tableferry.sources.partitioning import Tiles
 from tableferry.sources.table import Table
 from tableferry.streaming.runner import StreamRunner
@@ -30,9 +32,11 @@ PAGE_LINES = 256
 PATIENCE = timedelta(seconds=120)
 
 # Layouts for file tables of stalls and pages, in which a batch rewrites only the folders that it touches.
-STALL_TILES = Tiles("worker_id", 128, "line_no", 1024 * PAGE_LINES)
+# Their number follows the size of the table, however widely the workers' ids are scattered.
+STALL_TILES = Tiles("worker_id", 128, "line_no", 1024 * PAGE_LINES, across=8)
 PAGE_TILES = replace(STALL_TILES, second_column="page")
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 _PAGE_KEY = ["worker_id", "page"]
 _STALL = "worker_id bigint, line_no bigint, message string, silent_from timestamp_ntz, silent_until timestamp_ntz"
 
@@ -43,25 +47,39 @@ def monitor_stalls(
     """Keep the entries after which a run in progress logged nothing for longer than ``patience``.
 
     ``silent_until`` is null while no further entry has come, and a late line that fills a silence
-    withdraws its stall. ``pages`` is the job's own table of summaries.
+    withdraws its stall. ``pages`` is the job's own table of summaries. Tables in tiles keep the layout
+    that they have noted, and get more tiles across as they grow.
     """
     summaries = _summarize_pages(lines, patience)
     pages.ensure(lines.sparkSession, summaries.schema, _PAGE_KEY)
     stalls.ensure(lines.sparkSession, _STALL, LINE_KEY)
+    adaptive = {_ADAPTIVE: lines.sparkSession.conf.get(_ADAPTIVE)}
 
     def refresh(batch: DataFrame, _: int) -> None:
         spark = batch.sparkSession
         touched, (lowest, highest) = materialize_observing(batch, F.array(F.min("worker_id"), F.max("worker_id")))
         if lowest is None:
             return
-        pages.merge(touched, _PAGE_KEY)
-        nearby = F.col("worker_id").between(lowest, highest)
-        affected = _affected_pages(pages.read_where(spark, nearby), touched)
-        stalls.merge(materialize(_stall_changes(affected, stalls.read_where(spark, nearby), patience)), LINE_KEY)
+        # A stream with state turns adaptive execution off. Without it, every task writes a file into every folder.
+        with session_settings(spark, adaptive):
+            _with_room(spark, pages).merge(touched, _PAGE_KEY)
+            nearby = F.col("worker_id").between(lowest, highest)
+            affected = _affected_pages(pages.read_where(spark, nearby), touched)
+            changes = materialize(_stall_changes(affected, stalls.read_where(spark, nearby), patience))
+            _with_room(spark, stalls).merge(changes, LINE_KEY)
 
     return runner.start(summaries, refresh, "update")
 
 
+def _with_room(spark: SparkSession, table: Table) -> Table:
+    """The table, after dividing its folders if it is stored in tiles and has outgrown them."""
+    stored = table.as_stored(spark)
+    if not all(isinstance(each, PartitionedTable) and isinstance(each.partitioning, Tiles) for each in (table, stored)):
+        return table
+    tiles = stored.partitioning.grown_to(estimated_bytes(stored.read(spark)))
+    return stored if tiles == stored.partitioning else stored.refined(spark, tiles)
+
+
 def _summarize_pages(lines: DataFrame, patience: timedelta) -> DataFrame:
     """Per page: when it starts, and its stalls as they would be if no later page existed."""
     in_progress = (F.col("level") != "ERROR") & (F.col("message") != FINISHED)

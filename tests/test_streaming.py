@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 from functools import partial
 from pathlib import Path
 
@@ -10,6 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tableferry.session import small_frame
+from tableferry.sources import partitioning
 from tableferry.streaming.ingest import copy_stream, intake_csv, upsert_stream
 from tableferry.streaming.monitors import monitor_arrivals, monitor_nulls
 from tableferry.streaming.runner import BatchTable, StreamRunner
@@ -18,6 +20,7 @@ from tests.awkward_tables import HEADER, at, entry
 from tests.support import FAILURE, bag, data_files
 
 CHANGES = "seq bigint, id bigint, text string"
+LINES = "worker_id bigint, line_no bigint, line_text string"
 
 
 class CrashingRunner(StreamRunner):
@@ -153,3 +156,42 @@ def test_a_batch_of_log_lines_leaves_other_tiles_alone(spark, tmp_path, table, c
     catch_up(job)
     assert bag(stalls.read(spark).select("message", "silent_until")) == bag([("old", at(500)), ("other worker", None)])
     assert all(files and files < data_files(str(tmp_path)) for files in settled)
+
+
+def test_scattered_workers_share_a_few_files(spark, tmp_path, table, catch_up):
+    feed, workers = Feed(spark, tmp_path / "in", LINES), [number**5 for number in range(-20, 20)]
+    stalls, pages = table("stalls").partitioned(STALL_TILES), table("pages").partitioned(PAGE_TILES)
+    job = partial(monitor_stalls, feed.rows, stalls, pages)
+    # The log lines, with their repeats and their null, empty and torn texts, are made up for the test.
+    texts = [(1, entry(0, "first")), (1, entry(0, "first")), (2, None), (3, ""), (4, "2024-01-01 00:0")]
+    feed.send(*[(worker, *text) for worker in workers for text in texts])
+    catch_up(job)
+    feed.send(*[(worker, 900, entry(500, "Run finished")) for worker in workers])
+    catch_up(job)
+    assert bag(stalls.read(spark)) == bag((worker, 1, "first", at(0), at(500)) for worker in workers)
+    for each in (stalls, pages):
+        assert len(data_files(each.path) - data_files(each.folder(partitioning.NO_VALUE).path)) <= 8
+
+
+def test_tiles_are_divided_as_the_stall_tables_grow(spark, tmp_path, table, catch_up, monkeypatch):
+    feed, workers = Feed(spark, tmp_path / "in", LINES), [1, 1025, 2049]
+    stalls, pages = table("stalls").partitioned(STALL_TILES), table("pages").partitioned(PAGE_TILES)
+    job = partial(monitor_stalls, feed.rows, stalls, pages)
+    feed.send(*[(worker, 1, entry(0, "open")) for worker in workers])
+    catch_up(job)
+    assert stalls.folder("0_0").read(spark).count() == 3
+    monkeypatch.setattr(partitioning, "TILE_BYTES", 10)
+    feed.send((1025, 2, entry(1, "Run finished")))
+    catch_up(job, crash_first=True)
+    assert bag(stalls.read(spark).select("worker_id")) == bag([(1,), (2049,)])
+    counts = [each.folder(label).read(spark).count() for each in (stalls, pages) for label in ("0_0", "2048_0")]
+    assert counts == [1, 1, 1, 1]
+
+
+def test_stall_tables_whose_tiles_dont_wrap_keep_them(spark, tmp_path, table, catch_up):
+    feed, unwrapped = Feed(spark, tmp_path / "in", LINES), replace(STALL_TILES, across=None)
+    for worker, tiles in ((1, unwrapped), (1025, STALL_TILES)):
+        stalls = table("stalls").partitioned(tiles)
+        feed.send((worker, 1, entry(0, "open")))
+        catch_up(partial(monitor_stalls, feed.rows, stalls, table("pages")))
+    assert [stalls.folder(label).read(spark).count() for label in ("0_0", "1024_0")] == [1, 1]
