@@ -1,8 +1,8 @@
 """Text files read in parallel, with line numbers and with each file's own CSV header.
 
 A large file is read in splits by many tasks. Each task numbers its own lines, and a small table
-with one row per split supplies the offsets, so no file ever has to pass through a single task. Headers
-are found first, so that records can be converted in the scan and are stored only once.
+with one row per split supplies the offsets, so no file ever has to pass through a single task. One scan
+finds the headers and those offsets, so that records can be converted in the next and are stored only once.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql.streaming import DataStreamReader
 from tableferry.functions.csv_fields import header_indexes, split_fields, unquote
 from tableferry.operators.skew import lookup, lookup_measured, measured
 from tableferry.scratch import materialize
-from tableferry.session import cores, unless_set
+from tableferry.session import cores, session_settings, unless_set
 
 FileId = Callable[[Column], Column]
 
@@ -27,6 +27,8 @@ BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 _SPLIT = ["path", "split_start"]
 _SIZES = ["file_bytes", "line_bytes"]
+_OFFSETS = ["first_position", "lines", "line_shift", "filled_before"]
+_SPLITTING = [f"spark.sql.files.{name}" for name in ("maxPartitionBytes", "openCostInBytes", "minPartitionNum")]
 _COMPRESSED = r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
 
 
@@ -100,10 +102,10 @@ class TextFiles:
         ``record_no`` counts a file's records from 1. It costs a shuffle, but only if it is used.
         """
         headers, size = self._headers
-        bound = headers.select(
+        bound = headers.where(F.col("split_start") == 0).select(
             "path",
             header_indexes(F.col("header.line_text"), names).alias("indexes"),
-            F.col("header.line_no").alias("header_line"),
+            F.col("header.position").alias("header_position"),
             F.col("header.is_filled").cast("int").alias("header_filled"),
         )
         lines = lookup_measured(self._scanned.drop(*_SIZES), bound, size, ["path"], "inner")
@@ -112,15 +114,18 @@ class TextFiles:
         records = cut.withColumns({"malformed": F.isnull("cells"), "fields": F.struct(*fields)})
         records = (convert(records) if convert else records).drop("cells", "indexes")
 
-        numbered = self._stored_and_numbered(records).where("is_filled")
+        own = [name for name in records.columns if name == "line_text" or name not in lines.columns]
+        is_record = F.col("is_filled") & (F.col("position") != F.col("header_position"))
+        # Headers and empty lines are stored blank, or a search for bad records would read every page that has one.
+        records = records.withColumns({name: F.when(is_record, F.col(name)) for name in own})
+        numbered = self._stored_and_numbered(records, headers).where("is_filled")
         in_split = F.row_number().over(Window.partitionBy(*_SPLIT).orderBy("position"))
         numbered = numbered.withColumn("record_no", F.col("filled_before") + in_split - F.col("header_filled"))
-        own = [name for name in records.columns if name == "line_text" or name not in lines.columns]
-        return numbered.where(F.col("line_no") > F.col("header_line")).select("file_id", "line_no", "record_no", *own)
+        return numbered.where(is_record).select("file_id", "line_no", "record_no", *own)
 
     @cached_property
     def _headers(self) -> tuple[DataFrame, int]:
-        """Each ``path`` with the ``header`` of its delivery, stored, and the size of that table.
+        """Each split with its offsets and the ``header`` of its delivery, stored, and the size of that table.
 
         Spark's reader drops a byte order mark. It shows as three bytes of the file that no line accounts
         for, or two if the last line has no end.
@@ -134,8 +139,12 @@ class TextFiles:
         is_marked = opens_file & unaccounted.isin(2, 3) & ~F.col("path").rlike(_COMPRESSED) & F.lit(not self._strip_bom)
 
         def header(position: str, text: Column, mark: str) -> Column:
-            line_no, line_text = F.col(position) + F.col("line_shift"), F.concat(F.lit(mark), text)
-            return F.struct(line_no.alias("line_no"), line_text.alias("line_text"), (text != "").alias("is_filled"))
+            return F.struct(
+                (F.col(position) + F.col("line_shift")).alias("line_no"),
+                F.col(position).alias("position"),
+                F.concat(F.lit(mark), text).alias("line_text"),
+                (text != "").alias("is_filled"),
+            )
 
         first_text = F.col("first.line_text")
         opening_text = F.when(F.col("first.position") == F.col("first_position"), first_text).otherwise("")
@@ -143,15 +152,27 @@ class TextFiles:
         plain = header("first.position", first_text, "")
         candidates = splits.withColumn("header", F.when(is_marked, marked).when(F.isnotnull("first"), plain))
         chosen = candidates.withColumn("header", F.min("header").over(Window.partitionBy("file_id")))
-        with many_small_files(splits.sparkSession):
-            return measured(chosen.where(opens_file).select("path", "header"))
+        with session_settings(splits.sparkSession, self._splitting):
+            return measured(chosen.select(*_SPLIT, *_OFFSETS, "header"))
 
-    def _stored_and_numbered(self, lines: DataFrame) -> DataFrame:
-        """Positions are only consecutive within one scan, so the lines are stored before they are numbered."""
-        with many_small_files(lines.sparkSession):
+    @cached_property
+    def _splitting(self) -> dict[str, str]:
+        """Settings under which each scan has the first one's splits and positions, even if executors come and go."""
+        spark = self._scanned.sparkSession
+        tasks = spark.conf.get("spark.sql.leafNodeDefaultParallelism", None) or cores(spark)
+        with many_small_files(spark), unless_set(spark, {"spark.sql.files.minPartitionNum": tasks}):
+            return {name: spark.conf.get(name) for name in _SPLITTING}
+
+    def _stored_and_numbered(self, lines: DataFrame, splits: DataFrame | None = None) -> DataFrame:
+        """Store the lines and number them. They are only counted if no earlier scan gives their ``splits``."""
+        with session_settings(lines.sparkSession, self._splitting):
             stored = materialize(lines)
-        splits = self._splits(stored).select(*_SPLIT, "file_id", "line_shift", "filled_before")
-        return lookup(stored, splits, _SPLIT).withColumn("line_no", F.col("position") + F.col("line_shift"))
+        splits = self._splits(stored) if splits is None else splits
+        offsets = splits.select(*_SPLIT, *_OFFSETS, self._file_id(F.col("path")).alias("file_id"))
+        was_counted = (F.col("position") - F.col("first_position")).between(0, F.col("lines") - 1)
+        changed = F.raise_error(F.concat("path", F.lit(" changed while it was read")))
+        line_no = F.when(was_counted, F.col("position") + F.col("line_shift")).otherwise(changed)
+        return lookup(stored, offsets, _SPLIT, "left").withColumn("line_no", line_no)
 
     def _splits(self, lines: DataFrame, *aggregates: Column) -> DataFrame:
         """Per split: its file, what the file's earlier splits hold, and any further aggregates."""

@@ -85,3 +85,9 @@ def shuffled_rows(collected: DataFrame, name: str) -> int:
         return own + sum(below(step.children().apply(at)) for at in range(step.children().size()))
 
     return below(collected._jdf.queryExecution().executedPlan())
+
+
+def scanned_rows(collected: DataFrame) -> int:
+    """The rows that were read from files to collect a DataFrame, without adaptive execution."""
+    scans = collected._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(at).metrics().apply("numOutputRows").value() for at in range(scans.size()))

@@ -15,9 +15,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tableferry import orders
+from tableferry import orders, scratch
 from tableferry.functions.csv_fields import split_fields, unquote
-from tableferry.plans.loading import load_csv, load_csv_resumably, load_csv_with_quarantine, upsert
+from tableferry.operators.records import bad_records
+from tableferry.plans.loading import converted_records, load_csv, load_csv_resumably, load_csv_with_quarantine, upsert
 from tableferry.queries.loading import seed_source_table
 from tableferry.queries.rehearsal import read
 from tableferry.session import session_settings, small_frame
@@ -25,7 +26,7 @@ from tableferry.sources import text_files
 from tableferry.sources.csv_export import export_csv, import_csv
 from tableferry.sources.partitioning import KeyRanges
 from tableferry.sources.text_files import TextFiles
-from tests.support import bag, data_files, plan_of
+from tests.support import bag, data_files, plan_of, scanned_rows
 
 HEADER = "order_id,customer_id,order_date,amount,status"
 CHANGES = "seq bigint, id bigint, text string"
@@ -161,6 +162,52 @@ def test_a_load_stores_its_input_once(spark, table, deliver, stored_rows):
     assert ([count for count in stored_rows if count > 10], target.read(spark).count()) == ([201], 200)
 
 
+def test_stored_records_are_not_read_again_to_number_them(spark, deliver, monkeypatch):
+    inputs, store = [], scratch._stored
+    monkeypatch.setattr(scratch, "_stored", lambda rows, *rest: inputs.extend(rows.inputFiles()) or store(rows, *rest))
+    found = TextFiles.read(spark, deliver("a.csv", [record(1)] * 200)).csv_records(["order_id"])
+    assert bag(found.select("line_no")) == bag((number,) for number in range(2, 202))
+    assert spark.read.parquet(*[path for path in inputs if path.endswith(".parquet")]).count() < 10
+
+
+def test_the_search_for_bad_records_skips_sound_files(spark, deliver):
+    deliveries = TextFiles.read(spark, deliver("a.csv", ["", *map(record, range(200))]))
+    bad = bad_records(converted_records(deliveries, orders.ORDER_FORMAT))
+    with session_settings(spark, {"spark.sql.adaptive.enabled": False}):
+        assert bad.collect() == []
+    assert scanned_rows(bad) < 10
+
+
+def test_odd_lines_keep_their_numbers_and_a_keys_last_record_wins(spark, table, deliver):
+    # The empty, keyless and repeated records are made up for the test.
+    folder = deliver("a.csv", [record(1), "", record(""), record(1, "PAID"), *[record(2)] * 20, "3,1,,1.00,"])
+    Path(folder, "b.csv").write_text("\n" * 300 + f"{HEADER}\r\n{record(2, 'LATER')}\r\n{HEADER}\r\n")
+    for name, text in (("c.csv", ""), ("d.csv", "\n\n"), ("e.csv", HEADER)):
+        Path(folder, name).write_text(text)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 100}):
+        load_csv_with_quarantine(spark, folder, table("orders"), table("quarantine"))
+    assert bag(table("orders").read(spark).select("order_id", "status")) == bag([(1, "PAID"), (2, "LATER")])
+    set_aside = [(4, record(""), "order_id"), (26, "3,1,,1.00,", "order_date"), (303, HEADER, "order_id")]
+    assert bag(table("quarantine").read(spark).drop("file_id")) == bag(set_aside)
+
+
+def test_lines_keep_their_numbers_if_the_cluster_grows_between_the_scans(spark, deliver):
+    deliveries = TextFiles.read(spark, deliver("a.csv", [record(number) for number in range(2, 5_000)]))
+    with session_settings(spark, {"spark.sql.leafNodeDefaultParallelism": 2}):
+        deliveries.file_ids()
+    with session_settings(spark, {"spark.sql.leafNodeDefaultParallelism": 7}):
+        found = deliveries.csv_records(["order_id"])
+    assert bag(found.select("line_no", "fields.order_id")) == bag((number, str(number)) for number in range(2, 5_000))
+
+
+def test_a_file_that_gains_lines_between_the_scans_is_an_error(spark, deliver):
+    deliveries = TextFiles.read(spark, deliver("a.csv", [record(1)]))
+    deliveries.file_ids()
+    deliver("a.csv", ["1", "2", "3"])
+    with pytest.raises(Exception, match="a.csv changed while it was read"):
+        deliveries.csv_records(["order_id"]).collect()
+
+
 def test_headers_are_found_without_sorting_the_lines(spark, deliver, monkeypatch):
     monkeypatch.setattr(text_files, "measured", lambda headers: (headers, 0))
     headers, _ = TextFiles.read(spark, deliver("a.csv", [record(1)]))._headers
