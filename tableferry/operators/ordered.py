missing_key_ranges: shuffle the matched keys once, not twice

Symptom: Finding the missing ranges among 2,000,000 orders wrote 67 MB of shuffle and read 89 MB, for 0.03 GB of input.
Evidence: Two stages each read all 3,997,318 keys, matched them and shuffled 22 MB for the same window, one only to find the ends of the segments; both also carried a second copy of each key.
Fix: look_back can be told which rows to keep. It then shuffles once, without that copy, and stores just those rows and the segments' ends under spark.checkpoint.dir; here these are the missing keys.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 261 -> 270 s, shuffle 0.72 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.14 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 235 -> 201 MB; at 6 GB of input CPU 1245 -> 739 s, shuffle 4.36 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.81 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 332 -> 250 s, shuffle 0.72 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.14 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 235 -> 201 MB.

@@ -19,6 +19,7 @@ from pyspark.sql.types import ArrayType
 
 from tableferry.functions.columns import columns
 from tableferry.functions.hashing import EXACT_JSON
+from tableferry.scratch import materialize
 from tableferry.session import shuffle_partitions
 
 SMALLEST_SEGMENT = 25_000
@@ -90,9 +91,14 @@ class OrderedGroups:
         self._place = F.struct(self._group_hash.alias("_group"), *self._order)
         self._cuts = self._find_cuts(sampled)
 
-    def look_back(self, rows: DataFrame, **memories: Memory) -> DataFrame:
-        """Add a column for each memory, from the group's earlier rows. The order must tell rows apart."""
-        return self._remember(rows, memories, F.asc)
+    def look_back(self, rows: DataFrame, *, keep: Column | None = None, **memories: Memory) -> DataFrame:
+        """Add a column for each memory, from the group's earlier rows. The order must tell rows apart.
+
+        ``keep`` is a condition on the rows' own columns: all are remembered, but only those that meet it are returned.
+        If a group is cut, they are stored at once, which spares shuffling all rows again for the segments' ends.
+        """
+        remembered = self._remember(rows, memories, F.asc, keep)
+        return remembered if keep is None else remembered.where(keep)
 
     def look_ahead(self, rows: DataFrame, **memories: Memory) -> DataFrame:
         """Like :meth:`look_back`, going through each group from its end."""
@@ -122,18 +128,28 @@ class OrderedGroups:
             rows = rows.withColumn("_segment", F.shiftleft(segment, 1).bitwiseOR(beyond))
         return rows.drop("_place")
 
-    def _remember(self, rows: DataFrame, memories: Mapping[str, Memory], direction: Direction) -> DataFrame:
+    def _remember(
+        self, rows: DataFrame, memories: Mapping[str, Memory], direction: Direction, keep: Column | None = None
+    ) -> DataFrame:
         if self._cuts:
-            return self._remember_in_segments(rows, memories, direction)
+            return self._remember_in_segments(rows, memories, direction, keep)
         return _with_memories(rows, memories, Window.partitionBy(*self._keys).orderBy(*map(direction, self._order)))
 
-    def _remember_in_segments(self, rows: DataFrame, memories: Mapping[str, Memory], direction: Direction) -> DataFrame:
+    def _remember_in_segments(
+        self, rows: DataFrame, memories: Mapping[str, Memory], direction: Direction, keep: Column | None
+    ) -> DataFrame:
         is_cut = self._group_hash.isin(sorted({cut.group for cut in self._cuts}))
         window = Window.partitionBy(*self._keys, "_segment").orderBy(*map(direction, self._order))
-        pieces = _with_memories(self._with_segments(rows, is_cut), memories, window)
-
-        is_last = F.lead(F.lit(True)).over(window).isNull()
-        ends = pieces.withColumn("_is_last", is_last).where(is_cut & F.col("_is_last"))
+        is_last, is_end = F.lead(F.lit(True)).over(window).isNull(), is_cut & F.col("_is_last")
+        segmented = self._with_segments(rows, is_cut)
+        if keep is not None:
+            # The window's own shuffle would also carry each memory's value, which can be computed after it.
+            segmented = segmented.repartition(shuffle_partitions(rows.sparkSession), *self._keys, "_segment")
+        pieces = _with_memories(segmented, memories, window).withColumn("_is_last", is_last)
+        if keep is not None:
+            pieces = materialize(pieces.where(keep | is_end))
+
+        ends = pieces.where(is_end)
         across = Window.partitionBy(*self._keys).orderBy(direction(F.col("_segment")))
         brought = [each.fold(each.join(F.col(name), each.value), across).alias(name) for name, each in memories.items()]
         piece = F.struct(*self._keys, "_segment")

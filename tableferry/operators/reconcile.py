@@ -178,10 +178,10 @@ def missing_ranges(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
     keys = both_sides(source, target, [key]).groupBy(column(key).alias("key")).agg(*count_sides())
     sent = keys.where(F.col("source_rows") > 0).select("key", (F.col("target_rows") > 0).alias("arrived"))
     in_key_order = OrderedGroups(source.select(column(key).alias("key")), [], ["key"])
-    marked = in_key_order.look_back(sent, stretch=latest(F.when(F.col("arrived"), F.col("key"))))
+    arrived = F.col("arrived")
+    missing = in_key_order.look_back(sent, keep=~arrived, stretch=latest(F.when(arrived, F.col("key"))))
     return (
-        marked.where(~F.col("arrived"))
-        .groupBy("stretch")
+        missing.groupBy("stretch")
         .agg(F.min("key").alias("first_key"), F.max("key").alias("last_key"), F.count("*").alias("missing_keys"))
         .drop("stretch")
     )

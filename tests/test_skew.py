@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from itertools import groupby
 from random import Random
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tableferry import scratch
 from tableferry.operators import skew
 from tableferry.operators.ordered import OrderedGroups, latest, previous, recent, total
+from tableferry.operators.reconcile import missing_ranges
 from tableferry.operators.skew import lookup, spread
 from tableferry.session import session_settings, small_frame
 from tableferry.sources.partitioning import KeyRanges
@@ -56,6 +59,34 @@ def test_a_hot_group_is_shared_among_tasks(spark):
     assert max(task[2] for task in tasks) == 299_999
 
 
+def test_missing_ranges_shuffle_the_matched_keys_only_once(spark, monkeypatch):
+    steps, store = [], scratch._stored
+    monkeypatch.setattr(scratch, "_stored", lambda rows, *rest: steps.append(rows) or store(rows, *rest))
+    source = spark.range(120_000)
+    target = source.where("id % 1000 <> 7").union(source.select(F.lit(0)))
+    with session_settings(spark, {"spark.sql.adaptive.enabled": False}):
+        ranges = missing_ranges(source, target, "id")
+        assert bag(ranges.collect()) == bag((key, key, 1) for key in range(7, 120_000, 1000))
+        assert sum(len(step.collect()) for step in steps) < 200
+    assert sum(shuffled_rows(step, "arrived") for step in [*steps, ranges]) == 120_000
+    assert sum(shuffled_rows(step, "key") for step in [*steps, ranges]) < 3.01 * 120_000
+
+
+@pytest.mark.parametrize(
+    "found",
+    [[], [None], range(-99, 99), [None, *range(0, 99, 2)], [-60, -60, -59, 3, 6, 6, 57, 1000]],
+    ids=["none", "null", "all but null", "every other", "repeated and extra"],
+)
+def test_missing_ranges_reach_across_cuts(spark, as_if_huge, found):
+    sent, expected = [None, *range(-90, 90, 3)], []
+    for arrived, stretch in groupby(sent, lambda key: key in found):
+        keys = list(stretch)
+        known = [key for key in keys if key is not None]
+        expected += [] if arrived else [(min(known, default=None), max(known, default=None), len(keys))]
+    source, target = (small_frame(spark, [(key,) for key in keys], "id bigint") for keys in (sent + sent[:9], found))
+    assert bag(missing_ranges(source, target, "id")) == bag(expected)
+
+
 def test_small_groups_get_a_plain_window(spark):
     rows = spark.range(200_000).withColumn("key", F.col("id") % 1000)
     plan = plan_of(OrderedGroups(rows, ["key"], ["id"]).look_back(rows, before=total(F.lit(1))))
